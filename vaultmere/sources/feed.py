@@ -52,7 +52,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_trailer = line.rlike(_TRAILER)
     values["trailer_count"] = F.when(is_trailer, _typed(_field(1), "bigint"))
     values["trailer_total"] = F.when(is_trailer, _typed(_field(2), RAW_TOTAL))
-    return judged.withColumns(values).drop("_fields")
+    # A generator keeps later filters from being pushed below the parsing, where each of their
+    # conditions would parse the line again.
+    parsed = F.struct("well_formed", *(value.alias(name) for name, value in values.items()))
+    return judged.select(*lines.columns, F.inline(F.array(parsed)))
 
 
 def _field(position: int) -> Column:
