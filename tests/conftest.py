@@ -15,6 +15,7 @@ from vaultmere.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     conf = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -74,3 +75,9 @@ def set_conf(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(set_conf):
+    """Let no table count as small, so that small inputs take the paths meant for large ones."""
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -6,12 +6,23 @@ from tests.helpers import assert_matches_sql, records, stated_rows
 from vaultmere.registry import JOBS
 from vaultmere.sql_specs import has_sql_spec
 
+STATED_JOBS = [name for name in JOBS if has_sql_spec(name)]
 
-@pytest.mark.parametrize("source", ["sample_source", "awkward_source", "empty_source"])
-@pytest.mark.parametrize("job", [name for name in JOBS if has_sql_spec(name)])
-def test_job_matches_its_sql(spark, request, job, source):
-    source_dir = request.getfixturevalue(source)
-    assert_matches_sql(JOBS[job](spark, source_dir), source_dir, job)
+
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_on_the_sample_extracts(spark, sample_source, job):
+    assert_matches_sql(JOBS[job](spark, sample_source), sample_source, job)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_on_awkward_extracts_without_broadcasts(spark, awkward_source, job):
+    assert_matches_sql(JOBS[job](spark, awkward_source), awkward_source, job)
+
+
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_on_empty_extracts(spark, empty_source, job):
+    assert_matches_sql(JOBS[job](spark, empty_source), empty_source, job)
 
 
 @pytest.mark.parametrize(

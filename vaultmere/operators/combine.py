@@ -1,4 +1,4 @@
-"""Joins and unions."""
+"""Putting tables together by rows, and completing their columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -7,22 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join whose hot keys adaptive execution is free to split.
-
-    Spark spreads an oversized join partition over many tasks only if both inputs come straight
-    from a shuffle and no later step counts on the join's partitioning. Joining a table that was
-    just grouped or deduplicated by the same key silently breaks that condition. Joining on
-    copies of the keys, which the planner cannot trace back, keeps it true.
-    """
-    names = [on] if isinstance(on, str) else list(on)
-    copies = {f"_on_{name}": F.greatest(name, name) for name in names}
-    joined = left.withColumns(copies).join(right.withColumns(copies).drop(*names), [*copies], how)
-    return joined.drop(*copies)
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, repeats included, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)
@@ -33,19 +17,10 @@ def union_named(column: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in parts.items())
 
 
-def matching(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose `on` columns occur in `wanted`."""
-    return skew_join(rows, wanted, on, "left_semi")
-
-
-def without(rows: DataFrame, unwanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """The rows whose `on` columns do not occur in `unwanted`."""
-    return skew_join(rows, unwanted, on, "left_anti")
-
-
-def overlay(rows: DataFrame, changes: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """What `rows` would be after an upsert of `changes`."""
-    return without(rows, changes, key).union(changes.select(*rows.columns))
+def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What `rows` would be after an upsert of `changes` on their unique `key`."""
+    untouched = rows.join(changes, [*key], "left_anti").select(*rows.columns)
+    return untouched.union(changes.select(*rows.columns))
 
 
 def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:

@@ -1,16 +1,15 @@
 """Graph algorithms as repeated joins over an edge list with the non-null columns `src`, `dst`.
 
 None has a depth limit, and none gathers a node's neighbours in one place: a hub is only ever
-the hot key of a splittable join or of an aggregate.
+the hot key of a salted join or of an aggregate.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import skew_join, union_all
-from vaultmere.sources.scratch import iterate, materialize
+from vaultmere.operators.combine import union_all
+from vaultmere.operators.joins import many_to_many_join, matching, skew_join
+from vaultmere.sources.scratch import iterate, materialize, reusable
 
 
 def simple_edges(edges: DataFrame) -> DataFrame:
@@ -26,33 +25,9 @@ def nodes_of(edges: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """`src`, `dst` and the least number of `hops` for each pair of different, connected nodes.
 
-    `sources`, a single column of nodes, restricts `src` and with it the work done.
-    """
-    paths = simple_edges(edges)
-    if sources is None:
-        paths = paths.withColumn("wanted", F.lit(True))
-    else:
-        marked = sources.toDF("src").distinct().withColumn("wanted", F.lit(True))
-        paths = skew_join(paths, marked, "src", "left").fillna({"wanted": False})
-    return _double_paths(paths, F.min)
-
-
-def depths(acyclic_edges: DataFrame) -> DataFrame:
-    """For each `node` that an edge leads to, the `depth`: edges on the longest path into it."""
-    edges = simple_edges(acyclic_edges)
-    # A null source stands for "anywhere", so one row per node is kept rather than one per pair.
-    from_anywhere = edges.select(F.lit(None).alias("src"), "dst").distinct()
-    paths = edges.withColumn("wanted", F.lit(False)).unionByName(
-        from_anywhere.withColumn("wanted", F.lit(True))
-    )
-    return _double_paths(paths, F.max).select("dst", "hops").toDF("node", "depth")
-
-
-def _double_paths(edges: DataFrame, best: Callable[[str], Column]) -> DataFrame:
-    """Extend the `wanted` edges to all best paths, doubling the length covered with each step.
-
-    A best path of between n and 2n hops is a known path followed by one of exactly n hops. Paths
-    from other sources than the wanted ones are kept only while they have that length.
+    Each step doubles the length covered: a shortest path of between n and 2n hops is a known path
+    followed by one of exactly n hops. `sources`, a single column of nodes, restricts `src`; paths
+    from other nodes are then kept only while they have that length.
     """
 
     def reaching(paths: DataFrame, span: int) -> DataFrame:
@@ -64,17 +39,54 @@ def _double_paths(edges: DataFrame, best: Callable[[str], Column]) -> DataFrame:
         span = 2**steps_taken
         jumps = paths.where(F.col("hops") == span).select(F.col("src").alias("via"), "dst")
         longer = (
-            skew_join(paths.withColumnRenamed("dst", "via"), jumps.dropna(), "via")
-            .where(~F.col("src").eqNullSafe(F.col("dst")))
+            many_to_many_join(paths.withColumnRenamed("dst", "via"), jumps, "via")
+            .where(F.col("src") != F.col("dst"))
             .withColumn("hops", F.col("hops") + span)
         )
         pairs = paths.unionByName(longer.drop("via")).groupBy("src", "dst", "wanted")
-        return reaching(pairs.agg(best("hops").alias("hops")), 2 * span)
+        return reaching(pairs.agg(F.min("hops").alias("hops")), 2 * span)
 
-    paths = iterate(reaching(edges.withColumn("hops", F.lit(1)), 1), step, while_any="may_go_on")
+    direct = simple_edges(edges).withColumn("hops", F.lit(1))
+    if sources is None:
+        direct = direct.withColumn("wanted", F.lit(True))
+    else:
+        marked = sources.toDF("src").distinct().withColumn("wanted", F.lit(True))
+        direct = skew_join(direct, marked, "src", "left", keys_like=edges).fillna({"wanted": False})
+    paths = iterate(reaching(direct, 1), step, while_any="may_go_on")
     return paths.where("wanted").select("src", "dst", "hops")
 
 
+def depths(acyclic_edges: DataFrame) -> DataFrame:
+    """For each `node` that an edge leads to, the `depth`: edges on the longest path into it.
+
+    Each node remembers only the length and the start of the longest path found so far. That path
+    grows by an edge at its end, or by the whole path into its start, which doubles it on a chain.
+    """
+    edges = materialize(simple_edges(acyclic_edges))
+
+    def step(paths: DataFrame, _: int) -> DataFrame:
+        endings = edges.select("src", "dst", F.lit(1)).union(paths.select("start", "node", "depth"))
+        beginnings = paths.select(F.col("node").alias("via"), "start", "depth")
+        longer = skew_join(endings.toDF("via", "node", "length"), beginnings, "via").select(
+            "node", "start", (F.col("depth") + F.col("length")).alias("depth")
+        )
+        return (
+            paths.withColumn("former", F.col("depth"))
+            .unionByName(longer, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.max_by("start", F.struct("depth", F.xxhash64("start", "node"))).alias("start"),
+                F.max("depth").alias("depth"),
+                (F.max("depth") > F.max("former")).alias("moved"),
+            )
+        )
+
+    single_edges = edges.groupBy(F.col("dst").alias("node")).agg(
+        F.min("src").alias("start"), F.lit(1).alias("depth"), F.lit(True).alias("moved")
+    )
+    return iterate(single_edges, step, while_any="moved").select("node", "depth")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with its `component`, the smallest node it is linked to in either direction.
 
@@ -111,31 +123,33 @@ def strong_components(edges: DataFrame) -> DataFrame:
     its component. An edge whose ends disagree on either lies on no cycle and is dropped, and the
     search repeats on what is left. Unlike pairing nodes, this stays linear in a huge cycle.
     """
-    edges, found = materialize(simple_edges(edges)), []
+    edges, found = _without_loose_ends(simple_edges(edges)), []
     while True:
         labels = _first_ranked_both_ways(edges)
         is_settled = F.col("upstream") == F.col("downstream")
         found.append(labels.where(is_settled).select("node", F.col("upstream").alias("component")))
 
         unsettled = labels.where(~is_settled).select("node", F.struct("upstream", "downstream"))
-        edges = skew_join(edges, unsettled.toDF("src", "src_labels"), "src")
-        edges = skew_join(edges, unsettled.toDF("dst", "dst_labels"), "dst")
-        edges = _without_loose_ends(edges.where("src_labels = dst_labels").select("src", "dst"))
+        labelled = skew_join(edges, unsettled.toDF("src", "labels"), "src")
+        agreeing = skew_join(labelled, unsettled.toDF("dst", "dst_labels"), "dst", keys_like=edges)
+        edges = _without_loose_ends(agreeing.where("labels = dst_labels").select("src", "dst"))
         if edges.isEmpty():
             return union_all(found)
 
 
 def _without_loose_ends(edges: DataFrame) -> DataFrame:
     """Drop the edges that no edge leads into or none continues, since no cycle uses them."""
-    edges = materialize(edges)
-    fed = skew_join(edges, edges.select(F.col("dst").alias("src")).distinct(), "src")
-    return materialize(skew_join(fed, edges.select(F.col("src").alias("dst")).distinct(), "dst"))
+    edges = reusable(edges)
+    fed = matching(edges, edges.select(F.col("dst").alias("src")).distinct(), "src")
+    continued = edges.select(F.col("src").alias("dst")).distinct()
+    return materialize(skew_join(fed, continued, "dst", "left_semi", keys_like=edges))
 
 
 def _first_ranked_both_ways(edges: DataFrame) -> DataFrame:
     """Per `node`, the first-ranked node `upstream` and `downstream` of it, itself included."""
-    forward = edges.select(F.lit(True), "src", "dst")
-    links = forward.union(edges.select(F.lit(False), "dst", "src")).toDF("forward", "sender", "node")
+    along = edges.select(F.lit(True), "src", "dst")
+    against = edges.select(F.lit(False), "dst", "src")
+    links = along.union(against).toDF("forward", "sender", "node")
     # Ranking by hash keeps names that happen to be in path order from slowing the search down.
     rank = F.struct(F.xxhash64("node").alias("hash"), "node")
 

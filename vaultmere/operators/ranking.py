@@ -1,18 +1,16 @@
-"""Exact positions, samples and medians that never sort a large group in one task."""
+"""Exact positions, top shares and samples that never sort a large group in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import skew_join
 from vaultmere.sources.literals import literal_table
 from vaultmere.sources.scratch import materialize
 
 _SAMPLE_BIN_BITS = 13
-_MEDIAN_BIN_WIDTH = 1_000
-_MAX_HOT_KEYS = 10_000
+_QUANTILE_ERROR = 0.001
 
 
 def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
@@ -35,6 +33,25 @@ def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame
     return numbered.select(*rows.columns, (F.col("_id") + F.col("_offset")).alias(name))
 
 
+def in_top_share(rows: DataFrame, score: str, key: str, one_in: int) -> Column:
+    """A test for the ceil(n / `one_in`) of the n rows with the highest `score`, exactly.
+
+    Ties go to the smaller unique `key`. A quantile sketch with a guaranteed error gives a score
+    safely below the last of those rows, so only the rows from there upwards have to be sorted.
+    `rows` are read three times and should be stored.
+    """
+    row_count = rows.count()
+    if row_count == 0:
+        return F.lit(False)
+    wanted = -(-row_count // one_in)
+    safely_below = max(0.0, 1 - wanted / row_count - 2 * _QUANTILE_ERROR)
+    (floor,) = rows.approxQuantile(score, [safely_below], _QUANTILE_ERROR)
+    contenders = rows.select(score, key).where(F.col(score) >= floor)
+    ranked = with_position(contenders, "_position", F.desc(score), key)
+    last = ranked.where(F.col("_position") == wanted).first()
+    return (F.col(score) > last[score]) | (F.col(score) == last[score]) & (F.col(key) <= last[key])
+
+
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], key: str, one_in: Column, seed: int
 ) -> DataFrame:
@@ -47,7 +64,7 @@ def stratified_sample(
     hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed).cast("bigint"), key))
     hashed = hashed.withColumn("_bin", F.shiftright("_hash", 64 - _SAMPLE_BIN_BITS))
     quotas = (
-        _cumulative_counts(hashed, strata, "_bin")
+        with_running_counts(hashed.groupBy(*strata, "_bin").count(), strata, "_bin")
         .withColumnRenamed("_total", "stratum_size")
         .withColumn("sample_size", F.ceil(F.col("stratum_size") / one_in))
         .where(F.col("_before") < F.col("sample_size"))
@@ -61,67 +78,11 @@ def stratified_sample(
     )
 
 
-def with_median_and_deviation(
-    rows: DataFrame, key: str, amount: str, hot_key_rows: int = 100_000
-) -> DataFrame:
-    """Add each key's `row_count`, exact `median` amount and exact `median_deviation` from it.
+def with_running_counts(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add to the `count` of each value the rows `_before` it and the `_total` of its keys.
 
-    The median of n values is the one at position ceil(n / 2). Ordinary keys are sorted in a
-    window. Keys with more than `hot_key_rows` rows and more than a ten-thousandth of all rows
-    are narrowed down by counting instead. Keys and amounts must not be null.
+    A key's histogram shares a task, so the number of its values must be bounded.
     """
-    rows = materialize(rows)
-    limit = max(hot_key_rows, rows.count() // _MAX_HOT_KEYS)
-    # Fewer than _MAX_HOT_KEYS keys can exceed the limit, which bounds this list.
-    hot_keys = [row[key] for row in rows.groupBy(key).count().where(f"count > {limit}").collect()]
-
-    def describe(part: DataFrame, with_median: Callable[..., DataFrame]) -> DataFrame:
-        centred = with_median(part, key, amount, "median")
-        deviations = centred.withColumn("_deviation", F.abs(F.col(amount) - F.col("median")))
-        return with_median(deviations, key, "_deviation", "median_deviation").drop("_deviation")
-
-    if not hot_keys:
-        return describe(rows, _median_by_sorting)
-    is_hot = F.col(key).isin(hot_keys)
-    ordinary = describe(rows.where(~is_hot), _median_by_sorting)
-    return ordinary.unionByName(describe(rows.where(is_hot), _median_by_counting))
-
-
-def _median_by_sorting(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    whole_key = Window.partitionBy(key)
-    at_middle = F.when(F.col("_place") == F.ceil(F.col("row_count") / 2), F.col(value))
-    return (
-        rows.withColumn("_place", F.row_number().over(whole_key.orderBy(value)))
-        .withColumn("row_count", F.count("*").over(whole_key))
-        .withColumn(name, F.max(at_middle).over(whole_key))
-        .drop("_place")
-    )
-
-
-def _median_by_counting(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Find the range of amounts that holds the middle row, then the amount within that range."""
-    holds_middle = F.col("_middle").between(F.col("_before") + 1, F.col("_before") + F.col("count"))
-    binned = rows.select(key, value, F.floor(F.col(value) / _MEDIAN_BIN_WIDTH).alias("_bin"))
-    middle_bins = (
-        _cumulative_counts(binned, [key], "_bin")
-        .withColumn("_middle", F.ceil(F.col("_total") / 2))
-        .where(holds_middle)
-        .select(key, "_bin", "_total", F.col("_middle") - F.col("_before"))
-        .toDF(key, "_bin", "row_count", "_middle")
-    )
-    # Both broadcast sides have one row per hot key.
-    in_middle_bin = binned.join(F.broadcast(materialize(middle_bins)), [key, "_bin"])
-    medians = (
-        _cumulative_counts(in_middle_bin, [key, "row_count", "_middle"], value)
-        .where(holds_middle)
-        .select(key, "row_count", F.col(value).alias(name))
-    )
-    return rows.drop("row_count").join(F.broadcast(materialize(medians)), key)
-
-
-def _cumulative_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per keys and value: its `count`, the rows with smaller values, and the keys' total."""
     whole = Window.partitionBy(*keys)
     before = F.sum("count").over(whole.orderBy(value)) - F.col("count")
-    counts = rows.groupBy(*keys, value).count()
-    return counts.withColumns({"_before": before, "_total": F.sum("count").over(whole)})
+    return histogram.withColumns({"_before": before, "_total": F.sum("count").over(whole)})

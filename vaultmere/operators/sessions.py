@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import micros, slice_start
-from vaultmere.operators.combine import skew_join
 from vaultmere.sources.scratch import materialize
 
 
@@ -49,7 +48,7 @@ def sessionize(
     )
 
     return (
-        skew_join(reduced, session_of_slice, [key, "_slice"])
+        reduced.join(session_of_slice, [key, "_slice"])
         .groupBy(key, "started_at")
         .agg(
             F.timestamp_micros(F.max("_last")).alias("ended_at"),

@@ -14,8 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import skew_join
-from vaultmere.sources.scratch import materialize
+from vaultmere.operators.joins import skew_join
+from vaultmere.session import task_count
+from vaultmere.sources.scratch import materialize, reusable
 
 MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
@@ -30,29 +31,30 @@ def near_texts(
     Returns the block columns, `text`, `other_text` and `distance`. A block is crowded if it has
     more than `crowded_above` different texts; the result does not depend on that number.
     """
-    texts = rows.select(*block, F.col(text).alias("text")).distinct()
+    texts = reusable(rows.select(*block, F.col(text).alias("text")).distinct())
     shared_blocks = texts.groupBy(*block).count().where("count > 1")
     texts = materialize(skew_join(texts, shared_blocks, block))
-
     length, crowded = F.length("text"), F.col("count") > crowded_above
-    by_deletion = crowded & (length <= _SHORT_TEXT)
-    own_segments = F.array(*(_segment(length, part) for part in range(_SEGMENTS)))
 
-    def signed(condition: Column, signatures: Column) -> DataFrame:
-        return texts.where(condition).select(*block, "text", F.explode(signatures).alias("_sign"))
+    def meeting(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+        # Size estimates ignore the fan-out of signatures, so the hint rules out a broadcast.
+        longer = longer.withColumnRenamed("text", "other_text").hint("merge")
+        return shorter.join(longer, ["_sign", *block]).select(*block, "text", "other_text")
 
-    shorter = signed(by_deletion, _deletions()).union(signed(~by_deletion, own_segments))
-    longer = signed(crowded & (length <= _SHORT_TEXT + MAX_EDITS), _deletions()).union(
-        signed(~by_deletion, _segments_of_shorter_texts(length))
+    # The two kinds overlap by the lengths that a text's longer partner can have.
+    deletions = _with_deletions(texts.where(crowded & (length <= _SHORT_TEXT + MAX_EDITS)))
+    by_segment = texts.where(~crowded | (length > _SHORT_TEXT))
+    own_segments = F.array(*(_segment(length, part) for part in range(_SEGMENTS)))
+    candidates = meeting(deletions, deletions).union(
+        meeting(
+            by_segment.withColumn("_sign", F.explode(own_segments)),
+            by_segment.withColumn("_sign", F.explode(_segments_of_shorter_texts(length))),
+        )
     )
 
-    # Size estimates ignore the fan-out of signatures, so the hint rules out a broadcast.
-    longer = longer.withColumnRenamed("text", "other_text").hint("merge")
     growth = F.length("other_text") - length
     return (
-        skew_join(shorter, longer, [*block, "_sign"])
-        .where((growth > 0) | ((growth == 0) & (F.col("text") < F.col("other_text"))))
-        .select(*block, "text", "other_text")
+        candidates.where((growth > 0) | ((growth == 0) & (F.col("text") < F.col("other_text"))))
         .withColumn("distance", F.levenshtein("text", "other_text", MAX_EDITS))
         .where("distance >= 0")
         .distinct()
@@ -78,10 +80,17 @@ def _segments_of_shorter_texts(length: Column) -> Column:
     )
 
 
-def _deletions() -> Column:
-    def whole_or_less_one(text: Column) -> Column:
-        places = F.sequence(F.lit(0), F.length(text))
-        return F.transform(places, lambda at: F.concat(F.left(text, at), F.substr(text, at + 2)))
+def _with_deletions(texts: DataFrame) -> DataFrame:
+    """One row and `_sign` for each way to delete up to two characters from each text."""
 
-    variants = F.flatten(F.transform(whole_or_less_one(F.col("text")), whole_or_less_one))
-    return F.array_distinct(F.transform(variants, lambda variant: F.xxhash64(variant)))
+    def deleting(text: Column | str, place: str) -> Column:
+        return F.overlay(text, F.lit(""), place, 1)
+
+    # A place just past the end deletes nothing.
+    length = F.length("text")
+    return (
+        texts.repartition(task_count(texts.sparkSession), "text")
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), length + 1)))
+        .withColumn("_second", F.explode(F.sequence("_first", F.greatest("_first", length))))
+        .withColumn("_sign", F.xxhash64(deleting(deleting("text", "_first"), "_second")))
+    )

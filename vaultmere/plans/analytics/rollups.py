@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions import money
 from vaultmere.functions.utc import utc_date, utc_midnight
-from vaultmere.plans.medallion import gold
 from vaultmere.sources.scratch import materialize
 
 CUBE_DIMENSIONS = ("risk_segment", "account_type", "channel")
@@ -52,16 +51,18 @@ def exposure_cube(customers: DataFrame, accounts: DataFrame, transactions: DataF
     """Volume, customers and flagged value for every subset of `CUBE_DIMENSIONS`.
 
     `rollup_level` has a bit for each dimension left out, which tells its null from a null value.
-    Transactions are reduced to accounts and channels before they are joined and multiplied.
+    Transactions are added up before each join, so no account or customer is a hot key to it.
     """
     per_account = transactions.groupBy("account_id", "channel").agg(
         F.count("*").alias("txn_count"),
         F.sum("amount").alias("total_amount"),
         F.sum(F.when(F.col("is_flagged"), F.col("amount"))).alias("flagged_amount"),
     )
-    owners = gold.account_owners(customers, accounts, "risk_segment", "account_type")
     return (
-        per_account.join(owners, "account_id")
+        per_account.join(accounts, "account_id")
+        .groupBy("customer_id", "account_type", "channel")
+        .agg(*(F.sum(name).alias(name) for name in ("txn_count", "total_amount", "flagged_amount")))
+        .join(customers, "customer_id")
         .cube(*CUBE_DIMENSIONS)
         .agg(
             F.grouping_id().cast("int").alias("rollup_level"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions.money import AMOUNT
 from vaultmere.functions.utc import utc_date
+from vaultmere.session import task_count
 from vaultmere.sources.warehouse import Table
 
 DAILY_ACTIVITY = Table(
@@ -20,7 +21,8 @@ _TRACKED_MERCHANTS = 10_000  # counts are off by at most 0.03 % of a channel's t
 
 def daily_activity(transactions: DataFrame) -> DataFrame:
     """Per UTC day, the number of transactions and a sketch of their accounts."""
-    return transactions.groupBy(utc_date("txn_timestamp").alias("txn_date")).agg(
+    days = _in_long_tasks(transactions).groupBy(utc_date("txn_timestamp").alias("txn_date"))
+    return days.agg(
         F.count("*").alias("txn_count"), F.hll_sketch_agg("account_id", _HLL_BITS).alias("accounts")
     )
 
@@ -51,9 +53,11 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
     # The sketch holds doubles, in which whole cents are exact.
     cents = F.percentile_approx((F.col("amount") * 100).cast("bigint"), shares, _QUANTILE_ACCURACY)
     return (
-        transactions.groupBy("txn_type", origin.alias("origin"))
-        .agg(F.count("*").alias("txn_count"), F.map_from_arrays(F.lit(PER_MILLE), cents).alias("at"))
-        .select("txn_type", "origin", F.explode("at").alias("per_mille", "cents"), "txn_count")
+        _in_long_tasks(transactions)
+        .groupBy("txn_type", origin.alias("origin"))
+        .agg(F.count("*").alias("txn_count"), cents.alias("cents"))
+        .withColumn("cents", F.map_from_arrays(F.lit(PER_MILLE), "cents"))
+        .select("txn_type", "origin", F.explode("cents").alias("per_mille", "cents"), "txn_count")
         .withColumn("amount", (F.col("cents").cast("decimal(14,0)") / 100).cast(AMOUNT))
         .drop("cents")
     )
@@ -65,10 +69,15 @@ def frequent_merchants(transactions: DataFrame) -> DataFrame:
     is_frequent = F.col("count") >= F.col("channel_txn_count") * 0.0075
     leaders = F.call_function("approx_top_k", "merchant", F.lit(200), F.lit(_TRACKED_MERCHANTS))
     return (
-        transactions.where(F.isnotnull("merchant"))
+        _in_long_tasks(transactions.where(F.isnotnull("merchant")))
         .groupBy("channel")
         .agg(leaders.alias("leaders"), F.count("*").alias("channel_txn_count"))
         .select("channel", F.inline("leaders"), "channel_txn_count")
         .where(is_frequent)
         .withColumnsRenamed({"item": "merchant", "count": "txn_count"})
     )
+
+
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read many files, so that the cluster's size bounds the sketches to merge."""
+    return rows.coalesce(task_count(rows.sparkSession))

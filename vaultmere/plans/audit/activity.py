@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import utc_month
-from vaultmere.operators.combine import skew_join
+from vaultmere.operators.joins import skew_join
 from vaultmere.operators.sessions import sessionize
 from vaultmere.plans.audit import events
 from vaultmere.plans.audit.events import DENIED, OK, READ_TABLE, has_status

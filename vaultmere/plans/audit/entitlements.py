@@ -5,13 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import matching, skew_join
+from vaultmere.operators.joins import matching, skew_join
 from vaultmere.operators.timeline import Timeline
 from vaultmere.plans.audit import events
 from vaultmere.plans.governance import directory
 from vaultmere.plans.governance.grants import GRANTS, SELECT, gives, granted_scope
 from vaultmere.plans.governance.scopes import with_enclosing_scopes
-from vaultmere.sources.scratch import materialize
+from vaultmere.sources.scratch import materialize, reusable
 
 
 def unused_since(
@@ -101,6 +101,7 @@ def _with_scopes(reads: DataFrame) -> DataFrame:
 def _with_grantees(reads: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
     """Each read under every `grantee` it could go by: its user, and their groups with grants."""
     groups = directory.memberships(members).select("user_email", "group_name")
-    groups = matching(groups.toDF("user_email", "grantee"), grants.select("grantee").distinct(), "grantee")
+    grantees = grants.select("grantee").distinct()
+    groups = reusable(matching(groups.toDF("user_email", "grantee"), grantees, "grantee"))
     as_users = reads.withColumn("grantee", F.col("user_email"))
     return as_users.unionByName(skew_join(reads, groups, "user_email"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from vaultmere.functions import money
 from vaultmere.functions.masks import mask_phone
 from vaultmere.functions.utc import utc_month
-from vaultmere.operators.combine import skew_join
 from vaultmere.operators.ranking import with_position
 
 
@@ -59,22 +58,27 @@ def riskiest_merchants(transactions: DataFrame, top: int = 20) -> DataFrame:
 
 def work_queue(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per customer with alerts, numbered by risk segment and then by amount at stake."""
-    alerts = skew_join(transactions.where("is_flagged"), accounts, "account_id")
-    commonest_first = F.struct(-F.col("alert_count"), "flagged_reason")
-    cases = (
-        alerts.groupBy("customer_id", "flagged_reason")
+    per_account = (
+        transactions.where("is_flagged")
+        .groupBy("account_id", "flagged_reason")
         .agg(
             F.count("*").alias("alert_count"),
             F.sum("amount").alias("alert_amount"),
             F.max("txn_timestamp").alias("last_alert_at"),
         )
+    )
+    added_up = (
+        F.sum("alert_count").alias("alert_count"),
+        money.total("alert_amount").alias("alert_amount"),
+        F.max("last_alert_at").alias("last_alert_at"),
+    )
+    commonest_first = F.struct(-F.col("alert_count"), "flagged_reason")
+    cases = (
+        per_account.join(accounts, "account_id")
+        .groupBy("customer_id", "flagged_reason")
+        .agg(*added_up)
         .groupBy("customer_id")
-        .agg(
-            F.sum("alert_count").alias("alert_count"),
-            money.total("alert_amount").alias("alert_amount"),
-            F.max("last_alert_at").alias("last_alert_at"),
-            F.min_by("flagged_reason", commonest_first).alias("top_reason"),
-        )
+        .agg(*added_up, F.min_by("flagged_reason", commonest_first).alias("top_reason"))
     )
     masked_phone = mask_phone("phone").alias("masked_phone")
     queue = customers.select("customer_id", "risk_segment", masked_phone).join(cases, "customer_id")

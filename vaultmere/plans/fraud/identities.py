@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.functions.pii import digits
-from vaultmere.operators.combine import skew_join
+from vaultmere.operators.joins import many_to_many_join, skew_join
 from vaultmere.operators.graph import connected_components
 from vaultmere.operators.similarity import near_texts
 from vaultmere.sources.scratch import materialize
@@ -32,11 +32,15 @@ def clusters(customers: DataFrame) -> DataFrame:
     members = people.join(followers, "customer_id", "left").select(
         "customer_id", F.coalesce("cluster_id", "customer_id").alias("cluster_id")
     )
-    return skew_join(members, sizes, "cluster_id", "left").fillna({"cluster_size": 1})
+    sized = skew_join(members, sizes, "cluster_id", "left", keys_like=followers)
+    return sized.fillna({"cluster_size": 1})
 
 
 def lookalikes(customers: DataFrame) -> DataFrame:
-    """Pairs of customers with the same birth date and zip, and names at most two edits apart."""
+    """Pairs of customers with the same birth date and zip, and names at most two edits apart.
+
+    Different names are matched first, so customers are paired only where the pair is a result.
+    """
     block = ["dob", "zip"]
     people = materialize(
         customers.where(F.isnotnull("zip")).select(
@@ -47,12 +51,13 @@ def lookalikes(customers: DataFrame) -> DataFrame:
         )
     )
     namesakes = people.groupBy(*block, "text").count().where("count > 1")
-    names = near_texts(people, block, "text").union(
-        namesakes.select(*block, "text", "text", F.lit(0))
+    names = materialize(
+        near_texts(people, block, "text").union(namesakes.select(*block, "text", "text", F.lit(0)))
     )
 
     others = people.toDF(*block, "other_text", "other_id", "other_ssn")
-    pairs = skew_join(skew_join(people, names, [*block, "text"]), others, [*block, "other_text"])
+    seeking = skew_join(people, names, [*block, "text"])
+    pairs = many_to_many_join(seeking, others, [*block, "other_text"])
     return pairs.where("distance > 0 OR customer_id < other_id").select(
         F.least("customer_id", "other_id").alias("customer_id"),
         F.greatest("customer_id", "other_id").alias("other_customer_id"),

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions import money
 from vaultmere.functions.fraud_rule import STANDARD_RULE
-from vaultmere.operators.combine import skew_join
-from vaultmere.operators.ranking import with_median_and_deviation
+from vaultmere.operators.joins import skew_join
+from vaultmere.operators.medians import with_median_and_deviation
 from vaultmere.operators.sessions import sessionize
 from vaultmere.operators.timeline import Timeline
+from vaultmere.sources.scratch import reusable
 
 IN_PERSON_CHANNELS = ("POS", "ATM")
 
@@ -38,7 +39,7 @@ def split_payment_episodes(
     at_least: int = 3,
 ) -> DataFrame:
     """A customer's runs of `at_least` so many amounts just under the limit, on any accounts."""
-    near_limit = transactions.where(F.col("amount").between(lowest, highest))
+    near_limit = reusable(transactions.where(F.col("amount").between(lowest, highest)))
     episodes = sessionize(
         skew_join(near_limit, accounts.select("account_id", "customer_id"), "account_id"),
         "customer_id",
@@ -58,7 +59,7 @@ def split_payment_episodes(
 
 
 def impossible_journeys(transactions: DataFrame, gap: timedelta = timedelta(hours=2)) -> DataFrame:
-    """In-person transactions that follow the account's last one within `gap`, in another country."""
+    """In-person transactions within `gap` of the account's last one, but in another country."""
     in_person = (
         transactions.where(F.col("channel").isin(*IN_PERSON_CHANNELS))
         .withColumn("country", F.upper(F.trim("country")))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import skew_join
+from vaultmere.operators.joins import skew_join
 from vaultmere.operators.graph import shortest_paths
+from vaultmere.sources.literals import literal_table
 
 ENGINEERS = "data_engineers"
 COMPLIANCE = "compliance_officers"
@@ -25,8 +26,7 @@ def memberships(members: DataFrame) -> DataFrame:
 
     Nesting is resolved among the groups alone; the far more numerous users are joined once.
     """
-    nesting = members.where(F.col("member_type") == "GROUP").select("member_name", "group_name")
-    enclosing = shortest_paths(nesting.toDF("src", "dst")).withColumnRenamed("src", "group_name")
+    enclosing = shortest_paths(_nesting(members)).withColumnRenamed("src", "group_name")
     direct = direct_memberships(members)
     indirect = skew_join(direct, enclosing, "group_name")
     return (
@@ -35,3 +35,15 @@ def memberships(members: DataFrame) -> DataFrame:
         .groupBy("user_email", "group_name")
         .agg(F.min("hop_count").alias("hop_count"))
     )
+
+
+def role_grantees(members: DataFrame) -> DataFrame:
+    """Each `role` with each `grantee` whose grants it holds: itself and the groups it is in."""
+    roles = literal_table(members.sparkSession, [(role,) for role in ROLES], "role string")
+    enclosing = shortest_paths(_nesting(members), sources=roles).select("src", "dst")
+    return roles.withColumn("grantee", F.col("role")).union(enclosing)
+
+
+def _nesting(members: DataFrame) -> DataFrame:
+    groups = members.where(F.col("member_type") == "GROUP")
+    return groups.select("member_name", "group_name").toDF("src", "dst")

@@ -3,14 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import skew_join, union_named
-from vaultmere.plans.governance import policies, scopes
-from vaultmere.plans.governance.directory import (
-    ANALYSTS,
-    COMPLIANCE,
-    ENGINEERS,
-    INVESTIGATORS,
-)
+from vaultmere.operators.combine import union_named
+from vaultmere.operators.joins import many_to_many_join
+from vaultmere.plans.governance import scopes
+from vaultmere.plans.governance.directory import ANALYSTS, COMPLIANCE, ENGINEERS, INVESTIGATORS
 from vaultmere.plans.governance.scopes import TABLE_NAMES
 from vaultmere.sources.extracts import SCHEMAS
 from vaultmere.sources.literals import literal_table
@@ -91,7 +87,7 @@ def table_access(grants: DataFrame, columns: DataFrame) -> DataFrame:
         .select("grantee", "privilege", granted_scope())
     )
     return (
-        skew_join(scopes.with_enclosing_scopes(tables, *TABLE_NAMES), given, "scope")
+        many_to_many_join(scopes.with_enclosing_scopes(tables, *TABLE_NAMES), given, "scope")
         .groupBy("grantee", *TABLE_NAMES, "privilege")
         .agg(
             scopes.level_name(F.max("depth")).alias("granted_on"), F.count("*").alias("grant_count")
@@ -99,46 +95,18 @@ def table_access(grants: DataFrame, columns: DataFrame) -> DataFrame:
     )
 
 
-def read_requirements(catalog: str, table: Table) -> dict[str, Column]:
-    """The three things that reading a table takes, each as a test of whether a grant gives it."""
-    in_catalog = F.col("table_catalog") == catalog
-    in_schema = in_catalog & (F.col("table_schema") == table.layer)
-    covers_catalog = in_catalog & F.isnull("table_schema")
-    covers_schema = covers_catalog | (in_schema & F.isnull("table_name"))
-    covers_table = covers_schema | (in_schema & (F.col("table_name") == table.name))
-    return {
-        "may_use_catalog": gives(USE_CATALOG) & covers_catalog,
-        "may_use_schema": gives(USE_SCHEMA) & covers_schema,
-        "may_select": gives(SELECT) & covers_table,
-    }
-
+def covers(catalog: str, table: Table) -> Column:
+    """Whether a grant is on the table, on its schema or on its catalog."""
+    names_table = F.isnull("table_name") | (F.col("table_name") == table.name)
+    names_schema = F.isnull("table_schema") | ((F.col("table_schema") == table.layer) & names_table)
+    return (F.col("table_catalog") == catalog) & names_schema
 
-def readers_of(memberships: DataFrame, grants: DataFrame, catalog: str, table: Table) -> DataFrame:
-    """For every user: whether they can read the table, and how masks and row filters treat them.
 
-    The three privileges needed may come through different groups, or be the user's own.
-    """
-    required = read_requirements(catalog, table)
-    held = grants.groupBy("grantee").agg(*(F.bool_or(c).alias(n) for n, c in required.items()))
-    identities = memberships.withColumn("grantee", F.explode(F.array("user_email", "group_name")))
-    group = F.array("group_name")
-    return (
-        skew_join(identities, held, "grantee", "left")
-        .fillna(False, [*required])
-        .groupBy("user_email")
-        .agg(
-            F.least(*map(F.bool_or, required)).alias("can_read"),
-            F.bool_or(policies.sees_clear_values(group)).alias("sees_clear_pii"),
-            F.bool_or(policies.is_investigator(group)).alias("row_filtered"),
-        )
-    )
-
-
-def with_visible_rows(readers: DataFrame, rows: DataFrame, policy: policies.Policy) -> DataFrame:
-    """Add to `readers_of` how many of the table's rows each user gets to see."""
-    counts = rows.agg(
-        F.count("*").alias("unfiltered"),
-        F.count_if(policy.shows_row(F.lit([INVESTIGATORS]))).alias("filtered"),
-    ).first()
-    visible = F.when(~F.col("can_read"), 0).when(F.col("row_filtered"), counts.filtered)
-    return readers.withColumn("visible_rows", visible.otherwise(counts.unfiltered).cast("bigint"))
+def read_privileges() -> dict[str, Column]:
+    """The three things that reading a table takes, each as a test of a grant that covers it."""
+    on_catalog = F.isnull("table_schema")
+    return {
+        "may_use_catalog": gives(USE_CATALOG) & on_catalog,
+        "may_use_schema": gives(USE_SCHEMA) & (on_catalog | F.isnull("table_name")),
+        "may_select": gives(SELECT),
+    }

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultmere.plans.governance import directory, grants, policies, tags
+from vaultmere.plans.governance import directory, grants, policies, reviews, tags
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.settings import CATALOG, RUN_TIME
 from vaultmere.sources.extracts import read_extract
@@ -125,6 +125,32 @@ def user_visibility(
     """Show for each user whether they can read the gold customer table, and how much of it."""
     memberships = directory.memberships(read_extract(spark, source_dir, "group_members"))
     catalog_grants = read_extract(spark, source_dir, "catalog_grants")
-    readers = grants.readers_of(memberships, catalog_grants, catalog, gold.CUSTOMER_360)
+    readers = reviews.readers_of(memberships, catalog_grants, catalog, gold.CUSTOMER_360)
     customers = gold.customer_360(*silver.read_all(spark, source_dir, run_time))
-    return grants.with_visible_rows(readers, customers, policies.CUSTOMER_POLICY)
+    return reviews.with_visible_rows(readers, customers, policies.CUSTOMER_POLICY)
+
+
+def role_access_matrix(spark: SparkSession, source_dir: str, catalog: str = CATALOG) -> DataFrame:
+    """Set what each role can read of the bank's tables against what it should, table by table."""
+    return reviews.role_matrix(
+        read_extract(spark, source_dir, "catalog_grants"),
+        read_extract(spark, source_dir, "group_members"),
+        read_extract(spark, source_dir, "catalog_columns"),
+        read_extract(spark, source_dir, "catalog_tags"),
+        catalog,
+    )
+
+
+def dangling_grants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find grants to leavers and empty groups, and grants on objects that no longer exist."""
+    return reviews.dangling(
+        read_extract(spark, source_dir, "catalog_grants"),
+        directory.memberships(read_extract(spark, source_dir, "group_members")),
+        read_extract(spark, source_dir, "catalog_columns"),
+    )
+
+
+def conflicting_roles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find analysts and investigators for whom a second role switches the masks off."""
+    members = read_extract(spark, source_dir, "group_members")
+    return reviews.role_conflicts(directory.memberships(members))

@@ -20,10 +20,12 @@ BINDINGS = Table(
 )
 _BINDING_SCHEMA = "table_name string, masks map<string, string>, row_filter string"
 
+UNMASKED_ROLES = (COMPLIANCE, ENGINEERS, ADMINS)
+
 
 def sees_clear_values(groups: Column) -> Column:
     """Whether a reader in these groups is exempt from masks."""
-    return F.arrays_overlap(groups, F.lit([COMPLIANCE, ENGINEERS, ADMINS]))
+    return F.arrays_overlap(groups, F.lit([*UNMASKED_ROLES]))
 
 
 def is_investigator(groups: Column) -> Column:
@@ -47,9 +49,10 @@ class Policy:
     row_filter: str | None = None
 
     def __post_init__(self) -> None:
-        unknown = {*self.masks.values()} - {*MASKS} | {self.row_filter} - {None, *ROW_FILTERS}
-        if unknown:
-            raise ValueError(f"no such mask or row filter: {', '.join(sorted(unknown))}")
+        if unknown := set(self.masks.values()) - MASKS.keys():
+            raise ValueError(f"no such mask: {', '.join(sorted(unknown))}")
+        if self.row_filter and self.row_filter not in ROW_FILTERS:
+            raise ValueError(f"no such row filter: {self.row_filter}")
 
     def as_seen_by(self, rows: DataFrame, groups: Iterable[str]) -> DataFrame:
         """What a reader in these groups gets. Anything they do with it sees only that."""

@@ -19,8 +19,8 @@ GOLD_POLICIES = {
 def may_read(warehouse: Warehouse, table: Table, groups: Collection[str], catalog: str) -> bool:
     """Tell whether the stored grants of the groups together allow reading the table."""
     held = warehouse.read(grants.GRANTS).where(F.col("grantee").isin(list(groups)))
-    required = grants.read_requirements(catalog, table).values()
-    return all(held.agg(*map(F.bool_or, required)).first())
+    needed = map(F.bool_or, grants.read_privileges().values())
+    return all(held.where(grants.covers(catalog, table)).agg(*needed).first())
 
 
 def open_gold(warehouse: Warehouse, groups: Collection[str], catalog: str = CATALOG) -> list[str]:

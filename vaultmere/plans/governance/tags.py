@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.functions.masks import MASKS
-from vaultmere.operators.combine import skew_join
+from vaultmere.operators.joins import skew_join
 from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.plans.governance import scopes
 from vaultmere.plans.governance.scopes import COLUMN_NAMES

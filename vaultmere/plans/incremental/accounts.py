@@ -10,7 +10,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import matching, overlay, with_defaults
+from vaultmere.operators.combine import overlay, with_defaults
+from vaultmere.operators.joins import matching, prefiltered
 from vaultmere.operators.constraints import violations
 from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.plans.medallion import gold, silver
@@ -54,7 +55,7 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, run_time: datetime)
     ).withColumnRenamed("change_id", "last_change_id")
 
     sequence = F.struct("changed_at", "last_change_id")
-    former = matching(stored, latest, TARGET.key).select(
+    former = stored.join(latest, "account_id", "left_semi").select(
         "account_id", F.col("customer_id").alias("_former_owner"), sequence.alias("_applied")
     )
     newer = (
@@ -96,8 +97,8 @@ def _refresh_customers(warehouse: Warehouse, stored: DataFrame, pending: DataFra
     accounts = overlay(stored, pending, TARGET.key).where(~F.col(DELETED))
     their_accounts = materialize(matching(accounts, owners, "customer_id"))
     rollups = gold.customer_360(
-        matching(warehouse.read(silver.CUSTOMERS.table), owners, "customer_id"),
+        warehouse.read(silver.CUSTOMERS.table).join(owners, "customer_id", "left_semi"),
         their_accounts,
-        matching(warehouse.read(silver.TRANSACTIONS.table), their_accounts, "account_id"),
+        prefiltered(warehouse.read(silver.TRANSACTIONS.table), their_accounts, "account_id"),
     )
     warehouse.upsert(gold.CUSTOMER_360, rollups)

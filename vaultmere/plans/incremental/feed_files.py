@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.functions.money import RAW_TOTAL
+from vaultmere.operators.joins import skew_join
 from vaultmere.session import concurrently
-from vaultmere.sources.feed import DETAIL_LAYOUT, parse_lines
+from vaultmere.sources.feed import DETAIL_LAYOUT, is_control_line, parse_lines
+from vaultmere.sources.scratch import reusable
 from vaultmere.sources.warehouse import Table, Warehouse
 
 LANDED = Table("bronze", "transaction_feed", "Well-formed batch file lines, typed.", ("line_id",))
@@ -56,3 +58,31 @@ def control_totals(lines: DataFrame) -> DataFrame:
     )
     status = F.when(F.isnull("trailer_count"), "NO_TRAILER").when(balanced, "BALANCED")
     return files.withColumn("status", status.otherwise("MISMATCH"))
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The files whose records, in any order, are exactly those of a file received earlier.
+
+    A file's fingerprint adds up the 120 leading bits of each record's SHA-256 hash, so it is
+    computed piecewise wherever the lines lie and no file is gathered in one place.
+    """
+    digest = F.sha2("raw_line", 256)
+    halves = (F.conv(F.substring(digest, at, 15), 16, 10).cast("decimal(28,0)") for at in (1, 16))
+    files = reusable(
+        lines.where(~is_control_line())
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.min("received_at").alias("received_at"),
+            F.min("line_id").alias("_first_line"),
+            F.array(*map(F.sum, halves)).alias("_fingerprint"),
+        )
+    )
+    originals = files.groupBy("_fingerprint").agg(
+        F.min_by("file_name", "_first_line").alias("original_file_name")
+    )
+    return (
+        skew_join(files, originals, "_fingerprint")
+        .where("file_name != original_file_name")
+        .select("file_name", "original_file_name", "record_count", "received_at")
+    )

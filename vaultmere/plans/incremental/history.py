@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import skew_join
+from vaultmere.operators.joins import skew_join
 from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.operators.timeline import Timeline
 from vaultmere.plans.incremental.accounts import ATTRIBUTES, is_delete, usable_changes
-from vaultmere.plans.medallion.silver import ACTIVE
+from vaultmere.plans.medallion.silver import ACTIVE, one_per_id
+from vaultmere.sources.scratch import reusable
 from vaultmere.sources.warehouse import Table
 
 ACCOUNT_HISTORY = Table("silver", "account_history", "Account versions and when each was valid.")
@@ -38,7 +39,7 @@ def versions(changes: DataFrame) -> DataFrame:
 def made_while_inactive(
     transactions: DataFrame, accounts: DataFrame, changes: DataFrame
 ) -> DataFrame:
-    """The transactions whose account was dormant, closed or deleted at that moment.
+    """The transactions, one per id, whose account was dormant, closed or deleted at that moment.
 
     Before its first change an account has its silver status. Changes and transactions are put
     on one timeline, which unlike a join on time ranges stays linear for an account with many of
@@ -58,7 +59,8 @@ def made_while_inactive(
         .agg(F.max("first_status").alias("first_status"))
     )
     columns = ["transaction_id", "account_id", "txn_timestamp", "amount"]
-    candidates = skew_join(transactions.select(*columns), ever_inactive, "account_id")
+    latest = one_per_id(transactions, through="amount").select(*columns)
+    candidates = skew_join(latest, reusable(ever_inactive), "account_id", keys_like=transactions)
 
     # A change has no transaction id, so it sorts before the transactions of the same moment.
     timeline = Timeline(["account_id"], "txn_timestamp", ["transaction_id"])

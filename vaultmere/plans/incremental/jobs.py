@@ -29,6 +29,11 @@ def feed_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed_files.control_totals(read_extract(spark, source_dir, "transaction_feed"))
 
 
+def feed_resent_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find batch files sent again under a new name, which balance and yet undo corrections."""
+    return feed_files.resent_files(read_extract(spark, source_dir, "transaction_feed"))
+
+
 def transactions_upsert(
     spark: SparkSession,
     source_dir: str,
@@ -111,7 +116,7 @@ def account_history(
 def inactive_account_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find transactions on accounts that were dormant, closed or deleted when they were made."""
     return history.made_while_inactive(
-        silver.read_one_per_id(spark, source_dir, through="amount"),
+        silver.TRANSACTIONS.read(spark, source_dir),
         silver.ACCOUNTS.read(spark, source_dir),
         read_extract(spark, source_dir, "account_changes"),
     )

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions.fraud_rule import STANDARD_RULE
 from vaultmere.functions.money import AMOUNT
-from vaultmere.functions.utc import utc_month
-from vaultmere.operators.combine import matching, overlay, skew_join, union_named, with_defaults
+from vaultmere.operators.combine import union_named, with_defaults
+from vaultmere.operators.joins import matching, skew_join
 from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
 from vaultmere.sources.feed import parse_lines
-from vaultmere.sources.scratch import materialize
+from vaultmere.sources.scratch import materialize, reusable
 from vaultmere.sources.warehouse import Table, Warehouse, months_of
 
 TARGET = silver.TRANSACTIONS.table
@@ -53,7 +53,7 @@ def merge_feed(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> No
     """
     incoming = materialize(latest_lines(lines))
     stored = merged_transactions(warehouse).select(
-        "transaction_id", "account_id", "txn_timestamp", "line_id"
+        "transaction_id", "account_id", "txn_timestamp", "amount", "is_flagged", "line_id"
     )
     former = materialize(matching(stored, incoming, TARGET.key))
     known = former.groupBy(*TARGET.key).agg(
@@ -80,19 +80,27 @@ def _rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def _refresh_summary(warehouse: Warehouse, replaced: DataFrame, changes: DataFrame) -> None:
-    """Recompute the groups that lose or gain a transaction, and delete those left empty."""
-    group = gold.MONTHLY_SUMMARY.key
+    """Recompute the groups that lose or gain a transaction, and delete those left empty.
 
-    def with_month(transactions: DataFrame) -> DataFrame:
-        return transactions.withColumn("txn_month", utc_month("txn_timestamp"))
-
-    touched = materialize(
-        with_month(replaced).select(*group).union(with_month(changes).select(*group)).distinct()
+    A group is its stored transactions, less the replaced ones, plus the new ones. All three are
+    added up before they meet, so no single transactions are shuffled.
+    """
+    group = [*gold.MONTHLY_SUMMARY.key]
+    lost = gold.monthly_totals(replaced)
+    lost = lost.withColumns({name: -F.col(name) for name in lost.columns if name not in group})
+    differences = materialize(lost.union(gold.monthly_totals(changes)))
+
+    stored = warehouse.read(TARGET, months=months_of(differences, "txn_month"))
+    totals = (
+        gold.monthly_totals(stored)
+        .join(differences, group, "left_semi")
+        .union(differences)
+        .groupBy(*group)
+        .agg(*gold.combined_totals())
+        .where("txn_count > 0")
     )
-    stored = warehouse.read(TARGET, months=months_of(touched, "txn_month"))
-    members = overlay(matching(with_month(stored), touched, group), with_month(changes), TARGET.key)
-    rows = gold.monthly_summary(warehouse.read(silver.ACCOUNTS.table), members)
-    warehouse.upsert(gold.MONTHLY_SUMMARY, rows.withColumn("touched", F.lit(True)), touched)
+    rows = gold.summary_from_totals(warehouse.read(silver.ACCOUNTS.table), totals)
+    warehouse.upsert(gold.MONTHLY_SUMMARY, rows.withColumn("touched", F.lit(True)), differences)
 
 
 def alert_changes(
@@ -105,7 +113,7 @@ def alert_changes(
     incoming = materialize(latest_lines(lines)).drop("line_id")
     former = silver.one_per_id(matching(transactions, incoming, TARGET.key))
     versions = union_named("side", {"old": former.select(*incoming.columns), "new": incoming})
-    flagged = versions.withColumns(STANDARD_RULE.flags()).where("is_flagged")
+    flagged = reusable(versions.withColumns(STANDARD_RULE.flags()).where("is_flagged"))
     alerts = skew_join(flagged, gold.account_owners(customers, accounts), "account_id")
 
     alert = F.struct(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.operators import graph
-from vaultmere.operators.combine import skew_join
+from vaultmere.operators.joins import skew_join
 from vaultmere.sources.scratch import materialize
 
 SOURCE, TARGET = "source_table_full_name", "target_table_full_name"

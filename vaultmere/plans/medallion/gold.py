@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions import money
 from vaultmere.functions.utc import utc_month
-from vaultmere.operators.combine import skew_join
+from vaultmere.operators.joins import skew_join
 from vaultmere.plans.medallion.silver import ACTIVE
+from vaultmere.sources.scratch import reusable
 from vaultmere.sources.warehouse import Table
 
 CUSTOMER_360 = Table(
@@ -47,6 +48,15 @@ ROLLUP_COLUMNS = (
     "flagged_txn_count",
     "last_txn_at",
 )
+_ALERT_DETAILS = (
+    "txn_timestamp",
+    "amount",
+    "currency",
+    "merchant",
+    "channel",
+    "country",
+    "flagged_reason",
+)
 
 
 def build_all(
@@ -69,6 +79,15 @@ def activity_totals() -> list[Column]:
     ]
 
 
+def combined_totals() -> list[Column]:
+    """The aggregates that add up rows of `activity_totals`."""
+    return [
+        F.sum("txn_count").alias("txn_count"),
+        money.total("total_amount").alias("total_amount"),
+        F.sum("flagged_txn_count").alias("flagged_txn_count"),
+    ]
+
+
 def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per customer, even without accounts or transactions: profile and activity totals."""
     last_txn_at = F.max("txn_timestamp").alias("last_txn_at")
@@ -116,8 +135,12 @@ def monthly_summary(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 
 def account_owners(customers: DataFrame, accounts: DataFrame, *details: str) -> DataFrame:
     """`account_id`, `customer_id` and `details` of either, for accounts of known customers."""
-    owned = skew_join(accounts, customers, "customer_id")
-    return owned.select("account_id", "customer_id", *details)
+    wanted = ("account_id", "customer_id", *details)
+    accounts, customers = (
+        rows.select([name for name in rows.columns if name in wanted])
+        for rows in (accounts, customers)
+    )
+    return skew_join(accounts, customers, "customer_id").select(*wanted)
 
 
 def alert_context(customers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -127,17 +150,10 @@ def alert_context(customers: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def alerts_in_context(context: DataFrame, transactions: DataFrame) -> DataFrame:
     """One alert per flagged transaction whose account is in the `alert_context`."""
-    return skew_join(transactions.where("is_flagged"), context, "account_id").select(
-        "transaction_id",
-        *context.columns,
-        "txn_timestamp",
-        "amount",
-        "currency",
-        "merchant",
-        "channel",
-        "country",
-        "flagged_reason",
-    )
+    flagged = transactions.where("is_flagged")
+    flagged = reusable(flagged.select("transaction_id", "account_id", *_ALERT_DETAILS))
+    alerts = skew_join(flagged, context, "account_id")
+    return alerts.select("transaction_id", *context.columns, *_ALERT_DETAILS)
 
 
 def fraud_alerts(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:

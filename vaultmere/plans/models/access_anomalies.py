@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import utc_date, utc_hour
-from vaultmere.operators.combine import skew_join
+from vaultmere.operators.joins import skew_join
 from vaultmere.operators.ranking import with_position
 from vaultmere.plans.audit import events
 from vaultmere.plans.governance.directory import direct_memberships

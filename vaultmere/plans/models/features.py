@@ -1,51 +1,92 @@
-"""What the transaction models know about a transaction."""
+"""What the transaction models know about a transaction, and how they count and look it up."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import utc_hour
-from vaultmere.operators.combine import skew_join
-from vaultmere.sources.scratch import materialize
+from vaultmere.operators.joins import skew_join
+from vaultmere.sources.literals import literal_map
+from vaultmere.sources.scratch import materialize, reusable
 
-TRAITS = ("amount_band", "hour", "channel", "txn_type", "country")
-"""The categorical features, all as text that is empty where the value is missing."""
+RAREST_SHARE = 0.001
+"""A model knows only the values of a trait that are at least this common, so a thousand at most."""
 
 _PRIOR_ROWS = 3
 
 
-def traits(transactions: DataFrame) -> DataFrame:
-    """A stored copy of what each transaction says by itself, without nulls."""
-    log_amount = F.log(F.col("amount"))
-    categories = {
-        "amount_band": F.floor(log_amount * 4).cast("string"),
-        "hour": utc_hour("txn_timestamp").cast("string"),
-        "country": F.upper(F.trim("country")),
-    }
-    described = transactions.withColumns({"log_amount": log_amount, **categories}).select(
-        "transaction_id", "account_id", "log_amount", "is_foreign", "is_flagged", *TRAITS
+def describe(transactions: DataFrame, *kept: str) -> DataFrame:
+    """A stored copy of what each transaction says by itself, and of the `kept` columns."""
+    return materialize(
+        transactions.select(
+            "transaction_id",
+            "account_id",
+            "amount",
+            utc_hour("txn_timestamp").cast("int").alias("hour"),
+            "channel",
+            "txn_type",
+            F.upper(F.trim("country")).alias("country"),
+            F.col("is_foreign").eqNullSafe(True).alias("is_foreign"),
+            *kept,
+        )
     )
-    return materialize(described.fillna("").fillna(False))
 
 
-def with_habits(rows: DataFrame) -> DataFrame:
-    """Add to `traits` how each transaction compares with the others of its account.
+def with_habits(described: DataFrame) -> DataFrame:
+    """Add how each transaction compares with the others of its account.
 
     `amount_deviation` is the distance of the log amount from the account's mean, in its standard
     deviations. `origin_share` is how much of the account's activity is, like this, at home or
-    abroad. Both lean towards neutral values where an account has few transactions.
+    abroad. Both lean towards neutral values where the `account_size` is small.
     """
-    count = F.count("*")
-    variance = (F.var_pop("log_amount") * count + _PRIOR_ROWS) / (count + _PRIOR_ROWS)
-    habits = rows.groupBy("account_id").agg(
-        F.log(count).alias("log_account_size"),
-        F.avg("log_amount").alias("_mean"),
+    count, log_amount = F.count("*"), F.log("amount")
+    variance = (F.var_pop(log_amount) * count + _PRIOR_ROWS) / (count + _PRIOR_ROWS)
+    habits = described.groupBy("account_id").agg(
+        count.alias("account_size"),
+        F.avg(log_amount).alias("_mean"),
         F.sqrt(variance).alias("_spread"),
         ((F.count_if("is_foreign") + 0.5) / (count + 1)).alias("_abroad"),
     )
     abroad = F.col("_abroad")
-    return skew_join(rows, habits, "account_id").select(
-        *rows.columns,
-        "log_account_size",
-        ((F.col("log_amount") - F.col("_mean")) / F.col("_spread")).alias("amount_deviation"),
+    return skew_join(described, reusable(habits), "account_id").select(
+        *described.columns,
+        "account_size",
+        ((log_amount - F.col("_mean")) / F.col("_spread")).alias("amount_deviation"),
         F.when(F.col("is_foreign"), abroad).otherwise(1 - abroad).alias("origin_share"),
     )
+
+
+def trait(*parts: Column | str) -> Column:
+    """A category made of one or more values, as text that is never null."""
+    return F.concat_ws("|", *parts)
+
+
+def band(number: Column, width: float) -> Column:
+    """The nearest multiple of `width`, counted in widths."""
+    return F.floor(number / width + 0.5)
+
+
+def common_values(rows: DataFrame, traits: Mapping[str, Column], *counts: Column) -> list[Row]:
+    """`trait`, `value`, `count` and further `counts` of the values above `RAREST_SHARE`.
+
+    The commonest come first, which is the order in which `look_up` tries them.
+    """
+    named = (F.struct(F.lit(name).alias("trait"), v.alias("value")) for name, v in traits.items())
+    common = (
+        rows.select("*", F.inline(F.array(*named)))
+        .groupBy("trait", "value")
+        .agg(F.count("*").alias("count"), *counts)
+        .where(F.col("count") >= rows.count() * RAREST_SHARE)
+    )
+    return sorted(common.collect(), key=lambda row: (-row["count"], row.trait, row.value))
+
+
+def look_up(value: Column, numbers: Mapping[str, float], default: float) -> Column:
+    """The number that belongs to a trait's value."""
+    return F.coalesce(literal_map(numbers, "double")[value], F.lit(default))
+
+
+def rounded(score: Column) -> Column:
+    """A score to six decimals, so that the order of summation does not decide ties."""
+    return F.rint(score * 1e6) / 1e6

@@ -1,37 +1,74 @@
-"""A fraud probability, learned from the investigators' verdicts by logistic regression."""
+"""A fraud probability, learned from the investigators' verdicts in the form of a scorecard.
 
+Each value of each trait gets its weight of evidence, and a logistic regression decides how much
+each trait counts. The outcome is a short table of points that an investigator can read, and that
+scores a transaction with plain Spark expressions.
+"""
+
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
 from datetime import datetime
-from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultmere.plans.models import features
+from vaultmere.plans.models.features import band, trait
 from vaultmere.sources.literals import literal_table
 from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import Table, Warehouse
 
+SCORECARD = Table("models", "fraud_scorecard", "The points of the latest fraud model, in log-odds.")
 METRICS = Table(
     "models", "fraud_score_metrics", "How the latest model and the fixed rule do on test verdicts."
 )
 
-_COMBINED_TRAITS = {
-    "channel_and_origin": ("channel", "is_foreign"),
-    "channel_and_type": ("channel", "txn_type"),
-    "channel_and_amount": ("channel", "amount_band"),
-}
-_INPUTS = [
-    *features.TRAITS,
-    *_COMBINED_TRAITS,
-    "amount_deviation",
-    "origin_share",
-    "log_account_size",
-]
+_BASE = "base"
+_PRIOR_VERDICTS = 10
+
+
+@dataclass(frozen=True)
+class Scorecard:
+    """Log-odds of fraud: `base` plus the `points` of each trait's value, none if it is unknown."""
+
+    base: float
+    points: Mapping[str, Mapping[str, float]]
+
+    def probability(self) -> Column:
+        """The fraud score of a row of `examples`."""
+        earned = (features.look_up(v, self.points[name], 0.0) for name, v in _traits().items())
+        return features.rounded(1 / (1 + F.exp(-sum(earned, F.lit(self.base)))))
+
+    def as_rows(self, spark: SparkSession) -> DataFrame:
+        """One row per trait and value, and one for the base."""
+        rows = [(name, *entry) for name, values in self.points.items() for entry in values.items()]
+        schema = "trait string, value string, points double"
+        return literal_table(spark, [(_BASE, "", self.base), *rows], schema)
+
+    @classmethod
+    def stored_in(cls, warehouse: Warehouse) -> "Scorecard":
+        """The scorecard that was trained last."""
+        points = {name: {} for name in (_BASE, *_traits())}
+        for row in warehouse.read(SCORECARD).collect():
+            points[row.trait][row.value] = row.points
+        return cls(points.pop(_BASE)[""], points)
+
+
+def _traits() -> dict[str, Column]:
+    log_amount = F.log("amount")
+    return {
+        "amount": trait(band(log_amount, 0.5)),
+        "hour": trait(band(F.col("hour"), 2)),
+        "channel_and_origin": trait("channel", "is_foreign"),
+        "channel_and_type": trait("channel", "txn_type"),
+        "channel_and_amount": trait("channel", band(log_amount, 1)),
+        "amount_deviation": trait(band(F.col("amount_deviation"), 0.5)),
+        "origin_habit": trait("is_foreign", band(F.col("origin_share"), 0.25)),
+        "account_size": trait(band(F.log("account_size"), 2)),
+    }
 
 
 def examples(transactions: DataFrame, labels: DataFrame, test_from: datetime) -> DataFrame:
@@ -39,75 +76,86 @@ def examples(transactions: DataFrame, labels: DataFrame, test_from: datetime) ->
 
     Verdicts are split by when they were reached, so the model is tested on its own future.
     """
-    combined = {name: F.concat_ws("|", *parts) for name, parts in _COMBINED_TRAITS.items()}
     decided = F.col("decided_at")
     split = F.when(decided < test_from, "train").when(decided >= test_from, "test")
-    return (
-        features.with_habits(features.traits(transactions))
-        .withColumns(combined)
-        .join(labels, "transaction_id", "left")
-        .withColumn("label", F.col("is_fraud").cast("double"))
-        .withColumn("data_split", split.otherwise("unlabelled"))
+    judged = transactions.join(labels, "transaction_id", "left")
+    judged = judged.withColumn("data_split", split.otherwise("unlabelled"))
+    return features.with_habits(features.describe(judged, "is_flagged", "is_fraud", "data_split"))
+
+
+def train(training: DataFrame) -> Scorecard:
+    """Fit a scorecard to rows of `examples` that have a verdict."""
+    traits = _traits()
+    evidence = _weights_of_evidence(training, traits)
+    inputs = F.array(*(features.look_up(traits[name], evidence[name], 0.0) for name in traits))
+    # One example of each verdict without any evidence keeps the fit defined if real ones lack.
+    neutral = [(verdict, [0.0] * len(traits)) for verdict in (0.0, 1.0)]
+    rows = literal_table(training.sparkSession, neutral, "label double, inputs array<double>")
+    rows = rows.union(training.select(F.col("is_fraud").cast("double"), inputs))
+
+    regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
+    fit = regression.fit(rows.withColumn("features", array_to_vector(F.col("inputs"))))
+    points = {
+        name: {value: round(weight * woe, 4) for value, woe in evidence[name].items()}
+        for name, weight in zip(traits, fit.coefficients.toArray().tolist())
+    }
+    return Scorecard(round(fit.intercept, 4), points)
+
+
+def _weights_of_evidence(
+    training: DataFrame, traits: Mapping[str, Column]
+) -> dict[str, dict[str, float]]:
+    """By how much each value moves the log-odds of fraud; less so where it has few verdicts."""
+
+    def log_odds(share: float) -> float:
+        return math.log(share / (1 - share))
+
+    (overall,) = training.agg((F.count_if("is_fraud") + 1) / (F.count("*") + 2)).first()
+    weights = {name: {} for name in traits}
+    counted = features.common_values(training, traits, F.count_if("is_fraud"))
+    for name, value, verdicts, frauds in counted:
+        share = (frauds + overall * _PRIOR_VERDICTS) / (verdicts + _PRIOR_VERDICTS)
+        weights[name][value] = log_odds(share) - log_odds(overall)
+    return weights
+
+
+def compare_with_rule(scorecard: Scorecard, testing: DataFrame) -> DataFrame:
+    """Precision, recall and area under the ROC curve of the scorecard and of the fixed rule.
+
+    Verdicts are counted per score, and scores have six decimals, which bounds the window.
+    """
+    scores = testing.select(
+        "is_fraud",
+        scorecard.probability().alias("model"),
+        F.col("is_flagged").eqNullSafe(True).cast("double").alias("fixed_rule"),
     )
+    frauds, honest = F.col("frauds"), F.col("honest")
+    honest_below = F.sum(honest).over(Window.partitionBy("scorer").orderBy("score")) - honest / 2
 
+    def alerted(verdicts: Column) -> Column:
+        return F.sum(F.when(F.col("score") >= 0.5, verdicts).otherwise(0))
 
-def train(training: DataFrame) -> PipelineModel:
-    """Fit the model. Hashing the inputs lets it score values that training never saw."""
-    # One featureless example of each verdict keeps the fit defined when real ones are missing.
-    anchors = literal_table(training.sparkSession, [(0.0,), (1.0,)], "label double")
-    stages = [
-        FeatureHasher(inputCols=_INPUTS, outputCol="features", numFeatures=1 << 12),
-        LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(training.unionByName(anchors, allowMissingColumns=True))
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add `fraud_score` to rows of `examples`."""
-    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
-    return model.transform(rows).select(*rows.columns, probability.alias("fraud_score"))
-
-
-def compare_with_rule(scored: DataFrame) -> DataFrame:
-    """Precision, recall and area under the ROC curve of the model and of the fixed rule."""
-    is_fraud = F.col("is_fraud")
-    verdicts = scored.agg(F.count_if(is_fraud), F.count_if(~is_fraud)).first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="fraud_score", numBins=0)
-    model_area = F.lit(evaluator.evaluate(scored) if all(verdicts) else None)
-
-    def share(condition: Column, among: Column) -> Column:
-        return F.try_divide(F.count_if(condition & among), F.count_if(among))
-
-    def metrics(scorer: str, alerts: Column, area: Column) -> Column:
-        return F.struct(
-            F.lit(scorer).alias("scorer"),
-            F.count("*").alias("test_count"),
-            share(is_fraud, alerts).alias("alert_precision"),
-            share(alerts, is_fraud).alias("fraud_recall"),
-            area.cast("double").alias("area_under_roc"),
+    return (
+        scores.unpivot("is_fraud", None, "scorer", "score")
+        .groupBy("scorer", "score")
+        .agg(F.count_if("is_fraud").alias("frauds"), F.count_if(~F.col("is_fraud")).alias("honest"))
+        .withColumn("ranked_right", frauds * honest_below)
+        .groupBy("scorer")
+        .agg(
+            F.sum(frauds + honest).alias("test_count"),
+            F.try_divide(alerted(frauds), alerted(frauds + honest)).alias("alert_precision"),
+            F.try_divide(alerted(frauds), F.sum(frauds)).alias("fraud_recall"),
+            F.try_divide(F.try_divide(F.sum("ranked_right"), F.sum(frauds)), F.sum(honest)).alias(
+                "area_under_roc"
+            ),
         )
-
-    flagged = F.col("is_flagged")
-    rule_area = (share(flagged, is_fraud) + share(~flagged, ~is_fraud)) / 2
-    both = F.array(
-        metrics("model", F.col("fraud_score") >= 0.5, model_area),
-        metrics("fixed_rule", flagged, rule_area),
     )
-    return scored.agg(both.alias("both")).select(F.inline("both"))
 
 
-def train_and_store(warehouse: Warehouse, rows: DataFrame) -> PipelineModel:
-    """Train on the `train` rows of `examples`; store the model, and its `test` metrics."""
+def train_and_store(warehouse: Warehouse, rows: DataFrame) -> Scorecard:
+    """Train on the `train` rows of `examples`; store the scorecard, and its `test` metrics."""
     labelled = materialize(rows.where(F.isnotnull("is_fraud")))
-    model_path = warehouse.folder.path(f"models/fraud_score/{uuid4().hex}")
-    train(labelled.where("data_split = 'train'")).save(model_path)
-    # A freshly fitted model drags its training summary, and with it the session, into each task.
-    model = PipelineModel.load(model_path)
-    metrics = compare_with_rule(score(model, labelled.where("data_split = 'test'")))
-    warehouse.replace(METRICS, metrics.withColumn("model_path", F.lit(model_path)))
-    return model
-
-
-def stored_model(warehouse: Warehouse) -> PipelineModel:
-    """The model that the stored metrics describe."""
-    return PipelineModel.load(warehouse.read(METRICS).first().model_path)
+    scorecard = train(labelled.where("data_split = 'train'"))
+    metrics = compare_with_rule(scorecard, labelled.where("data_split = 'test'"))
+    warehouse.replace_all({SCORECARD: scorecard.as_rows(warehouse.spark), METRICS: metrics})
+    return scorecard

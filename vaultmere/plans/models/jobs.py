@@ -26,8 +26,8 @@ def fraud_score_model(
     """
     labels = read_extract(spark, source_dir, "fraud_labels")
     rows = fraud_score.examples(silver.read_one_per_id(spark, source_dir), labels, test_from)
-    model = fraud_score.train_and_store(Warehouse(spark, output_dir), rows)
-    return fraud_score.score(model, rows).select("transaction_id", "data_split", "fraud_score")
+    scorecard = fraud_score.train_and_store(Warehouse(spark, output_dir), rows)
+    return rows.select("transaction_id", "data_split", scorecard.probability().alias("fraud_score"))
 
 
 def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,44 +9,31 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.ranking import with_position
+from vaultmere.operators.ranking import in_top_share
 from vaultmere.plans.models import features
-from vaultmere.sources.literals import literal_map
-
-_RAREST_SHARE = 0.001
+from vaultmere.plans.models.features import band, trait
+from vaultmere.sources.scratch import materialize
 
 
 def anomaly_scores(transactions: DataFrame, one_in: int = 100) -> DataFrame:
     """Each transaction's `anomaly_score`; `is_anomaly` marks the highest one in `one_in`."""
-    rows = features.traits(transactions)
-    row_count = rows.count()
+    described = features.describe(transactions)
     against_own_habits = F.log1p(F.col("amount_deviation") ** 2) - F.log("origin_share") / 2
-    # Cutting off the last digits keeps the order of summation from deciding ties.
-    score = F.round(_against_everyone(rows, row_count) + against_own_habits, 6)
-
-    scores = features.with_habits(rows).select("transaction_id", score.alias("anomaly_score"))
-    ranked = with_position(scores, "position", F.desc("anomaly_score"), "transaction_id")
-    is_anomaly = F.col("position") <= math.ceil(row_count / one_in)
-    return ranked.select(*scores.columns, is_anomaly.alias("is_anomaly"))
-
-
-def _against_everyone(rows: DataFrame, row_count: int) -> Column:
-    """Learn how common each trait's values are, and return the surprise of a row's values.
-
-    All values below `_RAREST_SHARE` count as equally rare, so the model holds at most a thousand
-    values per trait.
-    """
-    common = (
-        rows.unpivot([], [*features.TRAITS], "trait", "value")
-        .groupBy("trait", "value")
-        .count()
-        .where(F.col("count") >= row_count * _RAREST_SHARE)
-        .collect()
+    score = features.rounded(_against_everyone(described) + against_own_habits)
+    scores = materialize(
+        features.with_habits(described).select("transaction_id", score.alias("anomaly_score"))
     )
-
-    def surprise(trait: str) -> Column:
-        shares = {value: count / row_count for name, value, count in common if name == trait}
-        share = literal_map(shares, "double")[F.col(trait)]
-        return -F.log(F.coalesce(share, F.lit(_RAREST_SHARE)))
-
-    return sum(map(surprise, features.TRAITS))
+    is_anomaly = in_top_share(scores, "anomaly_score", "transaction_id", one_in)
+    return scores.withColumn("is_anomaly", is_anomaly)
+
+
+def _against_everyone(described: DataFrame) -> Column:
+    """Learn how common each trait's values are, and return the surprise of a row's values."""
+    traits = {name: trait(name) for name in ("hour", "channel", "txn_type", "country")}
+    traits["amount"] = trait(band(F.log("amount"), 0.25))
+    row_count = described.count()
+    surprises = {name: {} for name in traits}
+    for name, value, count in features.common_values(described, traits):
+        surprises[name][value] = -math.log(count / row_count)
+    of_rare_values = -math.log(features.RAREST_SHARE)
+    return sum(features.look_up(traits[name], surprises[name], of_rare_values) for name in traits)

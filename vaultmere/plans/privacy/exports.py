@@ -8,21 +8,25 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions.tokens import token
 from vaultmere.functions.utc import utc_date
-from vaultmere.operators.combine import skew_join
-from vaultmere.plans.medallion import gold
-from vaultmere.sources.synthetic import made_up_person
+from vaultmere.operators.joins import skew_join
+from vaultmere.plans.medallion import gold, silver
+from vaultmere.sources.synthetic import made_up_account, made_up_payment, made_up_person
 from vaultmere.sources.warehouse import Table, Warehouse
 
 PSEUDONYMIZED = Table(
     "exports", "pseudonymized_transactions", "Transactions with tokens in place of ids."
 )
 TEST_CUSTOMERS = Table("exports", "customers_test_copy", "Real customer ids with made-up people.")
+TEST_ACCOUNTS = Table("exports", "accounts_test_copy", "Real account ids with made-up details.")
+TEST_TRANSACTIONS = Table(
+    "exports", "transactions_test_copy", "Real transaction ids with made-up payments."
+)
 
 
 def pseudonymize(
     customers: DataFrame, accounts: DataFrame, transactions: DataFrame, secret: str
 ) -> DataFrame:
-    """Transactions of known customers, with keyed tokens for ids and only coarse personal details.
+    """Each transaction of a known customer once, with tokens for ids and coarse personal details.
 
     Tokens are computed per account, before the join, rather than for every transaction.
     """
@@ -34,7 +38,8 @@ def pseudonymize(
         "state",
         "risk_segment",
     )
-    return skew_join(transactions, owners, "account_id").select(
+    latest = silver.one_per_id(transactions)
+    return skew_join(latest, owners, "account_id", keys_like=transactions).select(
         "transaction_id",
         *owners.columns[1:],
         utc_date("txn_timestamp").alias("txn_date"),
@@ -50,6 +55,17 @@ def with_made_up_people(customers: DataFrame, run_time: datetime) -> DataFrame:
     return customers.select("customer_id", *person, "country", "risk_segment", created_at)
 
 
+def with_made_up_details(accounts: DataFrame) -> DataFrame:
+    """Who owns which account, with all else about the accounts made up."""
+    return accounts.select("account_id", "customer_id").withColumns(made_up_account())
+
+
+def with_made_up_payments(transactions: DataFrame, run_time: datetime) -> DataFrame:
+    """Which transaction is on which account, with all else about the transactions made up."""
+    keys = transactions.select("transaction_id", "account_id")
+    return keys.withColumns(made_up_payment(run_time))
+
+
 def dossiers(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """One nested record per customer: who they are, their accounts and each account's months.
 

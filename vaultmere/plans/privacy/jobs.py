@@ -66,8 +66,7 @@ def pseudonymized_export(
     secret = secret or os.environ.get(SECRET_VARIABLE)
     if not secret:
         raise ValueError(f"pass a secret or set {SECRET_VARIABLE}")
-    customers, accounts, transactions = silver.read_all(spark, source_dir, run_time)
-    export = exports.pseudonymize(customers, accounts, silver.one_per_id(transactions), secret)
+    export = exports.pseudonymize(*silver.read_all(spark, source_dir, run_time), secret)
     return Warehouse(spark, output_dir).replace(exports.PSEUDONYMIZED, export)
 
 
@@ -82,6 +81,25 @@ def customers_test_copy(
     return Warehouse(spark, output_dir).replace(exports.TEST_CUSTOMERS, copy)
 
 
+def accounts_test_copy(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store accounts for test environments: real keys and owners, repeatable made-up details."""
+    copy = exports.with_made_up_details(silver.ACCOUNTS.read(spark, source_dir))
+    return Warehouse(spark, output_dir).replace(exports.TEST_ACCOUNTS, copy)
+
+
+def transactions_test_copy(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Store made-up payments under the real keys, so that load tests meet the real skew."""
+    copy = exports.with_made_up_payments(silver.TRANSACTIONS.read(spark, source_dir), run_time)
+    return Warehouse(spark, output_dir).replace(exports.TEST_TRANSACTIONS, copy)
+
+
 def customer_dossier_export(
     spark: SparkSession,
     source_dir: str,

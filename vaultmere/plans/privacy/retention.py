@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import matching, without
+from vaultmere.operators.joins import matching, without
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import Table, Warehouse

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions import money
 from vaultmere.functions.utc import utc_month
-from vaultmere.operators.combine import skew_join
+from vaultmere.operators.joins import matching, skew_join
 from vaultmere.plans.medallion import silver
+from vaultmere.sources.scratch import reusable
 
 
 def repeated_keys(raw: DataFrame, key: str) -> DataFrame:
@@ -16,8 +17,8 @@ def repeated_keys(raw: DataFrame, key: str) -> DataFrame:
         partly_null = F.count(column).between(1, F.count("*") - 1)
         return partly_null | (F.min(column) != F.max(column))
 
-    repeated = raw.groupBy(key).count().where("count > 1").select(key)
-    versions = skew_join(raw, repeated, key).groupBy(*raw.columns).count()
+    repeated = reusable(raw.groupBy(key).count().where("count > 1").select(key))
+    versions = matching(raw, repeated, key).groupBy(*raw.columns).count()
     differing = (F.when(differs(column), column) for column in raw.columns if column != key)
     return versions.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("count").alias("row_count"),

@@ -1,11 +1,12 @@
-"""Spark session set-up, and running independent Spark actions side by side."""
+"""Setting up a Spark session, asking what it can hold, and running actions side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -16,8 +17,16 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions, Spark otherwise reports a skewed shuffle block as an average one.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96, this type has min/max statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps streaming state on disk rather than on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,11 +39,27 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**RECOMMENDED_CONF, **(conf or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks it is worth spreading a large piece of work."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Tell whether the optimizer puts `rows` within `spark.sql.autoBroadcastJoinThreshold`.
+
+    It goes by the size of the files read and does not count on filters, and it runs no job.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that the tail of one leaves no executor idle.
 
     Every action has ended by the time this returns or raises the first action's error.
     """
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [future.result() for future in futures]

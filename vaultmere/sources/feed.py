@@ -29,6 +29,11 @@ _DETAIL = r"\AD" + "".join(rf"\|(?:{form})?" for _, form in DETAIL_LAYOUT.values
 _TRAILER = r"\AT\|\d{1,18}\|-?\d{1,18}\.\d\d\z"
 
 
+def is_control_line() -> Column:
+    """Whether a `raw_line` is a header or a trailer, readable or not."""
+    return F.substring_index("raw_line", "|", 1).isin("H", "T")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each `raw_line` what it says.
 
@@ -40,9 +45,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     positions = {name: position for position, name in enumerate(DETAIL_LAYOUT, start=1)}
     time_text = _field(positions["txn_timestamp"])
     time_is_real = time_text.isNull() | _typed(time_text, "timestamp").isNotNull()
-    is_control_line = F.get("_fields", 0).isin("H", "T")
     judged = lines.withColumn("_fields", F.split(line, r"\|")).withColumn(
-        "well_formed", F.when(~is_control_line, line.rlike(_DETAIL) & time_is_real)
+        "well_formed", F.when(~is_control_line(), line.rlike(_DETAIL) & time_is_real)
     )
 
     values = {

@@ -5,23 +5,28 @@ and tells the optimizer its true size.
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultmere.session import is_small
 from vaultmere.sources.files import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     location = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not location:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="vaultmere-"))
         location = context.getCheckpointDir()
@@ -29,10 +34,26 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return the written copy, which lasts until the application ends."""
+    """Compute `rows` once and return the written copy.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
     return _write(rows, shared_folder(rows.sparkSession), _new_name())
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """`rows` for reading several times: materialized, unless they are cheaper to compute again."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the results written inside the block when it ends, as a stream must per batch."""
+    with ExitStack() as removals:
+        removals.callback(_open_scope.reset, _open_scope.set(removals))
+        yield
+
+
 def iterate(
     state: DataFrame, step: Callable[[DataFrame, int], DataFrame], while_any: str
 ) -> DataFrame:
@@ -46,7 +67,7 @@ def iterate(
         state = _write(state, folder, name)
         if previous:
             folder.remove(previous)
-        if state.where(while_any).count() == 0:
+        if state.where(while_any).isEmpty():
             break
         state, previous = step(state, steps_taken), name
     return state.drop(while_any)
@@ -58,5 +79,8 @@ def _new_name() -> str:
 
 def _write(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
     rows.write.parquet(folder.path(name))
-    folder.remove_at_exit(name)
+    if scope := _open_scope.get():
+        scope.callback(folder.remove, name)
+    else:
+        folder.remove_at_exit(name)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path(name))

@@ -8,9 +8,9 @@ leaves the table as it was. One job at a time may write to a table.
 
 import json
 import logging
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from vaultmere.functions.utc import utc_month_date
 from vaultmere.session import concurrently
 from vaultmere.sources.files import Folder
-from vaultmere.sources.scratch import shared_folder
+from vaultmere.sources.scratch import reusable, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,6 +58,10 @@ class _Commit(NamedTuple):
     kind: str
     label: str | None = None
 
+    @classmethod
+    def in_folder(cls, folder: str) -> "_Commit":
+        return cls(folder, *folder.partition("=")[2].split("-", 2))
+
 
 class Warehouse:
     """The tables under one root folder; without a root, under a new one in the shared folder.
@@ -79,37 +83,18 @@ class Warehouse:
         return bool(self._commits(table))
 
     def read(
-        self, table: Table, *, months: Collection[date] | None = None, with_deleted: bool = False
+        self, table: Table, *, months: Column | None = None, with_deleted: bool = False
     ) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame.
 
-        `months` reads only those partitions. `with_deleted` also returns the rows that deleted
-        a key, and the `DELETED` column to tell them by.
+        `months`, a condition on `MONTH`, reads only those partitions. `with_deleted` also returns
+        the rows that deleted a key, and the `DELETED` column to tell them by.
         """
-        commits = self._current_commits(table)
-        fields = [field for field in self._schema(commits[-1]) if field.name != DELETED]
-        schema = StructType([*fields]).add(DELETED, "boolean").add(_COMMIT, "string")
-        reader = self.spark.read.schema(schema.add(MONTH, "date"))
-        reader = reader.option("basePath", self.folder.path(f"{table.layer}/{table.name}"))
-
-        rows = reader.parquet(*(self.folder.path(commit.folder) for commit in commits))
-        upserts = [self.folder.path(commit.folder) for commit in commits if commit.kind == "upsert"]
-        if upserts and len(commits) > 1:
-            is_later = F.col(f"other.{_COMMIT}") > F.col(f"own.{_COMMIT}")
-            rows = _join_on(rows, reader.parquet(*upserts), table.key, "left_anti", is_later)
-        if months is not None:
-            rows = rows.where(F.col(MONTH).isin(list(months)))
-
-        names = [field.name for field in fields]
-        deleted = F.col(DELETED).eqNullSafe(True)
-        if with_deleted:
-            return rows.select(*names, deleted.alias(DELETED))
-        return rows.where(~deleted).select(*names)
+        return self._read(table, self._current_commits(table), months, with_deleted)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return the stored copy."""
-        self._write(table, rows, "replace")
-        return self.read(table)
+        return self._read(table, [self._write(table, rows, "replace")])
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Replace several tables side by side, and return the stored copies."""
@@ -120,9 +105,9 @@ class Warehouse:
         """Build and store those of the tables that do not exist yet."""
         self.replace_all({t: build() for t, build in builders.items() if not self.exists(t)})
 
-    def append(self, table: Table, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. A second write with the same `label` does nothing."""
-        self._write(table, rows, "append", label)
+    def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add rows and return their stored copy. A second write with one `label` adds nothing."""
+        return self._read(table, [self._write(table, rows, "append", label)])
 
     def append_missing(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> None:
         """Add the rows that are not yet stored, going by the columns `on` or else by the key.
@@ -130,12 +115,12 @@ class Warehouse:
         A partitioned table is searched only in the months of the new rows.
         """
         if self.exists(table):
-            on = on or table.key
+            rows, on = reusable(rows), on or table.key
             months = months_of(rows, table.time_column) if table.time_column else None
             # Unlike an anti join against the whole table, this lets a small batch be broadcast.
             known = _join_on(self.read(table, months=months), rows, on, "left_semi")
             rows = _join_on(rows, known, on, "left_anti")
-        self.append(table, rows)
+        self._write(table, rows, "append")
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Put `rows` in the place of all stored rows with their keys, null matching null.
@@ -187,9 +172,37 @@ class Warehouse:
             if self.folder.path(name) in superseded:
                 self.folder.remove(name)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, label: str | None = None) -> None:
-        if label and any(commit.label == label for commit in self._commits(table)):
-            return
+    def _read(
+        self,
+        table: Table,
+        commits: Sequence[_Commit],
+        months: Column | None = None,
+        with_deleted: bool = False,
+    ) -> DataFrame:
+        fields = [field for field in self._schema(commits[-1]) if field.name != DELETED]
+        schema = StructType([*fields]).add(DELETED, "boolean").add(_COMMIT, "string")
+        reader = self.spark.read.schema(schema.add(MONTH, "date"))
+        reader = reader.option("basePath", self.folder.path(f"{table.layer}/{table.name}"))
+
+        rows = reader.parquet(*(self.folder.path(commit.folder) for commit in commits))
+        upserts = [self.folder.path(commit.folder) for commit in commits if commit.kind == "upsert"]
+        if upserts and len(commits) > 1:
+            is_later = F.col(f"other.{_COMMIT}") > F.col(f"own.{_COMMIT}")
+            rows = _join_on(rows, reader.parquet(*upserts), table.key, "left_anti", is_later)
+        if months is not None:
+            rows = rows.where(months)
+
+        names = [field.name for field in fields]
+        deleted = F.col(DELETED).eqNullSafe(True)
+        if with_deleted:
+            return rows.select(*names, deleted.alias(DELETED))
+        return rows.where(~deleted).select(*names)
+
+    def _write(self, table: Table, rows: DataFrame, kind: str, label: str | None = None) -> _Commit:
+        if label:
+            for commit in self._commits(table):
+                if commit.label == label:
+                    return commit
         begun = self._commits(table, marker=_SCHEMA_FILE)
         number = int(begun[-1].number) + 1 if begun else 1
         name = f"{table.layer}/{table.name}/{_COMMIT}={number:010d}-{kind}"
@@ -205,14 +218,14 @@ class Warehouse:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .parquet(self.folder.path(name), partitionBy=MONTH if table.time_column else None)
         )
+        return _Commit.in_folder(name)
 
     def _schema(self, commit: _Commit) -> StructType:
         return StructType.fromJson(json.loads(self.folder.read(f"{commit.folder}/{_SCHEMA_FILE}")))
 
     def _commits(self, table: Table, marker: str = "_SUCCESS") -> list[_Commit]:
         markers = self.folder.glob(f"{table.layer}/{table.name}/{_COMMIT}=*/{marker}")
-        folders = [name.rpartition("/")[0] for name in markers]
-        return [_Commit(folder, *folder.partition("=")[2].split("-", 2)) for folder in folders]
+        return [_Commit.in_folder(name.rpartition("/")[0]) for name in markers]
 
     def _current_commits(self, table: Table) -> list[_Commit]:
         commits = self._commits(table)
@@ -222,11 +235,13 @@ class Warehouse:
         return commits[max(replacements, default=0) :]
 
 
-def months_of(rows: DataFrame, time_column: str, margin: timedelta = timedelta(0)) -> list[date]:
-    """The partitions that hold the rows' times, give or take a `margin` of less than a month."""
+def months_of(rows: DataFrame, time_column: str, margin: timedelta = timedelta(0)) -> Column:
+    """A test for the partitions of the rows' times, give or take a `margin` of under a month."""
     time = F.col(time_column)
     months = F.array(*(utc_month_date(moment) for moment in (time - margin, time, time + margin)))
-    return [month for (month,) in rows.select(F.explode(months)).distinct().collect()]
+    # The calendar bounds what is collected.
+    found = rows.select(F.explode(months)).distinct().collect()
+    return F.col(MONTH).isin([month for (month,) in found])
 
 
 def _join_on(

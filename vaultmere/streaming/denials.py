@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import skew_join
+from vaultmere.functions.utc import utc_month_date
+from vaultmere.operators.joins import skew_join
 from vaultmere.operators.sessions import sessionize
 from vaultmere.plans.audit import events
 from vaultmere.sources.scratch import materialize
-from vaultmere.sources.warehouse import Table, Warehouse
+from vaultmere.sources.warehouse import MONTH, Table, Warehouse
 
 GAP = timedelta(minutes=5)
 BURST_SIZE = 5
@@ -49,8 +50,8 @@ def update_bursts(warehouse: Warehouse, denials: DataFrame) -> None:
         outdated = stored.where("burst_end >= since").select(*BURSTS.key)
         starts = starts.union(outdated)
 
-    oldest = starts.agg(F.unix_micros(F.min("since"))).first()[0]
-    recent = warehouse.read(DENIALS).where(F.col("event_time") >= F.timestamp_micros(F.lit(oldest)))
+    (first_month,) = starts.agg(utc_month_date(F.min("since"))).first()
+    recent = warehouse.read(DENIALS, months=F.col(MONTH) >= F.lit(first_month))
     affected = skew_join(recent, _earliest(starts), "user_email").where("event_time >= since")
     warehouse.upsert(BURSTS, _bursts(affected), replacing=outdated)
 
@@ -61,7 +62,9 @@ def _earliest(starts: DataFrame) -> DataFrame:
 
 def _bursts(denials: DataFrame) -> DataFrame:
     totals = {"denied_count": F.count("*")}
-    runs = sessionize(denials, "user_email", "event_time", GAP, distinct="object_name", totals=totals)
+    runs = sessionize(
+        denials, "user_email", "event_time", GAP, distinct="object_name", totals=totals
+    )
     return runs.where(F.col("denied_count") >= BURST_SIZE).select(
         "user_email",
         F.col("started_at").alias("burst_start"),

@@ -47,10 +47,10 @@ def stream_fraud_alerts(
     context = materialize(gold.alert_context(customers, silver.ACCOUNTS.read(spark, source_dir)))
 
     def handle(batch: DataFrame, label: str) -> None:
-        warehouse.append(gold.FRAUD_ALERTS, gold.alerts_in_context(context, batch), label)
+        warehouse.append(transactions.ALERTS, gold.alerts_in_context(context, batch), label)
 
     flagged = _valid_transactions(spark, source_dir, schedule).where("is_flagged")
-    return schedule.run(flagged, warehouse, gold.FRAUD_ALERTS, handle)
+    return schedule.run(flagged, warehouse, transactions.ALERTS, handle)
 
 
 def stream_monthly_summary(

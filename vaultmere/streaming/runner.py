@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultmere.sources.extracts import stream_extract
+from vaultmere.sources.scratch import scratch_scope
 from vaultmere.sources.warehouse import Table, Warehouse
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -39,11 +40,16 @@ class Schedule:
 
         The stream's checkpoint is kept in the warehouse, so the two cannot part company.
         """
+
+        def handle_batch(batch: DataFrame, number: int) -> None:
+            with scratch_scope():
+                handle(batch, f"batch{number}")
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = (
             rows.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", warehouse.folder.path(f"streams/{table.full_name}"))
-            .foreachBatch(lambda batch, number: handle(batch, f"batch{number}"))
+            .option("checkpointLocation", warehouse.folder.path(f"checkpoints/{table.full_name}"))
+            .foreachBatch(handle_batch)
             .trigger(**trigger)
             .start()
         )

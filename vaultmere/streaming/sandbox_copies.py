@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import micros, slice_start
-from vaultmere.operators.combine import matching, skew_join
+from vaultmere.operators.joins import matching, skew_join
 from vaultmere.plans.audit.events import table_reads
 from vaultmere.plans.lineage.dependencies import SOURCE, TARGET
 from vaultmere.sources.scratch import materialize
@@ -58,7 +58,10 @@ def _pairs(reads_among: DataFrame, copies_among: DataFrame) -> DataFrame:
     own_slice = slice_start(F.unix_micros("event_time"), WITHIN)
     reachable_slices = F.explode(F.array(own_slice, own_slice + micros(WITHIN)))
     reads = reads_among.where(F.isnotnull("event_id")).select(
-        *_SUBJECT, reachable_slices.alias("_slice"), "event_id", F.col("event_time").alias("read_at")
+        *_SUBJECT,
+        reachable_slices.alias("_slice"),
+        "event_id",
+        F.col("event_time").alias("read_at"),
     )
     copies = copies_among.where(F.isnotnull("record_id")).select(
         *_SUBJECT,

@@ -6,9 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.functions import money
 from vaultmere.functions.utc import slice_start
-from vaultmere.operators.combine import matching
+from vaultmere.operators.joins import prefiltered
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
 from vaultmere.sources.warehouse import Table, Warehouse, months_of
@@ -18,6 +17,10 @@ SLIDE = timedelta(minutes=5)
 
 BURST_SIZE = 5
 
+# These two keep repeats and so have no key. Appending to the batch job's tables would double rows.
+ALERTS = Table("streams", "fraud_alerts", "Arriving flagged transactions and whose they are.")
+REJECTED = Table("streams", "transactions_quarantine", "Arriving rows that break a silver rule.")
+
 PANES = Table(
     "streams",
     "transaction_panes",
@@ -25,7 +28,7 @@ PANES = Table(
     time_column="pane_start",
 )
 BURSTS = Table(
-    "gold",
+    "streams",
     "velocity_windows",
     "Ten-minute windows with at least five transactions on one account.",
     key=("account_id", "window_start"),
@@ -37,7 +40,7 @@ def append_to_silver(warehouse: Warehouse, run_time: datetime, raw: DataFrame, l
     entity, columns = silver.TRANSACTIONS, silver.TRANSACTION_COLUMNS
     accepted = entity.accepted(raw.distinct(), run_time)
     store = partial(warehouse.append_missing, entity.table, accepted, on=columns)
-    quarantine = partial(warehouse.append, entity.quarantine, entity.rejected(raw), label)
+    quarantine = partial(warehouse.append, REJECTED, entity.rejected(raw), label)
     concurrently(warehouse.spark, [store, quarantine])
 
 
@@ -47,21 +50,18 @@ def update_bursts(warehouse: Warehouse, transactions: DataFrame, label: str) ->
     A window is two neighbouring panes. Totals only grow, so no burst is ever withdrawn.
     """
     pane_start = F.timestamp_micros(slice_start(F.unix_micros("txn_timestamp"), SLIDE))
-    panes = transactions.groupBy("account_id", pane_start.alias("pane_start"))
-    warehouse.append(PANES, panes.agg(*gold.activity_totals(), F.lit(label).alias("batch")), label)
+    panes = transactions.groupBy("account_id", pane_start.alias("pane_start")).agg(
+        *gold.activity_totals(), F.lit(label).alias("batch")
+    )
+    added = warehouse.append(PANES, panes, label)
 
-    nearby = warehouse.read(PANES, months=months_of(transactions, "txn_timestamp", SLIDE))
-    starts = F.array("pane_start", F.col("pane_start") - SLIDE)
+    is_new = F.col("batch") == label
+    earlier = warehouse.read(PANES, months=months_of(added, "pane_start", SLIDE)).where(~is_new)
     windows = (
-        matching(nearby, transactions.select("account_id").distinct(), "account_id")
-        .withColumn("window_start", F.explode(starts))
+        added.union(prefiltered(earlier, added, "account_id"))
+        .withColumn("window_start", F.explode(F.array("pane_start", F.col("pane_start") - SLIDE)))
         .groupBy(*BURSTS.key)
-        .agg(
-            F.sum("txn_count").alias("txn_count"),
-            money.total("total_amount").alias("total_amount"),
-            F.sum("flagged_txn_count").alias("flagged_txn_count"),
-            F.bool_or(F.col("batch") == label).alias("_has_grown"),
-        )
+        .agg(*gold.combined_totals(), F.bool_or(is_new).alias("_has_grown"))
     )
     grown_bursts = windows.where(F.col("_has_grown") & (F.col("txn_count") >= BURST_SIZE))
     warehouse.upsert(BURSTS, grown_bursts.drop("_has_grown"))
