@@ -138,6 +138,7 @@ class _Pools(random.Random):
         files = {
             "balanced": ["H|x", good, good, "T|9|9.00", "T|002|-3.00", "T|2|3"],
             "Balanced": ["H", "T|0|0.00"],
+            "sent again": ["H|y", good, good],
             "blank line": [good, "", "T|1|-1.50"],
             "cut": ["T", good, "T|1|-1.50\n"],
             "long": [*(self.detail_line() for _ in range(400)), f"T|{'9' * 18}|{'9' * 18}.99"],

@@ -1,7 +1,9 @@
 """Building small inputs, and comparing results with each other and with plain SQL."""
 
 from collections import Counter
-from datetime import UTC, datetime
+from contextlib import contextmanager
+from datetime import UTC, date, datetime
+from decimal import Decimal
 from pathlib import Path
 from uuid import uuid4
 
@@ -9,10 +11,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vaultmere.sources.extracts import SCHEMAS
+from vaultmere.sources.warehouse import Warehouse
 from vaultmere.sql_specs import sql_spec
 
 
@@ -20,6 +24,59 @@ def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def customer(customer_id, **changes):
+    """A valid raw customer. The person is made up for the tests."""
+    return {
+        "customer_id": customer_id,
+        "first_name": "Ana",
+        "last_name": "Ek",
+        "email": f"ana{customer_id}@mail.example",
+        "phone": "+1-555-010-0199",
+        "ssn": "900001234",
+        "dob": date(1990, 1, 1),
+    } | changes
+
+
+def account(account_id, customer_id, **changes):
+    """A valid raw account."""
+    return {
+        "account_id": account_id,
+        "customer_id": customer_id,
+        "account_type": "CHECKING",
+        "open_date": date(2020, 1, 1),
+        "status": "ACTIVE",
+    } | changes
+
+
+def transaction(transaction_id, account_id, amount="10.00", at="2025-06-01", **changes):
+    """A valid raw transaction."""
+    return {
+        "transaction_id": transaction_id,
+        "account_id": account_id,
+        "txn_timestamp": utc(at),
+        "amount": Decimal(amount),
+        "currency": "USD",
+        "country": "USA",
+    } | changes
+
+
+@contextmanager
+def failing_writes_to(table):
+    """Expect the block to fail because Spark dies in the middle of writing to `table`."""
+    write = Warehouse._write
+
+    def sabotaged(warehouse, target, rows, *arguments):
+        if target == table:
+            crash = F.raise_error(F.lit("made-up crash"))
+            columns = [crash.cast(field.dataType) for field in rows.schema]
+            rows = rows.union(warehouse.spark.range(1).select(columns))
+        return write(warehouse, target, rows, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(Warehouse, "_write", sabotaged)
+        yield
+
+
 def deliver(folder, extract, rows):
     """Add one file of rows, given as dicts, to an extract."""
     target = Path(folder, f"{extract}.parquet")
@@ -41,7 +98,9 @@ def records(frame):
 
 
 def tuples(frame):
-    return [tuple(record.values()) for record in records(frame)]
+    """The rows as tuples, with instants in UTC."""
+    numbered = frame.toDF(*map(str, range(len(frame.columns))))
+    return [tuple(record.values()) for record in records(numbered)]
 
 
 def bag(frame):

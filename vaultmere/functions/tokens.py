@@ -10,9 +10,12 @@ _BLOCK_BYTES = 64
 _INNER_PAD = 0x36
 _OUTER_PAD = 0x5C
 
+# 128 bits: among a trillion ids, two share a token with a chance of one in 10^14.
+_TOKEN_CHARACTERS = 32
+
 
 def token(identifier: Column, domain: str, secret: str) -> Column:
-    """HMAC-SHA-256 of `<domain>:<identifier>`, as 64 hexadecimal characters.
+    """HMAC-SHA-256-128 of `<domain>:<identifier>`, as hexadecimal text.
 
     The domain keeps equal numbers of different kinds, such as a customer and an account, from
     sharing a token. Key material is part of the query plan, so event logs need the same
@@ -29,4 +32,5 @@ def token(identifier: Column, domain: str, secret: str) -> Column:
         return F.sha2(F.concat(F.lit(padded_key), message), 256)
 
     text = F.concat(F.lit(f"{domain}:"), identifier.cast("string"))
-    return keyed_hash(_OUTER_PAD, F.unhex(keyed_hash(_INNER_PAD, text.cast("binary"))))
+    digest = keyed_hash(_OUTER_PAD, F.unhex(keyed_hash(_INNER_PAD, text.cast("binary"))))
+    return F.substring(digest, 1, _TOKEN_CHARACTERS)

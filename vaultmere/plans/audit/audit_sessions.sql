@@ -1,6 +1,8 @@
 -- uses: audit_events
 WITH pauses AS (
-    SELECT *, event_time - lag(event_time) OVER (PARTITION BY user_email ORDER BY event_time) AS pause
+    SELECT
+        *,
+        event_time - lag(event_time) OVER (PARTITION BY user_email ORDER BY event_time) AS pause
     FROM audit_events
     WHERE user_email IS NOT NULL
 ),

@@ -6,5 +6,6 @@ SELECT
 FROM catalog_columns
 LEFT JOIN catalog_tags USING (catalog_name, schema_name, table_name, column_name)
 GROUP BY catalog_name, schema_name, table_name, column_name
-HAVING (lower(column_name) IN ('ssn', 'email', 'phone', 'dob') OR bool_or(tag_name = 'pii_category'))
+HAVING
+    (lower(column_name) IN ('ssn', 'email', 'phone', 'dob') OR bool_or(tag_name = 'pii_category'))
     AND (lacks_category OR lacks_sensitivity OR lacks_mask)

@@ -2,7 +2,11 @@
 WITH moments AS (
     SELECT DISTINCT ON (account_id, changed_at)
         *,
-        if(op = 'D', NULL, struct_pack(customer_id, account_type, open_date, status, branch_country))
+        if(
+            op = 'D',
+            NULL,
+            struct_pack(customer_id, account_type, open_date, status, branch_country)
+        )
             AS state
     FROM usable_account_changes
     ORDER BY account_id, changed_at, change_id DESC

@@ -39,12 +39,15 @@ def assign_segments(points: DataFrame, segments: int = 5, seed: int = 0) -> Data
     """Add each point's `segment`, from the best of several k-means runs.
 
     The runs work on the different points, weighted by their number, because a great many
-    customers without any activity are the same point.
+    customers without any activity are the same point. With no more different points than
+    segments, each is a segment of its own.
     """
     vector = array_to_vector(F.array(*COORDINATES))
     different = materialize(points.groupBy(*COORDINATES).count())
-    if different.isEmpty():
-        return points.withColumn("segment", F.lit(0))
+    few = sorted([*point] for point in different.select(*COORDINATES).take(segments + 1))
+    if len(few) <= segments:
+        place = F.array_position(F.lit(few).cast("array<array<double>>"), F.array(*COORDINATES))
+        return points.withColumn("segment", place.cast("int") - 1)
 
     def fit(start: int) -> KMeansModel:
         k_means = KMeans(k=segments, initMode=_STARTS[start], seed=seed + start, weightCol="count")

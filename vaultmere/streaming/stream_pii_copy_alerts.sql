@@ -6,4 +6,5 @@ SELECT
 FROM table_reads
 JOIN pii_tables USING (table_full_name)
 JOIN table_lineage ON source_table_full_name = table_full_name AND lower(created_by) = user_email
-WHERE target_table_catalog = 'sandbox' AND copied_at BETWEEN read_at AND read_at + INTERVAL 30 MINUTE
+WHERE target_table_catalog = 'sandbox'
+    AND copied_at BETWEEN read_at AND read_at + INTERVAL 30 MINUTE
