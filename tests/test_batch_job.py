@@ -80,7 +80,7 @@ def test_rejected_rows_are_quarantined_in_full(finished, awkward_source):
     for entity in silver.ENTITIES:
         rejected = bag(finished.read(entity.quarantine).drop("reasons"))
         assert rejected.total() == expected[entity.table.name]
-        assert rejected <= bag(finished.read(entity.source))
+        assert rejected <= bag(finished.read(entity.raw_table))
 
 
 @pytest.mark.parametrize(

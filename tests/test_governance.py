@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from tests.helpers import account, bag, customer, transaction, tuples, write_extracts
 from vaultmere.plans.governance import grants, jobs, policies, serving, tags
 from vaultmere.plans.medallion import gold, silver
+from vaultmere.plans.medallion.batch import ALL_TABLES
 from vaultmere.sources.warehouse import Warehouse
 
 # The made-up details of customer 1, in the clear and masked.
@@ -17,7 +18,7 @@ ROLLUPS = ["customer_360", "monthly_transaction_summary"]
 
 @pytest.fixture(scope="module")
 def governed(spark, tmp_path_factory):
-    """Gold tables of two customers, of whom only the first has a flagged transaction."""
+    """Tables of two customers, of whom only the first has a flagged transaction."""
     source = write_extracts(
         tmp_path_factory.mktemp("source"),
         customers_raw=[customer(1), customer(2)],
@@ -26,6 +27,7 @@ def governed(spark, tmp_path_factory):
     )
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("governed")))
     warehouse.replace_all(gold.build_all(*silver.read_all(spark, source)))
+    warehouse.replace(silver.CUSTOMERS.table, silver.CUSTOMERS.read(spark, source))
     warehouse.replace(grants.GRANTS, grants.policy_grants(spark, "corebank", owner="the_owner"))
     policies.bind(warehouse, serving.GOLD_POLICIES)
     return warehouse
@@ -54,24 +56,24 @@ def test_masks_and_row_filter_follow_the_groups(governed, groups, visible_custom
 @pytest.mark.parametrize(
     ("group", "tables"),
     [
-        ("data_engineers", [*ROLLUPS, "fraud_alerts"]),
-        ("compliance_officers", [*ROLLUPS, "fraud_alerts"]),
+        ("data_engineers", ["customers", *ROLLUPS, "fraud_alerts"]),
+        ("compliance_officers", ["customers", *ROLLUPS, "fraud_alerts"]),
         ("fraud_investigators", [*ROLLUPS, "fraud_alerts"]),
-        ("the_owner", [*ROLLUPS, "fraud_alerts"]),
+        ("the_owner", ["customers", *ROLLUPS, "fraud_alerts"]),
         ("analysts", ROLLUPS),
         ("admins", []),
     ],
 )
-def test_grants_decide_which_gold_tables_open(governed, group, tables):
-    assert serving.open_gold(governed, [group]) == tables
+def test_grants_decide_which_tables_open(governed, group, tables):
+    assert serving.open_tables(governed, ALL_TABLES, [group]) == tables
 
 
 def test_sql_can_neither_probe_hidden_values_nor_reach_an_earlier_view(spark, governed):
     probe = f"SELECT * FROM customer_360 WHERE ssn = '{CLEAR[0]}'"
-    serving.open_gold(governed, ["compliance_officers"])
+    serving.open_tables(governed, ALL_TABLES, ["compliance_officers"])
     assert spark.sql(probe).count() == 2
 
-    serving.open_gold(governed, ["analysts"])
+    serving.open_tables(governed, ALL_TABLES, ["analysts"])
     assert spark.sql(probe).isEmpty()
     with pytest.raises(AnalysisException):
         spark.table("fraud_alerts")

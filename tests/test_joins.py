@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, final_plan, tuples
-from vaultmere.operators.joins import find_hot_keys, many_to_many_join, prefiltered, skew_join
+from vaultmere.operators.joins import (
+    find_hot_keys,
+    many_to_many_join,
+    matching,
+    prefiltered,
+    skew_join,
+    without,
+)
 
 ROWS = 48_000
 
@@ -34,6 +41,15 @@ def test_skew_join_equals_the_plain_join(facts, dimension, how):
     assert bag(joined) == bag(facts.join(dimension, "key", how).select(joined.columns))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("listed", ["key % 2 = 0", "key % 2 = 1"], ids=["cold only", "hot too"])
+def test_matching_and_without_divide_the_rows(facts, dimension, listed):
+    keys = dimension.union(dimension).where(listed)
+    is_listed = F.expr(f"({listed} AND key < {ROWS // 2}) IS TRUE")
+    assert bag(matching(facts, keys, "key")) == bag(facts.where(is_listed))
+    assert bag(without(facts, keys, "key")) == bag(facts.where(~is_listed))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_no_task_gets_all_rows_of_a_hot_key(facts, dimension, set_conf):
     set_conf({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})

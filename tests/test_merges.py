@@ -98,5 +98,15 @@ def test_refreshed_rollups_equal_a_rebuild_even_after_a_stop(
     jobs.customer_360_refresh(spark, awkward_source, output)
     assert jobs.customer_360_refresh(spark, awkward_source, output).where("changed").isEmpty()
     assert_matches_sql(accounts.merged_accounts(warehouse), awkward_source, "accounts_cdc_merge")
-    rebuilt = gold.customer_360(*silver.stored(warehouse))
+    customers, _, all_transactions = silver.read_all(spark, awkward_source)
+    rebuilt = gold.customer_360(customers, silver.ACCOUNTS.stored(warehouse), all_transactions)
     assert bag(warehouse.read(gold.CUSTOMER_360)) == bag(rebuilt)
+
+
+def test_a_merge_refreshes_a_gold_table_that_was_built_on_its_own(
+    spark, awkward_source, warehouse, output
+):
+    before = JOBS["customer_360"](spark, awkward_source, output)
+    jobs.accounts_cdc_merge(spark, awkward_source, output)
+    changes = accounts.rollup_changes(before, warehouse.read(gold.CUSTOMER_360))
+    assert_matches_sql(changes, awkward_source, "customer_360_refresh")

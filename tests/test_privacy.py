@@ -24,6 +24,7 @@ from vaultmere.plans.medallion import gold, silver
 from vaultmere.plans.privacy import jobs, retention
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources import synthetic
+from vaultmere.sources.extracts import Loaded
 
 
 def by(key, rows):
@@ -163,6 +164,9 @@ def test_erased_rows_are_gone_from_every_silver_and_gold_file(
     assert [bag(rows) for rows in silver.stored(warehouse)] == before
     assert warehouse.read(retention.ERASURE_LOG).count() == 1
 
+    later_export = jobs.customer_dossier_export(spark, Loaded(former_customers, output))
+    assert by("customer_id", records(later_export)).keys() == {2, 3, 4}
+
 
 def test_an_interrupted_purge_is_completed_by_the_next(spark, former_customers, warehouse, output):
     alerts = gold.fraud_alerts(*silver.read_all(spark, former_customers))

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from vaultmere.functions.fraud_rule import STANDARD_RULE, FraudRule
-from vaultmere.plans.governance.serving import open_gold
-from vaultmere.plans.medallion.batch import BatchJob, inventory
+from vaultmere.plans.governance.serving import open_tables
+from vaultmere.plans.medallion.batch import ALL_TABLES, BatchJob, inventory
 from vaultmere.plans.quality.gate import LoadBlockedError
 from vaultmere.registry import JOBS
 from vaultmere.session import build_session
 from vaultmere.settings import CATALOG, RUN_TIME
 from vaultmere.sources import synthetic
-from vaultmere.sources.extracts import SchemaMismatchError
+from vaultmere.sources.extracts import Loaded, SchemaMismatchError
 from vaultmere.sources.run_log import OutputInUseError
 from vaultmere.sources.warehouse import Warehouse
 from vaultmere.streaming.runner import Schedule
@@ -78,7 +78,8 @@ def _run_job(arguments: Namespace) -> None:
     given = {name: value for name, value in options.items() if value is not None}
     if unknown := given.keys() - inspect.signature(job).parameters.keys():
         raise UsageError(f"{arguments.job} takes no {', '.join(sorted(unknown))}")
-    result = job(build_session(), arguments.source, **given)
+    source = Loaded(arguments.source, arguments.silver) if arguments.silver else arguments.source
+    result = job(build_session(), source, **given)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -86,9 +87,9 @@ def _run_job(arguments: Namespace) -> None:
 
 
 def _query(arguments: Namespace) -> None:
-    """Run SQL on the gold tables as a member of some groups, with masks and row filters."""
+    """Run SQL on the warehouse as a member of some groups, under their grants and masks."""
     spark = build_session()
-    open_gold(Warehouse(spark, arguments.output), arguments.groups, arguments.catalog)
+    open_tables(Warehouse(spark, arguments.output), ALL_TABLES, arguments.groups, arguments.catalog)
     spark.sql(arguments.statement).show(arguments.rows, truncate=False)
 
 
@@ -131,6 +132,7 @@ def _parser() -> ArgumentParser:
     run = command("run", _run_job)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from `vaultmere jobs`")
     run.add_argument("source", help="folder of the source extracts")
+    run.add_argument("--silver", help="read silver from this warehouse, not from the extracts")
     run.add_argument("--output", help="folder of the warehouse, for jobs that store tables")
     run.add_argument("--run-time", type=_instant, help=run_time_help)
     run.add_argument("--catalog", help="the bank's catalog")
@@ -141,7 +143,7 @@ def _parser() -> ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("output", help="folder of the warehouse")
-    query.add_argument("statement", help="SQL that names gold tables, such as customer_360")
+    query.add_argument("statement", help="SQL on tables such as customer_360 or dq_results")
     query.add_argument("--groups", nargs="+", required=True, help="the reader's groups")
     query.add_argument("--catalog", default=CATALOG, help="the bank's catalog")
     query.add_argument("--rows", type=int, default=20, help="rows to show")

@@ -7,7 +7,6 @@ the hot key of a salted join or of an aggregate.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.combine import union_all
 from vaultmere.operators.joins import many_to_many_join, matching, skew_join
 from vaultmere.sources.scratch import iterate, materialize, reusable
 
@@ -22,6 +21,12 @@ def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
 
+def with_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Add `of_src` and `of_dst` to the edges whose ends both have one of the (node, value) rows."""
+    at_source = skew_join(edges, values.toDF("src", "of_src"), "src")
+    return skew_join(at_source, values.toDF("dst", "of_dst"), "dst", keys_like=edges)
+
+
 def shortest_paths(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """`src`, `dst` and the least number of `hops` for each pair of different, connected nodes.
 
@@ -123,26 +128,33 @@ def strong_components(edges: DataFrame) -> DataFrame:
     its component. An edge whose ends disagree on either lies on no cycle and is dropped, and the
     search repeats on what is left. Unlike pairing nodes, this stays linear in a huge cycle.
     """
-    edges, found = _without_loose_ends(simple_edges(edges)), []
-    while True:
+    found = nodes_of(edges).withColumn("component", F.col("node")).limit(0)
+    edges = simple_edges(edges)
+    while (edges := _without_loose_ends(edges)) is not None:
         labels = _first_ranked_both_ways(edges)
         is_settled = F.col("upstream") == F.col("downstream")
-        found.append(labels.where(is_settled).select("node", F.col("upstream").alias("component")))
-
+        found = found.union(labels.where(is_settled).select("node", "upstream"))
         unsettled = labels.where(~is_settled).select("node", F.struct("upstream", "downstream"))
-        labelled = skew_join(edges, unsettled.toDF("src", "labels"), "src")
-        agreeing = skew_join(labelled, unsettled.toDF("dst", "dst_labels"), "dst", keys_like=edges)
-        edges = _without_loose_ends(agreeing.where("labels = dst_labels").select("src", "dst"))
-        if edges.isEmpty():
-            return union_all(found)
+        edges = with_both_ends(edges, unsettled).where("of_src = of_dst").select("src", "dst")
+    return found
 
 
-def _without_loose_ends(edges: DataFrame) -> DataFrame:
-    """Drop the edges that no edge leads into or none continues, since no cycle uses them."""
+def _without_loose_ends(edges: DataFrame) -> DataFrame | None:
+    """Drop the edges that no edge leads into or none continues, since no cycle uses them.
+
+    This is repeated for as long as it halves the edges. Returns None if none is left.
+    """
     edges = reusable(edges)
-    fed = matching(edges, edges.select(F.col("dst").alias("src")).distinct(), "src")
-    continued = edges.select(F.col("src").alias("dst")).distinct()
-    return materialize(skew_join(fed, continued, "dst", "left_semi", keys_like=edges))
+    before = edges.count()
+    while before:
+        fed = matching(edges, edges.select(F.col("dst").alias("src")).distinct(), "src")
+        continued = edges.select(F.col("src").alias("dst")).distinct()
+        edges = materialize(skew_join(fed, continued, "dst", "left_semi", keys_like=edges))
+        after = edges.count()
+        if after > before / 2:
+            return edges
+        before = after
+    return None
 
 
 def _first_ranked_both_ways(edges: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Adaptive execution splits a join partition only once it has hundreds of megabytes and only if both
 sides come straight from a shuffle, and among thousands of partitions it may not see it at all.
-The joins here do not count on it. They look for hot keys and salt them: the rows of a hot key are
-spread over many tasks, and their few partners on the other side are copied to each.
+The joins here do not count on it. Unless one side is small enough for Spark to broadcast, they
+first look for hot keys, which takes a pass over the key columns, and then treat those apart.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,8 @@ from vaultmere.session import is_small, task_count
 Keys = str | Sequence[str]
 
 _INSPECTED_SHARE = 0.01
+
+# A key beyond these holds under 0.05 % of the rows, and is processed like any ordinary key.
 _MAX_HOT_KEYS = 2_000
 
 
@@ -26,7 +28,8 @@ def find_hot_keys(rows: DataFrame, on: Keys) -> Column | None:
     """
     key = F.xxhash64(*_names(on))
     inspected = rows.select(key.alias("key")).sample(_INSPECTED_SHARE, seed=0)
-    busiest = inspected.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    # The rollup's grand total has no key and comes first.
+    busiest = inspected.rollup("key").count().orderBy(F.desc("count")).take(1 + _MAX_HOT_KEYS)
     if not busiest:
         return None
     half_a_partition = busiest[0]["count"] / (2 * task_count(rows.sparkSession))
@@ -42,61 +45,79 @@ def skew_join(
     *,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which `left` may have hot keys.
+    """An inner, left, semi or anti join that salts the hot keys of `left`.
 
-    Finding them takes a pass over the keys of `left`. Where `left` is costly to compute, pass as
-    `keys_like` any cheaper rows whose keys are spread in the same way. If either side is small
-    enough for Spark to broadcast, nothing needs to be found.
+    Their rows are spread over many tasks, and their partners in `right` are copied to each. Where
+    `left` is costly to compute, pass as `keys_like` cheaper rows whose keys are spread alike.
     """
     columns, keys = left.columns, _names(on)
-    if not (is_small(right) or is_small(left)):
-        is_hot = find_hot_keys(left if keys_like is None else keys_like, on)
-        if is_hot is not None:
-            left, right = _salted(left, right, on, is_hot, "_salt")
-            keys.append("_salt")
+    is_hot = _hot_keys_to_shuffle(left, right, on, keys_like)
+    if is_hot is not None:
+        left, right = _salted(left, right, on, is_hot, "_salt")
+        keys.append("_salt")
     return _led_by(left.join(right, keys, how).drop("_salt"), columns)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """An inner join in which either side may have hot keys."""
+    """An inner join that salts the hot keys of either side."""
     columns, salts = left.columns, []
-    if not (is_small(right) or is_small(left)):
-        hot_on_left, hot_on_right = find_hot_keys(left, on), find_hot_keys(right, on)
-        if hot_on_left is not None:
-            left, right = _salted(left, right, on, hot_on_left, "_left_salt")
-            salts.append("_left_salt")
-        if hot_on_right is not None:
-            not_yet_spread = hot_on_right if hot_on_left is None else hot_on_right & ~hot_on_left
-            right, left = _salted(right, left, on, not_yet_spread, "_right_salt")
-            salts.append("_right_salt")
+    hot_on_left = _hot_keys_to_shuffle(left, right, on)
+    hot_on_right = _hot_keys_to_shuffle(right, left, on)
+    if hot_on_left is not None:
+        left, right = _salted(left, right, on, hot_on_left, "_left_salt")
+        salts.append("_left_salt")
+    if hot_on_right is not None:
+        not_yet_spread = hot_on_right if hot_on_left is None else hot_on_right & ~hot_on_left
+        right, left = _salted(right, left, on, not_yet_spread, "_right_salt")
+        salts.append("_right_salt")
     return _led_by(left.join(right, [*_names(on), *salts]).drop(*salts), columns)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose `on` columns occur in `wanted`."""
-    return skew_join(rows, wanted.select(*_names(on)), on, "left_semi")
+    """The rows whose `on` columns occur in `wanted`. Rows of hot keys are not shuffled at all."""
+    return _filtered(rows, wanted.select(*_names(on)), "left_semi")
 
 
 def without(rows: DataFrame, unwanted: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose `on` columns do not occur in `unwanted`."""
-    return skew_join(rows, unwanted.select(*_names(on)), on, "left_anti")
+    """The rows that are not `matching`."""
+    return _filtered(rows, unwanted.select(*_names(on)), "left_anti")
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     """At least the `matching` rows: the others are dropped only if that takes no shuffle."""
     keys = wanted.select(*_names(on))
-    return matching(rows, keys, on) if is_small(keys) else rows
+    return _filtered(rows, keys, "left_semi") if is_small(keys) else rows
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    on = keys.columns
+    is_hot = _hot_keys_to_shuffle(rows, keys, on)
+    if is_hot is None:
+        return rows.join(keys, on, how).select(*rows.columns)
+    # No more than _MAX_HOT_KEYS keys are broadcast.
+    hot = rows.where(is_hot).join(F.broadcast(keys.where(is_hot).distinct()), on, how)
+    return rows.where(~is_hot).join(keys.where(~is_hot), on, how).union(hot).select(*rows.columns)
+
+
+def _hot_keys_to_shuffle(
+    rows: DataFrame, other: DataFrame, on: Keys, keys_like: DataFrame | None = None
+) -> Column | None:
+    if is_small(other) or is_small(rows):
+        return None
+    if rows.select(*_names(on)).dtypes != other.select(*_names(on)).dtypes:
+        raise TypeError(f"both sides must have the same types for {', '.join(_names(on))}")
+    return find_hot_keys(rows if keys_like is None else keys_like, on)
 
 
 def _salted(
     spread: DataFrame, copied: DataFrame, on: Keys, is_hot: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    if spread.select(*_names(on)).dtypes != copied.select(*_names(on)).dtypes:
-        raise TypeError(f"both sides must have the same types for {', '.join(_names(on))}")
+    # The first other column, usually an id, tells rows apart, and the input partition separates
+    # exact copies. Unlike a random number, both come out the same when a lost task runs again.
+    other_columns = [name for name in spread.columns if name not in _names(on)]
+    position = F.xxhash64(F.spark_partition_id(), *other_columns[:1])
     salts = task_count(spread.sparkSession)
-    # The input partition is the salt. Unlike a hash of the row it separates exact copies, and
-    # unlike a random number it comes out the same when a lost task is run again.
-    own_salt = F.when(is_hot, F.pmod(F.spark_partition_id(), salts)).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(position, salts).cast("int")).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return spread.withColumn(salt, own_salt), copied.withColumn(salt, F.explode(all_salts))
 

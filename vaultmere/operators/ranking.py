@@ -58,22 +58,25 @@ def stratified_sample(
     """Draw exactly ceil(n / `one_in`) of each stratum's n rows; add `stratum_size`, `sample_size`.
 
     The rows with the smallest seeded hash of their unique `key` are drawn, so the sample does
-    not depend on the input's order. Counting rows per range of hashes tells how many to take
-    from each range, and only the ranges that contribute are sorted. Strata must not be null.
+    not depend on the input's order. Counting rows per range of hashes tells in which range each
+    stratum's sample ends, and only the ranges up to there are shuffled and sorted, each alone.
+    Strata must not be null, and their number must be bounded, as one row of each is broadcast.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed).cast("bigint"), key))
     hashed = hashed.withColumn("_bin", F.shiftright("_hash", 64 - _SAMPLE_BIN_BITS))
-    quotas = (
+    endings = (
         with_running_counts(hashed.groupBy(*strata, "_bin").count(), strata, "_bin")
-        .withColumnRenamed("_total", "stratum_size")
+        .withColumnsRenamed({"_total": "stratum_size", "_bin": "_last_bin"})
         .withColumn("sample_size", F.ceil(F.col("stratum_size") / one_in))
-        .where(F.col("_before") < F.col("sample_size"))
+        .withColumn("_from_last_bin", F.col("sample_size") - F.col("_before"))
+        .where("_from_last_bin BETWEEN 1 AND count")
     )
     place_in_bin = F.row_number().over(Window.partitionBy(*strata, "_bin").orderBy("_hash", key))
     return (
-        hashed.join(quotas, [*strata, "_bin"])
-        .withColumn("_place", F.col("_before") + place_in_bin)
-        .where(F.col("_place") <= F.col("sample_size"))
+        hashed.join(F.broadcast(endings), [*strata])
+        .where("_bin <= _last_bin")
+        .withColumn("_place", place_in_bin)
+        .where("_bin < _last_bin OR _place <= _from_last_bin")
         .select(*rows.columns, "stratum_size", "sample_size")
     )
 

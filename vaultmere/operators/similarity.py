@@ -22,6 +22,17 @@ MAX_EDITS = 2
 _SEGMENTS = MAX_EDITS + 1
 _SHORT_TEXT = 32
 
+# Where a text looks for a segment: how much longer it is than its partner, which segment, and how
+# far off. Some intact segment has at most as many edits before it as segments, and likewise after.
+_OWN_SEGMENTS = [(0, part, 0) for part in range(_SEGMENTS)]
+_PARTNERS_SEGMENTS = [
+    (growth, part, shift)
+    for growth in range(MAX_EDITS + 1)
+    for part in range(_SEGMENTS)
+    for shift in range(-part, part + 1)
+    if abs(growth - shift) <= MAX_EDITS - part
+]
+
 
 def near_texts(
     rows: DataFrame, block: Sequence[str], text: str, crowded_above: int = 500
@@ -44,40 +55,26 @@ def near_texts(
     # The two kinds overlap by the lengths that a text's longer partner can have.
     deletions = _with_deletions(texts.where(crowded & (length <= _SHORT_TEXT + MAX_EDITS)))
     by_segment = texts.where(~crowded | (length > _SHORT_TEXT))
-    own_segments = F.array(*(_segment(length, part) for part in range(_SEGMENTS)))
-    candidates = meeting(deletions, deletions).union(
-        meeting(
-            by_segment.withColumn("_sign", F.explode(own_segments)),
-            by_segment.withColumn("_sign", F.explode(_segments_of_shorter_texts(length))),
-        )
-    )
+    segments = (_with_segments(by_segment, at) for at in (_OWN_SEGMENTS, _PARTNERS_SEGMENTS))
+    candidates = meeting(deletions, deletions).union(meeting(*segments))
 
-    growth = F.length("other_text") - length
     return (
-        candidates.where((growth > 0) | ((growth == 0) & (F.col("text") < F.col("other_text"))))
+        candidates.where("text != other_text")
+        .where(F.struct(length, "text") < F.struct(F.length("other_text"), "other_text"))
         .withColumn("distance", F.levenshtein("text", "other_text", MAX_EDITS))
         .where("distance >= 0")
         .distinct()
     )
 
 
-def _segment(length: Column, part: int, shift: int = 0) -> Column:
-    """What the text has, `shift` characters off, where a text of `length` has that segment."""
+def _with_segments(texts: DataFrame, places: Sequence[tuple[int, int, int]]) -> DataFrame:
+    """One row and `_sign` for what each text has at each of the places."""
+    growth, part, shift = (F.col("_place")[at] for at in range(3))
+    length = F.length("text") - growth
     start, end = ((length * n / _SEGMENTS).cast("int") for n in (part, part + 1))
-    return F.xxhash64(length, F.lit(part), F.substr("text", start + (shift + 1), end - start))
-
-
-def _segments_of_shorter_texts(length: Column) -> Column:
-    """Some intact segment has at most `part` edits before it and the others after it."""
-    return F.array(
-        *(
-            _segment(length - growth, part, shift)
-            for growth in range(MAX_EDITS + 1)
-            for part in range(_SEGMENTS)
-            for shift in range(-part, part + 1)
-            if abs(growth - shift) <= MAX_EDITS - part
-        )
-    )
+    sign = F.xxhash64(length, part, F.substr("text", start + shift + 1, end - start))
+    placed = texts.withColumn("_place", F.explode(F.lit([[*place] for place in places])))
+    return placed.withColumn("_sign", sign)
 
 
 def _with_deletions(texts: DataFrame) -> DataFrame:

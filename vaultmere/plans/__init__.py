@@ -1,5 +1,6 @@
 """The batch jobs, by subject.
 
-In each package, `jobs.py` holds the entry points, which take a session and the folder of the
-source extracts. The other modules hold the transformations, which take and return DataFrames.
+In each package, `jobs.py` holds the entry points, which take a session and a `Source`, usually
+the folder of the extracts. The other modules hold the transformations, which take and return
+DataFrames.
 """

@@ -10,48 +10,49 @@ from vaultmere.operators.ranking import stratified_sample
 from vaultmere.plans.analytics import rollups, sketches
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.settings import RUN_TIME
+from vaultmere.sources.extracts import Source
 from vaultmere.sources.warehouse import Warehouse
 
 
-def monthly_account_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def monthly_account_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Give each account a monthly series without gaps, with its change and running total."""
-    accounts = silver.ACCOUNTS.read(spark, source_dir)
-    transactions = silver.TRANSACTIONS.read(spark, source_dir)
+    accounts = silver.ACCOUNTS.read(spark, source)
+    transactions = silver.TRANSACTIONS.read(spark, source)
     return rollups.account_trend(gold.monthly_summary(accounts, transactions))
 
 
 def risk_exposure_cube(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Sum up volume and flagged value by risk segment, account type and channel, with subtotals."""
-    return rollups.exposure_cube(*silver.read_all(spark, source_dir, run_time))
+    return rollups.exposure_cube(*silver.read_all(spark, source, run_time))
 
 
 def approx_active_accounts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store a small sketch per day, and estimate active accounts for any period from those."""
-    daily = sketches.daily_activity(silver.TRANSACTIONS.read(spark, source_dir))
+    daily = sketches.daily_activity(silver.TRANSACTIONS.read(spark, source))
     stored = Warehouse(spark, output_dir).replace(sketches.DAILY_ACTIVITY, daily)
     return sketches.active_accounts(stored)
 
 
-def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate amount percentiles by type and origin, to see where fraud limits should lie."""
-    return sketches.amount_quantiles(silver.TRANSACTIONS.read(spark, source_dir))
+    return sketches.amount_quantiles(silver.TRANSACTIONS.read(spark, source))
 
 
-def approx_frequent_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_frequent_merchants(spark: SparkSession, source: Source) -> DataFrame:
     """Find the merchants that take a sizeable share of a channel, with estimated counts."""
-    return sketches.frequent_merchants(silver.TRANSACTIONS.read(spark, source_dir))
+    return sketches.frequent_merchants(silver.TRANSACTIONS.read(spark, source))
 
 
-def compliance_sample(spark: SparkSession, source_dir: str, seed: int = 0) -> DataFrame:
+def compliance_sample(spark: SparkSession, source: Source, seed: int = 0) -> DataFrame:
     """Draw a tenth of each month's flagged transactions and a hundredth of the others.
 
     The same seed gives the same sample, so a compliance check can be repeated.
     """
-    transactions = silver.read_one_per_id(spark, source_dir).select(
+    transactions = silver.read_one_per_id(spark, source).select(
         "transaction_id",
         "account_id",
         "amount",

@@ -1,6 +1,6 @@
 """Exact series and subtotals."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmere.functions import money
@@ -58,25 +58,36 @@ def exposure_cube(customers: DataFrame, accounts: DataFrame, transactions: DataF
         F.sum("amount").alias("total_amount"),
         F.sum(F.when(F.col("is_flagged"), F.col("amount"))).alias("flagged_amount"),
     )
-    return (
+    sums = [F.sum(name).alias(name) for name in ("txn_count", "total_amount", "flagged_amount")]
+    per_customer = (
         per_account.join(accounts, "account_id")
         .groupBy("customer_id", "account_type", "channel")
-        .agg(*(F.sum(name).alias(name) for name in ("txn_count", "total_amount", "flagged_amount")))
+        .agg(*sums)
+        .repartition("customer_id")
         .join(customers, "customer_id")
-        .cube(*CUBE_DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
-            F.sum("txn_count").alias("txn_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
-            money.total("total_amount").alias("total_amount"),
-            F.zeroifnull(money.total("flagged_amount")).alias("flagged_amount"),
-        )
-        .select(
-            "rollup_level",
-            *CUBE_DIMENSIONS,
-            "txn_count",
-            "customer_count",
-            "total_amount",
-            "flagged_amount",
-        )
     )
+
+    # A customer has one risk segment but several types and channels. Marking one row per customer
+    # for each subset of those two turns the distinct counts into sums. The order is that of the
+    # last two bits of `rollup_level`.
+    subsets = [("account_type", "channel"), ("account_type",), ("channel",), ()]
+    marks = {f"_first_{n}": _is_customers_first(*subset) for n, subset in enumerate(subsets)}
+    cells = (
+        per_customer.withColumns(marks)
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(*sums, *(F.count_if(name).alias(name) for name in marks))
+    )
+    level = F.grouping_id().cast("int")
+    cube = cells.cube(*CUBE_DIMENSIONS).agg(
+        F.sum("txn_count").alias("txn_count"),
+        F.get(F.array(*map(F.sum, marks)), level % len(marks)).alias("customer_count"),
+        money.total("total_amount").alias("total_amount"),
+        F.zeroifnull(money.total("flagged_amount")).alias("flagged_amount"),
+        level.alias("rollup_level"),
+    )
+    return cube.select("rollup_level", *cube.columns[:-1])
+
+
+def _is_customers_first(*dimensions: str) -> Column:
+    own_rows = Window.partitionBy("customer_id", *dimensions).orderBy("customer_id")
+    return F.row_number().over(own_rows) == 1

@@ -41,10 +41,10 @@ def unexplained_reads(grants: DataFrame, members: DataFrame, audit_log: DataFram
     read_grants = grants.where(gives(SELECT)).select("grantee", granted_scope())
     reads = materialize(_reads_per_user_and_table(audit_log))
     claims = _with_scopes(_with_grantees(reads, members, read_grants))
-    explained = matching(claims, read_grants, ["grantee", "scope"])
+    explained = skew_join(claims, read_grants, ["grantee", "scope"], "left_semi")
     known_users = directory.direct_memberships(members).groupBy("user_email").count()
     unexplained = reads.join(explained, ["user_email", "table_full_name"], "left_anti")
-    return skew_join(unexplained, known_users, "user_email", "left").select(
+    return skew_join(unexplained, known_users, "user_email", "left", keys_like=reads).select(
         *reads.columns, F.isnotnull("count").alias("known_user")
     )
 

@@ -7,56 +7,56 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultmere.plans.audit import activity, entitlements
 from vaultmere.plans.governance.tags import pii_tables
 from vaultmere.settings import CATALOG, RUN_TIME
-from vaultmere.sources.extracts import read_extract
+from vaultmere.sources.extracts import Source, read_extract
 
 IDLE_PERIOD = timedelta(days=90)
 
 
-def audit_recent(spark: SparkSession, source_dir: str, catalog: str = CATALOG) -> DataFrame:
+def audit_recent(spark: SparkSession, source: Source, catalog: str = CATALOG) -> DataFrame:
     """Report the catalog service's 100 latest events on the bank's objects, newest first."""
-    return activity.recent_events(read_extract(spark, source_dir, "audit_log"), catalog)
+    return activity.recent_events(read_extract(spark, source, "audit_log"), catalog)
 
 
-def audit_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+def audit_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Group each user's events into working sessions, which a pause of over 30 minutes ends."""
-    return activity.working_sessions(read_extract(spark, source_dir, "audit_log"))
+    return activity.working_sessions(read_extract(spark, source, "audit_log"))
 
 
-def pii_access_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def pii_access_report(spark: SparkSession, source: Source) -> DataFrame:
     """Report per month who read tables with personal data, and who was refused."""
-    tables = pii_tables(read_extract(spark, source_dir, "catalog_tags"))
-    return activity.pii_access(read_extract(spark, source_dir, "audit_log"), tables)
+    tables = pii_tables(read_extract(spark, source, "catalog_tags"))
+    return activity.pii_access(read_extract(spark, source, "audit_log"), tables)
 
 
-def table_usage(spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def table_usage(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """Show which tables were read, only written or idle in the last 90 days, to retire some."""
     return activity.usage_per_table(
-        read_extract(spark, source_dir, "catalog_columns"),
-        read_extract(spark, source_dir, "audit_log"),
-        read_extract(spark, source_dir, "table_lineage"),
+        read_extract(spark, source, "catalog_columns"),
+        read_extract(spark, source, "audit_log"),
+        read_extract(spark, source, "table_lineage"),
         since=run_time - IDLE_PERIOD,
     )
 
 
-def unused_grants(spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def unused_grants(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """Find read grants that nobody has used for 90 days and that could be revoked."""
     return entitlements.unused_since(
-        read_extract(spark, source_dir, "catalog_grants"),
-        read_extract(spark, source_dir, "group_members"),
-        read_extract(spark, source_dir, "audit_log"),
+        read_extract(spark, source, "catalog_grants"),
+        read_extract(spark, source, "group_members"),
+        read_extract(spark, source, "audit_log"),
         since=run_time - IDLE_PERIOD,
     )
 
 
-def reads_without_grant(spark: SparkSession, source_dir: str) -> DataFrame:
+def reads_without_grant(spark: SparkSession, source: Source) -> DataFrame:
     """Find table reads that succeeded although no current grant allows them."""
     return entitlements.unexplained_reads(
-        read_extract(spark, source_dir, "catalog_grants"),
-        read_extract(spark, source_dir, "group_members"),
-        read_extract(spark, source_dir, "audit_log"),
+        read_extract(spark, source, "catalog_grants"),
+        read_extract(spark, source, "group_members"),
+        read_extract(spark, source, "audit_log"),
     )
 
 
-def grant_history(spark: SparkSession, source_dir: str) -> DataFrame:
+def grant_history(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild from the audit log who held which privilege from when until when."""
-    return entitlements.holding_periods(read_extract(spark, source_dir, "audit_log"))
+    return entitlements.holding_periods(read_extract(spark, source, "audit_log"))

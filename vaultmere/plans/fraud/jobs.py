@@ -7,67 +7,67 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultmere.plans.fraud import alerts, identities, patterns
 from vaultmere.plans.medallion import silver
 from vaultmere.settings import RUN_TIME
-from vaultmere.sources.extracts import read_extract
+from vaultmere.sources.extracts import Source, read_extract
 
 
-def fraud_rule_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+def fraud_rule_reasons(spark: SparkSession, source: Source) -> DataFrame:
     """Break each month down by the fraud rule's verdict, including what it cannot decide."""
-    return alerts.verdict_breakdown(silver.TRANSACTIONS.read(spark, source_dir))
+    return alerts.verdict_breakdown(silver.TRANSACTIONS.read(spark, source))
 
 
-def fraud_threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+def fraud_threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """Try sixteen pairs of limits for the fraud rule against the investigators' verdicts."""
-    labels = read_extract(spark, source_dir, "fraud_labels")
-    return alerts.backtest_limits(silver.read_one_per_id(spark, source_dir), labels)
+    labels = read_extract(spark, source, "fraud_labels")
+    return alerts.backtest_limits(silver.read_one_per_id(spark, source), labels)
 
 
-def merchant_risk_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+def merchant_risk_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the twenty merchants with the most flagged transactions in each month."""
-    return alerts.riskiest_merchants(silver.TRANSACTIONS.read(spark, source_dir))
+    return alerts.riskiest_merchants(silver.TRANSACTIONS.read(spark, source))
 
 
 def investigator_queue(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Put all customers with alerts in one queue, most urgent first, with a masked phone number."""
-    return alerts.work_queue(*silver.read_all(spark, source_dir, run_time))
+    return alerts.work_queue(*silver.read_all(spark, source, run_time))
 
 
-def transaction_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+def transaction_velocity(spark: SparkSession, source: Source) -> DataFrame:
     """Flag each transaction that is at least the fifth on its account within ten minutes."""
-    return patterns.bursts(silver.read_one_per_id(spark, source_dir, through="amount"))
+    return patterns.bursts(silver.read_one_per_id(spark, source, through="amount"))
 
 
-def split_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+def split_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Find customers who keep paying just under the high-value limit, across their accounts."""
-    transactions = silver.read_one_per_id(spark, source_dir, through="amount")
-    return patterns.split_payment_episodes(transactions, silver.ACCOUNTS.read(spark, source_dir))
+    transactions = silver.read_one_per_id(spark, source, through="amount")
+    return patterns.split_payment_episodes(transactions, silver.ACCOUNTS.read(spark, source))
 
 
-def country_hops(spark: SparkSession, source_dir: str) -> DataFrame:
+def country_hops(spark: SparkSession, source: Source) -> DataFrame:
     """Find accounts that were used in person in two countries within two hours."""
-    return patterns.impossible_journeys(silver.read_one_per_id(spark, source_dir))
+    return patterns.impossible_journeys(silver.read_one_per_id(spark, source))
 
 
-def duplicate_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
     """Find payments that were booked again within a minute under another transaction id."""
-    return patterns.double_charges(silver.read_one_per_id(spark, source_dir, through="merchant"))
+    return patterns.double_charges(silver.read_one_per_id(spark, source, through="merchant"))
 
 
-def amount_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+def amount_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Find amounts far above what is usual for their account, and whether the rule saw them."""
-    return patterns.unusually_large(silver.read_one_per_id(spark, source_dir))
+    return patterns.unusually_large(silver.read_one_per_id(spark, source))
 
 
 def customer_identity_clusters(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Cluster customers linked by chains of shared identifiers, to expose doubles and rings."""
-    return identities.clusters(silver.CUSTOMERS.read(spark, source_dir, run_time))
+    return identities.clusters(silver.CUSTOMERS.read(spark, source, run_time))
 
 
 def customer_fuzzy_matches(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Find people who are registered under two ids with slightly different spelling."""
-    return identities.lookalikes(silver.CUSTOMERS.read(spark, source_dir, run_time))
+    return identities.lookalikes(silver.CUSTOMERS.read(spark, source, run_time))

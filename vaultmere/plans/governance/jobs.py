@@ -8,33 +8,33 @@ from pyspark.sql import functions as F
 from vaultmere.plans.governance import directory, grants, policies, reviews, tags
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.settings import CATALOG, RUN_TIME
-from vaultmere.sources.extracts import read_extract
+from vaultmere.sources.extracts import Source, read_extract
 from vaultmere.sources.warehouse import Warehouse
 
 
 def governance_apply(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Store the gold customer table once, bind its policy, and show what each role reads."""
     warehouse = Warehouse(spark, output_dir)
     policies.bind(warehouse, {gold.CUSTOMER_360: policies.CUSTOMER_POLICY})
-    rows = gold.customer_360(*silver.read_all(spark, source_dir, run_time))
+    rows = gold.customer_360(*silver.read_all(spark, source, run_time))
     stored = warehouse.replace(gold.CUSTOMER_360, rows)
     policy = policies.bound_policy(warehouse, gold.CUSTOMER_360)
     return policy.as_seen_by_each(stored, directory.ROLES)
 
 
 def governed_aggregate_read(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Count customers by mail domain and risk as analysts and as investigators would.
 
     The policy applies before the aggregate, so no figure depends on anything hidden.
     """
-    customers = gold.customer_360(*silver.read_all(spark, source_dir, run_time))
+    customers = gold.customer_360(*silver.read_all(spark, source, run_time))
     roles = [directory.ANALYSTS, directory.INVESTIGATORS]
     return (
         policies.CUSTOMER_POLICY.as_seen_by_each(customers, roles)
@@ -48,109 +48,109 @@ def governed_aggregate_read(
 
 
 def classification_tags_apply(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, catalog: str = CATALOG
+    spark: SparkSession, source: Source, output_dir: str | None = None, catalog: str = CATALOG
 ) -> DataFrame:
     """Upsert the classification policy into the stored tags, and say what became of each tag."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.ensure({tags.TAGS: lambda: read_extract(spark, source_dir, "catalog_tags")})
-    wanted = tags.policy_tags(read_extract(spark, source_dir, "catalog_columns"), catalog)
+    warehouse.ensure({tags.TAGS: lambda: read_extract(spark, source, "catalog_tags")})
+    wanted = tags.policy_tags(read_extract(spark, source, "catalog_columns"), catalog)
     merged = tags.merge(warehouse.read(tags.TAGS), wanted)
     warehouse.upsert(tags.TAGS, merged.where("outcome != 'unchanged'").drop("outcome"))
     return merged
 
 
 def role_grants_apply(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, catalog: str = CATALOG
+    spark: SparkSession, source: Source, output_dir: str | None = None, catalog: str = CATALOG
 ) -> DataFrame:
     """Add the roles' missing grants to the stored ones, and show where access strays from plan."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.ensure({grants.GRANTS: lambda: read_extract(spark, source_dir, "catalog_grants")})
+    warehouse.ensure({grants.GRANTS: lambda: read_extract(spark, source, "catalog_grants")})
     wanted = grants.policy_grants(spark, catalog)
     merged = grants.merge(warehouse.read(grants.GRANTS), wanted, catalog)
     warehouse.append(grants.GRANTS, merged.where("outcome = 'added'").drop("outcome"))
     return merged
 
 
-def column_tags_report(spark: SparkSession, source_dir: str, catalog: str = CATALOG) -> DataFrame:
+def column_tags_report(spark: SparkSession, source: Source, catalog: str = CATALOG) -> DataFrame:
     """List the tags on all columns of the bank's catalog."""
-    return tags.column_report(read_extract(spark, source_dir, "catalog_tags"), catalog)
+    return tags.column_report(read_extract(spark, source, "catalog_tags"), catalog)
 
 
-def privileges_report(spark: SparkSession, source_dir: str, catalog: str = CATALOG) -> DataFrame:
+def privileges_report(spark: SparkSession, source: Source, catalog: str = CATALOG) -> DataFrame:
     """List the grants on the bank's catalog, its schemas and its tables."""
-    return grants.report(read_extract(spark, source_dir, "catalog_grants"), catalog)
+    return grants.report(read_extract(spark, source, "catalog_grants"), catalog)
 
 
-def effective_access(spark: SparkSession, source_dir: str) -> DataFrame:
+def effective_access(spark: SparkSession, source: Source) -> DataFrame:
     """Work out from grants at all levels who may read or change each table."""
     return grants.table_access(
-        read_extract(spark, source_dir, "catalog_grants"),
-        read_extract(spark, source_dir, "catalog_columns"),
+        read_extract(spark, source, "catalog_grants"),
+        read_extract(spark, source, "catalog_columns"),
     )
 
 
-def inherited_tags(spark: SparkSession, source_dir: str) -> DataFrame:
+def inherited_tags(spark: SparkSession, source: Source) -> DataFrame:
     """Resolve each column's tags from its own and those of its table, schema and catalog."""
     return tags.inherited(
-        read_extract(spark, source_dir, "catalog_columns"),
-        read_extract(spark, source_dir, "catalog_tags"),
+        read_extract(spark, source, "catalog_columns"),
+        read_extract(spark, source, "catalog_tags"),
     )
 
 
-def unprotected_pii_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+def unprotected_pii_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Find columns of personal data, in any catalog, that are not fully classified and masked."""
     return tags.unprotected(
-        read_extract(spark, source_dir, "catalog_columns"),
-        read_extract(spark, source_dir, "catalog_tags"),
+        read_extract(spark, source, "catalog_columns"),
+        read_extract(spark, source, "catalog_tags"),
     )
 
 
 def tag_driven_masking(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, catalog: str = CATALOG
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, catalog: str = CATALOG
 ) -> DataFrame:
     """Mask the silver customers by their tags, so that tagging a column is enough to hide it."""
-    customers = silver.CUSTOMERS.read(spark, source_dir, run_time).drop("_ingested_at")
-    catalog_tags = read_extract(spark, source_dir, "catalog_tags")
+    customers = silver.CUSTOMERS.read(spark, source, run_time).drop("_ingested_at")
+    catalog_tags = read_extract(spark, source, "catalog_tags")
     return tags.masked_by_tags(customers, catalog_tags, catalog, silver.CUSTOMERS.table)
 
 
-def group_membership_closure(spark: SparkSession, source_dir: str) -> DataFrame:
+def group_membership_closure(spark: SparkSession, source: Source) -> DataFrame:
     """List every group that each user belongs to, directly or through nested groups."""
-    return directory.memberships(read_extract(spark, source_dir, "group_members"))
+    return directory.memberships(read_extract(spark, source, "group_members"))
 
 
 def user_visibility(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME, catalog: str = CATALOG
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME, catalog: str = CATALOG
 ) -> DataFrame:
     """Show for each user whether they can read the gold customer table, and how much of it."""
-    memberships = directory.memberships(read_extract(spark, source_dir, "group_members"))
-    catalog_grants = read_extract(spark, source_dir, "catalog_grants")
+    memberships = directory.memberships(read_extract(spark, source, "group_members"))
+    catalog_grants = read_extract(spark, source, "catalog_grants")
     readers = reviews.readers_of(memberships, catalog_grants, catalog, gold.CUSTOMER_360)
-    customers = gold.customer_360(*silver.read_all(spark, source_dir, run_time))
+    customers = gold.customer_360(*silver.read_all(spark, source, run_time))
     return reviews.with_visible_rows(readers, customers, policies.CUSTOMER_POLICY)
 
 
-def role_access_matrix(spark: SparkSession, source_dir: str, catalog: str = CATALOG) -> DataFrame:
+def role_access_matrix(spark: SparkSession, source: Source, catalog: str = CATALOG) -> DataFrame:
     """Set what each role can read of the bank's tables against what it should, table by table."""
     return reviews.role_matrix(
-        read_extract(spark, source_dir, "catalog_grants"),
-        read_extract(spark, source_dir, "group_members"),
-        read_extract(spark, source_dir, "catalog_columns"),
-        read_extract(spark, source_dir, "catalog_tags"),
+        read_extract(spark, source, "catalog_grants"),
+        read_extract(spark, source, "group_members"),
+        read_extract(spark, source, "catalog_columns"),
+        read_extract(spark, source, "catalog_tags"),
         catalog,
     )
 
 
-def dangling_grants(spark: SparkSession, source_dir: str) -> DataFrame:
+def dangling_grants(spark: SparkSession, source: Source) -> DataFrame:
     """Find grants to leavers and empty groups, and grants on objects that no longer exist."""
     return reviews.dangling(
-        read_extract(spark, source_dir, "catalog_grants"),
-        directory.memberships(read_extract(spark, source_dir, "group_members")),
-        read_extract(spark, source_dir, "catalog_columns"),
+        read_extract(spark, source, "catalog_grants"),
+        directory.memberships(read_extract(spark, source, "group_members")),
+        read_extract(spark, source, "catalog_columns"),
     )
 
 
-def conflicting_roles(spark: SparkSession, source_dir: str) -> DataFrame:
+def conflicting_roles(spark: SparkSession, source: Source) -> DataFrame:
     """Find analysts and investigators for whom a second role switches the masks off."""
-    members = read_extract(spark, source_dir, "group_members")
+    members = read_extract(spark, source, "group_members")
     return reviews.role_conflicts(directory.memberships(members))

@@ -1,7 +1,8 @@
-"""Serving the gold tables to SQL users, under their grants and the tables' policies."""
+"""Serving stored tables to SQL users, under their grants and the tables' policies."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vaultmere.plans.governance import grants, policies
@@ -14,24 +15,36 @@ GOLD_POLICIES = {
     gold.MONTHLY_SUMMARY: policies.Policy(),
     gold.FRAUD_ALERTS: policies.Policy(),
 }
+"""Only gold has policies. The other layers are granted only to roles that see clear values."""
 
 
-def may_read(warehouse: Warehouse, table: Table, groups: Collection[str], catalog: str) -> bool:
-    """Tell whether the stored grants of the groups together allow reading the table."""
+def readable(
+    warehouse: Warehouse, tables: Sequence[Table], groups: Collection[str], catalog: str
+) -> list[Table]:
+    """Those of the tables that the stored grants of the groups together allow reading."""
+
+    def is_allowed(table: Table) -> Column:
+        covers = grants.covers(catalog, table)
+        return F.least(*(F.count_if(covers & p) for p in grants.read_privileges().values())) > 0
+
     held = warehouse.read(grants.GRANTS).where(F.col("grantee").isin(list(groups)))
-    needed = map(F.bool_or, grants.read_privileges().values())
-    return all(held.where(grants.covers(catalog, table)).agg(*needed).first())
+    verdicts = held.agg(*map(is_allowed, tables)).first()
+    return [table for table, allowed in zip(tables, verdicts) if allowed]
 
 
-def open_gold(warehouse: Warehouse, groups: Collection[str], catalog: str = CATALOG) -> list[str]:
-    """Give the session a governed temporary view of each gold table that the groups may read.
+def open_tables(
+    warehouse: Warehouse, tables: Sequence[Table], groups: Collection[str], catalog: str = CATALOG
+) -> list[str]:
+    """Give the session a temporary view of each table that the groups may read, by its name.
 
-    Views of the other gold tables, left by an earlier call, are dropped. Returns the view names.
+    Views of the other tables, left by an earlier call, are dropped. Returns the view names.
     """
-    opened = []
-    for table in GOLD_POLICIES:
+    for table in tables:
         warehouse.spark.catalog.dropTempView(table.name)
-        if may_read(warehouse, table, groups, catalog):
+    opened = [t for t in readable(warehouse, tables, groups, catalog) if warehouse.exists(t)]
+    for table in opened:
+        if table in GOLD_POLICIES:
             policies.governed_read(warehouse, table, groups).createTempView(table.name)
-            opened.append(table.name)
-    return opened
+        else:
+            warehouse.read(table).createTempView(table.name)
+    return [table.name for table in opened]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from vaultmere.operators.combine import overlay, with_defaults
 from vaultmere.operators.constraints import violations
 from vaultmere.operators.dedupe import latest_per_key
-from vaultmere.operators.joins import matching, prefiltered
+from vaultmere.operators.joins import prefiltered, skew_join
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
+from vaultmere.sources.extracts import Source
 from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import DELETED, Table, Warehouse
 
@@ -43,7 +44,9 @@ def merged_accounts(warehouse: Warehouse) -> DataFrame:
     return remaining.select("account_id", *ATTRIBUTES, "last_change_id")
 
 
-def merge_changes(warehouse: Warehouse, changes: DataFrame, run_time: datetime) -> None:
+def merge_changes(
+    warehouse: Warehouse, source: Source, changes: DataFrame, run_time: datetime
+) -> None:
     """Apply changes to silver, and refresh the customer rollups if the warehouse has them.
 
     The rollups go first: if the job dies in between, the changes are still pending, and the
@@ -68,7 +71,10 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame, run_time: datetime)
 
     if warehouse.exists(gold.CUSTOMER_360):
         pending = materialize(pending)
-        _refresh_customers(warehouse, stored, pending)
+        customers = silver.CUSTOMERS.current(warehouse, source, run_time)
+        transactions = silver.TRANSACTIONS.current(warehouse, source, run_time)
+        rollups = _owners_rollups(pending, customers, stored, transactions)
+        warehouse.upsert(gold.CUSTOMER_360, rollups)
     ignored = violations(changes.where(~is_delete()), silver.ACCOUNTS.rules(run_time))
     quarantine = partial(warehouse.append_missing, IGNORED, ignored.distinct())
     upsert = partial(warehouse.upsert, TARGET, pending.drop("_former_owner"))
@@ -90,15 +96,19 @@ def _with_tombstones(warehouse: Warehouse) -> DataFrame:
     return with_defaults(warehouse.read(TARGET, with_deleted=True), defaults)
 
 
-def _refresh_customers(warehouse: Warehouse, stored: DataFrame, pending: DataFrame) -> None:
-    """Recompute the rollups of the old and new owners of the changed accounts."""
+def _owners_rollups(
+    pending: DataFrame, customers: DataFrame, accounts: DataFrame, transactions: DataFrame
+) -> DataFrame:
+    """The gold rows that the old and new owners of the changed accounts will have."""
     both_owners = F.explode(F.array("_former_owner", "customer_id")).alias("customer_id")
     owners = pending.select(both_owners).distinct()
-    accounts = overlay(stored, pending, TARGET.key).where(~F.col(DELETED))
-    their_accounts = materialize(matching(accounts, owners, "customer_id"))
-    rollups = gold.customer_360(
-        warehouse.read(silver.CUSTOMERS.table).join(owners, "customer_id", "left_semi"),
+    merged = overlay(accounts, pending, TARGET.key).where(~F.col(DELETED))
+    merged = merged.select("account_id", "customer_id", "status")
+    their_accounts = materialize(
+        skew_join(merged, owners, "customer_id", "left_semi", keys_like=accounts)
+    )
+    return gold.customer_360(
+        customers.join(owners, "customer_id", "left_semi"),
         their_accounts,
-        prefiltered(warehouse.read(silver.TRANSACTIONS.table), their_accounts, "account_id"),
+        prefiltered(transactions, their_accounts, "account_id"),
     )
-    warehouse.upsert(gold.CUSTOMER_360, rollups)

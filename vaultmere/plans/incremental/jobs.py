@@ -11,116 +11,119 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultmere.plans.incremental import accounts, feed_files, history, transactions
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.settings import RUN_TIME
-from vaultmere.sources.extracts import read_extract
+from vaultmere.sources.extracts import Source, read_extract
 from vaultmere.sources.warehouse import Warehouse
 
 
 def transaction_feed_ingest(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Land the batch files' new lines as typed rows, and quarantine those that are malformed."""
     warehouse = Warehouse(spark, output_dir)
-    feed_files.land(warehouse, read_extract(spark, source_dir, "transaction_feed"))
+    feed_files.land(warehouse, read_extract(spark, source, "transaction_feed"))
     return feed_files.landed_lines(warehouse)
 
 
-def feed_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_control_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Check that each batch file holds as many records and as much money as its trailer says."""
-    return feed_files.control_totals(read_extract(spark, source_dir, "transaction_feed"))
+    return feed_files.control_totals(read_extract(spark, source, "transaction_feed"))
 
 
-def feed_resent_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def feed_resent_files(spark: SparkSession, source: Source) -> DataFrame:
     """Find batch files sent again under a new name, which balance and yet undo corrections."""
-    return feed_files.resent_files(read_extract(spark, source_dir, "transaction_feed"))
+    return feed_files.resent_files(read_extract(spark, source, "transaction_feed"))
 
 
 def transactions_upsert(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Merge the batch feed into the stored silver transactions, and return the merged table."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.ensure({transactions.TARGET: lambda: _one_per_id(spark, source_dir, run_time)})
-    lines = read_extract(spark, source_dir, "transaction_feed")
-    transactions.merge_feed(warehouse, lines, run_time)
+    warehouse.ensure({transactions.TARGET: lambda: _one_per_id(spark, source, run_time)})
+    lines = read_extract(spark, source, "transaction_feed")
+    transactions.merge_feed(warehouse, source, lines, run_time)
     return transactions.merged_transactions(warehouse).drop("_ingested_at", "line_id")
 
 
 def monthly_summary_refresh(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Merge the batch feed, rewriting only the groups of the monthly summary that it touches."""
     warehouse = Warehouse(spark, output_dir)
     inputs = {
-        accounts.TARGET: lambda: silver.ACCOUNTS.read(spark, source_dir, run_time),
-        transactions.TARGET: lambda: _one_per_id(spark, source_dir, run_time),
+        accounts.TARGET: lambda: silver.ACCOUNTS.read(spark, source, run_time),
+        transactions.TARGET: lambda: _one_per_id(spark, source, run_time),
     }
     warehouse.ensure(inputs)
     warehouse.ensure(
         {gold.MONTHLY_SUMMARY: lambda: gold.monthly_summary(*map(warehouse.read, inputs))}
     )
-    lines = read_extract(spark, source_dir, "transaction_feed")
-    transactions.merge_feed(warehouse, lines, run_time)
+    lines = read_extract(spark, source, "transaction_feed")
+    transactions.merge_feed(warehouse, source, lines, run_time)
     return transactions.refreshed_summary(warehouse)
 
 
 def fraud_alerts_diff(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """List the alerts that the batch feed raises, withdraws or changes, for investigators."""
-    lines = read_extract(spark, source_dir, "transaction_feed")
-    return transactions.alert_changes(*silver.read_all(spark, source_dir, run_time), lines)
+    lines = read_extract(spark, source, "transaction_feed")
+    return transactions.alert_changes(*silver.read_all(spark, source, run_time), lines)
 
 
 def accounts_cdc_merge(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Apply the change feed's inserts, updates and deletes to the stored silver accounts."""
     warehouse = Warehouse(spark, output_dir)
-    silver.ensure_stored(warehouse, source_dir, run_time, [silver.ACCOUNTS])
-    accounts.merge_changes(warehouse, read_extract(spark, source_dir, "account_changes"), run_time)
+    silver.ensure_stored(warehouse, source, run_time, [silver.ACCOUNTS])
+    changes = read_extract(spark, source, "account_changes")
+    accounts.merge_changes(warehouse, source, changes, run_time)
     return accounts.merged_accounts(warehouse)
 
 
 def customer_360_refresh(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Apply the account change feed, rewriting only the rollups of the customers it concerns."""
     warehouse = Warehouse(spark, output_dir)
-    silver.ensure_stored(warehouse, source_dir, run_time)
-    warehouse.ensure({gold.CUSTOMER_360: lambda: gold.customer_360(*silver.stored(warehouse))})
+    silver.ensure_stored(warehouse, source, run_time, [silver.CUSTOMERS, silver.ACCOUNTS])
+    inputs = (entity.current(warehouse, source, run_time) for entity in silver.ENTITIES)
+    warehouse.ensure({gold.CUSTOMER_360: lambda: gold.customer_360(*inputs)})
     before = warehouse.read(gold.CUSTOMER_360)
-    accounts.merge_changes(warehouse, read_extract(spark, source_dir, "account_changes"), run_time)
+    changes = read_extract(spark, source, "account_changes")
+    accounts.merge_changes(warehouse, source, changes, run_time)
     return accounts.rollup_changes(before, warehouse.read(gold.CUSTOMER_360))
 
 
 def account_history(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store the versions that each account went through, with their periods, for audits."""
-    versions = history.versions(read_extract(spark, source_dir, "account_changes"))
+    versions = history.versions(read_extract(spark, source, "account_changes"))
     return Warehouse(spark, output_dir).replace(history.ACCOUNT_HISTORY, versions)
 
 
-def inactive_account_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def inactive_account_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """Find transactions on accounts that were dormant, closed or deleted when they were made."""
     return history.made_while_inactive(
-        silver.TRANSACTIONS.read(spark, source_dir),
-        silver.ACCOUNTS.read(spark, source_dir),
-        read_extract(spark, source_dir, "account_changes"),
+        silver.TRANSACTIONS.read(spark, source),
+        silver.ACCOUNTS.read(spark, source),
+        read_extract(spark, source, "account_changes"),
     )
 
 
-def _one_per_id(spark: SparkSession, source_dir: str, run_time: datetime) -> DataFrame:
-    return silver.TRANSACTIONS.conformed(silver.read_one_per_id(spark, source_dir), run_time)
+def _one_per_id(spark: SparkSession, source: Source, run_time: datetime) -> DataFrame:
+    return silver.TRANSACTIONS.conformed(silver.read_one_per_id(spark, source), run_time)

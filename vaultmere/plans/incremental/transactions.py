@@ -17,6 +17,7 @@ from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.operators.joins import matching, skew_join
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
+from vaultmere.sources.extracts import Source
 from vaultmere.sources.feed import parse_lines
 from vaultmere.sources.scratch import materialize, reusable
 from vaultmere.sources.warehouse import Table, Warehouse, months_of
@@ -45,7 +46,7 @@ def refreshed_summary(warehouse: Warehouse) -> DataFrame:
     return with_defaults(warehouse.read(gold.MONTHLY_SUMMARY), {"touched": F.lit(False)})
 
 
-def merge_feed(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> None:
+def merge_feed(warehouse: Warehouse, source: Source, lines: DataFrame, run_time: datetime) -> None:
     """Upsert the feed into silver, and refresh the monthly summary if the warehouse has one.
 
     The summary goes first: if the job dies in between, the lines are still pending, and the
@@ -68,7 +69,8 @@ def merge_feed(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> No
 
     if warehouse.exists(gold.MONTHLY_SUMMARY):
         changes = materialize(changes)
-        _refresh_summary(warehouse, matching(former, changes, TARGET.key), changes)
+        accounts = silver.ACCOUNTS.current(warehouse, source, run_time)
+        _refresh_summary(warehouse, accounts, matching(former, changes, TARGET.key), changes)
     quarantine = partial(warehouse.append_missing, REJECTED, _rejected_lines(lines))
     concurrently(warehouse.spark, [quarantine, partial(warehouse.upsert, TARGET, changes)])
 
@@ -79,7 +81,9 @@ def _rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.select("line_id", "file_name", "raw_line", reasons.alias("reasons"))
 
 
-def _refresh_summary(warehouse: Warehouse, replaced: DataFrame, changes: DataFrame) -> None:
+def _refresh_summary(
+    warehouse: Warehouse, accounts: DataFrame, replaced: DataFrame, changes: DataFrame
+) -> None:
     """Recompute the groups that lose or gain a transaction, and delete those left empty.
 
     A group is its stored transactions, less the replaced ones, plus the new ones. All three are
@@ -99,7 +103,7 @@ def _refresh_summary(warehouse: Warehouse, replaced: DataFrame, changes: DataFra
         .agg(*gold.combined_totals())
         .where("txn_count > 0")
     )
-    rows = gold.summary_from_totals(warehouse.read(silver.ACCOUNTS.table), totals)
+    rows = gold.summary_from_totals(accounts, totals)
     warehouse.upsert(gold.MONTHLY_SUMMARY, rows.withColumn("touched", F.lit(True)), differences)
 
 

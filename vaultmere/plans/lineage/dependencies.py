@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vaultmere.operators import graph
 from vaultmere.operators.joins import skew_join
-from vaultmere.sources.scratch import materialize
+from vaultmere.sources.scratch import materialize, reusable
 
 SOURCE, TARGET = "source_table_full_name", "target_table_full_name"
 
@@ -33,9 +33,8 @@ def last_writes(lineage: DataFrame) -> DataFrame:
 
 def stale_tables(lineage: DataFrame) -> DataFrame:
     """The tables with a direct source that was written after they were."""
-    written = last_writes(lineage)
-    dated = skew_join(edges(lineage), written.toDF("src", "source_written_at"), "src")
-    dated = skew_join(dated, written.toDF("dst", "last_written_at"), "dst")
+    dated = graph.with_both_ends(reusable(edges(lineage)), last_writes(lineage))
+    dated = dated.toDF("src", "dst", "source_written_at", "last_written_at")
     newest_first = F.struct(-F.unix_micros("source_written_at"), "src")
     return (
         dated.where(F.col("source_written_at") > F.col("last_written_at"))
@@ -80,9 +79,8 @@ def build_order(lineage: DataFrame) -> DataFrame:
         .join(graph.strong_components(links), "node", "left")
         .select("node", F.coalesce("component", "node").alias("unit"))
     )
-    between_units = skew_join(links, tables.toDF("src", "src_unit"), "src")
-    between_units = skew_join(between_units, tables.toDF("dst", "dst_unit"), "dst")
-    levels = graph.depths(between_units.select("src_unit", "dst_unit").toDF("src", "dst"))
+    between_units = graph.with_both_ends(links, tables).select("of_src", "of_dst")
+    levels = graph.depths(between_units.toDF("src", "dst"))
     units = (
         tables.groupBy("unit")
         .agg(F.min("node").alias("unit_name"), F.count("*").alias("unit_size"))

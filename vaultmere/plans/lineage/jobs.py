@@ -5,30 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultmere.plans.governance.tags import pii_tables
 from vaultmere.plans.lineage import dependencies
 from vaultmere.settings import CATALOG
-from vaultmere.sources.extracts import read_extract
+from vaultmere.sources.extracts import Source, read_extract
 
 
-def lineage_recent(spark: SparkSession, source_dir: str, catalog: str = CATALOG) -> DataFrame:
+def lineage_recent(spark: SparkSession, source: Source, catalog: str = CATALOG) -> DataFrame:
     """Report the 200 latest writes into the bank's catalog with their sources, newest first."""
-    return dependencies.recent_writes(read_extract(spark, source_dir, "table_lineage"), catalog)
+    return dependencies.recent_writes(read_extract(spark, source, "table_lineage"), catalog)
 
 
-def stale_downstream_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+def stale_downstream_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Find tables that have not been rebuilt since one of their direct sources changed."""
-    return dependencies.stale_tables(read_extract(spark, source_dir, "table_lineage"))
+    return dependencies.stale_tables(read_extract(spark, source, "table_lineage"))
 
 
-def lineage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+def lineage_impact(spark: SparkSession, source: Source) -> DataFrame:
     """List all that lies downstream of each table, to judge a change or to trace a fault back."""
-    return dependencies.downstream_pairs(read_extract(spark, source_dir, "table_lineage"))
+    return dependencies.downstream_pairs(read_extract(spark, source, "table_lineage"))
 
 
-def pii_propagation(spark: SparkSession, source_dir: str) -> DataFrame:
+def pii_propagation(spark: SparkSession, source: Source) -> DataFrame:
     """Follow personal data downstream, to find tables that may hold it without being tagged."""
-    tables = pii_tables(read_extract(spark, source_dir, "catalog_tags"))
-    return dependencies.pii_exposure(read_extract(spark, source_dir, "table_lineage"), tables)
+    tables = pii_tables(read_extract(spark, source, "catalog_tags"))
+    return dependencies.pii_exposure(read_extract(spark, source, "table_lineage"), tables)
 
 
-def lineage_build_order(spark: SparkSession, source_dir: str) -> DataFrame:
+def lineage_build_order(spark: SparkSession, source: Source) -> DataFrame:
     """Work out in which order tables must be rebuilt, and which of them form circles."""
-    return dependencies.build_order(read_extract(spark, source_dir, "table_lineage"))
+    return dependencies.build_order(read_extract(spark, source, "table_lineage"))

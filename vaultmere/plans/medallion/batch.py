@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from vaultmere.plans.medallion import bronze, gold, silver
 from vaultmere.plans.quality import checks, gate
 from vaultmere.settings import CATALOG, RUN_TIME
 from vaultmere.sources.catalog import Catalog
-from vaultmere.sources.extracts import read_extract
+from vaultmere.sources.extracts import Source, read_extract
 from vaultmere.sources.run_log import FAILED, SKIPPED, SUCCEEDED, Run
 from vaultmere.sources.warehouse import Table, Warehouse
 
@@ -37,6 +38,18 @@ DATA_TABLES = {
 }
 """The tables that the inventory lists, by the stage that writes them."""
 
+ALL_TABLES = (
+    *chain(*DATA_TABLES.values()),
+    *(entity.quarantine for entity in silver.ENTITIES),
+    policies.BINDINGS,
+    tags.TAGS,
+    grants.GRANTS,
+    AUDIT_REPORT,
+    LINEAGE_REPORT,
+    TAG_REPORT,
+    PRIVILEGE_REPORT,
+)
+
 _AMOUNT_COLUMNS = ("amount", "total_amount", "total_txn_amount")
 
 
@@ -49,7 +62,7 @@ class BatchJob:
     """
 
     warehouse: Warehouse
-    source_dir: str
+    source: Source
     run_time: datetime = RUN_TIME
     catalog: str = CATALOG
     fraud_rule: FraudRule = STANDARD_RULE
@@ -98,11 +111,11 @@ class BatchJob:
         return ()
 
     def _land_extracts(self) -> Collection[Table]:
-        return bronze.land(self.warehouse, self.source_dir)
+        return bronze.land(self.warehouse, self.source)
 
     def _load_silver(self) -> Collection[Table]:
         entities = silver.entities_under(self.fraud_rule)
-        raw = {entity: self.warehouse.read(entity.source) for entity in entities}
+        raw = {entity: self.warehouse.read(entity.raw_table) for entity in entities}
         if self.strict:
             gate.strict_load(self.warehouse, raw, self.run_time).raise_if_blocked()
         else:
@@ -142,7 +155,7 @@ class BatchJob:
         return Catalog(self.warehouse, self.schema_prefix)
 
     def _extract(self, name: str) -> DataFrame:
-        return read_extract(self.warehouse.spark, self.source_dir, name)
+        return read_extract(self.warehouse.spark, self.source, name)
 
     def _settings(self) -> dict[str, str]:
         settings = vars(self) | {"run_time": self.run_time.astimezone(UTC)}

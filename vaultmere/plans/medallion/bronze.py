@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.session import concurrently
-from vaultmere.sources.extracts import read_verified_extract
+from vaultmere.sources.extracts import Source, read_verified_extract
 from vaultmere.sources.warehouse import Table, Warehouse
 
 CUSTOMERS = Table("bronze", "customers_raw", "Every version of every customer record received.")
@@ -15,10 +15,10 @@ TRANSACTIONS = Table("bronze", "transactions_raw", "Every transaction row receiv
 TABLES = (CUSTOMERS, ACCOUNTS, TRANSACTIONS)
 
 
-def land(warehouse: Warehouse, source_dir: str) -> dict[Table, DataFrame]:
+def land(warehouse: Warehouse, source: Source) -> dict[Table, DataFrame]:
     """Replace the bronze tables. Nothing is written unless all three extracts fit their schema."""
     spark = warehouse.spark
-    verify = (partial(read_verified_extract, spark, source_dir, table.name) for table in TABLES)
+    verify = (partial(read_verified_extract, spark, source, table.name) for table in TABLES)
     return warehouse.replace_all(dict(zip(TABLES, concurrently(spark, verify))))
 
 

@@ -13,18 +13,19 @@ from vaultmere.plans.medallion import bronze, gold, silver
 from vaultmere.plans.medallion.batch import BatchJob, inventory
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources.catalog import Catalog
+from vaultmere.sources.extracts import Source
 from vaultmere.sources.warehouse import Table, Warehouse
 
 
 def medallion_full_run(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Run the whole batch job and list the stored data tables with their rows and amounts."""
     warehouse = Warehouse(spark, output_dir)
-    run = BatchJob(warehouse, source_dir, run_time).run()
+    run = BatchJob(warehouse, source, run_time).run()
     return inventory(warehouse, run).drop("finished_in_run")
 
 
@@ -43,7 +44,7 @@ class _StopsBeforeAlerts(Warehouse):
 
 def medallion_restart(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
@@ -54,90 +55,90 @@ def medallion_restart(
     """
     failing = _StopsBeforeAlerts(spark, output_dir)
     with suppress(_DrillStop):
-        BatchJob(failing, source_dir, run_time).run()
+        BatchJob(failing, source, run_time).run()
 
     warehouse = Warehouse(spark, failing.folder.location)
-    return inventory(warehouse, BatchJob(warehouse, source_dir, run_time).run(resume=True))
+    return inventory(warehouse, BatchJob(warehouse, source, run_time).run(resume=True))
 
 
-def bronze_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def bronze_ingest(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Set up the layers, land the three extracts unchanged, and count the nulls per column."""
     warehouse = Warehouse(spark, output_dir)
     catalog = Catalog(warehouse)
     catalog.create_layers()
-    landed = bronze.land(warehouse, source_dir)
+    landed = bronze.land(warehouse, source)
     catalog.publish(landed)
     return union_all(bronze.null_census(table.name, rows) for table, rows in landed.items())
 
 
 def silver_customers(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Build the customer master from each customer's latest record, quarantining bad ones."""
-    return _load(silver.CUSTOMERS, Warehouse(spark, output_dir), source_dir, run_time)
+    return _load(silver.CUSTOMERS, Warehouse(spark, output_dir), source, run_time)
 
 
 def silver_accounts(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Build the account master from each account's latest record, quarantining bad ones."""
-    return _load(silver.ACCOUNTS, Warehouse(spark, output_dir), source_dir, run_time)
+    return _load(silver.ACCOUNTS, Warehouse(spark, output_dir), source, run_time)
 
 
 def silver_transactions(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Build the transaction table with fraud flags, keeping repeats and quarantining bad rows."""
-    return _load(silver.TRANSACTIONS, Warehouse(spark, output_dir), source_dir, run_time)
+    return _load(silver.TRANSACTIONS, Warehouse(spark, output_dir), source, run_time)
 
 
-def transactions_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_deduplicated(spark: SparkSession, source: Source) -> DataFrame:
     """Keep the latest valid row of each transaction id, and say how many rows the id had."""
-    return silver.read_one_per_id(spark, source_dir)
+    return silver.read_one_per_id(spark, source)
 
 
 def customer_360(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Build the gold table of customer profiles with their account and transaction totals."""
-    rows = gold.customer_360(*silver.read_all(spark, source_dir, run_time))
+    rows = gold.customer_360(*silver.read_all(spark, source, run_time))
     return Warehouse(spark, output_dir).replace(gold.CUSTOMER_360, rows)
 
 
 def monthly_transaction_summary(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Build the gold table of transaction volume and value per account and month."""
-    accounts = silver.ACCOUNTS.read(spark, source_dir)
-    rows = gold.monthly_summary(accounts, silver.TRANSACTIONS.read(spark, source_dir))
+    accounts = silver.ACCOUNTS.read(spark, source)
+    rows = gold.monthly_summary(accounts, silver.TRANSACTIONS.read(spark, source))
     return Warehouse(spark, output_dir).replace(gold.MONTHLY_SUMMARY, rows)
 
 
 def fraud_alerts(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Build the gold table of flagged transactions with the name and risk of their customer."""
-    rows = gold.fraud_alerts(*silver.read_all(spark, source_dir, run_time))
+    rows = gold.fraud_alerts(*silver.read_all(spark, source, run_time))
     return Warehouse(spark, output_dir).replace(gold.FRAUD_ALERTS, rows)
 
 
 def _load(
-    entity: silver.Entity, warehouse: Warehouse, source_dir: str, run_time: datetime
+    entity: silver.Entity, warehouse: Warehouse, source: Source, run_time: datetime
 ) -> DataFrame:
-    raw = entity.read_raw(warehouse.spark, source_dir)
+    raw = entity.read_raw(warehouse.spark, source)
     return silver.load(warehouse, {entity: raw}, run_time)[entity.table]

@@ -13,7 +13,7 @@ from vaultmere.operators.constraints import Rule, all_hold, check, conform, not_
 from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.plans.medallion import bronze
 from vaultmere.settings import RUN_TIME
-from vaultmere.sources.extracts import SCHEMAS, read_extract
+from vaultmere.sources.extracts import SCHEMAS, Loaded, Source, read_extract
 from vaultmere.sources.warehouse import Table, Warehouse
 
 ACTIVE, DORMANT, CLOSED = "ACTIVE", "DORMANT", "CLOSED"
@@ -41,7 +41,7 @@ class Entity:
     a candidate, and no older one takes its place if it is rejected.
     """
 
-    source: Table
+    raw_table: Table
     table: Table
     schema: str
     rules: Callable[[datetime], list[Rule]]
@@ -60,15 +60,25 @@ class Entity:
         name = self.table.name
         return Table("silver", f"{name}_quarantine", f"Rejected {name}, with the rules they break.")
 
-    def read_raw(self, spark: SparkSession, source_dir: str) -> DataFrame:
+    def read_raw(self, spark: SparkSession, source: Source) -> DataFrame:
         """The entity's source extract."""
-        return read_extract(spark, source_dir, self.source.name)
+        return read_extract(spark, source, self.raw_table.name)
 
-    def read(
-        self, spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
-    ) -> DataFrame:
-        """The silver rows, computed from the source extract without being stored."""
-        return self.accepted(self.read_raw(spark, source_dir), run_time)
+    def read(self, spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
+        """The silver rows: as stored if the source is `Loaded`, else derived from the extract."""
+        if isinstance(source, Loaded):
+            return self.stored(Warehouse(spark, source.warehouse_dir))
+        return self.accepted(self.read_raw(spark, source), run_time)
+
+    def stored(self, warehouse: Warehouse) -> DataFrame:
+        """The silver rows as the warehouse holds them, without the bookkeeping of merges."""
+        return conform(warehouse.read(self.table), self.schema, "_ingested_at")
+
+    def current(self, warehouse: Warehouse, source: Source, run_time: datetime) -> DataFrame:
+        """The stored silver rows if the warehouse has them, else those of the source."""
+        if warehouse.exists(self.table):
+            return self.stored(warehouse)
+        return self.read(warehouse.spark, source, run_time)
 
     def candidates(self, raw: DataFrame) -> DataFrame:
         """The raw rows that compete for a place in silver, before any is rejected."""
@@ -124,7 +134,7 @@ def _cleaned_customer() -> dict[str, Column]:
 
 
 CUSTOMERS = Entity(
-    source=bronze.CUSTOMERS,
+    raw_table=bronze.CUSTOMERS,
     table=Table("silver", "customers", "Latest valid record per customer.", ("customer_id",)),
     schema=SCHEMAS["customers_raw"],
     rules=_customer_rules,
@@ -132,7 +142,7 @@ CUSTOMERS = Entity(
     latest_by="created_at",
 )
 ACCOUNTS = Entity(
-    source=bronze.ACCOUNTS,
+    raw_table=bronze.ACCOUNTS,
     table=Table("silver", "accounts", "Latest valid record per account.", ("account_id",)),
     schema=SCHEMAS["accounts_raw"],
     rules=_account_rules,
@@ -140,7 +150,7 @@ ACCOUNTS = Entity(
     parent=CUSTOMERS,
 )
 TRANSACTIONS = Entity(
-    source=bronze.TRANSACTIONS,
+    raw_table=bronze.TRANSACTIONS,
     table=Table(
         "silver",
         "transactions",
@@ -176,23 +186,23 @@ def load(
 
 
 def ensure_stored(
-    warehouse: Warehouse, source_dir: str, run_time: datetime, entities: Iterable[Entity] = ENTITIES
+    warehouse: Warehouse, source: Source, run_time: datetime, entities: Iterable[Entity] = ENTITIES
 ) -> None:
     """Build from the source extracts those silver tables that the warehouse lacks."""
-    arguments = warehouse.spark, source_dir, run_time
+    arguments = warehouse.spark, source, run_time
     warehouse.ensure({entity.table: partial(entity.read, *arguments) for entity in entities})
 
 
 def stored(warehouse: Warehouse) -> list[DataFrame]:
     """Silver customers, accounts and transactions, as the warehouse holds them."""
-    return [warehouse.read(entity.table) for entity in ENTITIES]
+    return [entity.stored(warehouse) for entity in ENTITIES]
 
 
 def read_all(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> list[DataFrame]:
-    """Silver customers, accounts and transactions, computed from the source extracts."""
-    return [entity.read(spark, source_dir, run_time) for entity in ENTITIES]
+    """Silver customers, accounts and transactions, as `Entity.read` gives them."""
+    return [entity.read(spark, source, run_time) for entity in ENTITIES]
 
 
 def one_per_id(transactions: DataFrame, through: str = "country") -> DataFrame:
@@ -208,6 +218,6 @@ def one_per_id(transactions: DataFrame, through: str = "country") -> DataFrame:
     return latest.withColumns(flags).select(*columns, *flags, "copy_count")
 
 
-def read_one_per_id(spark: SparkSession, source_dir: str, through: str = "country") -> DataFrame:
-    """`one_per_id` of the valid transactions in the source extract."""
-    return one_per_id(TRANSACTIONS.read(spark, source_dir), through)
+def read_one_per_id(spark: SparkSession, source: Source, through: str = "country") -> DataFrame:
+    """`one_per_id` of the source's silver transactions."""
+    return one_per_id(TRANSACTIONS.read(spark, source), through)

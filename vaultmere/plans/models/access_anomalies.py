@@ -49,7 +49,7 @@ def daily_signals(audit_log: DataFrame, members: DataFrame, pii_tables: DataFram
             F.count_if(events.has_status(events.DENIED)).alias("denied_count"),
         )
     )
-    visits = skew_join(visits, teams(members), "user_email", "left")
+    visits = skew_join(visits, teams(members), "user_email", "left", keys_like=by_users)
     visits = materialize(visits.withColumn("team", F.coalesce("team", "user_email")))
 
     occasions = visits.dropna().groupBy("team", "table_full_name").count()

@@ -8,7 +8,7 @@ from vaultmere.plans.governance.tags import pii_tables
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.plans.models import access_anomalies, fraud_score, segments, transaction_anomalies
 from vaultmere.settings import RUN_TIME
-from vaultmere.sources.extracts import read_extract
+from vaultmere.sources.extracts import Source, read_extract
 from vaultmere.sources.warehouse import Warehouse
 
 TEST_VERDICTS_FROM = datetime(2025, 5, 1, tzinfo=UTC)
@@ -16,7 +16,7 @@ TEST_VERDICTS_FROM = datetime(2025, 5, 1, tzinfo=UTC)
 
 def fraud_score_model(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     test_from: datetime = TEST_VERDICTS_FROM,
 ) -> DataFrame:
@@ -24,36 +24,36 @@ def fraud_score_model(
 
     The model is stored, and so is how it and the fixed rule do on the later verdicts.
     """
-    labels = read_extract(spark, source_dir, "fraud_labels")
-    rows = fraud_score.examples(silver.read_one_per_id(spark, source_dir), labels, test_from)
+    labels = read_extract(spark, source, "fraud_labels")
+    rows = fraud_score.examples(silver.read_one_per_id(spark, source), labels, test_from)
     scorecard = fraud_score.train_and_store(Warehouse(spark, output_dir), rows)
     return rows.select("transaction_id", "data_split", scorecard.probability().alias("fraud_score"))
 
 
-def transaction_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def transaction_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Score how unusual each transaction is, without labels, and mark the top one percent."""
-    return transaction_anomalies.anomaly_scores(silver.read_one_per_id(spark, source_dir))
+    return transaction_anomalies.anomaly_scores(silver.read_one_per_id(spark, source))
 
 
 def customer_segments(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     seed: int = 0,
 ) -> DataFrame:
     """Sort customers into five segments by their activity, and store each segment's centre."""
-    customers = gold.customer_360(*silver.read_all(spark, source_dir, run_time))
+    customers = gold.customer_360(*silver.read_all(spark, source, run_time))
     assigned = segments.assign_segments(segments.standardized_points(customers), seed=seed)
     centres = Warehouse(spark, output_dir).replace(segments.CENTRES, segments.centres(assigned))
     return segments.distances(assigned, centres)
 
 
-def access_anomaly_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+def access_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Rank each user's days by how far they depart from habit, to spot insider risk."""
     signals = access_anomalies.daily_signals(
-        read_extract(spark, source_dir, "audit_log"),
-        read_extract(spark, source_dir, "group_members"),
-        pii_tables(read_extract(spark, source_dir, "catalog_tags")),
+        read_extract(spark, source, "audit_log"),
+        read_extract(spark, source, "group_members"),
+        pii_tables(read_extract(spark, source, "catalog_tags")),
     )
     return access_anomalies.rank_days(signals)

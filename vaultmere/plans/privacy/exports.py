@@ -1,7 +1,6 @@
 """Copies of customer data for use elsewhere, each revealing no more than its purpose needs."""
 
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from vaultmere.functions.utc import utc_date
 from vaultmere.operators.joins import skew_join
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.sources.synthetic import made_up_account, made_up_payment, made_up_person
-from vaultmere.sources.warehouse import Table, Warehouse
+from vaultmere.sources.warehouse import Table
 
 PSEUDONYMIZED = Table(
     "exports", "pseudonymized_transactions", "Transactions with tokens in place of ids."
@@ -21,6 +20,9 @@ TEST_ACCOUNTS = Table("exports", "accounts_test_copy", "Real account ids with ma
 TEST_TRANSACTIONS = Table(
     "exports", "transactions_test_copy", "Real transaction ids with made-up payments."
 )
+DOSSIERS = Table(
+    "exports", "customer_dossiers", "One unmasked JSON line per customer.", file_format="json"
+)
 
 
 def pseudonymize(
@@ -89,13 +91,6 @@ def dossiers(customers: DataFrame, accounts: DataFrame, transactions: DataFrame)
     )
 
 
-def write_json_lines(warehouse: Warehouse, name: str, records: DataFrame) -> DataFrame:
-    """Write one JSON line per record to a new folder under `exports/<name>`, and read it back."""
-    folder = warehouse.folder.path(f"exports/{name}/{uuid4().hex}")
-    records.write.json(folder, ignoreNullFields=False)
-    return warehouse.spark.read.json(folder, records.schema, mode="FAILFAST")
-
-
 def _listed(item: Column, name: str) -> Column:
     return F.sort_array(F.collect_list(item)).alias(name)
 

@@ -11,23 +11,23 @@ from vaultmere.plans.governance import tags
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.plans.privacy import discovery, exports, retention
 from vaultmere.settings import CATALOG, RUN_TIME
-from vaultmere.sources.extracts import read_extract
+from vaultmere.sources.extracts import Source, read_extract
 from vaultmere.sources.warehouse import Warehouse
 
 SECRET_VARIABLE = "VAULTMERE_TOKEN_SECRET"
 
 
-def pii_discovery_scan(spark: SparkSession, source_dir: str, catalog: str = CATALOG) -> DataFrame:
+def pii_discovery_scan(spark: SparkSession, source: Source, catalog: str = CATALOG) -> DataFrame:
     """Search all text columns of the main extracts for emails, phone numbers and ssns.
 
     `is_tagged` tells whether the silver column that the text ends up in is tagged as personal.
     """
     scans = {
-        entity.source.name: discovery.scan_text_columns(entity.read_raw(spark, source_dir))
+        entity.raw_table.name: discovery.scan_text_columns(entity.read_raw(spark, source))
         for entity in silver.ENTITIES
     }
     tagged = (
-        tags.pii_columns(read_extract(spark, source_dir, "catalog_tags"))
+        tags.pii_columns(read_extract(spark, source, "catalog_tags"))
         .where((F.col("catalog_name") == catalog) & (F.col("schema_name") == "silver"))
         .select(F.concat("table_name", F.lit("_raw")), "column_name", F.lit(True))
         .toDF("table_name", "column_name", "is_tagged")
@@ -37,23 +37,23 @@ def pii_discovery_scan(spark: SparkSession, source_dir: str, catalog: str = CATA
 
 
 def audit_text_redaction(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store the logged commands without the personal data that staff pasted into them."""
-    redacted = discovery.redact_commands(read_extract(spark, source_dir, "audit_log"))
+    redacted = discovery.redact_commands(read_extract(spark, source, "audit_log"))
     return Warehouse(spark, output_dir).replace(discovery.REDACTED_COMMANDS, redacted)
 
 
 def reidentification_risk(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Measure how few customers share a birth decade and place, which no mask hides."""
-    return discovery.anonymity_groups(silver.CUSTOMERS.read(spark, source_dir, run_time))
+    return discovery.anonymity_groups(silver.CUSTOMERS.read(spark, source, run_time))
 
 
 def pseudonymized_export(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     secret: str | None = None,
@@ -66,54 +66,54 @@ def pseudonymized_export(
     secret = secret or os.environ.get(SECRET_VARIABLE)
     if not secret:
         raise ValueError(f"pass a secret or set {SECRET_VARIABLE}")
-    export = exports.pseudonymize(*silver.read_all(spark, source_dir, run_time), secret)
+    export = exports.pseudonymize(*silver.read_all(spark, source, run_time), secret)
     return Warehouse(spark, output_dir).replace(exports.PSEUDONYMIZED, export)
 
 
 def customers_test_copy(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Store a customer master for test environments: real keys, repeatable made-up people."""
-    copy = exports.with_made_up_people(silver.CUSTOMERS.read(spark, source_dir, run_time), run_time)
+    copy = exports.with_made_up_people(silver.CUSTOMERS.read(spark, source, run_time), run_time)
     return Warehouse(spark, output_dir).replace(exports.TEST_CUSTOMERS, copy)
 
 
 def accounts_test_copy(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None
+    spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
     """Store accounts for test environments: real keys and owners, repeatable made-up details."""
-    copy = exports.with_made_up_details(silver.ACCOUNTS.read(spark, source_dir))
+    copy = exports.with_made_up_details(silver.ACCOUNTS.read(spark, source))
     return Warehouse(spark, output_dir).replace(exports.TEST_ACCOUNTS, copy)
 
 
 def transactions_test_copy(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Store made-up payments under the real keys, so that load tests meet the real skew."""
-    copy = exports.with_made_up_payments(silver.TRANSACTIONS.read(spark, source_dir), run_time)
+    copy = exports.with_made_up_payments(silver.TRANSACTIONS.read(spark, source), run_time)
     return Warehouse(spark, output_dir).replace(exports.TEST_TRANSACTIONS, copy)
 
 
 def customer_dossier_export(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Export everything held on each customer as one unmasked JSON line, for access requests."""
-    records = exports.dossiers(*silver.read_all(spark, source_dir, run_time))
-    return exports.write_json_lines(Warehouse(spark, output_dir), "customer_dossiers", records)
+    records = exports.dossiers(*silver.read_all(spark, source, run_time))
+    return Warehouse(spark, output_dir).replace(exports.DOSSIERS, records)
 
 
 def retention_purge(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
@@ -122,7 +122,7 @@ def retention_purge(
     Silver and gold tables that `output_dir` lacks are first built from the source extracts.
     """
     warehouse = Warehouse(spark, output_dir)
-    silver.ensure_stored(warehouse, source_dir, run_time)
+    silver.ensure_stored(warehouse, source, run_time)
     gold_rows = gold.build_all(*silver.stored(warehouse))
     warehouse.replace_all({t: rows for t, rows in gold_rows.items() if not warehouse.exists(t)})
     return retention.purge(warehouse, run_time)

@@ -10,6 +10,7 @@ from vaultmere.operators.combine import union_named
 from vaultmere.plans.medallion import silver
 from vaultmere.plans.quality import checks, gate, integrity, profile, trends
 from vaultmere.settings import RUN_TIME
+from vaultmere.sources.extracts import Source
 from vaultmere.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -17,26 +18,26 @@ log = logging.getLogger(__name__)
 
 def dq_results(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Run the nine standing checks on the silver layer and store their verdicts."""
-    results = checks.run_checks(*silver.read_all(spark, source_dir, run_time), run_time)
+    results = checks.run_checks(*silver.read_all(spark, source, run_time), run_time)
     stored = Warehouse(spark, output_dir).replace(checks.DQ_RESULTS, results)
     return stored.orderBy(F.desc("status"), "check_name")
 
 
 def silver_quarantine(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Store the rows that silver turns away, in full, and list their keys and reasons."""
     stored = Warehouse(spark, output_dir).replace_all(
         {
-            entity.quarantine: entity.rejected(entity.read_raw(spark, source_dir), run_time)
+            entity.quarantine: entity.rejected(entity.read_raw(spark, source), run_time)
             for entity in silver.ENTITIES
         }
     )
@@ -53,7 +54,7 @@ def silver_quarantine(
 
 def constraint_gate(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
@@ -61,20 +62,20 @@ def constraint_gate(
 
     If `blocks_load` is true in any row, silver is unchanged and later stages must be skipped.
     """
-    raw = {entity: entity.read_raw(spark, source_dir) for entity in silver.ENTITIES}
+    raw = {entity: entity.read_raw(spark, source) for entity in silver.ENTITIES}
     result = gate.strict_load(Warehouse(spark, output_dir), raw, run_time)
     if result.blocking:
         log.warning("skip later stages: silver load blocked by %s", ", ".join(result.blocking))
     return result.report
 
 
-def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find keys that the extracts hold more than once, telling copies from conflicting versions."""
     return union_named(
         "table_name",
         {
-            entity.source.name: integrity.repeated_keys(
-                entity.read_raw(spark, source_dir), entity.key
+            entity.raw_table.name: integrity.repeated_keys(
+                entity.read_raw(spark, source), entity.key
             )
             for entity in silver.ENTITIES
         },
@@ -82,14 +83,14 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_records(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """List the silver foreign keys that lead nowhere, and whether the parent ever arrived."""
 
     def orphans_of(child: silver.Entity) -> DataFrame:
-        raw_parent = child.parent.read_raw(spark, source_dir)
+        raw_parent = child.parent.read_raw(spark, source)
         parent = child.parent.accepted(raw_parent, run_time)
-        rows = child.read(spark, source_dir, run_time)
+        rows = child.read(spark, source, run_time)
         return integrity.orphans(rows, parent, raw_parent, child.parent.key)
 
     children = (entity for entity in silver.ENTITIES if entity.parent)
@@ -97,39 +98,39 @@ def orphan_records(
 
 
 def layer_reconciliation(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Show month by month what became of every raw transaction and every cent."""
     return integrity.transaction_fates(
-        silver.TRANSACTIONS.read_raw(spark, source_dir),
-        silver.ACCOUNTS.read(spark, source_dir),
-        silver.CUSTOMERS.read(spark, source_dir, run_time),
+        silver.TRANSACTIONS.read_raw(spark, source),
+        silver.ACCOUNTS.read(spark, source),
+        silver.CUSTOMERS.read(spark, source, run_time),
     )
 
 
-def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Measure nulls, variety, skew and padding in every column of the three main extracts."""
     return union_named(
         "table_name",
         {
-            entity.source.name: profile.profile_columns(entity.read_raw(spark, source_dir))
+            entity.raw_table.name: profile.profile_columns(entity.read_raw(spark, source))
             for entity in silver.ENTITIES
         },
     )
 
 
 def pii_format_checks(
-    spark: SparkSession, source_dir: str, run_time: datetime = RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Find malformed customer identifiers, including those too short for a mask to hide."""
-    return profile.malformed_identifiers(silver.CUSTOMERS.read(spark, source_dir, run_time))
+    return profile.malformed_identifiers(silver.CUSTOMERS.read(spark, source, run_time))
 
 
-def dq_daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def dq_daily_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Follow transaction quality day by day, to expose missing days and drops in volume."""
-    return trends.daily_quality(silver.TRANSACTIONS.read_raw(spark, source_dir))
+    return trends.daily_quality(silver.TRANSACTIONS.read_raw(spark, source))
 
 
-def transaction_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+def transaction_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how far the mix of channels, types and countries moves from month to month."""
-    return trends.monthly_drift(silver.TRANSACTIONS.read(spark, source_dir))
+    return trends.monthly_drift(silver.TRANSACTIONS.read(spark, source))

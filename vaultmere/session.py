@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default INT96, this type has min/max statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a task write the few months that it holds without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Keeps streaming state on disk rather than on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,5 +1,7 @@
 """The source extracts: one Parquet file or folder `<name>.parquet` each, with a declared schema."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultmere.sources.files import Folder
@@ -41,27 +43,47 @@ SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class Loaded:
+    """Extracts together with the warehouse that they were loaded into.
+
+    Given to a job in place of the extracts' folder, it makes the job read the silver tables that
+    the warehouse holds, with all merges and erasures, rather than derive them again.
+    """
+
+    extracts_dir: str
+    warehouse_dir: str
+
+
+Source = str | Loaded
+
+
 class SchemaMismatchError(ValueError):
     """An extract lacks a declared column or stores it with another type."""
 
 
-def extract_path(source_dir: str, name: str) -> str:
+def extracts_dir(source: Source) -> str:
+    """The folder that holds the extracts."""
+    return source.extracts_dir if isinstance(source, Loaded) else str(source)
+
+
+def extract_path(source: Source, name: str) -> str:
     """Where the extract `name` lies."""
-    return f"{source_dir}/{name}.parquet"
+    return f"{extracts_dir(source)}/{name}.parquet"
 
 
-def read_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_extract(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read an extract with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(extract_path(source_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(extract_path(source, name))
 
 
-def read_verified_extract(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_verified_extract(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """Read an extract, having compared its files' footers with the declared schema.
 
     Left to itself, Parquet would serve a missing column as nulls.
     """
-    declared = read_extract(spark, source_dir, name)
-    stored = dict(spark.read.parquet(extract_path(source_dir, name), mergeSchema=True).dtypes)
+    declared = read_extract(spark, source, name)
+    stored = dict(spark.read.parquet(extract_path(source, name), mergeSchema=True).dtypes)
     problems = [
         f"{column} should be {wanted} but is {stored.get(column, 'missing')}"
         for column, wanted in declared.dtypes
@@ -73,12 +95,12 @@ def read_verified_extract(spark: SparkSession, source_dir: str, name: str) -> Da
 
 
 def stream_extract(
-    spark: SparkSession, source_dir: str, name: str, files_per_batch: int
+    spark: SparkSession, source: Source, name: str, files_per_batch: int
 ) -> DataFrame:
     """Read an extract as a stream of its files, in their order of arrival."""
-    if not Folder(spark, str(source_dir)).exists(f"{name}.parquet"):
-        raise FileNotFoundError(extract_path(source_dir, name))
+    if not Folder(spark, extracts_dir(source)).exists(f"{name}.parquet"):
+        raise FileNotFoundError(extract_path(source, name))
     # The file source takes a single file only when a glob names it, hence the braces.
-    glob = f"{source_dir}/{{{name}.parquet}}"
+    glob = f"{extracts_dir(source)}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(glob)

@@ -33,7 +33,7 @@ MONTH = "utc_month"
 """The partition column of tables that have a time column."""
 
 _COMMIT = "commit"
-_SCHEMA_FILE = "_schema.json"
+_SCHEMA_FILE = "_SCHEMA"
 
 
 @dataclass(frozen=True)
@@ -45,6 +45,7 @@ class Table:
     comment: str
     key: tuple[str, ...] = ()
     time_column: str | None = None
+    file_format: str = "parquet"
 
     @property
     def full_name(self) -> str:
@@ -181,14 +182,14 @@ class Warehouse:
     ) -> DataFrame:
         fields = [field for field in self._schema(commits[-1]) if field.name != DELETED]
         schema = StructType([*fields]).add(DELETED, "boolean").add(_COMMIT, "string")
-        reader = self.spark.read.schema(schema.add(MONTH, "date"))
+        reader = self.spark.read.format(table.file_format).schema(schema.add(MONTH, "date"))
         reader = reader.option("basePath", self.folder.path(f"{table.layer}/{table.name}"))
 
-        rows = reader.parquet(*(self.folder.path(commit.folder) for commit in commits))
+        rows = reader.load([self.folder.path(commit.folder) for commit in commits])
         upserts = [self.folder.path(commit.folder) for commit in commits if commit.kind == "upsert"]
         if upserts and len(commits) > 1:
             is_later = F.col(f"other.{_COMMIT}") > F.col(f"own.{_COMMIT}")
-            rows = _join_on(rows, reader.parquet(*upserts), table.key, "left_anti", is_later)
+            rows = _join_on(rows, reader.load(upserts), table.key, "left_anti", is_later)
         if months is not None:
             rows = rows.where(months)
 
@@ -208,15 +209,16 @@ class Warehouse:
         name = f"{table.layer}/{table.name}/{_COMMIT}={number:010d}-{kind}"
         name += f"-{label}" if label else ""
 
-        # An empty partitioned write leaves no Parquet file to take the schema from.
+        # An empty partitioned write leaves no data file to take the schema from.
         self.folder.create(f"{name}/{_SCHEMA_FILE}", rows.schema.json())
         self._written_here.add(name)
         if table.time_column:
             rows = rows.withColumn(MONTH, utc_month_date(table.time_column))
         (
-            rows.write.mode("append")
+            rows.write.format(table.file_format)
+            .mode("append")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(self.folder.path(name), partitionBy=MONTH if table.time_column else None)
+            .save(self.folder.path(name), partitionBy=MONTH if table.time_column else None)
         )
         return _Commit.in_folder(name)
 

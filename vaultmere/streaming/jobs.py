@@ -13,7 +13,7 @@ from vaultmere.plans.governance.tags import pii_tables
 from vaultmere.plans.incremental import accounts
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.settings import RUN_TIME
-from vaultmere.sources.extracts import read_extract
+from vaultmere.sources.extracts import Source, read_extract
 from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import Warehouse
 from vaultmere.streaming import denials, sandbox_copies, transactions
@@ -22,40 +22,40 @@ from vaultmere.streaming.runner import UNTIL_CAUGHT_UP, Schedule
 
 def stream_silver_transactions(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     schedule: Schedule = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Validate, flag and append arriving transactions to silver, storing exact copies once."""
     warehouse = Warehouse(spark, output_dir)
-    arriving = schedule.read(spark, source_dir, "transactions_raw")
+    arriving = schedule.read(spark, source, "transactions_raw")
     handle = partial(transactions.append_to_silver, warehouse, run_time)
     return schedule.run(arriving, warehouse, silver.TRANSACTIONS.table, handle).drop("_ingested_at")
 
 
 def stream_fraud_alerts(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     schedule: Schedule = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Raise alerts as transactions arrive, with customers and accounts as they are at the start."""
     warehouse = Warehouse(spark, output_dir)
-    customers = silver.CUSTOMERS.read(spark, source_dir, run_time)
-    context = materialize(gold.alert_context(customers, silver.ACCOUNTS.read(spark, source_dir)))
+    customers = silver.CUSTOMERS.read(spark, source, run_time)
+    context = materialize(gold.alert_context(customers, silver.ACCOUNTS.read(spark, source)))
 
     def handle(batch: DataFrame, label: str) -> None:
         warehouse.append(transactions.ALERTS, gold.alerts_in_context(context, batch), label)
 
-    flagged = _valid_transactions(spark, source_dir, schedule).where("is_flagged")
+    flagged = _valid_transactions(spark, source, schedule).where("is_flagged")
     return schedule.run(flagged, warehouse, transactions.ALERTS, handle)
 
 
 def stream_monthly_summary(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     schedule: Schedule = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
@@ -64,44 +64,44 @@ def stream_monthly_summary(
     Spark's state holds one row per account and month, and each batch upserts the ones it changed.
     """
     warehouse = Warehouse(spark, output_dir)
-    known = silver.ACCOUNTS.read(spark, source_dir).select("account_id", "account_type")
+    known = silver.ACCOUNTS.read(spark, source).select("account_id", "account_type")
     known = materialize(known)
 
     def handle(changed_totals: DataFrame, _: str) -> None:
         warehouse.upsert(gold.MONTHLY_SUMMARY, gold.summary_from_totals(known, changed_totals))
 
-    totals = gold.monthly_totals(_valid_transactions(spark, source_dir, schedule))
+    totals = gold.monthly_totals(_valid_transactions(spark, source, schedule))
     return schedule.run(totals, warehouse, gold.MONTHLY_SUMMARY, handle, output_mode="update")
 
 
 def stream_account_changes(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     schedule: Schedule = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Keep the silver accounts in step with a change feed that arrives out of order and repeats."""
     warehouse = Warehouse(spark, output_dir)
-    silver.ensure_stored(warehouse, source_dir, run_time, [silver.ACCOUNTS])
+    silver.ensure_stored(warehouse, source, run_time, [silver.ACCOUNTS])
 
     def handle(changes: DataFrame, _: str) -> None:
-        accounts.merge_changes(warehouse, changes, run_time)
+        accounts.merge_changes(warehouse, source, changes, run_time)
 
-    arriving = schedule.read(spark, source_dir, "account_changes")
+    arriving = schedule.read(spark, source, "account_changes")
     schedule.run(arriving, warehouse, accounts.TARGET, handle)
     return accounts.merged_accounts(warehouse)
 
 
 def stream_velocity_windows(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     schedule: Schedule = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Watch for five or more transactions on an account in sliding ten-minute windows."""
     warehouse = Warehouse(spark, output_dir)
-    arriving = _valid_transactions(spark, source_dir, schedule).select(
+    arriving = _valid_transactions(spark, source, schedule).select(
         "account_id", "txn_timestamp", "amount", "is_flagged"
     )
     handle = partial(transactions.update_bursts, warehouse)
@@ -110,7 +110,7 @@ def stream_velocity_windows(
 
 def stream_denied_access(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     schedule: Schedule = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
@@ -120,29 +120,29 @@ def stream_denied_access(
     def handle(batch: DataFrame, _: str) -> None:
         denials.update_bursts(warehouse, batch)
 
-    arriving = denials.denied_requests(schedule.read(spark, source_dir, "audit_log"))
+    arriving = denials.denied_requests(schedule.read(spark, source, "audit_log"))
     return schedule.run(arriving, warehouse, denials.BURSTS, handle)
 
 
 def stream_pii_copy_alerts(
     spark: SparkSession,
-    source_dir: str,
+    source: Source,
     output_dir: str | None = None,
     schedule: Schedule = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
     """Alert when someone reads personal data and copies it to the sandbox within half an hour."""
     warehouse = Warehouse(spark, output_dir)
-    tables = materialize(pii_tables(read_extract(spark, source_dir, "catalog_tags")))
+    tables = materialize(pii_tables(read_extract(spark, source, "catalog_tags")))
 
     def handle(actions: DataFrame, _: str) -> None:
         sandbox_copies.raise_alerts(warehouse, tables, actions)
 
     arriving = sandbox_copies.reads_and_copies(
-        schedule.read(spark, source_dir, "audit_log"),
-        schedule.read(spark, source_dir, "table_lineage"),
+        schedule.read(spark, source, "audit_log"),
+        schedule.read(spark, source, "table_lineage"),
     )
     return schedule.run(arriving, warehouse, sandbox_copies.ALERTS, handle)
 
 
-def _valid_transactions(spark: SparkSession, source_dir: str, schedule: Schedule) -> DataFrame:
-    return silver.TRANSACTIONS.accepted(schedule.read(spark, source_dir, "transactions_raw"))
+def _valid_transactions(spark: SparkSession, source: Source, schedule: Schedule) -> DataFrame:
+    return silver.TRANSACTIONS.accepted(schedule.read(spark, source, "transactions_raw"))

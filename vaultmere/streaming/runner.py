@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultmere.sources.extracts import stream_extract
+from vaultmere.sources.extracts import Source, stream_extract
 from vaultmere.sources.scratch import scratch_scope
 from vaultmere.sources.warehouse import Table, Warehouse
 
@@ -24,9 +24,9 @@ class Schedule:
     files_per_batch: int = 1000
     every: str | None = None
 
-    def read(self, spark: SparkSession, source_dir: str, extract: str) -> DataFrame:
+    def read(self, spark: SparkSession, source: Source, extract: str) -> DataFrame:
         """An extract as a stream."""
-        return stream_extract(spark, source_dir, extract, self.files_per_batch)
+        return stream_extract(spark, source, extract, self.files_per_batch)
 
     def run(
         self,
