@@ -56,10 +56,10 @@ def test_masks_and_row_filter_follow_the_groups(governed, groups, visible_custom
 @pytest.mark.parametrize(
     ("group", "tables"),
     [
-        ("data_engineers", ["customers", *ROLLUPS, "fraud_alerts"]),
+        ("data_engineers", ["customers", *ROLLUPS, "fraud_alerts", "policy_bindings", "grants"]),
         ("compliance_officers", ["customers", *ROLLUPS, "fraud_alerts"]),
         ("fraud_investigators", [*ROLLUPS, "fraud_alerts"]),
-        ("the_owner", ["customers", *ROLLUPS, "fraud_alerts"]),
+        ("the_owner", ["customers", *ROLLUPS, "fraud_alerts", "policy_bindings", "grants"]),
         ("analysts", ROLLUPS),
         ("admins", []),
     ],

@@ -35,8 +35,9 @@ def events(spark, histories):
     return literal_table(spark, rows, "key string, time timestamp, id int, value int")
 
 
-@pytest.fixture(params=[GAP / 3, 6 * GAP], ids=["narrow slices", "wide slices"])
-def timeline(request):
+@pytest.fixture(params=[GAP / 3, 6 * GAP, None], ids=["narrow slices", "wide slices", "row ranges"])
+def timeline(request, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     return Timeline(["key"], "time", ["id"], slice_width=request.param)
 
 
@@ -79,6 +80,21 @@ def test_fill_forward(timeline, events, histories):
     assert dict(tuples(timeline.fill_forward(events, "value").select("id", "value"))) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("seconds", "tiebreak", "keeps_time_slices"),
+    [("id * 60", "id", True), ("0", "key", True), ("0", "id", False)],
+    ids=["spread over weeks", "copies of one row", "one huge batch"],
+)
+def test_a_busy_key_needs_row_ranges_only_for_many_different_rows_close_in_time(
+    spark, seconds, tiebreak, keeps_time_slices
+):
+    columns = "id", "if(id % 3 = 0, 0, id) AS key", f"timestamp_seconds({seconds}) AS time"
+    rows = spark.range(60_000).selectExpr(*columns)
+    fitted = Timeline(["key"], "time", [tiebreak]).fitted_to(rows)
+    assert (fitted.slice_width is not None) == keeps_time_slices
+
+
 def test_sessionize(events, histories):
     sessions = []
     for history in histories:

@@ -21,19 +21,24 @@ _INSPECTED_SHARE = 0.01
 _MAX_HOT_KEYS = 2_000
 
 
-def find_hot_keys(rows: DataFrame, on: Keys) -> Column | None:
-    """A test for the keys that would each fill half a shuffle partition; None if there are none.
+def find_hot_keys(
+    rows: DataFrame, on: Keys, above_share: float | None = None, once_per: Sequence[str] = ()
+) -> Column | None:
+    """A test for the keys with more than a share of the rows; None if there are none.
 
+    By default that is half a task's share. Rows of a key that agree in `once_per` count as one.
     The answer is an estimate, and serves only to choose how rows are processed, never which.
     """
     key = F.xxhash64(*_names(on))
-    inspected = rows.select(key.alias("key")).sample(_INSPECTED_SHARE, seed=0)
+    inspected = rows.select(key.alias("_key"), *once_per).sample(_INSPECTED_SHARE, seed=0)
+    if once_per:
+        inspected = inspected.distinct()
     # The rollup's grand total has no key and comes first.
-    busiest = inspected.rollup("key").count().orderBy(F.desc("count")).take(1 + _MAX_HOT_KEYS)
+    busiest = inspected.rollup("_key").count().orderBy(F.desc("count")).take(1 + _MAX_HOT_KEYS)
     if not busiest:
         return None
-    half_a_partition = busiest[0]["count"] / (2 * task_count(rows.sparkSession))
-    hot = [value for value, count in busiest if value is not None and count > half_a_partition]
+    limit = busiest[0]["count"] * (above_share or 0.5 / task_count(rows.sparkSession))
+    hot = [value for value, count in busiest if value is not None and count > limit]
     return key.isin(hot) if hot else None
 
 

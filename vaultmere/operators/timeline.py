@@ -1,41 +1,66 @@
 """Looking back and ahead along each key's rows in time order.
 
 A window partitioned by key alone would send the busiest account's whole history to one task.
-These operators partition by key and time slice instead, and mend the seams between slices, so
-the results are exactly those of the plain window.
+These operators partition by key and slice instead, and mend the seams between slices, so the
+results are exactly those of the plain window. A slice is normally a fixed stretch of time. Where
+even that would overload a task, as when a huge batch is posted at one instant, slices are ranges
+of equally many rows, which costs a further shuffle.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import micros, slice_start
+from vaultmere.operators.joins import find_hot_keys
+from vaultmere.session import is_small, task_count
+from vaultmere.sources.scratch import materialize
+
+# Windows hand ranges to tasks by hash, which evens out only if each task gets several.
+_RANGES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows with equal `keys`, ordered by the non-null `time` and then by `tiebreak`.
 
-    One key's rows within one slice share a task, so `slice_width` bounds the largest task.
+    Slices are `slice_width` long, or ranges of rows if that is None.
     """
 
     keys: Sequence[str]
     time: str
     tiebreak: Sequence[str] = ()
-    slice_width: timedelta = timedelta(hours=1)
+    slice_width: timedelta | None = timedelta(hours=1)
+
+    def fitted_to(self, rows: DataFrame) -> "Timeline":
+        """This timeline, sliced into ranges of rows if a time slice of `rows` is too crowded.
+
+        That is one with ten tasks' worth of rows, or with a sixteenth of them all. `rows` only
+        need to be spread like those that the timeline is then used on, and may still hold copies.
+        """
+        if is_small(rows):
+            return self
+        limit = min(10 / task_count(rows.sparkSession), 1 / 16)
+        order = [self.time, *self.tiebreak]
+        is_crowded = find_hot_keys(self._sliced(rows), [*self.keys, "_slice"], limit, order)
+        return self if is_crowded is None else replace(self, slice_width=None)
 
     def closely_preceded(self, rows: DataFrame, gap: timedelta, *columns: str) -> DataFrame:
         """The rows whose direct predecessor is at most `gap` earlier.
 
         The struct `previous` holds the predecessor's time, tiebreak and given columns.
         """
-        previous = F.lag(F.struct(self.time, *self.tiebreak, *columns)).over(self._within_slice())
+        described = (self.time, *self.tiebreak, *columns)
+        if self.slice_width:
+            previous = F.lag(F.struct(*described)).over(self._within_slice())
+            paired = self._looking_back(rows, gap, {"previous": previous})
+        else:
+            paired = self.with_previous(rows, *described)
         elapsed = F.unix_micros(self.time) - F.unix_micros(f"previous.{self.time}")
-        paired = self._overlapping_slices(rows, gap).withColumn("previous", previous)
-        return self._without_overlap(paired).where(elapsed <= micros(gap))
+        return paired.where(elapsed <= micros(gap))
 
     def with_trailing_sums(
         self, rows: DataFrame, span: timedelta, sums: Mapping[str, Column]
@@ -43,8 +68,10 @@ class Timeline:
         """Add sums over the key's rows from `span` before each row up to its time, inclusive.
 
         Each is a difference of two running sums. Spark adds up a sliding frame anew for every
-        row, which takes quadratic time where rows are dense.
+        row, which takes quadratic time where rows are dense. The tiebreak must not be null.
         """
+        if not self.slice_width:
+            return self._with_sums_of_steps(rows, span, sums)
         ordered = Window.partitionBy(*self.keys, "_slice").orderBy(F.unix_micros(self.time))
         until_now = ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)
         before_span = ordered.rangeBetween(Window.unboundedPreceding, -micros(span) - 1)
@@ -52,7 +79,7 @@ class Timeline:
             name: F.sum(value).over(until_now) - F.zeroifnull(F.sum(value).over(before_span))
             for name, value in sums.items()
         }
-        return self._without_overlap(self._overlapping_slices(rows, span).withColumns(columns))
+        return self._looking_back(rows, span, columns)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the struct `previous`: the columns of the key's preceding row, however far back."""
@@ -72,10 +99,44 @@ class Timeline:
         rows = self._with_edges(rows)
         # Fill each slice, pass its last value to the later slices' first rows, and fill again.
         for window in (self._within_slice(), self._along_edges(), self._within_slice()):
-            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            rows = rows.withColumn(column, F.last(column, ignorenulls=True).over(so_far))
+            rows = rows.withColumn(column, F.last(column, ignorenulls=True).over(_so_far(window)))
         return rows.drop("_slice", "_is_edge")
 
+    def _looking_back(
+        self, rows: DataFrame, reach: timedelta, columns: Mapping[str, Column]
+    ) -> DataFrame:
+        """Add window columns, lending each time slice the earlier rows within its `reach`."""
+        width = F.lit(micros(self.slice_width))
+        slices = F.sequence(self._time_slice(), self._time_slice(reach), width)
+        overlapping = rows.withColumn("_slice", F.explode(slices)).withColumns(columns)
+        return overlapping.where(F.col("_slice") == self._time_slice()).drop("_slice")
+
+    def _with_sums_of_steps(
+        self, rows: DataFrame, span: timedelta, sums: Mapping[str, Column]
+    ) -> DataFrame:
+        """Trailing sums as running sums of steps: up at each row's time, down once `span` is over.
+
+        A step has no tiebreak, so it sorts before the rows of its moment. A key's steps add up to
+        nothing, so one running sum can go on from key to key.
+        """
+        expiry = F.timestamp_micros(F.unix_micros(self.time) + micros(span) + 1)
+        directions = F.create_map(F.lit(1), self.time, F.lit(-1), expiry)
+        steps = (
+            rows.select("*", F.explode(directions).alias("_sign", "_moment"))
+            .groupBy(*self.keys, F.col("_moment").alias(self.time))
+            .agg(*(F.sum(value * F.col("_sign")).alias(name) for name, value in sums.items()))
+        )
+        events = self._sliced(rows.unionByName(steps, allowMissingColumns=True).fillna(0, [*sums]))
+
+        # There is one row per range, a few per shuffle partition, to order and to broadcast.
+        by_slice = Window.orderBy("_slice")
+        earlier = ((F.sum(F.sum(name)).over(by_slice) - F.sum(name)).alias(name) for name in sums)
+        carried = events.groupBy("_slice").agg(F.struct(*earlier).alias("_carried"))
+        in_order = Window.partitionBy("_slice").orderBy(*self.keys, self.time, *self.tiebreak)
+        totals = {n: F.col("_carried")[n] + F.sum(n).over(_so_far(in_order)) for n in sums}
+        summed = events.join(F.broadcast(carried), "_slice").withColumns(totals)
+        return summed.dropna(subset=[*self.tiebreak]).select(*rows.columns, *sums)
+
     def _with_neighbour(self, rows: DataFrame, name: str, neighbour: Column) -> DataFrame:
         return (
             self._with_edges(rows)
@@ -84,22 +145,22 @@ class Timeline:
             .drop("_slice", "_is_edge")
         )
 
-    def _slice(self, later_by: timedelta = timedelta(0)) -> Column:
+    def _time_slice(self, later_by: timedelta = timedelta(0)) -> Column:
         return slice_start(F.unix_micros(self.time) + micros(later_by), self.slice_width)
 
-    def _overlapping_slices(self, rows: DataFrame, reach: timedelta) -> DataFrame:
-        """Put each row in its own slice, and a copy in every slice that can look back to it."""
-        slices = F.sequence(self._slice(), self._slice(reach), F.lit(micros(self.slice_width)))
-        return rows.withColumn("_slice", F.explode(slices))
-
-    def _without_overlap(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("_slice") == self._slice()).drop("_slice")
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        if self.slice_width:
+            return rows.withColumn("_slice", self._time_slice())
+        # Once written, no lost executor can move a row into another range.
+        count = _RANGES_PER_TASK * task_count(rows.sparkSession)
+        ranges = rows.repartitionByRange(count, *self.keys, self.time, *self.tiebreak)
+        return materialize(ranges.withColumn("_slice", F.spark_partition_id()))
 
     def _with_edges(self, rows: DataFrame) -> DataFrame:
-        """Mark the first and the last row of each slice."""
+        """Mark the first and the last row of each key in each slice."""
         within = self._within_slice()
         is_edge = F.lag(self.time).over(within).isNull() | F.lead(self.time).over(within).isNull()
-        return rows.withColumn("_slice", self._slice()).withColumn("_is_edge", is_edge)
+        return self._sliced(rows).withColumn("_is_edge", is_edge)
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, "_slice").orderBy(self.time, *self.tiebreak)
@@ -108,3 +169,7 @@ class Timeline:
         """Brings a key's edges together, two rows per slice at most. Other rows stay apart."""
         group = F.when(~F.col("_is_edge"), F.col("_slice"))
         return Window.partitionBy(*self.keys, group).orderBy(self.time, *self.tiebreak)
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -57,16 +57,15 @@ def holding_periods(audit_log: DataFrame) -> DataFrame:
     """
     subject = ["object_name", "principal", "privilege"]
     is_change = events.is_catalog_action(events.GRANT, events.REVOKE) & events.has_status(events.OK)
-    changes = events.once(
-        events.flatten(audit_log).where(is_change),
-        "object_name",
-        "request_params.principal",
-        "request_params.privilege",
-        "action_name",
-        "user_email",
-    ).dropna(subset=subject)
-
-    timeline = Timeline(subject, "event_time", ["event_id"])
+    deliveries = (
+        events.flatten(audit_log)
+        .where(is_change)
+        .select("*", "request_params.principal", "request_params.privilege")
+        .dropna(subset=subject)
+    )
+    changes = events.once(deliveries, *subject, "action_name", "user_email")
+
+    timeline = Timeline(subject, "event_time", ["event_id"]).fitted_to(deliveries)
     return (
         timeline.with_next(timeline.changes_of(changes, "action_name"), "event_time", "user_email")
         .where(F.col("action_name") == events.GRANT)

@@ -35,28 +35,28 @@ def investigator_queue(
 
 def transaction_velocity(spark: SparkSession, source: Source) -> DataFrame:
     """Flag each transaction that is at least the fifth on its account within ten minutes."""
-    return patterns.bursts(silver.read_one_per_id(spark, source, through="amount"))
+    return patterns.bursts(silver.TRANSACTIONS.read(spark, source))
 
 
 def split_payments(spark: SparkSession, source: Source) -> DataFrame:
     """Find customers who keep paying just under the high-value limit, across their accounts."""
-    transactions = silver.read_one_per_id(spark, source, through="amount")
+    transactions = silver.TRANSACTIONS.read(spark, source)
     return patterns.split_payment_episodes(transactions, silver.ACCOUNTS.read(spark, source))
 
 
 def country_hops(spark: SparkSession, source: Source) -> DataFrame:
     """Find accounts that were used in person in two countries within two hours."""
-    return patterns.impossible_journeys(silver.read_one_per_id(spark, source))
+    return patterns.impossible_journeys(silver.TRANSACTIONS.read(spark, source))
 
 
 def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
     """Find payments that were booked again within a minute under another transaction id."""
-    return patterns.double_charges(silver.read_one_per_id(spark, source, through="merchant"))
+    return patterns.double_charges(silver.TRANSACTIONS.read(spark, source))
 
 
 def amount_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Find amounts far above what is usual for their account, and whether the rule saw them."""
-    return patterns.unusually_large(silver.read_one_per_id(spark, source))
+    return patterns.unusually_large(silver.TRANSACTIONS.read(spark, source))
 
 
 def customer_identity_clusters(

@@ -1,4 +1,4 @@
-"""Suspicious patterns across several transactions. All take one row per transaction id."""
+"""Suspicious patterns across silver transactions. Of each id, only the latest row counts."""
 
 from datetime import timedelta
 
@@ -11,6 +11,7 @@ from vaultmere.operators.joins import skew_join
 from vaultmere.operators.medians import with_median_and_deviation
 from vaultmere.operators.sessions import sessionize
 from vaultmere.operators.timeline import Timeline
+from vaultmere.plans.medallion.silver import one_per_id
 from vaultmere.sources.scratch import reusable
 
 IN_PERSON_CHANNELS = ("POS", "ATM")
@@ -22,8 +23,9 @@ def bursts(
     """The transactions that make `at_least` so many on their account within `span`."""
     sums = {"window_count": F.lit(1), "window_amount": F.col("amount")}
     return (
-        Timeline(["account_id"], "txn_timestamp")
-        .with_trailing_sums(transactions, span, sums)
+        Timeline(["account_id"], "txn_timestamp", ["transaction_id"])
+        .fitted_to(transactions)
+        .with_trailing_sums(one_per_id(transactions, through="amount"), span, sums)
         .where(F.col("window_count") >= at_least)
         .withColumn("window_amount", F.col("window_amount").cast(money.TOTAL))
         .select("transaction_id", "account_id", "txn_timestamp", *sums)
@@ -39,7 +41,8 @@ def split_payment_episodes(
     at_least: int = 3,
 ) -> DataFrame:
     """A customer's runs of `at_least` so many amounts just under the limit, on any accounts."""
-    near_limit = reusable(transactions.where(F.col("amount").between(lowest, highest)))
+    latest = one_per_id(transactions, through="amount")
+    near_limit = reusable(latest.where(F.col("amount").between(lowest, highest)))
     episodes = sessionize(
         skew_join(near_limit, accounts.select("account_id", "customer_id"), "account_id"),
         "customer_id",
@@ -60,13 +63,16 @@ def split_payment_episodes(
 
 def impossible_journeys(transactions: DataFrame, gap: timedelta = timedelta(hours=2)) -> DataFrame:
     """In-person transactions within `gap` of the account's last one, but in another country."""
+    is_in_person = F.col("channel").isin(*IN_PERSON_CHANNELS)
     in_person = (
-        transactions.where(F.col("channel").isin(*IN_PERSON_CHANNELS))
+        one_per_id(transactions)
+        .where(is_in_person)
         .withColumn("country", F.upper(F.trim("country")))
         .where(F.col("country") != "")
     )
     return (
         Timeline(["account_id"], "txn_timestamp", ["transaction_id"], slice_width=2 * gap)
+        .fitted_to(transactions.where(is_in_person))
         .closely_preceded(in_person, gap, "country")
         .where(F.col("country") != F.col("previous.country"))
         .select(
@@ -84,9 +90,11 @@ def impossible_journeys(transactions: DataFrame, gap: timedelta = timedelta(hour
 def double_charges(transactions: DataFrame, gap: timedelta = timedelta(seconds=60)) -> DataFrame:
     """Transactions that repeat another's account, merchant, amount and currency within `gap`."""
     alike = ["account_id", "merchant", "amount", "currency"]
+    charges = one_per_id(transactions, through="merchant").where(F.isnotnull("merchant"))
     return (
         Timeline(alike, "txn_timestamp", ["transaction_id"])
-        .closely_preceded(transactions.where(F.isnotnull("merchant")), gap)
+        .fitted_to(transactions)
+        .closely_preceded(charges, gap)
         .select(
             "transaction_id",
             *alike,
@@ -102,7 +110,7 @@ def unusually_large(transactions: DataFrame, deviations: int = 20, history: int
 
     Accounts with fewer than `history` transactions, or whose amounts hardly vary, are not judged.
     """
-    rows = transactions.select("transaction_id", "account_id", "amount", "is_flagged")
+    rows = one_per_id(transactions).select("transaction_id", "account_id", "amount", "is_flagged")
     median, deviation = F.col("median"), F.col("median_deviation")
     return (
         with_median_and_deviation(rows, "account_id", "amount")

@@ -19,7 +19,7 @@ def versions(changes: DataFrame) -> DataFrame:
 
     A change that alters nothing opens no version.
     """
-    timeline = Timeline(["account_id"], "changed_at")
+    timeline = Timeline(["account_id"], "changed_at").fitted_to(changes)
     states = _last_of_each_moment(changes).withColumn("_deleted", is_delete())
     turning_points = timeline.changes_of(states, "_deleted", *ATTRIBUTES)
     return (
@@ -63,7 +63,7 @@ def made_while_inactive(
     candidates = skew_join(latest, reusable(ever_inactive), "account_id", keys_like=transactions)
 
     # A change has no transaction id, so it sorts before the transactions of the same moment.
-    timeline = Timeline(["account_id"], "txn_timestamp", ["transaction_id"])
+    timeline = Timeline(["account_id"], "txn_timestamp", ["transaction_id"]).fitted_to(transactions)
     events = candidates.unionByName(status_changes, allowMissingColumns=True)
     status_at_time = F.coalesce("change.status", "first_status")
     return (

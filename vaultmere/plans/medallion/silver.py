@@ -218,6 +218,6 @@ def one_per_id(transactions: DataFrame, through: str = "country") -> DataFrame:
     return latest.withColumns(flags).select(*columns, *flags, "copy_count")
 
 
-def read_one_per_id(spark: SparkSession, source: Source, through: str = "country") -> DataFrame:
+def read_one_per_id(spark: SparkSession, source: Source) -> DataFrame:
     """`one_per_id` of the source's silver transactions."""
-    return one_per_id(TRANSACTIONS.read(spark, source), through)
+    return one_per_id(TRANSACTIONS.read(spark, source))
