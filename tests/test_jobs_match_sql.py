@@ -1,28 +1,61 @@
 """Every job that has a SQL statement returns exactly its columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.helpers import assert_matches_sql, records, stated_rows
+from tests.awkward_data import TABLES, USERS, awkward_extracts
+from tests.helpers import assert_matches_sql, records, stated_rows, write_extracts
 from vaultmere.registry import JOBS
 from vaultmere.sql_specs import has_sql_spec
 
-STATED_JOBS = [name for name in JOBS if has_sql_spec(name)]
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(spark, request):
+    """The comparisons of the selected jobs on one kind of extracts, running four at a time.
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_the_sample_extracts(spark, sample_source, job):
-    assert_matches_sql(JOBS[job](spark, sample_source), sample_source, job)
+    On the awkward extracts no table counts as small, so jobs take the paths meant for large ones.
+    """
+    source, session = request.getfixturevalue(f"{request.param}_source"), spark.newSession()
+    if request.param == "awkward":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
+    def compare(job):
+        assert_matches_sql(JOBS[job](session, source), source, job)
+
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = (item.callspec.params for item in tests)
+    selected = [case["job"] for case in cases if case["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_awkward_extracts_without_broadcasts(spark, awkward_source, job):
-    assert_matches_sql(JOBS[job](spark, awkward_source), awkward_source, job)
 
+@pytest.mark.parametrize("job", [name for name in JOBS if has_sql_spec(name)])
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_empty_extracts(spark, empty_source, job):
-    assert_matches_sql(JOBS[job](spark, empty_source), empty_source, job)
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", ["unused_grants", "reads_without_grant"])
+def test_with_a_reader_who_is_in_a_thousand_groups(spark, tmp_path, job):
+    extracts = awkward_extracts(seed=1)
+    extracts["group_members"] = [
+        {"group_name": f"project{number}", "member_name": USERS[0], "member_type": "USER"}
+        for number in range(1000)
+    ]
+    extracts["catalog_grants"] = [
+        {
+            "grantee": f"project{number}",
+            "privilege_type": "SELECT",
+            "table_catalog": "corebank",
+            "table_schema": "gold",
+            "table_name": TABLES[number % len(TABLES)],
+        }
+        for number in range(1100)
+    ]
+    source = write_extracts(tmp_path, **extracts)
+    assert_matches_sql(JOBS[job](spark, source), source, job)
 
 
 @pytest.mark.parametrize(

@@ -12,6 +12,8 @@ from vaultmere.operators.joins import (
     skew_join,
     without,
 )
+from vaultmere.session import is_small
+from vaultmere.sources.scratch import materialize
 
 ROWS = 48_000
 
@@ -80,6 +82,13 @@ def test_a_small_side_is_broadcast_and_not_salted(facts, dimension):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_copies_that_only_look_small_are_not_broadcast(spark, dimension, set_conf):
+    copies = materialize(spark.range(200_000).select(F.lit(7).cast("bigint").alias("key")))
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    assert is_small(copies)
+    assert "Broadcast" not in final_plan(skew_join(copies, dimension, "key").groupBy().count())
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_keys_of_different_types_are_refused(facts, dimension):
     with pytest.raises(TypeError):

@@ -2,7 +2,7 @@
 
 Adaptive execution splits a join partition only once it has hundreds of megabytes and only if both
 sides come straight from a shuffle, and among thousands of partitions it may not see it at all.
-The joins here do not count on it. Unless one side is small enough for Spark to broadcast, they
+The joins here do not count on it. Unless the other side is small enough to broadcast, they
 first look for hot keys, which takes a pass over the key columns, and then treat those apart.
 """
 
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.session import is_small, task_count
+from vaultmere.session import is_small, read_little, task_count
 
 Keys = str | Sequence[str]
 
@@ -37,7 +37,8 @@ def find_hot_keys(
     busiest = inspected.rollup("_key").count().orderBy(F.desc("count")).take(1 + _MAX_HOT_KEYS)
     if not busiest:
         return None
-    limit = busiest[0]["count"] * (above_share or 0.5 / task_count(rows.sparkSession))
+    share = above_share or 0.5 / task_count(rows.sparkSession)
+    limit = max(share * busiest[0]["count"], 1)
     hot = [value for value, count in busiest if value is not None and count > limit]
     return key.isin(hot) if hot else None
 
@@ -56,8 +57,9 @@ def skew_join(
     `left` is costly to compute, pass as `keys_like` cheaper rows whose keys are spread alike.
     """
     columns, keys = left.columns, _names(on)
-    is_hot = _hot_keys_to_shuffle(left, right, on, keys_like)
-    if is_hot is not None:
+    if is_small(right):
+        right = F.broadcast(right)
+    elif (is_hot := _hot_keys_to_shuffle(left, right, on, keys_like)) is not None:
         left, right = _salted(left, right, on, is_hot, "_salt")
         keys.append("_salt")
     return _led_by(left.join(right, keys, how).drop("_salt"), columns)
@@ -107,7 +109,7 @@ def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def _hot_keys_to_shuffle(
     rows: DataFrame, other: DataFrame, on: Keys, keys_like: DataFrame | None = None
 ) -> Column | None:
-    if is_small(other) or is_small(rows):
+    if is_small(other) or read_little(rows, other):
         return None
     if rows.select(*_names(on)).dtypes != other.select(*_names(on)).dtypes:
         raise TypeError(f"both sides must have the same types for {', '.join(_names(on))}")
@@ -124,7 +126,10 @@ def _salted(
     salts = task_count(spread.sparkSession)
     own_salt = F.when(is_hot, F.pmod(position, salts).cast("int")).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return spread.withColumn(salt, own_salt), copied.withColumn(salt, F.explode(all_salts))
+    # Size estimates see neither the copies made here nor how well a hot key compresses, so the
+    # hint rules out a broadcast.
+    copies = copied.withColumn(salt, F.explode(all_salts)).hint("merge")
+    return spread.withColumn(salt, own_salt), copies
 
 
 def _led_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.operators.joins import matching, skew_join
+from vaultmere.operators.joins import find_hot_keys, matching, skew_join
 from vaultmere.operators.timeline import Timeline
 from vaultmere.plans.audit import events
 from vaultmere.plans.governance import directory
 from vaultmere.plans.governance.grants import GRANTS, SELECT, gives, granted_scope
 from vaultmere.plans.governance.scopes import with_enclosing_scopes
+from vaultmere.session import read_little
 from vaultmere.sources.scratch import materialize, reusable
 
 
@@ -25,7 +26,7 @@ def unused_since(
         .agg(F.max("last_read_at").alias("last_read_at"))
     )
     last_uses = (
-        _with_grantees(materialize(last_reads), members, read_grants)
+        _uses(materialize(last_reads), read_grants, members)
         .groupBy("grantee", "scope")
         .agg(F.max("last_read_at").alias("last_used_at"))
     )
@@ -40,8 +41,7 @@ def unexplained_reads(grants: DataFrame, members: DataFrame, audit_log: DataFram
     """Per user and table, the successful reads that no grant to them or their groups covers."""
     read_grants = grants.where(gives(SELECT)).select("grantee", granted_scope())
     reads = materialize(_reads_per_user_and_table(audit_log))
-    claims = _with_scopes(_with_grantees(reads, members, read_grants))
-    explained = skew_join(claims, read_grants, ["grantee", "scope"], "left_semi")
+    explained = _uses(_with_scopes(reads), read_grants, members)
     known_users = directory.direct_memberships(members).groupBy("user_email").count()
     unexplained = reads.join(explained, ["user_email", "table_full_name"], "left_anti")
     return skew_join(unexplained, known_users, "user_email", "left", keys_like=reads).select(
@@ -97,10 +97,22 @@ def _with_scopes(reads: DataFrame) -> DataFrame:
     return with_enclosing_scopes(reads, *(F.get(names, part) for part in range(3)))
 
 
-def _with_grantees(reads: DataFrame, members: DataFrame, grants: DataFrame) -> DataFrame:
-    """Each read under every `grantee` it could go by: its user, and their groups with grants."""
+def _uses(reads: DataFrame, grants: DataFrame, members: DataFrame) -> DataFrame:
+    """Each read with every `grantee` that is or holds its user and has a grant on its `scope`.
+
+    A read is normally tried under each of its user's few groups. For a user in very many groups
+    it is cheaper to try it under each grant on its scope.
+    """
+    grants = grants.select("grantee", "scope")
     groups = directory.memberships(members).select("user_email", "group_name")
     grantees = grants.select("grantee").distinct()
     groups = reusable(matching(groups.toDF("user_email", "grantee"), grantees, "grantee"))
-    as_users = reads.withColumn("grantee", F.col("user_email"))
-    return as_users.unionByName(skew_join(reads, groups, "user_email"))
+
+    claims = reads.withColumn("grantee", F.col("user_email"))
+    in_many_groups = None if read_little(reads, groups) else find_hot_keys(groups, "user_email")
+    if in_many_groups is not None:
+        on_scope = skew_join(reads.where(in_many_groups), grants, "scope")
+        claims = claims.unionByName(skew_join(on_scope, groups, groups.columns, "left_semi"))
+        reads = reads.where(~in_many_groups)
+    claims = claims.unionByName(skew_join(reads, groups, "user_email"))
+    return skew_join(claims, grants, grants.columns, "left_semi")

@@ -198,9 +198,7 @@ def stored(warehouse: Warehouse) -> list[DataFrame]:
     return [entity.stored(warehouse) for entity in ENTITIES]
 
 
-def read_all(
-    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
-) -> list[DataFrame]:
+def read_all(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> list[DataFrame]:
     """Silver customers, accounts and transactions, as `Entity.read` gives them."""
     return [entity.read(spark, source, run_time) for entity in ENTITIES]
 

@@ -82,9 +82,7 @@ def duplicate_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def orphan_records(
-    spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
-) -> DataFrame:
+def orphan_records(spark: SparkSession, source: Source, run_time: datetime = RUN_TIME) -> DataFrame:
     """List the silver foreign keys that lead nowhere, and whether the parent ever arrived."""
 
     def orphans_of(child: silver.Entity) -> DataFrame:

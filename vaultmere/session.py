@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,8 +53,23 @@ def is_small(rows: DataFrame) -> bool:
 
     It goes by the size of the files read and does not count on filters, and it runs no job.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _within_broadcast_limit(rows.sparkSession, [_optimized_plan(rows)])
+
+
+def read_little(*tables: DataFrame) -> bool:
+    """Tell whether all files behind the tables together are within the limit of `is_small`."""
+    leaves = [_optimized_plan(rows).collectLeaves() for rows in tables]
+    scans = [found.apply(at) for found in leaves for at in range(found.size())]
+    return _within_broadcast_limit(tables[0].sparkSession, scans)
+
+
+def _optimized_plan(rows: DataFrame) -> JavaObject:
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _within_broadcast_limit(spark: SparkSession, plans: Iterable[JavaObject]) -> bool:
+    size = sum(int(plan.stats().sizeInBytes()) for plan in plans)
+    return size <= spark._jconf.autoBroadcastJoinThreshold()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

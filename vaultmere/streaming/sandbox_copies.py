@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import micros, slice_start
-from vaultmere.operators.joins import matching, skew_join
+from vaultmere.operators.joins import many_to_many_join, matching
 from vaultmere.plans.audit.events import table_reads
 from vaultmere.plans.lineage.dependencies import SOURCE, TARGET
 from vaultmere.sources.scratch import materialize
@@ -72,7 +72,7 @@ def _pairs(reads_among: DataFrame, copies_among: DataFrame) -> DataFrame:
     )
     delay = F.unix_micros("copied_at") - F.unix_micros("read_at")
     return (
-        skew_join(reads, copies, [*_SUBJECT, "_slice"])
+        many_to_many_join(reads, copies, [*_SUBJECT, "_slice"])
         .where(delay.between(0, micros(WITHIN)))
         .select(*ALERTS.key, *_SUBJECT, TARGET, "read_at", "copied_at")
     )
