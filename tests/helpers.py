@@ -153,4 +153,8 @@ def _about(value):
 def final_plan(frame):
     """Run the frame and return the plan that adaptive execution ended up with."""
     frame.collect()
+    return plan_so_far(frame)
+
+
+def plan_so_far(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.helpers import customer, write_extracts
+from tests.helpers import bag, customer, write_extracts
 from vaultmere.cli import main
 from vaultmere.registry import JOBS
 
@@ -29,6 +29,19 @@ def test_generate_run_and_query(tmp_path, capsys):
     assert main(["query", output, statement, "--groups", "fraud_investigators"]) == 0
     assert "|160     |XXX-XX-" in capsys.readouterr().out
 
+    assert main(["run", "fraud_rule_reasons", source, "--silver", output, "--rows", "99"]) == 0
+    verdicts = capsys.readouterr().out
+    assert "High value" in verdicts and "Elevated" not in verdicts
+
+
+def test_publishing_shows_a_merge_to_sql_and_lists_the_folders_it_replaced(
+    spark, small_source, output, capsys
+):
+    merged = JOBS["accounts_cdc_merge"](spark, small_source, output)
+    assert main(["publish", output, "--schema-prefix", "merged"]) == 0
+    assert bag(spark.table("merged_silver.accounts").select(merged.columns)) == bag(merged)
+    assert len(capsys.readouterr().out.splitlines()) == 2
+
 
 def test_a_single_job_saves_its_result(spark, small_source, tmp_path):
     assert main(["run", "audit_recent", small_source, "--save", str(tmp_path / "result")]) == 0

@@ -1,11 +1,15 @@
-"""Every job that has a SQL statement returns exactly its columns, types and rows."""
+"""Every job that has a SQL statement returns exactly its columns, types and rows.
 
+It does so without a cross join and without leaving the JVM.
+"""
+
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.awkward_data import TABLES, USERS, awkward_extracts
-from tests.helpers import assert_matches_sql, records, stated_rows, write_extracts
+from tests.helpers import assert_matches_sql, plan_so_far, records, stated_rows, write_extracts
 from vaultmere.registry import JOBS
 from vaultmere.sql_specs import has_sql_spec
 
@@ -21,7 +25,9 @@ def comparisons(spark, request):
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def compare(job):
-        assert_matches_sql(JOBS[job](session, source), source, job)
+        result = JOBS[job](session, source)
+        assert_matches_sql(result, source, job)
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_so_far(result))
 
     tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
     cases = (item.callspec.params for item in tests)

@@ -63,6 +63,14 @@ def test_upserts_insert_update_and_delete(spark, output, notes, max_upserts):
     assert contents(warehouse.read(NOTES)) == {1: None, 3: "c", None: "D", 4: "back"}
 
 
+def test_an_append_keeps_the_columns_that_an_upsert_brought(warehouse, notes):
+    warehouse.replace(NOTES, notes({1: "a"}))
+    warehouse.upsert(NOTES, notes({2: "b"}).withColumn("line", F.lit(7)))
+    warehouse.append(NOTES, notes({3: "c"}))
+    warehouse.compact(NOTES)
+    assert sorted(tuples(warehouse.read(NOTES))) == [(1, "a", None), (2, "b", 7), (3, "c", None)]
+
+
 def test_a_labelled_append_happens_once(warehouse, notes):
     warehouse.append(NOTES, notes({1: "a"}), "batch0")
     warehouse.append(NOTES, notes({2: "b"}), "batch1")

@@ -15,6 +15,7 @@ from vaultmere.registry import JOBS
 from vaultmere.session import build_session
 from vaultmere.settings import CATALOG, RUN_TIME
 from vaultmere.sources import synthetic
+from vaultmere.sources.catalog import Catalog
 from vaultmere.sources.extracts import Loaded, SchemaMismatchError
 from vaultmere.sources.run_log import OutputInUseError
 from vaultmere.sources.warehouse import Warehouse
@@ -93,6 +94,16 @@ def _query(arguments: Namespace) -> None:
     spark.sql(arguments.statement).show(arguments.rows, truncate=False)
 
 
+def _publish(arguments: Namespace) -> None:
+    """Compact the batch tables, bring their SQL views up to date, and list unused folders."""
+    warehouse = Warehouse(build_session(), arguments.output)
+    tables = [table for table in ALL_TABLES if warehouse.exists(table)]
+    Catalog(warehouse, arguments.schema_prefix).publish(tables)
+    for table in tables:
+        for folder in warehouse.superseded(table):
+            print(folder)
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -102,6 +113,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="vaultmere", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     run_time_help = "the moment to take for now, in ISO 8601; UTC unless it names a zone"
+    schema_prefix_help = "name the SQL schemas PREFIX_bronze and so on"
 
     def command(name: str, action) -> ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -124,7 +136,7 @@ def _parser() -> ArgumentParser:
     batch.add_argument("--strict", action="store_true", help="fail on any broken constraint")
     batch.add_argument("--catalog", default=CATALOG, help="the bank's catalog")
     batch.add_argument("--owner", help="a user who is granted full access besides the roles")
-    batch.add_argument("--schema-prefix", help="name the SQL schemas PREFIX_bronze and so on")
+    batch.add_argument("--schema-prefix", help=schema_prefix_help)
     batch.add_argument("--high-limit", type=int, default=STANDARD_RULE.high_limit)
     batch.add_argument("--foreign-limit", type=int, default=STANDARD_RULE.foreign_limit)
     batch.add_argument("--home-country", default=STANDARD_RULE.home_country)
@@ -141,6 +153,10 @@ def _parser() -> ArgumentParser:
     run.add_argument("--save", help="write the result to this new folder as Parquet")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
 
+    publish = command("publish", _publish)
+    publish.add_argument("output", help="folder of the warehouse")
+    publish.add_argument("--schema-prefix", help=schema_prefix_help)
+
     query = command("query", _query)
     query.add_argument("output", help="folder of the warehouse")
     query.add_argument("statement", help="SQL on tables such as customer_360 or dq_results")

@@ -67,7 +67,8 @@ class _Commit(NamedTuple):
 class Warehouse:
     """The tables under one root folder; without a root, under a new one in the shared folder.
 
-    A table is rewritten as a single folder after `max_upserts` upserts, to keep reads cheap.
+    Appends and upserts may bring new columns or lack old ones; rows have nulls where they had no
+    column. A table is rewritten as one folder after `max_upserts` upserts, to keep reads cheap.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, max_upserts: int = 32):
@@ -113,21 +114,23 @@ class Warehouse:
     def append_missing(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> None:
         """Add the rows that are not yet stored, going by the columns `on` or else by the key.
 
-        A partitioned table is searched only in the months of the new rows.
+        The first of those columns should be a rising id. Only the months of the new rows are
+        searched, and in those only the files that Parquet's statistics put in their range of ids.
         """
         if self.exists(table):
             rows, on = reusable(rows), on or table.key
             months = months_of(rows, table.time_column) if table.time_column else None
+            ids = F.col(on[0])
+            in_range = ids.between(*rows.agg(F.min(ids), F.max(ids)).first()) | ids.isNull()
+            nearby = self.read(table, months=months).where(in_range)
             # Unlike an anti join against the whole table, this lets a small batch be broadcast.
-            known = _join_on(self.read(table, months=months), rows, on, "left_semi")
-            rows = _join_on(rows, known, on, "left_anti")
+            rows = _join_on(rows, _join_on(nearby, rows, on, "left_semi"), on, "left_anti")
         self._write(table, rows, "append")
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Put `rows` in the place of all stored rows with their keys, null matching null.
 
-        Keys that are in `replacing` but not in `rows` are deleted. The table takes on the
-        columns of `rows`; older rows have nulls in new columns.
+        Keys that are in `replacing` but not in `rows` are deleted.
         """
         if not table.key:
             raise ValueError(f"{table.full_name} has no key to upsert on")
@@ -209,8 +212,11 @@ class Warehouse:
         name = f"{table.layer}/{table.name}/{_COMMIT}={number:010d}-{kind}"
         name += f"-{label}" if label else ""
 
+        earlier = [] if kind == "replace" else self._commits(table)[-1:]
+        schemas = (*map(self._schema, earlier), rows.schema)
+        fields = {field.name: field for schema in schemas for field in schema}
         # An empty partitioned write leaves no data file to take the schema from.
-        self.folder.create(f"{name}/{_SCHEMA_FILE}", rows.schema.json())
+        self.folder.create(f"{name}/{_SCHEMA_FILE}", StructType([*fields.values()]).json())
         self._written_here.add(name)
         if table.time_column:
             rows = rows.withColumn(MONTH, utc_month_date(table.time_column))
