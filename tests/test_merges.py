@@ -15,9 +15,10 @@ from tests.helpers import (
     utc,
     write_extracts,
 )
-from vaultmere.plans.incremental import accounts, feed_files, jobs, transactions
+from vaultmere.plans.incremental import accounts, feed_files, jobs, refresh, transactions
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.registry import JOBS
+from vaultmere.settings import RUN_TIME
 
 
 def feed_lines(lines):
@@ -103,10 +104,25 @@ def test_refreshed_rollups_equal_a_rebuild_even_after_a_stop(
     assert bag(warehouse.read(gold.CUSTOMER_360)) == bag(rebuilt)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_all_of_gold_equals_a_rebuild_after_each_merge(
+    spark, awkward_source, warehouse, output, set_conf, broadcast_limit
+):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    silver.ensure_stored(warehouse, awkward_source, RUN_TIME)
+    first = warehouse.replace_all(gold.build_all(*silver.stored(warehouse)))
+
+    for merge in (jobs.transactions_upsert, jobs.accounts_cdc_merge):
+        merge(spark, awkward_source, output)
+        for table, rebuilt in gold.build_all(*silver.stored(warehouse)).items():
+            refreshed = bag(warehouse.read(table).drop("touched"))
+            assert refreshed == bag(rebuilt) and refreshed != bag(first[table])
+
+
 def test_a_merge_refreshes_a_gold_table_that_was_built_on_its_own(
     spark, awkward_source, warehouse, output
 ):
     before = JOBS["customer_360"](spark, awkward_source, output)
     jobs.accounts_cdc_merge(spark, awkward_source, output)
-    changes = accounts.rollup_changes(before, warehouse.read(gold.CUSTOMER_360))
+    changes = refresh.rollup_changes(before, warehouse.read(gold.CUSTOMER_360))
     assert_matches_sql(changes, awkward_source, "customer_360_refresh")

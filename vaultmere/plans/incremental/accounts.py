@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vaultmere.operators.combine import overlay, with_defaults
 from vaultmere.operators.constraints import violations
 from vaultmere.operators.dedupe import latest_per_key
-from vaultmere.operators.joins import prefiltered, skew_join
+from vaultmere.plans.incremental.refresh import GoldRefresh
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
 from vaultmere.sources.extracts import Source
@@ -47,11 +47,7 @@ def merged_accounts(warehouse: Warehouse) -> DataFrame:
 def merge_changes(
     warehouse: Warehouse, source: Source, changes: DataFrame, run_time: datetime
 ) -> None:
-    """Apply changes to silver, and refresh the customer rollups if the warehouse has them.
-
-    The rollups go first: if the job dies in between, the changes are still pending, and the
-    next run works out the same customers again.
-    """
+    """Apply changes to silver, and to whichever gold tables the warehouse has."""
     stored = _with_tombstones(warehouse)
     latest = materialize(
         latest_per_key(usable_changes(changes), TARGET.key, ["changed_at", "change_id"])
@@ -69,46 +65,34 @@ def merge_changes(
     extra = ("changed_at", "last_change_id", DELETED, "_former_owner")
     pending = silver.ACCOUNTS.conformed(newer, run_time, *extra)
 
-    if warehouse.exists(gold.CUSTOMER_360):
+    if any(map(warehouse.exists, gold.TABLES)):
         pending = materialize(pending)
+        merged = overlay(stored, pending, TARGET.key).where(~F.col(DELETED))
         customers = silver.CUSTOMERS.current(warehouse, source, run_time)
         transactions = silver.TRANSACTIONS.current(warehouse, source, run_time)
-        rollups = _owners_rollups(pending, customers, stored, transactions)
-        warehouse.upsert(gold.CUSTOMER_360, rollups)
+        _refresh_gold(GoldRefresh(warehouse, customers, merged), pending, transactions)
     ignored = violations(changes.where(~is_delete()), silver.ACCOUNTS.rules(run_time))
     quarantine = partial(warehouse.append_missing, IGNORED, ignored.distinct())
     upsert = partial(warehouse.upsert, TARGET, pending.drop("_former_owner"))
     concurrently(warehouse.spark, [quarantine, upsert])
 
 
-def rollup_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each customer's rollups in `after`, and whether any has `changed` since `before`."""
-    rollups = F.struct(*gold.ROLLUP_COLUMNS)
-    earlier = before.select("customer_id", rollups.alias("_earlier"))
-    changed = ~rollups.eqNullSafe(F.col("_earlier"))
-    compared = after.join(earlier, "customer_id", "left")
-    return compared.select("customer_id", *gold.ROLLUP_COLUMNS, changed.alias("changed"))
-
-
 def _with_tombstones(warehouse: Warehouse) -> DataFrame:
     never = F.lit(None)
     defaults = {"changed_at": never.cast("timestamp"), "last_change_id": never.cast("bigint")}
     return with_defaults(warehouse.read(TARGET, with_deleted=True), defaults)
 
 
-def _owners_rollups(
-    pending: DataFrame, customers: DataFrame, accounts: DataFrame, transactions: DataFrame
-) -> DataFrame:
-    """The gold rows that the old and new owners of the changed accounts will have."""
-    both_owners = F.explode(F.array("_former_owner", "customer_id")).alias("customer_id")
-    owners = pending.select(both_owners).distinct()
-    merged = overlay(accounts, pending, TARGET.key).where(~F.col(DELETED))
-    merged = merged.select("account_id", "customer_id", "status")
-    their_accounts = materialize(
-        skew_join(merged, owners, "customer_id", "left_semi", keys_like=accounts)
-    )
-    return gold.customer_360(
-        customers.join(owners, "customer_id", "left_semi"),
-        their_accounts,
-        prefiltered(transactions, their_accounts, "account_id"),
-    )
+def _refresh_gold(refresh: GoldRefresh, pending: DataFrame, transactions: DataFrame) -> None:
+    """Redo the changed accounts' months and alerts, and their old and new owners' rollups."""
+    warehouse, changed = refresh.warehouse, pending.select("account_id")
+    if warehouse.exists(gold.CUSTOMER_360):
+        both_owners = F.explode(F.array("_former_owner", "customer_id")).alias("customer_id")
+        refresh.rollups(pending.select(both_owners), transactions)
+    if warehouse.exists(gold.MONTHLY_SUMMARY):
+        refresh.summary(
+            warehouse.read(gold.MONTHLY_SUMMARY).join(changed, "account_id", "left_semi"),
+            gold.monthly_totals(transactions).join(changed, "account_id", "left_semi"),
+        )
+    if warehouse.exists(gold.FRAUD_ALERTS):
+        refresh.alerts(changed, transactions)

@@ -1,14 +1,15 @@
 """Entry points of the incremental jobs.
 
 A merge works on the tables it finds under `output_dir`, for instance those of the batch job.
-Any that are missing are first built from the source extracts.
+Any that it needs and does not find are first built from the source extracts. Every gold table in
+the warehouse is kept equal to what a rebuild from the merged silver tables would give.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultmere.plans.incremental import accounts, feed_files, history, transactions
+from vaultmere.plans.incremental import accounts, feed_files, history, refresh, transactions
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources.extracts import Source, read_extract
@@ -66,7 +67,7 @@ def monthly_summary_refresh(
     )
     lines = read_extract(spark, source, "transaction_feed")
     transactions.merge_feed(warehouse, source, lines, run_time)
-    return transactions.refreshed_summary(warehouse)
+    return refresh.refreshed_summary(warehouse)
 
 
 def fraud_alerts_diff(
@@ -105,7 +106,25 @@ def customer_360_refresh(
     before = warehouse.read(gold.CUSTOMER_360)
     changes = read_extract(spark, source, "account_changes")
     accounts.merge_changes(warehouse, source, changes, run_time)
-    return accounts.rollup_changes(before, warehouse.read(gold.CUSTOMER_360))
+    return refresh.rollup_changes(before, warehouse.read(gold.CUSTOMER_360))
+
+
+def fraud_alerts_refresh(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Merge both feeds, rewriting only the alerts of the accounts and transactions they name."""
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.ensure({transactions.TARGET: lambda: _one_per_id(spark, source, run_time)})
+    silver.ensure_stored(warehouse, source, run_time)
+    warehouse.ensure({gold.FRAUD_ALERTS: lambda: gold.fraud_alerts(*silver.stored(warehouse))})
+    changes = read_extract(spark, source, "account_changes")
+    accounts.merge_changes(warehouse, source, changes, run_time)
+    lines = read_extract(spark, source, "transaction_feed")
+    transactions.merge_feed(warehouse, source, lines, run_time)
+    return warehouse.read(gold.FRAUD_ALERTS)
 
 
 def account_history(

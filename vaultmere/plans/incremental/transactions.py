@@ -14,7 +14,8 @@ from vaultmere.functions.fraud_rule import STANDARD_RULE
 from vaultmere.functions.money import AMOUNT
 from vaultmere.operators.combine import union_named, with_defaults
 from vaultmere.operators.dedupe import latest_per_key
-from vaultmere.operators.joins import matching, skew_join
+from vaultmere.operators.joins import matching, skew_join, without
+from vaultmere.plans.incremental.refresh import GoldRefresh
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
 from vaultmere.sources.extracts import Source
@@ -41,17 +42,8 @@ def merged_transactions(warehouse: Warehouse) -> DataFrame:
     return with_defaults(warehouse.read(TARGET), defaults)
 
 
-def refreshed_summary(warehouse: Warehouse) -> DataFrame:
-    """The stored monthly summary; `touched` marks the groups that a merge has rewritten."""
-    return with_defaults(warehouse.read(gold.MONTHLY_SUMMARY), {"touched": F.lit(False)})
-
-
 def merge_feed(warehouse: Warehouse, source: Source, lines: DataFrame, run_time: datetime) -> None:
-    """Upsert the feed into silver, and refresh the monthly summary if the warehouse has one.
-
-    The summary goes first: if the job dies in between, the lines are still pending, and the
-    next run works out the same groups again.
-    """
+    """Upsert the feed into silver, and refresh whichever gold tables the warehouse has."""
     incoming = materialize(latest_lines(lines))
     stored = merged_transactions(warehouse).select(
         "transaction_id", "account_id", "txn_timestamp", "amount", "is_flagged", "line_id"
@@ -67,10 +59,12 @@ def merge_feed(warehouse: Warehouse, source: Source, lines: DataFrame, run_time:
     )
     changes = silver.TRANSACTIONS.conformed(pending, run_time, "line_id", "outcome")
 
-    if warehouse.exists(gold.MONTHLY_SUMMARY):
+    if any(map(warehouse.exists, gold.TABLES)):
         changes = materialize(changes)
+        customers = silver.CUSTOMERS.current(warehouse, source, run_time)
         accounts = silver.ACCOUNTS.current(warehouse, source, run_time)
-        _refresh_summary(warehouse, accounts, matching(former, changes, TARGET.key), changes)
+        replaced = matching(former, changes, TARGET.key)
+        _refresh_gold(GoldRefresh(warehouse, customers, accounts), replaced, changes)
     quarantine = partial(warehouse.append_missing, REJECTED, _rejected_lines(lines))
     concurrently(warehouse.spark, [quarantine, partial(warehouse.upsert, TARGET, changes)])
 
@@ -81,21 +75,36 @@ def _rejected_lines(lines: DataFrame) -> DataFrame:
     return rejected.select("line_id", "file_name", "raw_line", reasons.alias("reasons"))
 
 
-def _refresh_summary(
-    warehouse: Warehouse, accounts: DataFrame, replaced: DataFrame, changes: DataFrame
-) -> None:
-    """Recompute the groups that lose or gain a transaction, and delete those left empty.
+def _refresh_gold(refresh: GoldRefresh, replaced: DataFrame, changes: DataFrame) -> None:
+    """Redo the customers, months and alerts that lose a `replaced` row or gain one of `changes`."""
+    warehouse = refresh.warehouse
+    if warehouse.exists(gold.CUSTOMER_360):
+        touched = replaced.select("account_id").union(changes.select("account_id")).distinct()
+        kept = without(silver.TRANSACTIONS.stored(warehouse), changes, TARGET.key)
+        owners = reusable(refresh.accounts.join(touched, "account_id").select("customer_id"))
+        refresh.rollups(owners, kept.union(changes.select(*kept.columns)))
+    if warehouse.exists(gold.MONTHLY_SUMMARY):
+        differences = _monthly_differences(replaced, changes)
+        refresh.summary(differences, _totals_after(warehouse, differences))
+    if warehouse.exists(gold.FRAUD_ALERTS):
+        refresh.alerts(changes.select("transaction_id"), changes)
 
-    A group is its stored transactions, less the replaced ones, plus the new ones. All three are
-    added up before they meet, so no single transactions are shuffled.
-    """
-    group = [*gold.MONTHLY_SUMMARY.key]
+
+def _monthly_differences(replaced: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `monthly_totals` of the changes, and the negated ones of the rows that they replace."""
     lost = gold.monthly_totals(replaced)
-    lost = lost.withColumns({name: -F.col(name) for name in lost.columns if name not in group})
-    differences = materialize(lost.union(gold.monthly_totals(changes)))
+    negated = {name: -F.col(name) for name in lost.columns if name not in gold.MONTHLY_SUMMARY.key}
+    return materialize(lost.withColumns(negated).union(gold.monthly_totals(changes)))
+
+
+def _totals_after(warehouse: Warehouse, differences: DataFrame) -> DataFrame:
+    """The new totals of the groups with `differences`, unless they are left empty.
 
+    Only those groups' months are read, and they are added up before they meet anything else.
+    """
+    group = [*gold.MONTHLY_SUMMARY.key]
     stored = warehouse.read(TARGET, months=months_of(differences, "txn_month"))
-    totals = (
+    return (
         gold.monthly_totals(stored)
         .join(differences, group, "left_semi")
         .union(differences)
@@ -103,8 +112,6 @@ def _refresh_summary(
         .agg(*gold.combined_totals())
         .where("txn_count > 0")
     )
-    rows = gold.summary_from_totals(accounts, totals)
-    warehouse.upsert(gold.MONTHLY_SUMMARY, rows.withColumn("touched", F.lit(True)), differences)
 
 
 def alert_changes(

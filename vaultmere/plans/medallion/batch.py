@@ -33,7 +33,7 @@ PRIVILEGE_REPORT = Table("governance", "privileges_report", "Grants in the bank'
 DATA_TABLES = {
     "bronze": bronze.TABLES,
     "silver": tuple(entity.table for entity in silver.ENTITIES),
-    "gold": (gold.CUSTOMER_360, gold.MONTHLY_SUMMARY, gold.FRAUD_ALERTS),
+    "gold": gold.TABLES,
     "quality": (checks.DQ_RESULTS,),
 }
 """The tables that the inventory lists, by the stage that writes them."""

@@ -25,7 +25,13 @@ MONTHLY_SUMMARY = Table(
     "Number and value of transactions per account and UTC month. No personal data.",
     key=("account_id", "txn_month"),
 )
-FRAUD_ALERTS = Table("gold", "fraud_alerts", "Flagged transactions and whose they are.")
+FRAUD_ALERTS = Table(
+    "gold",
+    "fraud_alerts",
+    "Flagged transactions and whose they are. A repeated transaction is a repeated alert.",
+    key=("transaction_id", "account_id"),
+)
+TABLES = (CUSTOMER_360, MONTHLY_SUMMARY, FRAUD_ALERTS)
 
 PROFILE_COLUMNS = (
     "customer_id",
