@@ -82,7 +82,10 @@ def deliver(folder, extract, rows):
     target = Path(folder, f"{extract}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[extract]))
-    pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{uuid4().hex}.parquet")
+    # A running stream must not see the file half-written.
+    unfinished = Path(folder, f"{uuid4().hex}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, schema), unfinished)
+    unfinished.rename(target / unfinished.name)
 
 
 def write_extracts(folder, **extracts):

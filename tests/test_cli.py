@@ -29,6 +29,9 @@ def test_generate_run_and_query(tmp_path, capsys):
     assert main(["query", output, statement, "--groups", "fraud_investigators"]) == 0
     assert "|160     |XXX-XX-" in capsys.readouterr().out
 
+    assert main(["query", output, statement, "--groups", "analysts"]) == 1
+    assert "may read customer_360, monthly_transaction_summary." in capsys.readouterr().err
+
     assert main(["run", "fraud_rule_reasons", source, "--silver", output, "--rows", "99"]) == 0
     verdicts = capsys.readouterr().out
     assert "High value" in verdicts and "Elevated" not in verdicts

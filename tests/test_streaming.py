@@ -1,5 +1,7 @@
 """Streams give the stated rows however their input is split, ordered and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -86,6 +88,25 @@ def test_a_window_is_completed_by_a_later_batch_from_another_month(spark, tmp_pa
     assert tuples(bursts.select("window_start", "txn_count")) == [(utc("2025-01-31T23:55"), 5)]
 
 
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path, output):
+    source = write_extracts(tmp_path / "source", transactions_raw=[transaction(1, 1)])
+    schedule = Schedule(every="100 milliseconds")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(jobs.stream_silver_transactions, spark, source, output, schedule=schedule)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(source, "transactions_raw", [transaction(1, 1), transaction(2, 1)])
+                # A trigger already under way may have listed the folder before the file came.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert sorted(tuples(job.result().select("transaction_id"))) == [(1,), (2,)]
+
+
 def test_a_stream_may_start_before_its_first_file(spark, tmp_path, warehouse, output):
     Path(tmp_path, "transactions_raw.parquet").mkdir()
     assert jobs.stream_silver_transactions(spark, str(tmp_path), output).isEmpty()

@@ -7,9 +7,12 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
+
 from vaultmere.functions.fraud_rule import STANDARD_RULE, FraudRule
 from vaultmere.plans.governance.serving import open_tables
 from vaultmere.plans.medallion.batch import ALL_TABLES, BatchJob, inventory
+from vaultmere.plans.privacy.jobs import MissingSecretError
 from vaultmere.plans.quality.gate import LoadBlockedError
 from vaultmere.registry import JOBS
 from vaultmere.session import build_session
@@ -23,7 +26,17 @@ from vaultmere.streaming.runner import Schedule
 
 
 class UsageError(ValueError):
-    """An option was given to a job that does not take it."""
+    """A command was given options or SQL that it cannot use."""
+
+
+_EXPECTED_ERRORS = (
+    FileNotFoundError,
+    LoadBlockedError,
+    MissingSecretError,
+    OutputInUseError,
+    SchemaMismatchError,
+    UsageError,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -33,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("vaultmere").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (LoadBlockedError, OutputInUseError, SchemaMismatchError, UsageError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"vaultmere: {error}", file=sys.stderr)
         return 1
     return 0
@@ -90,8 +103,14 @@ def _run_job(arguments: Namespace) -> None:
 def _query(arguments: Namespace) -> None:
     """Run SQL on the warehouse as a member of some groups, under their grants and masks."""
     spark = build_session()
-    open_tables(Warehouse(spark, arguments.output), ALL_TABLES, arguments.groups, arguments.catalog)
-    spark.sql(arguments.statement).show(arguments.rows, truncate=False)
+    warehouse = Warehouse(spark, arguments.output)
+    opened = open_tables(warehouse, ALL_TABLES, arguments.groups, arguments.catalog)
+    try:
+        result = spark.sql(arguments.statement)
+    except AnalysisException as error:
+        problem, tables = str(error).strip().splitlines()[0], ", ".join(opened) or "nothing"
+        raise UsageError(f"{problem}\nThese groups may read {tables}.") from error
+    result.show(arguments.rows, truncate=False)
 
 
 def _publish(arguments: Namespace) -> None:

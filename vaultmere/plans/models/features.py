@@ -70,7 +70,7 @@ def band(number: Column, width: float) -> Column:
 def common_values(rows: DataFrame, traits: Mapping[str, Column], *counts: Column) -> list[Row]:
     """`trait`, `value`, `count` and further `counts` of the values above `RAREST_SHARE`.
 
-    The commonest come first, which is the order in which `look_up` tries them.
+    That share bounds what is collected. The commonest come first, as `look_up` tries them in order.
     """
     named = (F.struct(F.lit(name).alias("trait"), v.alias("value")) for name, v in traits.items())
     common = (

@@ -50,7 +50,7 @@ class Scorecard:
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse) -> "Scorecard":
-        """The scorecard that was trained last."""
+        """The scorecard that was trained last. It has at most a thousand rows per trait."""
         points = {name: {} for name in (_BASE, *_traits())}
         for row in warehouse.read(SCORECARD).collect():
             points[row.trait][row.value] = row.points

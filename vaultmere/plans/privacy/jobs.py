@@ -17,6 +17,10 @@ from vaultmere.sources.warehouse import Warehouse
 SECRET_VARIABLE = "VAULTMERE_TOKEN_SECRET"
 
 
+class MissingSecretError(ValueError):
+    """Tokens were asked for without a secret to make them with."""
+
+
 def pii_discovery_scan(spark: SparkSession, source: Source, catalog: str = CATALOG) -> DataFrame:
     """Search all text columns of the main extracts for emails, phone numbers and ssns.
 
@@ -65,7 +69,7 @@ def pseudonymized_export(
     """
     secret = secret or os.environ.get(SECRET_VARIABLE)
     if not secret:
-        raise ValueError(f"pass a secret or set {SECRET_VARIABLE}")
+        raise MissingSecretError(f"pass a secret or set {SECRET_VARIABLE}")
     export = exports.pseudonymize(*silver.read_all(spark, source, run_time), secret)
     return Warehouse(spark, output_dir).replace(exports.PSEUDONYMIZED, export)
 

@@ -38,6 +38,7 @@ def strict_load(
     """Replace the silver tables if no enforced constraint is broken, else leave all as they are."""
     report = warehouse.replace(REPORT, constraint_report(raw, run_time))
     names = report.where("blocks_load").select(F.concat_ws(".", "table_name", "constraint_name"))
+    # At most one row per declared constraint is collected.
     blocking = sorted(name for (name,) in names.collect())
     if not blocking:
         silver.load(warehouse, raw, run_time)
