@@ -61,6 +61,7 @@ class _Commit(NamedTuple):
 
     @classmethod
     def in_folder(cls, folder: str) -> "_Commit":
+        """The commit that a folder's name describes."""
         return cls(folder, *folder.partition("=")[2].split("-", 2))
 
 
