@@ -26,11 +26,15 @@ class Folder:
         matches = self._fs.globStatus(self._hadoop_path(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
-    def create(self, name: str, text: str = "") -> None:
+    def make(self, name: str) -> None:
+        """Make an empty folder."""
+        self._fs.mkdirs(self._hadoop_path(name))
+
+    def create(self, name: str, content: str | bytes = "") -> None:
         """Write a new file. Fails if the name is taken, so it can serve to claim that name."""
         stream = self._fs.create(self._hadoop_path(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
 

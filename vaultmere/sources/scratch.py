@@ -4,14 +4,14 @@ A written result outlives the executors that computed it, cuts the lineage of an
 and tells the optimizer its true size.
 """
 
-import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from vaultmere.session import is_small
 from vaultmere.sources.files import Folder
@@ -22,23 +22,35 @@ _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=
 
 
 def shared_folder(spark: SparkSession) -> Folder:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave that unset, and then uses `spark.sql.warehouse.dir`.
+    """
     context = spark.sparkContext
     location = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not location:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="vaultmere-"))
-        location = context.getCheckpointDir()
-    return Folder(spark, location)
+    if not location and not context.master.startswith("local"):
+        raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return Folder(spark, location or spark.conf.get("spark.sql.warehouse.dir"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return the written copy.
+def scratch_location(spark: SparkSession) -> str:
+    """An unused place in the shared folder.
 
-    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    What is written there lasts until the enclosing `scratch_scope` ends, or else until the
+    application does.
     """
-    return _write(rows, shared_folder(rows.sparkSession), _new_name())
+    folder = shared_folder(spark)
+    return folder.path(_reserve(folder))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once and return the copy written to a `scratch_location`."""
+    return _write(rows, scratch_location(rows.sparkSession))
+
+
+def materialize_noting(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
+    """Materialize `rows`, and tell without a second job whether any of them meets `condition`."""
+    return _write_noting(rows, scratch_location(rows.sparkSession), condition)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -63,24 +75,32 @@ def iterate(
     """
     folder, previous = shared_folder(state.sparkSession), None
     for steps_taken in count():
-        name = _new_name()
-        state = _write(state, folder, name)
+        name = _reserve(folder)
+        state, goes_on = _write_noting(state, folder.path(name), F.col(while_any))
         if previous:
             folder.remove(previous)
-        if state.where(while_any).isEmpty():
+        if not goes_on:
             break
         state, previous = step(state, steps_taken), name
     return state.drop(while_any)
 
 
-def _new_name() -> str:
-    return f"vaultmere-scratch-{uuid4().hex}"
-
-
-def _write(rows: DataFrame, folder: Folder, name: str) -> DataFrame:
-    rows.write.parquet(folder.path(name))
+def _reserve(folder: Folder) -> str:
+    name = f"vaultmere-scratch-{uuid4().hex}"
+    folder.make(name)
     if scope := _open_scope.get():
         scope.callback(folder.remove, name)
     else:
         folder.remove_at_exit(name)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path(name))
+    return name
+
+
+def _write(rows: DataFrame, location: str) -> DataFrame:
+    rows.write.mode("append").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+def _write_noting(rows: DataFrame, location: str, condition: Column) -> tuple[DataFrame, bool]:
+    observation = Observation()
+    written = _write(rows.observe(observation, F.count_if(condition).alias("met")), location)
+    return written, observation.get["met"] > 0
