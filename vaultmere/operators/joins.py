@@ -20,6 +20,9 @@ _INSPECTED_SHARE = 0.01
 # A key beyond these holds under 0.05 % of the rows, and is processed like any ordinary key.
 _MAX_HOT_KEYS = 2_000
 
+# Fewer pairs than this take one task a moment, however uneven that is.
+_FEW_PAIRS = 100_000
+
 
 def find_hot_keys(
     rows: DataFrame, on: Keys, above_share: float | None = None, once_per: Sequence[str] = ()
@@ -50,34 +53,46 @@ def skew_join(
     how: str = "inner",
     *,
     keys_like: DataFrame | None = None,
+    row_id: Sequence[str] | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that salts the hot keys of `left`.
 
     Their rows are spread over many tasks, and their partners in `right` are copied to each. Where
     `left` is costly to compute, pass as `keys_like` cheaper rows whose keys are spread alike.
+    `row_id` names the columns that tell a key's rows apart, by default the first that is no key.
     """
     columns, keys = left.columns, _names(on)
     if is_small(right):
         right = F.broadcast(right)
     elif (is_hot := _hot_keys_to_shuffle(left, right, on, keys_like)) is not None:
-        left, right = _salted(left, right, on, is_hot, "_salt")
+        row_id = _other_columns(left, on)[:1] if row_id is None else row_id
+        left, right = _salted(left, right, row_id, is_hot, "_salt")
         keys.append("_salt")
     return _led_by(left.join(right, keys, how).drop("_salt"), columns)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """An inner join that salts the hot keys of either side."""
-    columns, salts = left.columns, []
-    hot_on_left = _hot_keys_to_shuffle(left, right, on)
-    hot_on_right = _hot_keys_to_shuffle(right, left, on)
-    if hot_on_left is not None:
-        left, right = _salted(left, right, on, hot_on_left, "_left_salt")
+    """An inner join whose cost is its output: keys with many pairs are spread over all tasks.
+
+    That holds for small inputs too. A key's larger side is salted and its smaller side copied.
+    """
+    columns, keys = left.columns, _names(on)
+    left_id, right_id = _other_columns(left, on), _other_columns(right, on)
+    larger_left, larger_right = _prolific_keys(left, right, keys)
+    key, salts = F.xxhash64(*keys), []
+    if larger_left:
+        left, right = _salted(left, right, left_id, key.isin(larger_left), "_left_salt")
         salts.append("_left_salt")
-    if hot_on_right is not None:
-        not_yet_spread = hot_on_right if hot_on_left is None else hot_on_right & ~hot_on_left
-        right, left = _salted(right, left, on, not_yet_spread, "_right_salt")
+    if larger_right:
+        right, left = _salted(right, left, right_id, key.isin(larger_right), "_right_salt")
         salts.append("_right_salt")
-    return _led_by(left.join(right, [*_names(on), *salts]).drop(*salts), columns)
+    if salts:
+        # Adaptive execution would merge the partitions again, going by the size of their input.
+        tasks = task_count(left.sparkSession)
+        left, right = (
+            side.repartition(tasks, *keys, *salts).hint("merge") for side in (left, right)
+        )
+    return _led_by(left.join(right, [*keys, *salts]).drop(*salts), columns)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
@@ -100,10 +115,10 @@ def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     on = keys.columns
     is_hot = _hot_keys_to_shuffle(rows, keys, on)
     if is_hot is None:
-        return rows.join(keys, on, how).select(*rows.columns)
+        return _led_by(rows.join(keys, on, how), rows.columns)
     # No more than _MAX_HOT_KEYS keys are broadcast.
     hot = rows.where(is_hot).join(F.broadcast(keys.where(is_hot).distinct()), on, how)
-    return rows.where(~is_hot).join(keys.where(~is_hot), on, how).union(hot).select(*rows.columns)
+    return _led_by(rows.where(~is_hot).join(keys.where(~is_hot), on, how).union(hot), rows.columns)
 
 
 def _hot_keys_to_shuffle(
@@ -111,18 +126,43 @@ def _hot_keys_to_shuffle(
 ) -> Column | None:
     if is_small(other) or read_little(rows, other):
         return None
-    if rows.select(*_names(on)).dtypes != other.select(*_names(on)).dtypes:
-        raise TypeError(f"both sides must have the same types for {', '.join(_names(on))}")
+    _require_equal_types(rows, other, _names(on))
     return find_hot_keys(rows if keys_like is None else keys_like, on)
 
 
+def _prolific_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[list[int], list[int]]:
+    """The hashes of the keys with over half a task's share of the pairs, by their larger side."""
+    _require_equal_types(left, right, keys)
+    key = F.xxhash64(*keys).alias("key")
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    on_left, on_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    pairs = F.greatest(on_left, F.lit(1.0)) * F.greatest(on_right, F.lit(1.0))
+    counted = sides.groupBy("key").agg(pairs.alias("pairs"), (on_left >= on_right).alias("left"))
+    # The keys with few pairs are added up under the null key.
+    busiest = (
+        counted.groupBy(F.when(F.col("pairs") > _FEW_PAIRS, F.col("key")).alias("key"), "left")
+        .agg(F.sum("pairs").alias("pairs"))
+        .orderBy(F.desc("pairs"))
+        .take(_MAX_HOT_KEYS)
+    )
+    limit = 0.5 * sum(row.pairs for row in busiest) / task_count(left.sparkSession)
+    hot = [row for row in busiest if row.key is not None and row.pairs > limit]
+    return [row.key for row in hot if row.left], [row.key for row in hot if not row.left]
+
+
+def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    if left.select(*keys).dtypes != right.select(*keys).dtypes:
+        raise TypeError(f"both sides must have the same types for {', '.join(keys)}")
+
+
 def _salted(
-    spread: DataFrame, copied: DataFrame, on: Keys, is_hot: Column, salt: str
+    spread: DataFrame, copied: DataFrame, row_id: Sequence[str], is_hot: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    # The first other column, usually an id, tells rows apart, and the input partition separates
-    # exact copies. Unlike a random number, both come out the same when a lost task runs again.
-    other_columns = [name for name in spread.columns if name not in _names(on)]
-    position = F.xxhash64(F.spark_partition_id(), *other_columns[:1])
+    # The input partition separates exact copies. Unlike a random number, the salt comes out the
+    # same when a lost task runs again.
+    position = F.xxhash64(F.spark_partition_id(), *row_id)
     salts = task_count(spread.sparkSession)
     own_salt = F.when(is_hot, F.pmod(position, salts).cast("int")).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -133,7 +173,12 @@ def _salted(
 
 
 def _led_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select(*columns, *(name for name in rows.columns if name not in columns))
+    names = [*columns, *(name for name in rows.columns if name not in columns)]
+    return rows.select(*(f"`{name.replace('`', '``')}`" for name in names))
+
+
+def _other_columns(rows: DataFrame, on: Keys) -> list[str]:
+    return [name for name in rows.columns if name not in _names(on)]
 
 
 def _names(on: Keys) -> list[str]:
