@@ -33,14 +33,6 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, maximal ranges that overlapping or touching ranges form."""
-    starts, ends = np.sort(starts), np.sort(ends)
-    is_gap = np.ones(len(starts) + 1, bool)
-    is_gap[1:-1] = starts[1:] > ends[:-1]
-    return starts[is_gap[:-1]], ends[is_gap[1:]]
-
-
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest value of every window of `width` neighbours, in log(width) passes."""
     covered = 1

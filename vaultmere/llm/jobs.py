@@ -4,16 +4,21 @@ A corpus is a folder with the Parquet tables `documents` and, for web pages, `pa
 report digests in place of texts, so that two runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmere.llm import mixing
 from vaultmere.llm.corpus import read_table, word_count
+from vaultmere.llm.fingerprints import with_fingerprints
+from vaultmere.llm.html_extraction import extract_main_text, infer_wrappers
 from vaultmere.llm.line_dedup import drop_repeated_lines
 from vaultmere.llm.minhash import MinHash
 from vaultmere.llm.near_dedup import near_duplicate_groups
 from vaultmere.llm.packing import pack_pieces
+from vaultmere.llm.pii import Tagger, find_personal_data
+from vaultmere.llm.pii_examples import weak_examples
 from vaultmere.llm.repetition import measure_repetition
+from vaultmere.llm.substring_dedup import remove_repeated_substrings
 from vaultmere.llm.token_matrices import pack_token_matrices, write_token_matrices
 from vaultmere.llm.tokenizing import Vocabulary, split_into_pieces
 from vaultmere.sources.scratch import scratch_location
@@ -23,6 +28,17 @@ WORD_VOCABULARY = Vocabulary("word_bpe_49k.json", end_id=0)
 BYTE_VOCABULARY = Vocabulary("byte_bpe_50k.tiktoken", end_id=50256)
 
 
+def substring_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Remove the strings of 50 bytes that an earlier document has, and report what is left."""
+    return remove_repeated_substrings(read_table(spark, corpus_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Mix the sources to their weights, and show how many words each document contributes."""
     docs = read_table(spark, corpus_dir)
@@ -44,6 +60,13 @@ def token_matrices(spark: SparkSession, corpus_dir: str, output_dir: str | None
     return write_token_matrices(sequences, output_dir or f"{scratch_location(spark)}/sequences")
 
 
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Learn the template of each host from its pages, and extract the article of every page."""
+    pages = read_table(spark, corpus_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extract_main_text(pages, infer_wrappers(pages)).select("page_id", "url", "text", n_chars)
+
+
 def packing_plan(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Place every piece of every document in one of as few training sequences as possible."""
     return plan_packing(read_table(spark, corpus_dir))
@@ -62,6 +85,31 @@ def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
 
 
+def document_fingerprints(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Give every document a digest by which edited copies and excerpts of it can be recognized."""
+    return with_fingerprints(read_table(spark, corpus_dir)).select("doc_id", "fingerprint")
+
+
+def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Count the personal data that patterns find in each document, and list all with the model's."""
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("bigint")
+
+    docs = read_table(spark, corpus_dir).select("doc_id", "text")
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(docs, Tagger.fit(weak_examples(docs))).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def near_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles are at least 85 % alike, and keep the first."""
     return near_duplicate_groups(read_table(spark, corpus_dir), MinHash(min_percent=85))

@@ -7,7 +7,7 @@ a table of fixed size. Only new fragments reach the tokenizer.
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import chain
@@ -92,7 +92,10 @@ def pieces_of(
     cache = _fragment_cache(str(Path(os.environ.get(TOKENIZER_DIR_VARIABLE, ""), vocabulary.file)))
     for batch in batches:
         for rows, texts in Texts.of(batch["text"]).chunks():
-            cuts = _word_ends(texts) if vocabulary.splits_words else np.unique(texts.offsets)
+            if vocabulary.splits_words:
+                cuts = _word_ends(texts, cache.special_tokens)
+            else:
+                cuts = np.unique(texts.offsets)
             ids, ids_before = cache.encode(texts.data, cuts)
             bounds = ids_before[np.searchsorted(cuts, texts.offsets)]
             ids = np.insert(ids, bounds[1:], vocabulary.end_id)
@@ -103,8 +106,8 @@ def pieces_of(
             yield Pieces(batch["doc_id"][rows].take(owners), numbers, ids, offsets)
 
 
-def _word_ends(texts: Texts) -> np.ndarray:
-    """Places at which a word is sure to end, whatever the Unicode classes of the bytes nearby."""
+def _word_ends(texts: Texts, special_tokens: Sequence[bytes]) -> np.ndarray:
+    """Places at which a word is sure to end. A text that spells out a special token stays whole."""
     data = texts.data
     is_letter = (data | 32) - np.uint8(ord("a")) < 26
     # In UTF-8, white space beyond ASCII starts with 0xC2 or with 0xE1 to 0xE3.
@@ -112,6 +115,9 @@ def _word_ends(texts: Texts) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
     is_cut[:-2] |= (data[:-1] == ord(" ")) & is_visible[1:]
+    for row in range(len(texts)):
+        if any(token in texts[row] for token in special_tokens):
+            is_cut[texts.offsets[row] : texts.offsets[row + 1]] = False
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -119,8 +125,8 @@ def _word_ends(texts: Texts) -> np.ndarray:
 class _FragmentCache:
     """A direct-mapped table from the 64-bit hash of a fragment to its ids, emptied when full."""
 
-    def __init__(self, encoder: Encoder):
-        self._encoder = encoder
+    def __init__(self, encoder: Encoder, special_tokens: Sequence[bytes] = ()):
+        self._encoder, self.special_tokens = encoder, special_tokens
         self._clear(_CACHED_IDS)
 
     def _clear(self, capacity: int) -> None:
@@ -160,5 +166,7 @@ def _fragment_cache(path: str) -> _FragmentCache:
         return _FragmentCache(lambda texts: list(map(bpe.encode_ordinary, texts)))
     # Spark gives a task one core, which the library's thread pool would overrun.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encode = partial(tokenizers.Tokenizer.from_file(path).encode_batch_fast, add_special_tokens=False)
-    return _FragmentCache(lambda texts: [encoding.ids for encoding in encode(texts)])
+    tokenizer = tokenizers.Tokenizer.from_file(path)
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+    return _FragmentCache(lambda texts: [encoding.ids for encoding in encode(texts)], special)
