@@ -11,6 +11,7 @@ from tests.awkward_data import awkward_extracts
 from tests.helpers import bag, customer, records, run_sql, stated_rows, tuples, utc, write_extracts
 from vaultmere.plans.medallion import silver
 from vaultmere.plans.models import fraud_score, jobs, segments
+from vaultmere.plans.models.transaction_anomalies import anomaly_scores
 from vaultmere.sources.extracts import read_extract
 
 
@@ -50,8 +51,37 @@ def test_fraud_model_beats_the_fixed_rule_on_later_verdicts(
         read_extract(spark, sample_source, "fraud_labels"),
         jobs.TEST_VERDICTS_FROM,
     )
-    stored = fraud_score.Scorecard.stored_in(warehouse).probability()
-    assert bag(examples.select("transaction_id", "data_split", stored)) == bag(scored)
+    again = fraud_score.scored(examples, warehouse.read(fraud_score.SCORECARD))
+    assert bag(again.select(*scored.columns)) == bag(scored)
+
+
+def with_rare_channels(spark):
+    """100,000 equal payments, but for the channel of the first one and of the next fifty."""
+    return spark.range(100_000).selectExpr(
+        "id AS transaction_id",
+        "id % 100 AS account_id",
+        "10.00 AS amount",
+        "TIMESTAMP '2025-03-01' AS txn_timestamp",
+        "CASE WHEN id = 0 THEN 'ONCE' WHEN id <= 50 THEN 'RARE' ELSE 'POS' END AS channel",
+        "'PURCHASE' AS txn_type",
+        "'USA' AS country",
+        "false AS is_foreign",
+        "false AS is_flagged",
+    )
+
+
+def test_a_value_seen_once_outranks_one_seen_fifty_times(spark):
+    scores = anomaly_scores(with_rare_channels(spark)).where("transaction_id IN (0, 50, 51)")
+    once, rare, usual = (score for _, score, _ in sorted(tuples(scores)))
+    assert once - rare == pytest.approx(math.log(50), abs=1e-5) and rare > usual
+
+
+def test_a_rare_value_that_is_always_fraud_earns_points(spark):
+    rows = with_rare_channels(spark)
+    is_fraud = "channel = 'RARE' OR transaction_id % 7 = 0 AS is_fraud"
+    labels = rows.selectExpr("transaction_id", is_fraud, "txn_timestamp AS decided_at")
+    scorecard = fraud_score.train(fraud_score.examples(rows, labels, jobs.TEST_VERDICTS_FROM))
+    assert sum(points for _, value, points in tuples(scorecard) if value.startswith("RARE")) > 2
 
 
 def test_fraud_model_scores_every_row_without_looking_at_test_verdicts(

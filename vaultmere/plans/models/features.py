@@ -2,17 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import utc_hour
 from vaultmere.operators.joins import skew_join
-from vaultmere.sources.literals import literal_map
 from vaultmere.sources.scratch import materialize, reusable
 
-RAREST_SHARE = 0.001
-"""A model knows only the values of a trait that are at least this common, so a thousand at most."""
-
 _PRIOR_ROWS = 3
 
 
@@ -67,24 +63,33 @@ def band(number: Column, width: float) -> Column:
     return F.floor(number / width + 0.5)
 
 
-def common_values(rows: DataFrame, traits: Mapping[str, Column], *counts: Column) -> list[Row]:
-    """`trait`, `value`, `count` and further `counts` of the values above `RAREST_SHARE`.
-
-    That share bounds what is collected. The commonest come first, as `look_up` tries them in order.
-    """
+def value_counts(rows: DataFrame, traits: Mapping[str, Column], *counts: Column) -> DataFrame:
+    """`trait`, `value`, `count` and further `counts` of every value, however rare, in one scan."""
     named = (F.struct(F.lit(name).alias("trait"), v.alias("value")) for name, v in traits.items())
-    common = (
+    return (
         rows.select("*", F.inline(F.array(*named)))
         .groupBy("trait", "value")
         .agg(F.count("*").alias("count"), *counts)
-        .where(F.col("count") >= rows.count() * RAREST_SHARE)
     )
-    return sorted(common.collect(), key=lambda row: (-row["count"], row.trait, row.value))
 
 
-def look_up(value: Column, numbers: Mapping[str, float], default: float) -> Column:
-    """The number that belongs to a trait's value."""
-    return F.coalesce(literal_map(numbers, "double")[value], F.lit(default))
+def with_points(rows: DataFrame, traits: Mapping[str, Column], table: DataFrame) -> DataFrame:
+    """Add `points`, an array with what each trait's value earns, or 0 if it is unknown.
+
+    `table` is a stored one of `trait`, `value` and `points`. It is broadcast only if it is small.
+    """
+    scored = rows
+    for name, value in traits.items():
+        entries = table.where(F.col("trait") == name).select("value", "points")
+        keyed = scored.withColumn("_value", value)
+        scored = skew_join(keyed, entries.toDF("_value", f"_{name}"), "_value", "left")
+    points = F.array(*(F.coalesce(f"_{name}", F.lit(0.0)) for name in traits))
+    return scored.select(*rows.columns, points.alias("points"))
+
+
+def total_points(traits: Mapping[str, Column]) -> Column:
+    """The sum of the `points` that `with_points` added."""
+    return sum(F.col("points")[at] for at in range(len(traits)))
 
 
 def rounded(score: Column) -> Column:

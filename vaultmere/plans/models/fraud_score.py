@@ -1,23 +1,21 @@
 """A fraud probability, learned from the investigators' verdicts in the form of a scorecard.
 
 Each value of each trait gets its weight of evidence, and a logistic regression decides how much
-each trait counts. The outcome is a short table of points that an investigator can read, and that
-scores a transaction with plain Spark expressions.
+each trait counts. The outcome is a table of points that an investigator can read, and that
+scores transactions by being joined to them.
 """
 
-import math
 from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmere.plans.models import features
 from vaultmere.plans.models.features import band, trait
-from vaultmere.sources.literals import literal_table
+from vaultmere.sources.literals import literal_map, literal_table
 from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import Table, Warehouse
 
@@ -26,35 +24,21 @@ METRICS = Table(
     "models", "fraud_score_metrics", "How the latest model and the fixed rule do on test verdicts."
 )
 
+_SCORECARD_COLUMNS = "trait string, value string, points double"
 _BASE = "base"
 _PRIOR_VERDICTS = 10
 
 
-@dataclass(frozen=True)
-class Scorecard:
-    """Log-odds of fraud: `base` plus the `points` of each trait's value, none if it is unknown."""
+def scored(rows: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """Add the `fraud_score` to rows of `examples`.
 
-    base: float
-    points: Mapping[str, Mapping[str, float]]
-
-    def probability(self) -> Column:
-        """The fraud score of a row of `examples`."""
-        earned = (features.look_up(v, self.points[name], 0.0) for name, v in _traits().items())
-        return features.rounded(1 / (1 + F.exp(-sum(earned, F.lit(self.base)))))
-
-    def as_rows(self, spark: SparkSession) -> DataFrame:
-        """One row per trait and value, and one for the base."""
-        rows = [(name, *entry) for name, values in self.points.items() for entry in values.items()]
-        schema = "trait string, value string, points double"
-        return literal_table(spark, [(_BASE, "", self.base), *rows], schema)
-
-    @classmethod
-    def stored_in(cls, warehouse: Warehouse) -> "Scorecard":
-        """The scorecard that was trained last. It has at most a thousand rows per trait."""
-        points = {name: {} for name in (_BASE, *_traits())}
-        for row in warehouse.read(SCORECARD).collect():
-            points[row.trait][row.value] = row.points
-        return cls(points.pop(_BASE)[""], points)
+    A stored scorecard has the `points` of each `trait` and `value`, and of a base that all rows
+    earn. Their sum is the log-odds of fraud.
+    """
+    traits = _traits() | {_BASE: F.lit("")}
+    probability = features.rounded(1 / (1 + F.exp(-features.total_points(traits))))
+    earning = features.with_points(rows, traits, scorecard)
+    return earning.select(*rows.columns, probability.alias("fraud_score"))
 
 
 def _traits() -> dict[str, Column]:
@@ -83,50 +67,45 @@ def examples(transactions: DataFrame, labels: DataFrame, test_from: datetime) ->
     return features.with_habits(features.describe(judged, "is_flagged", "is_fraud", "data_split"))
 
 
-def train(training: DataFrame) -> Scorecard:
-    """Fit a scorecard to rows of `examples` that have a verdict."""
+def train(training: DataFrame) -> DataFrame:
+    """Fit a scorecard to rows of `examples` that have a verdict. It knows all their values."""
     traits = _traits()
-    evidence = _weights_of_evidence(training, traits)
-    inputs = F.array(*(features.look_up(traits[name], evidence[name], 0.0) for name in traits))
+    evidence = materialize(_weights_of_evidence(training, traits))
+    known = features.with_points(training, traits, evidence)
     # One example of each verdict without any evidence keeps the fit defined if real ones lack.
     neutral = [(verdict, [0.0] * len(traits)) for verdict in (0.0, 1.0)]
     rows = literal_table(training.sparkSession, neutral, "label double, inputs array<double>")
-    rows = rows.union(training.select(F.col("is_fraud").cast("double"), inputs))
+    rows = materialize(rows.union(known.select(F.col("is_fraud").cast("double"), "points")))
 
     regression = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4)
     fit = regression.fit(rows.withColumn("features", array_to_vector(F.col("inputs"))))
-    points = {
-        name: {value: round(weight * woe, 4) for value, woe in evidence[name].items()}
-        for name, weight in zip(traits, fit.coefficients.toArray().tolist())
-    }
-    return Scorecard(round(fit.intercept, 4), points)
+    weight = literal_map(dict(zip(traits, fit.coefficients.toArray().tolist())), "double")
+    weighted = evidence.withColumn("points", F.col("points") * weight[F.col("trait")])
+    base = literal_table(training.sparkSession, [(_BASE, "", fit.intercept)], _SCORECARD_COLUMNS)
+    return base.union(weighted).withColumn("points", F.round("points", 4))
 
 
-def _weights_of_evidence(
-    training: DataFrame, traits: Mapping[str, Column]
-) -> dict[str, dict[str, float]]:
+def _weights_of_evidence(training: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
     """By how much each value moves the log-odds of fraud; less so where it has few verdicts."""
 
-    def log_odds(share: float) -> float:
-        return math.log(share / (1 - share))
+    def log_odds(share: Column) -> Column:
+        return F.log(share / (1 - share))
 
     (overall,) = training.agg((F.count_if("is_fraud") + 1) / (F.count("*") + 2)).first()
-    weights = {name: {} for name in traits}
-    counted = features.common_values(training, traits, F.count_if("is_fraud"))
-    for name, value, verdicts, frauds in counted:
-        share = (frauds + overall * _PRIOR_VERDICTS) / (verdicts + _PRIOR_VERDICTS)
-        weights[name][value] = log_odds(share) - log_odds(overall)
-    return weights
+    counted = features.value_counts(training, traits, F.count_if("is_fraud").alias("frauds"))
+    share = (F.col("frauds") + overall * _PRIOR_VERDICTS) / (F.col("count") + _PRIOR_VERDICTS)
+    evidence = log_odds(share) - log_odds(F.lit(overall))
+    return counted.select("trait", "value", evidence.alias("points"))
 
 
-def compare_with_rule(scorecard: Scorecard, testing: DataFrame) -> DataFrame:
+def compare_with_rule(scorecard: DataFrame, testing: DataFrame) -> DataFrame:
     """Precision, recall and area under the ROC curve of the scorecard and of the fixed rule.
 
     Verdicts are counted per score, and scores have six decimals, which bounds the window.
     """
-    scores = testing.select(
+    scores = scored(testing, scorecard).select(
         "is_fraud",
-        scorecard.probability().alias("model"),
+        F.col("fraud_score").alias("model"),
         F.col("is_flagged").eqNullSafe(True).cast("double").alias("fixed_rule"),
     )
     frauds, honest = F.col("frauds"), F.col("honest")
@@ -152,10 +131,9 @@ def compare_with_rule(scorecard: Scorecard, testing: DataFrame) -> DataFrame:
     )
 
 
-def train_and_store(warehouse: Warehouse, rows: DataFrame) -> Scorecard:
+def train_and_store(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Train on the `train` rows of `examples`; store the scorecard, and its `test` metrics."""
     labelled = materialize(rows.where(F.isnotnull("is_fraud")))
-    scorecard = train(labelled.where("data_split = 'train'"))
-    metrics = compare_with_rule(scorecard, labelled.where("data_split = 'test'"))
-    warehouse.replace_all({SCORECARD: scorecard.as_rows(warehouse.spark), METRICS: metrics})
+    scorecard = warehouse.replace(SCORECARD, train(labelled.where("data_split = 'train'")))
+    warehouse.replace(METRICS, compare_with_rule(scorecard, labelled.where("data_split = 'test'")))
     return scorecard

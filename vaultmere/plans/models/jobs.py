@@ -27,7 +27,7 @@ def fraud_score_model(
     labels = read_extract(spark, source, "fraud_labels")
     rows = fraud_score.examples(silver.read_one_per_id(spark, source), labels, test_from)
     scorecard = fraud_score.train_and_store(Warehouse(spark, output_dir), rows)
-    return rows.select("transaction_id", "data_split", scorecard.probability().alias("fraud_score"))
+    return fraud_score.scored(rows, scorecard).select("transaction_id", "data_split", "fraud_score")
 
 
 def transaction_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:

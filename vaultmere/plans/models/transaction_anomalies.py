@@ -4,9 +4,7 @@ The score is a negative log-likelihood that takes the features to be independent
 histogram-based outlier score of Goldstein and Dengel (2012).
 """
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.operators.ranking import in_top_share
@@ -19,21 +17,12 @@ def anomaly_scores(transactions: DataFrame, one_in: int = 100) -> DataFrame:
     """Each transaction's `anomaly_score`; `is_anomaly` marks the highest one in `one_in`."""
     described = features.describe(transactions)
     against_own_habits = F.log1p(F.col("amount_deviation") ** 2) - F.log("origin_share") / 2
-    score = features.rounded(_against_everyone(described) + against_own_habits)
-    scores = materialize(
-        features.with_habits(described).select("transaction_id", score.alias("anomaly_score"))
-    )
-    is_anomaly = in_top_share(scores, "anomaly_score", "transaction_id", one_in)
-    return scores.withColumn("is_anomaly", is_anomaly)
-
-
-def _against_everyone(described: DataFrame) -> Column:
-    """Learn how common each trait's values are, and return the surprise of a row's values."""
     traits = {name: trait(name) for name in ("hour", "channel", "txn_type", "country")}
     traits["amount"] = trait(band(F.log("amount"), 0.25))
-    row_count = described.count()
-    surprises = {name: {} for name in traits}
-    for name, value, count in features.common_values(described, traits):
-        surprises[name][value] = -math.log(count / row_count)
-    of_rare_values = -math.log(features.RAREST_SHARE)
-    return sum(features.look_up(traits[name], surprises[name], of_rare_values) for name in traits)
+    surprise = F.log(described.count() / F.col("count"))
+    surprises = materialize(features.value_counts(described, traits).withColumn("points", surprise))
+    rows = features.with_points(features.with_habits(described), traits, surprises)
+    score = features.rounded(features.total_points(traits) + against_own_habits)
+    scores = materialize(rows.select("transaction_id", score.alias("anomaly_score")))
+    is_anomaly = in_top_share(scores, "anomaly_score", "transaction_id", one_in)
+    return scores.withColumn("is_anomaly", is_anomaly)
