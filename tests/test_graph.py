@@ -87,3 +87,15 @@ def test_strong_components(spark, edges):
     nodes = {node for edge in edges for node in edge}
     together = {(a, b) for a in nodes for b in nodes if component.get(a, a) == component.get(b, b)}
     assert together == {(a, b) for a, b in reaches if (b, a) in reaches}
+
+
+def test_the_nearest_source_of_each_kind(spark):
+    edges = edge_table(spark, [(1, 3), (2, 3), (3, 4), (4, 3), (5, 4), (4, 1)])
+    sources = literal_table(spark, [(1, "a"), (2, "a"), (5, "b")], "node int, kind string")
+    assert set(tuples(graph.nearest_sources(edges, sources).where("hops > 0"))) == {
+        (3, "a", 1, 1),
+        (4, "a", 1, 2),
+        (4, "b", 5, 1),
+        (3, "b", 5, 2),
+        (1, "b", 5, 2),
+    }

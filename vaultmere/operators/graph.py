@@ -30,35 +30,55 @@ def with_both_ends(edges: DataFrame, values: DataFrame) -> DataFrame:
 def shortest_paths(edges: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """`src`, `dst` and the least number of `hops` for each pair of different, connected nodes.
 
-    Each step doubles the length covered: a shortest path of between n and 2n hops is a known path
-    followed by one of exactly n hops. `sources`, a single column of nodes, restricts `src`; paths
-    from other nodes are then kept only while they have that length.
+    `sources`, a single column of nodes, restricts `src`, and no path from any other node is built.
+    Without it each step doubles the length covered: a shortest path of between n and 2n hops is a
+    known path followed by one of exactly n hops.
     """
-
-    def reaching(paths: DataFrame, span: int) -> DataFrame:
-        is_longest = F.col("hops") == span
-        kept = paths.where(F.col("wanted") | is_longest)
-        return kept.withColumn("may_go_on", F.col("wanted") & is_longest)
+    if sources is not None:
+        own_kinds = sources.toDF("node").distinct().withColumn("kind", F.col("node"))
+        reached = nearest_sources(edges, own_kinds).where("hops > 0")
+        return reached.select("source", "node", "hops").toDF("src", "dst", "hops")
 
     def step(paths: DataFrame, steps_taken: int) -> DataFrame:
-        span = 2**steps_taken
+        span, paths = 2**steps_taken, paths.drop("may_go_on")
         jumps = paths.where(F.col("hops") == span).select(F.col("src").alias("via"), "dst")
         longer = (
             many_to_many_join(paths.withColumnRenamed("dst", "via"), jumps, "via")
             .where(F.col("src") != F.col("dst"))
             .withColumn("hops", F.col("hops") + span)
         )
-        pairs = paths.unionByName(longer.drop("via")).groupBy("src", "dst", "wanted")
-        return reaching(pairs.agg(F.min("hops").alias("hops")), 2 * span)
-
-    direct = simple_edges(edges).withColumn("hops", F.lit(1))
-    if sources is None:
-        direct = direct.withColumn("wanted", F.lit(True))
-    else:
-        marked = sources.toDF("src").distinct().withColumn("wanted", F.lit(True))
-        direct = skew_join(direct, marked, "src", "left", keys_like=edges).fillna({"wanted": False})
-    paths = iterate(reaching(direct, 1), step, while_any="may_go_on")
-    return paths.where("wanted").select("src", "dst", "hops")
+        pairs = paths.unionByName(longer.drop("via")).groupBy("src", "dst")
+        hops = F.min("hops")
+        return pairs.agg(hops.alias("hops"), (hops == 2 * span).alias("may_go_on"))
+
+    direct = simple_edges(edges).withColumns({"hops": F.lit(1), "may_go_on": F.lit(True)})
+    return iterate(direct, step, while_any="may_go_on")
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """For each `node` and each `kind` that reaches it: the nearest `source`, and its `hops`.
+
+    `sources` has rows of a node and its kind. A source reaches itself, and ties go to the smallest.
+    Only the nodes reached last are followed further, so nothing is held beyond the result.
+    """
+    edges = materialize(simple_edges(edges)).toDF("node", "next")
+
+    def step(reached: DataFrame, steps_taken: int) -> DataFrame:
+        onward = many_to_many_join(reached.where("is_new").drop("is_new"), edges, "node")
+        onward = onward.select("next", "kind", "source", F.col("hops") + 1)
+        return (
+            reached.drop("is_new")
+            .union(onward)
+            .groupBy("node", "kind")
+            .agg(
+                F.min(F.struct("hops", "source"))["source"].alias("source"),
+                F.min("hops").alias("hops"),
+                (F.min("hops") > steps_taken).alias("is_new"),
+            )
+        )
+
+    start = {"source": F.col("node"), "hops": F.lit(0), "is_new": F.lit(True)}
+    return iterate(sources.toDF("node", "kind").withColumns(start), step, while_any="is_new")
 
 
 def depths(acyclic_edges: DataFrame) -> DataFrame:

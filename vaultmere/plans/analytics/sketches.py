@@ -1,4 +1,4 @@
-"""Estimates from sketches of fixed size: one scan, and a shuffle that does not grow with it."""
+"""Estimates from sketches of fixed size: one scan, and a shuffle of sketches alone."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ PER_MILLE = [500, 900, 990, 999]
 _HLL_BITS = 14  # 16,384 registers, for a standard error of 0.8 %
 _QUANTILE_ACCURACY = 10_000  # ranks are off by at most one row in this many
 _TRACKED_MERCHANTS = 10_000  # counts are off by at most 0.03 % of a channel's transactions
+_SPLITS_PER_TASK = 16
 
 
 def daily_activity(transactions: DataFrame) -> DataFrame:
@@ -79,5 +80,6 @@ def frequent_merchants(transactions: DataFrame) -> DataFrame:
 
 
 def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Let each task read many files, so that the cluster's size bounds the sketches to merge."""
-    return rows.coalesce(task_count(rows.sparkSession))
+    """Let a task read several files, for fewer sketches, but few enough for a cheap retry."""
+    splits = rows._jdf.queryExecution().toRdd().getNumPartitions()
+    return rows.coalesce(max(task_count(rows.sparkSession), splits // _SPLITS_PER_TASK))

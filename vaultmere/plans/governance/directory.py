@@ -24,11 +24,11 @@ def direct_memberships(members: DataFrame) -> DataFrame:
 def memberships(members: DataFrame) -> DataFrame:
     """Each user's groups at any depth, with `hop_count`, which is 1 for a direct member.
 
-    Nesting is resolved among the groups alone; the far more numerous users are joined once.
+    Nesting is resolved from the groups that have users. The far more numerous users join once.
     """
-    enclosing = shortest_paths(_nesting(members)).withColumnRenamed("src", "group_name")
     direct = direct_memberships(members)
-    indirect = skew_join(direct, enclosing, "group_name")
+    enclosing = shortest_paths(_nesting(members), sources=direct.select("group_name"))
+    indirect = skew_join(direct, enclosing.withColumnRenamed("src", "group_name"), "group_name")
     return (
         direct.withColumn("hop_count", F.lit(1))
         .union(indirect.select("user_email", "dst", F.col("hops") + 1))

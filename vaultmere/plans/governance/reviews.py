@@ -81,7 +81,7 @@ def role_matrix(
         .otherwise(F.col("unmasked_count"))
     )
     return (
-        skew_join(enclosed, held, ["role", "scope"], "left")
+        skew_join(enclosed, held, ["role", "scope"], "left", row_id=["schema_name", "table_name"])
         .groupBy(*cells.columns)
         .agg(*map(holds_all, sides))
         .withColumn("clear_pii_count", clear_count)
