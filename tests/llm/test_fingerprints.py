@@ -41,7 +41,8 @@ def test_a_digest_does_not_depend_on_the_rows_around_it(spark):
     rows = with_odd_ids(awkward_corpus())
     digests = tuples(with_fingerprints(documents(spark, rows)))
     assert Counter(digests) == Counter((doc_id, text, digest(text)) for doc_id, text in rows)
-    assert all(len(made) % FILTER_BYTES == 0 and bool(made) == bool(text) for _, text, made in digests)
+    for _, text, made in digests:
+        assert len(made) % FILTER_BYTES == 0 and bool(made) == bool(text)
 
 
 @pytest.mark.parametrize("words", [100, 400, 5_000])

@@ -55,7 +55,8 @@ def made_up_page(random, layout):
 
 def test_mismatches_become_slots_options_and_repeats():
     wrapper = wrapper_of(
-        "<h1>Books</h1><dl><dt>A<dd>1<dt>B<dd>2</dl>", "<h1>Books</h1><p>Sale</p><dl><dt>C<dd>3</dl>"
+        "<h1>Books</h1><dl><dt>A<dd>1<dt>B<dd>2</dl>",
+        "<h1>Books</h1><p>Sale</p><dl><dt>C<dd>3</dl>",
     )
     assert str(wrapper) == (
         "<html><h1>#FIXED</h1>(<p>#FIXED</p>)?<dl>(<dt>#TEXT</dt><dd>#TEXT</dd>)+</dl></html>"
@@ -66,7 +67,9 @@ def test_mismatches_become_slots_options_and_repeats():
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(
-        st.lists(st.sampled_from("<div> </div> <p> </p> <ul> <li> <h1> <br> x".split()), max_size=14),
+        st.lists(
+            st.sampled_from("<div> </div> <p> </p> <ul> <li> <h1> <br> x".split()), max_size=14
+        ),
         min_size=1,
         max_size=4,
     )

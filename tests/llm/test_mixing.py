@@ -15,7 +15,7 @@ SCHEMA = "doc_id bigint, text string, source string"
 def corpus(spark, sizes):
     """One-word documents, as many for each source as given."""
     sources = [source for source, size in sizes.items() for _ in range(size)]
-    return documents(spark, [(number, "word", source) for number, source in enumerate(sources)], SCHEMA)
+    return documents(spark, [(n, "word", source) for n, source in enumerate(sources)], SCHEMA)
 
 
 def targets(plan):

@@ -103,4 +103,5 @@ def test_one_row_of_each_group_stays(spark):
 
 
 def test_the_job_on_the_sample(spark, sample_source):
-    assert bag(jobs.near_duplicates(spark, sample_source)) == brute_force(sample_rows(sample_source), 85)
+    expected = brute_force(sample_rows(sample_source), 85)
+    assert bag(jobs.near_duplicates(spark, sample_source)) == expected

@@ -110,7 +110,7 @@ def test_a_cue_reaches_distant_mentions_through_the_skip_edges_alone(tagger):
 
 
 def test_similar_numbers_share_their_label(tagger):
-    text = "just call 212-555-0187 to ask, as it was 212.555.0187 on 2024-05-17 for order 4410098812"
+    text = "just call 212-555-0187 to ask, it was 212.555.0187 on 2024-05-17 for order 4410098812"
     assert mentions(tagger, text) == [("phone", "212-555-0187"), ("phone", "212.555.0187")]
 
 

@@ -48,7 +48,8 @@ def write_corpus(spark, folder, rows, extra_columns=()):
 @pytest.fixture(scope="module")
 def odd_corpus(spark, tmp_path_factory):
     rows = [(number, text, None, "a", None) for number, text in enumerate(ODD_TEXTS)]
-    rows += [(None, one_line(0), "en", None, -1), (None,) * 5, *[(50, one_line(1), "en", "b", 0)] * 2]
+    rows += [(None, one_line(0), "en", None, -1), (None,) * 5]
+    rows += [(50, one_line(1), "en", "b", 0)] * 2
     return write_corpus(spark, tmp_path_factory.mktemp("odd"), rows, CLASHING)
 
 
@@ -102,7 +103,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         after[name] = sorted(tuples(docs.select("doc_id", "text", "n_chars")))
 
     assert [row[0] for row in after["quality_rules"]] == [1, 2, 3, 5]
-    assert after["line_dedup"][:2] == [(1, texts[1], len(texts[1])), (2, one_line(2), len(one_line(2)))]
+    cleaned = {1: texts[1], 2: one_line(2)}
+    assert after["line_dedup"][:2] == [(n, text, len(text)) for n, text in cleaned.items()]
     assert [row[0] for row in after["near_dedup"]] == [1, 2, 5]
     copies = Counter(row[0] for row in after["source_mixing"])
     assert copies[5] == 2 and set(copies) <= {1, 2, 5}

@@ -1,4 +1,4 @@
-"""The column-wise suffix index equals sorted suffixes, and removal equals a dictionary of windows."""
+"""The column-wise index equals sorted suffixes, and removal equals a dictionary of windows."""
 
 import os
 from collections import Counter
@@ -29,7 +29,8 @@ def brute_force(rows, length):
         for at in range(len(text) - length + 1):
             if first_holder[text[at : at + length]] < rank(doc_id):
                 is_removed[at : at + length] = [True] * length
-        runs = [list(run) for gone, run in groupby(range(len(text)), is_removed.__getitem__) if gone]
+        stretches = groupby(range(len(text)), is_removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         kept = bytes(byte for byte, gone in zip(text, is_removed) if not gone)
         yield doc_id, len(text), kept, tuple((run[0], run[-1] + 1) for run in runs)
 
@@ -50,7 +51,7 @@ def test_the_index_equals_that_of_sorted_suffixes(tmp_path_factory, strings):
         index = build_index(matrix, files)
     assert not list(folder.iterdir())
 
-    suffixes = sorted((s[at:], row, at) for row, s in enumerate(strings) for at in range(len(s) + 1))
+    suffixes = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
     assert list(index.bwt) == [strings[row][at - 1] if at else BLANK for _, row, at in suffixes]
     common = [len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes)]
     assert list(index.lcp) == [0, *common]

@@ -23,7 +23,7 @@ BLANK = 0xFF
 
 
 class SuffixIndex(NamedTuple):
-    """For each suffix in sorted order: the symbol before it, and its prefix in common with the last.
+    """For each suffix in order: the symbol before it, and its common prefix with the one above.
 
     The empty suffixes come first, in the order of their strings.
     """
@@ -94,7 +94,8 @@ def suffix_ranks(strings: np.ndarray, index: SuffixIndex) -> np.ndarray:
     one_longer[np.argsort(index.bwt, kind="stable")] = np.arange(count, count + len(index.bwt))
     ranks, current = np.empty((width, count), np.int32), np.arange(count)
     for column in reversed(range(width)):
-        current = ranks[column] = np.where(strings[:, column] != BLANK, one_longer[current], current)
+        current = np.where(strings[:, column] != BLANK, one_longer[current], current)
+        ranks[column] = current
     return ranks.T
 
 

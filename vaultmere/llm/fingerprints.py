@@ -139,7 +139,7 @@ def likeness(one: bytes, other: bytes) -> float:
     if one == other or not (one and other):
         return float(one == other)
     smaller, larger = sorted(map(_filters, (one, other)), key=lambda chain: (_bits(chain), chain))
-    found = (max(_overlap(mine, theirs) for theirs in larger) * mine.bit_count() for mine in smaller)
+    found = (max(_overlap(own, theirs) for theirs in larger) * own.bit_count() for own in smaller)
     return sum(found) / _bits(smaller)
 
 

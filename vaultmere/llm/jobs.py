@@ -54,7 +54,9 @@ def repetition_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return measure_repetition(read_table(spark, corpus_dir).select("doc_id", "text")).drop("text")
 
 
-def token_matrices(spark: SparkSession, corpus_dir: str, output_dir: str | None = None) -> DataFrame:
+def token_matrices(
+    spark: SparkSession, corpus_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Tokenize and pack all documents, write the binary sequences, and return what was written."""
     sequences = pack_token_matrices(read_table(spark, corpus_dir), BYTE_VOCABULARY)
     return write_token_matrices(sequences, output_dir or f"{scratch_location(spark)}/sequences")
@@ -91,7 +93,7 @@ def document_fingerprints(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Count the personal data that patterns find in each document, and list all with the model's."""
+    """Count the personal data that patterns find in each document, and list the model's too."""
 
     def listed(spans: Column) -> Column:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

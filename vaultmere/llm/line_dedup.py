@@ -75,7 +75,8 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     key = F.translate(F.btrim("line", F.lit(WHITE_SPACE)), ascii_uppercase, ascii_lowercase)
     is_long = F.length(F.substring(F.btrim("line", F.lit(WHITE_SPACE)), 1, min_chars)) >= min_chars
     halves = [F.xxhash64(F.lit(seed), "key").alias(name) for seed, name in enumerate(HASH)]
-    return lines.where(is_long).withColumn("key", key).select(*halves, "holder", "version", "number")
+    keyed = lines.where(is_long).withColumn("key", key)
+    return keyed.select(*halves, "holder", "version", "number")
 
 
 def _id_ranges(lines: DataFrame, batches: int) -> list[Column]:

@@ -113,7 +113,8 @@ def _with_plan(docs: DataFrame, plan: DataFrame) -> tuple[DataFrame, str]:
 
 def _copies(rate: Column, seed: int) -> Column:
     stand_in = F.when(F.col("doc_id").isNull(), text_of())
-    bits = F.xxhash64(F.lit(seed).cast("bigint"), "source", F.col("doc_id").cast("bigint"), stand_in)
+    identity = "source", F.col("doc_id").cast("bigint"), stand_in
+    bits = F.xxhash64(F.lit(seed).cast("bigint"), *identity)
     draw = F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
     return F.coalesce(copies.cast("int"), F.lit(0))

@@ -32,7 +32,7 @@ class Passages(NamedTuple):
 
 
 class Distinct(NamedTuple):
-    """Different `strings` with the first of each one's `holders`, and how given rows map to them."""
+    """Different `strings` with their first `holders`, and how the given rows map to them."""
 
     strings: np.ndarray
     holders: np.ndarray
@@ -89,7 +89,7 @@ class Windows:
         total = max(len(texts.data) - self.length + 1, 0)
         anchors, changes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for first in range(0, total, _WINDOWS_PER_SLICE):
-            smallest = self._anchors(texts.data[first : first + _WINDOWS_PER_SLICE + self.length - 1])
+            smallest = self._anchors(texts.data[first:][: _WINDOWS_PER_SLICE + self.length - 1])
             at = run_bounds(smallest)[:-1]
             anchors.append(mix(smallest[at]))
             changes.append(first + at)

@@ -21,7 +21,7 @@ from vaultmere.llm.workers import text_function
 
 _SPANS = "array<struct<kind string, start bigint, end bigint, by_pattern boolean>>"
 _ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+    pa.struct(dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), by_pattern=pa.bool_()))
 )
 # A word has features of its own if at least this many examples have it.
 _MIN_EXAMPLES_PER_WORD = 3

@@ -36,7 +36,9 @@ from vaultmere.session import task_count
 from vaultmere.sources.scratch import scratch_location
 
 _PARCELS = "block bigint, bucket bigint, content binary"
-_CLEANED = "doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start bigint, end bigint>>"
+_CLEANED = """
+    doc_id bigint, n_bytes bigint, kept binary, removed array<struct<start bigint, end bigint>>
+"""
 
 _ANCHOR_COUNT = np.dtype([("anchor", "u4"), ("count", "u2")])
 _UNIQUE, _SHARED, _CROWDED = range(3)
@@ -67,7 +69,8 @@ def remove_repeated_substrings(
     ship_package(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(-(-size // block_bytes), task_count(spark))
-    search = _Search(Windows(min_bytes), -(-blocks // 2), crowd, work_dir or scratch_location(spark))
+    work_dir = work_dir or scratch_location(spark)
+    search = _Search(Windows(min_bytes), -(-blocks // 2), crowd, work_dir)
 
     rows = ids_and_texts(docs).withColumns({"holder": seniority(), "version": F.xxhash64("text")})
     rows = rows.withColumn("block", F.pmod(F.xxhash64("holder", "version"), F.lit(blocks)))
@@ -191,13 +194,15 @@ class _Search:
         buckets = ((keys >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).view("i8")
         offsets = run_bounds(buckets)
         senders = pa.repeat(rows["block"][0], len(offsets) - 1)
-        return _answers(pa.table({"block": senders, "bucket": buckets[offsets[:-1]]}), records, offsets)
+        addresses = pa.table({"block": senders, "bucket": buckets[offsets[:-1]]})
+        return _answers(addresses, records, offsets)
 
 
 def _answers(addresses: pa.Table, values: np.ndarray, offsets: Iterable[int]) -> pa.Table:
     compress = zstandard.ZstdCompressor(level=1).compress
     content = [compress(values[first:end].tobytes()) for first, end in pairwise(offsets)]
-    return addresses.select(["block", "bucket"]).append_column("content", pa.array(content, pa.binary()))
+    parcels = addresses.select(["block", "bucket"])
+    return parcels.append_column("content", pa.array(content, pa.binary()))
 
 
 def _unpacked(parcels: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:

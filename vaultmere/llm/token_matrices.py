@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.llm.arrays import binary_array, offsets_of, owners_of, ragged_range, unpack_binary
+from vaultmere.llm.arrays import binary_array, offsets_of, owners_of, unpack_binary
 from vaultmere.llm.best_fit import best_fit_decreasing
 from vaultmere.llm.corpus import ids_and_texts
 from vaultmere.llm.tokenizing import SEQUENCE_LENGTH, Pieces, Vocabulary, pieces_of

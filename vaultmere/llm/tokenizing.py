@@ -162,7 +162,7 @@ def _fragment_cache(path: str) -> _FragmentCache:
     if path.endswith(".tiktoken"):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        bpe = tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        bpe = tiktoken.Encoding("", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         return _FragmentCache(lambda texts: list(map(bpe.encode_ordinary, texts)))
     # Spark gives a task one core, which the library's thread pool would overrun.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
