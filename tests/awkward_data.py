@@ -204,6 +204,14 @@ class _Pools(random.Random):
             if self.random() < 0.8
         ]
 
+    def column_flow(self, record_id):
+        record = {"record_id": record_id, "event_time": self.moment()}
+        for end in ("source", "target"):
+            tables = [".".join(name) for name in product(CATALOGS, SCHEMAS, TABLES[:2])]
+            record[f"{end}_table_full_name"] = self.maybe(tables)
+            record[f"{end}_column_name"] = self.maybe(COLUMNS)
+        return record
+
     def tag(self):
         return {
             "catalog_name": self.choice(CATALOGS),
@@ -258,4 +266,5 @@ def awkward_extracts(seed):
         "catalog_tags": _unique_by(5, (pools.tag() for _ in range(350))),
         "catalog_grants": _unique_by(5, (pools.grant() for _ in range(130))),
         "group_members": _unique_by(2, (pools.membership() for _ in range(45))),
+        "column_lineage": [pools.column_flow(n) for n in range(130)],
     }

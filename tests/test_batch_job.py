@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from tests.helpers import (
     customer,
     deliver,
     failing_writes_to,
+    records,
     stated_rows,
     transaction,
     tuples,
@@ -21,7 +23,7 @@ from tests.helpers import (
 from vaultmere.plans.governance import grants, tags
 from vaultmere.plans.medallion import batch, bronze, gold, silver
 from vaultmere.plans.medallion.batch import BatchJob, inventory
-from vaultmere.plans.medallion.jobs import bronze_ingest
+from vaultmere.plans.medallion.jobs import bronze_ingest, warehouse_data_dictionary
 from vaultmere.plans.quality.checks import DQ_RESULTS, run_checks
 from vaultmere.plans.quality.gate import LoadBlockedError
 from vaultmere.plans.quality.jobs import constraint_gate
@@ -32,6 +34,16 @@ from vaultmere.sources.literals import literal_table
 from vaultmere.sources.run_log import SUCCEEDED, OutputInUseError, Run
 from vaultmere.sources.warehouse import Warehouse
 
+OWN_COLUMN_TAGS = [
+    ("corebank", *table, column, *tag)
+    for table in [("silver", "customers"), ("gold", "customer_360")]
+    for column in ["ssn", "email", "phone", "dob"]
+    for tag in [
+        ("pii_category", column),
+        ("sensitivity", "restricted" if column == "ssn" else "confidential"),
+    ]
+]
+
 
 @pytest.fixture(scope="module")
 def finished(spark, awkward_source, tmp_path_factory):
@@ -88,10 +100,29 @@ def test_rejected_rows_are_quarantined_in_full(finished, awkward_source):
     [(tags.TAGS, "classification_tags_apply"), (grants.GRANTS, "role_grants_apply")],
 )
 def test_tags_and_grants_are_recorded(finished, awkward_source, table, statement):
-    expected = (tuple(row.values())[:-1] for row in stated_rows(awkward_source, statement))
+    expected = [tuple(row.values())[:-1] for row in stated_rows(awkward_source, statement)]
+    if table == tags.TAGS:
+        expected = {row[:-1]: row for row in [*expected, *OWN_COLUMN_TAGS]}.values()
     assert bag(finished.read(table)) == Counter(expected)
 
 
+def test_stages_run_on_their_own_leave_a_complete_data_dictionary(spark, clean_source):
+    rows = {
+        (row["layer"], row["table_name"], row["column_name"]): row
+        for row in records(warehouse_data_dictionary(spark, clean_source))
+    }
+    assert len(rows) == 106 and all(row["table_comment"] for row in rows.values())
+    names = ["pii_category", "sensitivity"]
+    tagged = [("corebank", *key, n, row[n]) for key, row in rows.items() for n in names if row[n]]
+    assert sorted(tagged) == sorted(OWN_COLUMN_TAGS)
+    assert {key: row["mask_name"] for key, row in rows.items() if row["mask_name"]} == {
+        ("gold", "customer_360", name): f"mask_{name}" for name in ("ssn", "email", "phone")
+    }
+    figures = itemgetter("ordinal_position", "data_type", "value_count")
+    assert figures(rows["silver", "transactions", "amount"]) == (4, "decimal(12,2)", 1)
+    assert figures(rows["bronze", "transactions_raw", "merchant"]) == (6, "string", 0)
+
+
 def test_layers_and_tables_are_named_and_described_in_the_catalog(spark, finished):
     for layer, comment in LAYERS.items():
         assert spark.catalog.getDatabase(f"bank_{layer}").description == comment
@@ -179,6 +210,25 @@ def test_nothing_lands_if_an_extract_breaks_its_schema(
     assert not any(map(warehouse.exists, bronze.TABLES))
 
 
+@pytest.mark.parametrize(
+    ("columns", "complaint"),
+    [
+        (["* EXCEPT (country)"], "country should be string but is missing"),
+        (["* EXCEPT (amount)"], "amount should be decimal.15,2. but is missing"),
+        (["* EXCEPT (txn_timestamp)"], "txn_timestamp should be timestamp but is missing"),
+        (["* EXCEPT (country)", "1 AS country"], "different types"),
+    ],
+)
+def test_nothing_lands_if_one_file_of_several_breaks_the_schema(
+    spark, warehouse, output, clean_source, columns, complaint
+):
+    rows = read_extract(spark, clean_source, "transactions_raw").selectExpr(*columns)
+    rows.write.mode("append").parquet(f"{clean_source}/transactions_raw.parquet")
+    with pytest.raises(SchemaMismatchError, match=complaint):
+        bronze_ingest(spark, clean_source, output)
+    assert not any(map(warehouse.exists, bronze.TABLES))
+
+
 def test_quality_checks_fail_on_faults_that_a_silver_load_would_have_removed(spark):
     customers = literal_table(spark, [(1, None), (1, "a")], "customer_id bigint, email string")
     accounts = literal_table(spark, [], "account_id bigint, customer_id bigint")

@@ -32,14 +32,20 @@ def test_generate_run_and_query(tmp_path, capsys):
     assert main(["query", output, statement, "--groups", "analysts"]) == 1
     assert "may read customer_360, monthly_transaction_summary." in capsys.readouterr().err
 
+    tagged = "SELECT count(*) FROM column_tags_report"
+    assert main(["query", output, tagged, "--groups", "data_engineers"]) == 0
+    assert "|16 " in capsys.readouterr().out
+
     assert main(["run", "fraud_rule_reasons", source, "--silver", output, "--rows", "99"]) == 0
     verdicts = capsys.readouterr().out
     assert "High value" in verdicts and "Elevated" not in verdicts
 
 
-def test_publishing_shows_a_merge_to_sql_and_lists_the_folders_it_replaced(
+def test_publishing_names_the_tables_and_lists_the_folders_they_no_longer_use(
     spark, small_source, output, capsys
 ):
+    for _ in range(2):
+        JOBS["silver_accounts"](spark, small_source, output)
     merged = JOBS["accounts_cdc_merge"](spark, small_source, output)
     assert main(["publish", output, "--schema-prefix", "merged"]) == 0
     assert bag(spark.table("merged_silver.accounts").select(merged.columns)) == bag(merged)

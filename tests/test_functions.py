@@ -12,7 +12,7 @@ from tests.awkward_data import COMMAND_PIECES
 from tests.helpers import tuples, utc
 from vaultmere.functions import money
 from vaultmere.functions.fraud_rule import STANDARD_RULE, FraudRule
-from vaultmere.functions.masks import mask_email, mask_phone, mask_ssn
+from vaultmere.functions.masks import masked
 from vaultmere.functions.pii import PII_KINDS
 from vaultmere.functions.tokens import token
 from vaultmere.functions.utc import utc_date, utc_hour, utc_month
@@ -61,13 +61,13 @@ def test_fraud_rule_takes_other_limits_and_another_home(spark):
 @pytest.mark.parametrize(
     ("mask", "expected"),
     [
-        (mask_ssn, {"900001234": "XXX-XX-1234", "12": "XXX-XX-12", "": "XXX-XX-", None: None}),
-        (mask_phone, {"+1-555-010-0199": "XXX-XXX-0199", "0199 ": "XXX-XXX-199 ", None: None}),
-        (mask_email, {"a@b.example": "***@b.example", "a@b@c": "***@b", "a@": "***@", "a": None}),
+        ("ssn", {"900001234": "XXX-XX-1234", "12": "XXX-XX-12", "": "XXX-XX-", None: None}),
+        ("phone", {"+1-555-010-0199": "XXX-XXX-0199", "0199 ": "XXX-XXX-199 ", None: None}),
+        ("email", {"a@b.example": "***@b.example", "a@b@c": "***@b", "a@": "***@", "a": None}),
     ],
 )
 def test_mask(spark, mask, expected):
-    assert dict(tuples(texts(spark, expected).select("text", mask("text")))) == expected
+    assert dict(tuples(texts(spark, expected).select("text", masked(mask, "text")))) == expected
 
 
 @pytest.mark.parametrize("kind", PII_KINDS, ids=lambda kind: kind.name)

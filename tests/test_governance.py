@@ -1,7 +1,6 @@
 """What each role gets to read, and that applying the policies again changes nothing."""
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests.helpers import account, bag, customer, transaction, tuples, write_extracts
 from vaultmere.plans.governance import grants, jobs, policies, serving, tags
@@ -65,18 +64,40 @@ def test_masks_and_row_filter_follow_the_groups(governed, groups, visible_custom
     ],
 )
 def test_grants_decide_which_tables_open(governed, group, tables):
-    assert serving.open_tables(governed, ALL_TABLES, [group]) == tables
+    assert list(serving.open_tables(governed, ALL_TABLES, [group])) == tables
 
 
-def test_sql_can_neither_probe_hidden_values_nor_reach_an_earlier_view(spark, governed):
-    probe = f"SELECT * FROM customer_360 WHERE ssn = '{CLEAR[0]}'"
-    serving.open_tables(governed, ALL_TABLES, ["compliance_officers"])
-    assert spark.sql(probe).count() == 2
+def test_sql_cannot_probe_hidden_values(governed):
+    probe = f"WITH found AS (SELECT * FROM customer_360 WHERE ssn = '{CLEAR[0]}') FROM found"
+    assert serving.run_query(governed, probe, ALL_TABLES, ["compliance_officers"]).count() == 2
+    assert serving.run_query(governed, probe, ALL_TABLES, ["analysts"]).isEmpty()
 
-    serving.open_tables(governed, ALL_TABLES, ["analysts"])
-    assert spark.sql(probe).isEmpty()
-    with pytest.raises(AnalysisException):
-        spark.table("fraud_alerts")
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM fraud_alerts",
+        "SELECT ssn FROM parquet.`{folder}/silver/customers`",
+        "SELECT (SELECT max(ssn) FROM {view}) FROM customer_360",
+        "SELECT ssn FROM IDENTIFIER('{view}')",
+        "SELECT java_method('java.lang.System', 'getenv')",
+        "DROP VIEW {view}",
+        "FROM customer_360 INSERT OVERWRITE DIRECTORY '{folder}/copy' USING csv SELECT ssn",
+    ],
+)
+def test_a_statement_that_is_no_query_on_the_open_tables_is_refused(spark, governed, statement):
+    names = {"folder": governed.folder.location, "view": governed.sql_name(gold.CUSTOMER_360)}
+    with pytest.raises(serving.QueryRefusedError):
+        serving.run_query(governed, statement.format(**names), ALL_TABLES, ["analysts"])
+    assert spark.catalog.tableExists(names["view"]) and not governed.folder.exists("copy")
+
+
+def test_role_views_show_what_a_governed_read_does(spark, governed):
+    views = serving.publish_role_views(governed, gold.TABLES)
+    for (role, table), name in views.items():
+        assert bag(spark.table(name)) == bag(policies.governed_read(governed, table, [role]))
+    assert len(views) == 11
+    assert not spark.catalog.tableExists(governed.catalog.name_of("analysts", "fraud_alerts"))
 
 
 def test_a_table_without_a_policy_is_not_served(governed):

@@ -1,12 +1,13 @@
 """Every job that has a SQL statement returns exactly its columns, types and rows.
 
-It does so without a cross join and without leaving the JVM.
+It does so without a cross join and without leaving the JVM, in the plans that it writes too.
 """
 
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.awkward_data import TABLES, USERS, awkward_extracts
 from tests.helpers import assert_matches_sql, plan_so_far, records, stated_rows, write_extracts
@@ -24,17 +25,24 @@ def comparisons(spark, request):
     if request.param == "awkward":
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
+    def check_plan(rows):
+        assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_so_far(rows))
+        return rows
+
     def compare(job):
         result = JOBS[job](session, source)
         assert_matches_sql(result, source, job)
-        assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_so_far(result))
+        check_plan(result)
 
     tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
     cases = (item.callspec.params for item in tests)
     selected = [case["job"] for case in cases if case["comparisons"] == request.param]
-    pool = ThreadPoolExecutor(4)
-    yield {job: pool.submit(compare, job) for job in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        checked_write = property(lambda rows: DataFrameWriter(check_plan(rows)))
+        patch.setattr(type(spark.range(0)), "write", checked_write)
+        pool = ThreadPoolExecutor(4)
+        yield {job: pool.submit(compare, job) for job in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if has_sql_spec(name)])

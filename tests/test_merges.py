@@ -8,6 +8,7 @@ from tests.helpers import (
     account,
     assert_matches_sql,
     bag,
+    customer,
     deliver,
     failing_writes_to,
     transaction,
@@ -15,10 +16,14 @@ from tests.helpers import (
     utc,
     write_extracts,
 )
-from vaultmere.plans.incremental import accounts, feed_files, jobs, refresh, transactions
+from vaultmere.functions.fraud_rule import FraudRule
+from vaultmere.plans.incremental import accounts, activity, feed_files, jobs, refresh, transactions
 from vaultmere.plans.medallion import gold, silver
+from vaultmere.plans.medallion.batch import BatchJob
+from vaultmere.plans.quality.checks import DQ_RESULTS
 from vaultmere.registry import JOBS
 from vaultmere.settings import RUN_TIME
+from vaultmere.sources.extracts import Loaded
 
 
 def feed_lines(lines):
@@ -126,3 +131,47 @@ def test_a_merge_refreshes_a_gold_table_that_was_built_on_its_own(
     jobs.accounts_cdc_merge(spark, awkward_source, output)
     changes = refresh.rollup_changes(before, warehouse.read(gold.CUSTOMER_360))
     assert_matches_sql(changes, awkward_source, "customer_360_refresh")
+
+
+def test_jobs_agree_on_a_warehouse_that_was_built_with_other_limits(
+    spark, awkward_source, warehouse, output
+):
+    rule = FraudRule(high_limit=5000, foreign_limit=2000)
+    BatchJob(warehouse, awkward_source, fraud_rule=rule).run()
+    jobs.medallion_incremental_run(spark, awkward_source, output)
+
+    merged = silver.TRANSACTIONS.stored(warehouse).drop("_ingested_at")
+    assert max(bag(merged.select("transaction_id")).values()) == 1
+    assert bag(merged) == bag(merged.withColumns(rule.flags()))
+    for table, rebuilt in gold.build_all(*silver.stored(warehouse)).items():
+        assert bag(spark.table(warehouse.sql_name(table))) == bag(rebuilt)
+
+    stored = Loaded(awkward_source, output)
+    assert bag(JOBS["transactions_deduplicated"](spark, stored).drop("copy_count")) == bag(merged)
+    checks = dict(tuples(warehouse.read(DQ_RESULTS).select("check_name", "metric_value")))
+    orphans = JOBS["orphan_records"](spark, stored).groupBy("child_table").sum("orphan_count")
+    assert dict(tuples(orphans)) == {
+        "accounts": checks["orphan_accounts_missing_customer"],
+        "transactions": checks["orphan_transactions_missing_account"],
+    }
+
+
+def test_a_second_change_of_owner_needs_no_scan_of_the_transactions(
+    spark, warehouse, output, tmp_path
+):
+    source = write_extracts(
+        tmp_path / "source",
+        customers_raw=[customer(1), customer(2)],
+        accounts_raw=[account(10, 1)],
+        transactions_raw=[transaction(7, 10), transaction(8, 10, at="2025-01-01")],
+    )
+    silver.ensure_stored(warehouse, source, RUN_TIME)
+    jobs.customer_360_refresh(spark, source, output)
+    version = warehouse.version(activity.MONTHS)
+    for file in (tmp_path / "warehouse/silver/transactions").rglob("*.parquet"):
+        file.write_bytes(b"made unreadable for the test")
+
+    deliver(source, "account_changes", [account(10, 2, change_id=1, op="U", changed_at=RUN_TIME)])
+    rollups = jobs.customer_360_refresh(spark, source, output)
+    assert dict(tuples(rollups.select("customer_id", "total_txn_count"))) == {1: 0, 2: 2}
+    assert warehouse.version(activity.MONTHS) == version

@@ -12,6 +12,7 @@ from tests.helpers import (
     account,
     bag,
     customer,
+    deliver,
     failing_writes_to,
     records,
     stated_rows,
@@ -20,7 +21,9 @@ from tests.helpers import (
     utc,
     write_extracts,
 )
+from vaultmere.plans.incremental.jobs import medallion_incremental_run
 from vaultmere.plans.medallion import gold, silver
+from vaultmere.plans.medallion.jobs import medallion_full_run
 from vaultmere.plans.privacy import jobs, retention
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources import synthetic
@@ -90,21 +93,40 @@ def test_customer_copy_is_exact_for_any_id(spark, awkward_source):
 
 
 @pytest.mark.parametrize(
-    ("job", "statement", "generate"),
+    ("job", "statement"),
     [
-        (jobs.accounts_test_copy, "silver_accounts", synthetic.accounts),
-        (jobs.transactions_test_copy, "silver_transactions", synthetic.transactions),
+        (jobs.accounts_test_copy, "silver_accounts"),
+        (jobs.transactions_test_copy, "silver_transactions"),
     ],
 )
-def test_copy_has_the_real_keys_and_generated_details(
-    spark, awkward_source, job, statement, generate
+def test_copy_has_the_real_keys_and_details_that_follow_from_the_id(
+    spark, awkward_source, job, statement
 ):
     copies = tuples(job(spark, awkward_source))
     real_keys = (tuple(row.values())[:2] for row in stated_rows(awkward_source, statement))
     assert Counter(row[:2] for row in copies) == Counter(real_keys)
+    assert len({(row[0], *row[2:]) for row in copies}) == len({row[0] for row in copies})
 
-    generated = {row[0]: row[2:] for row in tuples(generate(spark, 1000, 1))}
-    assert all(row[2:] == generated[row[0]] for row in copies if row[0] > 0)
+
+def test_copied_accounts_get_their_codes_in_turn(spark, tmp_path):
+    source = write_extracts(tmp_path, accounts_raw=[account(number, 7) for number in (-1, 3, 10)])
+    copies = jobs.accounts_test_copy(spark, source)
+    assert sorted(tuples(copies.select("account_id", "account_type", "status"))) == [
+        (-1, "LOAN", "CLOSED"),
+        (3, "LOAN", "DORMANT"),
+        (10, "CREDIT_CARD", "ACTIVE"),
+    ]
+    assert all(date(2005, 1, 1) < row["open_date"] <= date(2025, 1, 2) for row in records(copies))
+
+
+def test_copied_payments_give_every_rule_something_to_work_on(spark, sample_source):
+    copies = records(jobs.transactions_test_copy(spark, sample_source))
+    assert len({(row["txn_type"], row["channel"]) for row in copies}) == 25
+    assert all(utc("2025-01-02") <= row["txn_timestamp"] < RUN_TIME for row in copies)
+    near_limits = [(900, 1000), (1000, 1100), (2400, 3000), (3000, 3600)]
+    for low, high in [(1, 10), *near_limits, (5000, 20_000)]:
+        origins = {row["country"] == "USA" for row in copies if low < row["amount"] <= high}
+        assert origins == {True, False}
 
 
 def test_dossiers_are_written_as_one_json_line_each(spark, tmp_path, output):
@@ -145,8 +167,8 @@ def former_customers(spark, tmp_path):
     )
 
 
-def ids_on_disk(folder, column):
-    files = [str(f) for layer in ("silver", "gold") for f in folder.glob(f"{layer}/**/*.parquet")]
+def ids_on_disk(folder, column, layers=("silver", "gold")):
+    files = [str(f) for layer in layers for f in folder.glob(f"{layer}/**/*.parquet")]
     scan = f"read_parquet({files}, union_by_name = true, hive_partitioning = false)"
     return {value for (value,) in duckdb.sql(f"SELECT {column} FROM {scan}").fetchall()} - {None}
 
@@ -178,3 +200,54 @@ def test_an_interrupted_purge_is_completed_by_the_next(spark, former_customers,
     assert tuples(log.select("customer_id", "transactions_removed")) == [(1, 1)]
     assert tuples(warehouse.read(gold.FRAUD_ALERTS).select("customer_id")) == [(2,)]
     assert warehouse.read(silver.ACCOUNTS.table).where("customer_id = 1").isEmpty()
+
+
+def test_merges_after_a_batch_and_a_purge_bring_nobody_back(
+    spark, former_customers, warehouse, output, tmp_path
+):
+    medallion_full_run(spark, former_customers, output)
+    jobs.retention_purge(spark, former_customers, output)
+    change = {"op": "I", "changed_at": RUN_TIME}
+    reopened = [account(n, owner, change_id=n) for n, owner in [(11, 1), (10, 2), (21, 2)]]
+    deliver(former_customers, "account_changes", [change | row for row in reopened])
+    # The second line is damaged on purpose.
+    lines = ["D|4|10|2025-06-01 00:00:00|4000.00|USD||||USA", "D|5|10|yesterday"]
+    origin = {"file_name": "f", "received_at": RUN_TIME}
+    feed = [origin | {"line_id": number, "raw_line": line} for number, line in enumerate(lines)]
+    deliver(former_customers, "transaction_feed", feed)
+    medallion_incremental_run(spark, former_customers, output)
+
+    assert ids_on_disk(tmp_path / "warehouse", "customer_id") == {2, 3, 4, 404}
+    assert ids_on_disk(tmp_path / "warehouse", "account_id") == {20, 21, 30, 31, 4040, 999}
+    rollups = spark.table(warehouse.sql_name(gold.CUSTOMER_360))
+    assert dict(tuples(rollups.select("customer_id", "account_count"))) == {2: 2, 3: 2, 4: 0}
+
+
+def test_verification_finds_every_trace_before_and_none_after(
+    spark, former_customers, output, tmp_path
+):
+    deliver(former_customers, "customers_raw", [customer(1, created_at=None)])
+    deliver(former_customers, "accounts_raw", [account(None, 1)])
+    rejected = [transaction(4, 10, "0.00"), transaction(5, None)]
+    deliver(former_customers, "transactions_raw", rejected)
+    report = jobs.erasure_verification(spark, former_customers, output, secret="made-up")
+    assert {row[:2]: row[2:] for row in tuples(report)} == {
+        ("bronze", "customers_raw"): (5, 2, 3, 0),
+        ("bronze", "accounts_raw"): (6, 2, 4, 0),
+        ("bronze", "transactions_raw"): (5, 2, 3, 0),
+        ("silver", "customers"): (4, 1, 3, 0),
+        ("silver", "accounts"): (5, 1, 4, 0),
+        ("silver", "transactions"): (3, 1, 2, 0),
+        ("gold", "customer_360"): (4, 1, 3, 0),
+        ("gold", "monthly_transaction_summary"): (2, 1, 1, 0),
+        ("gold", "fraud_alerts"): (2, 1, 1, 0),
+        ("quarantine", "customers"): (0, 0, 0, 0),
+        ("quarantine", "accounts"): (1, 1, 0, 0),
+        ("quarantine", "transactions"): (2, 1, 1, 0),
+        ("stream", "stream_silver_transactions"): (3, 1, 2, 0),
+        ("stream", "stream_fraud_alerts"): (2, 1, 1, 0),
+        ("export", "customer_dossier_export"): (4, 1, 3, 0),
+        ("export", "pseudonymized_export"): (2, 1, 1, 0),
+    }
+    layers = ("bronze", "silver", "gold", "streams")
+    assert 10 not in ids_on_disk(tmp_path / "warehouse", "account_id", layers)

@@ -1,5 +1,6 @@
 """Stored tables and intermediate results: atomic writes, upserts, and what gets removed."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.helpers import failing_writes_to, final_plan, tuples, utc
 from vaultmere.session import concurrently
-from vaultmere.sources.catalog import Catalog
+from vaultmere.sources import table_files
 from vaultmere.sources.literals import literal_table
 from vaultmere.sources.scratch import iterate, materialize, scratch_scope, shared_folder
-from vaultmere.sources.warehouse import MONTH, Table, Warehouse
+from vaultmere.sources.warehouse import Table, Warehouse
 
 NOTES = Table("gold", "notes", "It's a table for the tests.", key=("key",))
 EVENTS = Table("silver", "events", "Partitioned by month.", key=("key",), time_column="time")
@@ -53,9 +54,9 @@ def test_a_write_that_dies_is_never_seen(warehouse, notes, write):
     assert contents(warehouse.read(NOTES)) == {1: "a", 3: "c"}
 
 
-@pytest.mark.parametrize("max_upserts", [2, 32], ids=["compacted", "merged on read"])
-def test_upserts_insert_update_and_delete(spark, output, notes, max_upserts):
-    warehouse = Warehouse(spark, output, max_upserts)
+@pytest.mark.parametrize("max_folders", [2, 32], ids=["compacted", "merged on read"])
+def test_upserts_insert_update_and_delete(spark, output, notes, max_folders):
+    warehouse = Warehouse(spark, output, max_folders)
     warehouse.replace(NOTES, notes({1: "a", 2: "b", 3: "c", None: "d"}))
     warehouse.upsert(NOTES, notes({1: "A", None: "D", 4: "e"}))
     warehouse.upsert(NOTES, notes({1: None}), replacing=notes({1: "", 2: "", 4: ""}))
@@ -87,13 +88,54 @@ def test_append_missing_adds_only_new_keys(warehouse, events):
 
 def test_reading_months_prunes_partitions(warehouse, events):
     warehouse.replace(EVENTS, events({1: "2025-01-31T23:59", 2: "2025-02-01"}))
-    february = warehouse.read(EVENTS, months=F.col(MONTH) == date(2025, 2, 1))
+    february = warehouse.read(EVENTS, periods=[date(2025, 2, 1)])
     assert contents(february).keys() == {2}
-    assert f"PartitionFilters: [isnotnull({MONTH}" in final_plan(february)
+    assert all("=2025-02-01" in file for file in february.inputFiles())
 
 
-def test_only_folders_of_the_same_run_are_ever_removed(spark, warehouse, output, notes):
-    Warehouse(spark, output).replace(NOTES, notes({1: "from an earlier run"}))
+@pytest.mark.parametrize("period", ["month", "day"])
+def test_reading_days_gives_those_days_alone(warehouse, events, period):
+    table = replace(EVENTS, period=period)
+    days = ["2025-01-01T23:59:59.999999", "2025-01-02", "2025-01-03", "2025-01-04", "2025-02-01"]
+    warehouse.replace(table, events(dict(enumerate(days))))
+    rows = warehouse.read(table, days=[date(2025, 1, day) for day in (1, 3, 4)])
+    assert contents(rows).keys() == {0, 2, 3}
+    assert not any("=2025-01-02" in file or "=2025-02" in file for file in rows.inputFiles())
+
+
+def test_an_upsert_rewrites_only_its_months_and_leaves_no_join_to_readers(spark, warehouse, events):
+    stored = {1: "2025-01-05", 2: "2025-02-05", 3: "2025-03-05", 4: "2025-03-06"}
+    january = {f for f in warehouse.replace(EVENTS, events(stored)).inputFiles() if "-01-01" in f}
+    warehouse.upsert(EVENTS, events({2: "2025-03-07"}), replacing=events({3: "2025-03-05"}))
+
+    merged = warehouse.read(EVENTS)
+    expected = {1: utc("2025-01-05"), 2: utc("2025-03-07"), 4: utc("2025-03-06")}
+    assert contents(merged) == contents(spark.table(warehouse.sql_name(EVENTS))) == expected
+    assert january and january <= set(merged.inputFiles())
+    assert "Join" not in final_plan(merged)
+
+
+def test_nothing_new_means_no_commit(warehouse, notes, events):
+    for table, rows in {NOTES: notes({1: "a"}), EVENTS: events({1: "2025-01-05"})}.items():
+        warehouse.replace(table, rows)
+        version = warehouse.version(table)
+        warehouse.upsert(table, rows.limit(0))
+        warehouse.append_missing(table, rows)
+        assert warehouse.version(table) == version
+
+
+def test_a_month_that_many_appends_have_scattered_is_compacted(spark, output, events):
+    warehouse = Warehouse(spark, output, max_folders=2)
+    for key, day in enumerate(["2025-01-05", "2025-02-05", "2025-02-06", "2025-02-07"]):
+        warehouse.append(EVENTS, events({key: day}))
+    rows = warehouse.read(EVENTS)
+    assert contents(rows).keys() == {0, 1, 2, 3}
+    assert len({file.rpartition("/")[0] for file in rows.inputFiles()}) == 2
+
+
+def test_only_folders_of_the_same_run_are_ever_removed(warehouse, notes, monkeypatch):
+    warehouse.replace(NOTES, notes({1: "from an earlier run"}))
+    monkeypatch.setattr(table_files, "_made_in_this_run", set())
     warehouse.replace(NOTES, notes({1: "own"}))
     warehouse.replace(NOTES, notes({1: "current"}))
     earlier, _ = warehouse.superseded(NOTES)
@@ -103,16 +145,14 @@ def test_only_folders_of_the_same_run_are_ever_removed(spark, warehouse, output,
     assert contents(warehouse.read(NOTES)) == {1: "current"}
 
 
-def test_published_tables_can_be_read_with_sql(spark, warehouse, notes, events):
+def test_sql_names_are_current_after_every_write(spark, warehouse, notes, events):
     warehouse.replace(EVENTS, events({}))
     warehouse.replace(NOTES, notes({1: "a", 2: "b"}))
     warehouse.upsert(NOTES, notes({3: "c"}), replacing=notes({2: ""}))
-    catalog = Catalog(warehouse)
-    catalog.publish([NOTES, EVENTS])
 
-    assert contents(spark.table(catalog.name_of(NOTES))) == {1: "a", 3: "c"}
-    assert spark.table(catalog.name_of(EVENTS)).isEmpty()
-    assert spark.catalog.getTable(catalog.name_of(NOTES)).description == NOTES.comment
+    assert contents(spark.table(warehouse.sql_name(NOTES))) == {1: "a", 3: "c"}
+    assert spark.table(warehouse.sql_name(EVENTS)).isEmpty()
+    assert spark.catalog.getTable(warehouse.sql_name(NOTES)).description == NOTES.comment
 
 
 def scratch_folders(spark):

@@ -5,20 +5,21 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
+from itertools import chain
 
-from pyspark.errors import AnalysisException
-
-from vaultmere.functions.fraud_rule import STANDARD_RULE, FraudRule
-from vaultmere.plans.governance.serving import open_tables
-from vaultmere.plans.medallion.batch import ALL_TABLES, BatchJob, inventory
+from vaultmere.plans.governance.policies import BINDINGS, NoPolicyError
+from vaultmere.plans.governance.serving import QueryRefusedError, publish_role_views, run_query
+from vaultmere.plans.medallion.batch import ALL_TABLES, DATA_TABLES, STAGES, BatchJob, inventory
+from vaultmere.plans.medallion.silver import stored_rule
 from vaultmere.plans.privacy.jobs import MissingSecretError
 from vaultmere.plans.quality.gate import LoadBlockedError
 from vaultmere.registry import JOBS
 from vaultmere.session import build_session
 from vaultmere.settings import CATALOG, RUN_TIME
 from vaultmere.sources import synthetic
-from vaultmere.sources.catalog import Catalog
+from vaultmere.sources.catalog import LAYERS
 from vaultmere.sources.extracts import Loaded, SchemaMismatchError
 from vaultmere.sources.run_log import OutputInUseError
 from vaultmere.sources.warehouse import Warehouse
@@ -26,14 +27,16 @@ from vaultmere.streaming.runner import Schedule
 
 
 class UsageError(ValueError):
-    """A command was given options or SQL that it cannot use."""
+    """A command was given options that it cannot use."""
 
 
 _EXPECTED_ERRORS = (
     FileNotFoundError,
     LoadBlockedError,
     MissingSecretError,
+    NoPolicyError,
     OutputInUseError,
+    QueryRefusedError,
     SchemaMismatchError,
     UsageError,
 )
@@ -65,18 +68,24 @@ def _generate(arguments: Namespace) -> None:
 
 def _run_batch(arguments: Namespace) -> None:
     """Run the whole batch job, from the extracts to gold, quality results and reports."""
+    warehouse = Warehouse(build_session(), arguments.output)
+    rule = stored_rule(warehouse)
+    limits = {name: getattr(arguments, name) for name in asdict(rule)}
+    rule = replace(rule, **{name: value for name, value in limits.items() if value is not None})
     job = BatchJob(
-        Warehouse(build_session(), arguments.output),
+        warehouse,
         arguments.source,
         run_time=arguments.run_time,
         catalog=arguments.catalog,
-        fraud_rule=FraudRule(arguments.high_limit, arguments.foreign_limit, arguments.home_country),
+        fraud_rule=rule,
         strict=arguments.strict,
         owner=arguments.owner,
         schema_prefix=arguments.schema_prefix,
     )
-    run = job.run(resume=arguments.resume, take_over=arguments.take_over)
-    inventory(job.warehouse, run).show(truncate=False)
+    run = job.run(arguments.stages, resume=arguments.resume, take_over=arguments.take_over)
+    _publish_role_views(warehouse)
+    if run.finished_stages().keys() >= DATA_TABLES.keys():
+        inventory(warehouse, run).show(truncate=False)
 
 
 def _run_job(arguments: Namespace) -> None:
@@ -102,25 +111,26 @@ def _run_job(arguments: Namespace) -> None:
 
 def _query(arguments: Namespace) -> None:
     """Run SQL on the warehouse as a member of some groups, under their grants and masks."""
-    spark = build_session()
-    warehouse = Warehouse(spark, arguments.output)
-    opened = open_tables(warehouse, ALL_TABLES, arguments.groups, arguments.catalog)
-    try:
-        result = spark.sql(arguments.statement)
-    except AnalysisException as error:
-        problem, tables = str(error).strip().splitlines()[0], ", ".join(opened) or "nothing"
-        raise UsageError(f"{problem}\nThese groups may read {tables}.") from error
+    warehouse, groups = Warehouse(build_session(), arguments.output), arguments.groups
+    result = run_query(warehouse, arguments.statement, ALL_TABLES, groups, arguments.catalog)
     result.show(arguments.rows, truncate=False)
 
 
 def _publish(arguments: Namespace) -> None:
-    """Compact the batch tables, bring their SQL views up to date, and list unused folders."""
+    """Enter the tables and each role's views in the SQL catalog, and list the unused folders."""
     warehouse = Warehouse(build_session(), arguments.output)
-    tables = [table for table in ALL_TABLES if warehouse.exists(table)]
-    Catalog(warehouse, arguments.schema_prefix).publish(tables)
-    for table in tables:
+    warehouse.set_up(arguments.schema_prefix)
+    for table in warehouse.tables():
+        if table.layer in LAYERS:
+            warehouse.publish(table)
         for folder in warehouse.superseded(table):
             print(folder)
+    _publish_role_views(warehouse)
+
+
+def _publish_role_views(warehouse: Warehouse) -> None:
+    if warehouse.exists(BINDINGS):
+        publish_role_views(warehouse, [*chain(*DATA_TABLES.values())])
 
 
 def _instant(text: str) -> datetime:
@@ -156,9 +166,10 @@ def _parser() -> ArgumentParser:
     batch.add_argument("--catalog", default=CATALOG, help="the bank's catalog")
     batch.add_argument("--owner", help="a user who is granted full access besides the roles")
     batch.add_argument("--schema-prefix", help=schema_prefix_help)
-    batch.add_argument("--high-limit", type=int, default=STANDARD_RULE.high_limit)
-    batch.add_argument("--foreign-limit", type=int, default=STANDARD_RULE.foreign_limit)
-    batch.add_argument("--home-country", default=STANDARD_RULE.home_country)
+    batch.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these")
+    batch.add_argument("--high-limit", type=int, help="flag any amount above this from now on")
+    batch.add_argument("--foreign-limit", type=int, help="flag foreign amounts above this")
+    batch.add_argument("--home-country", help="the country that is not foreign")
 
     run = command("run", _run_job)
     run.add_argument("job", choices=JOBS, metavar="job", help="a name from `vaultmere jobs`")

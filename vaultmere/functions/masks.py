@@ -1,40 +1,24 @@
 """What an unprivileged reader sees in place of a personal value. Null stays null."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that stands for the hidden part of a value.
-_HIDDEN_SSN = "XXX-XX-"
-_HIDDEN_PHONE = "XXX-XXX-"
-_HIDDEN_MAILBOX = "***@"
-
 VISIBLE_CHARACTERS = 4
 
-
-def mask_ssn(ssn: Column | str) -> Column:
-    """Show only the last four characters of a social security number."""
-    return _show_ending(_HIDDEN_SSN, ssn)
-
-
-def mask_phone(phone: Column | str) -> Column:
-    """Show only the last four characters of a phone number."""
-    return _show_ending(_HIDDEN_PHONE, phone)
-
-
-def mask_email(email: Column | str) -> Column:
-    """Show only the domain of an address. Text without an `@` has no domain and becomes null."""
-    return F.concat(F.lit(_HIDDEN_MAILBOX), F.get(F.split(email, "@", 3), 1))
+# The mask for each category of personal data that has one, as SQL, so that views can hold it too.
+# A text without an "@" has no domain to show, and becomes null.
+MASKS = {
+    "ssn": f"'XXX-XX-' || right({{value}}, {VISIBLE_CHARACTERS})",
+    "email": "'***@' || get(split({value}, '@', 3), 1)",
+    "phone": f"'XXX-XXX-' || right({{value}}, {VISIBLE_CHARACTERS})",
+}
 
 
-def _show_ending(hidden: str, value: Column | str) -> Column:
-    return F.concat(F.lit(hidden), F.right(value, F.lit(VISIBLE_CHARACTERS)))
+def masked_sql(mask: str, column: str) -> str:
+    """The SQL that shows a column under one of the `MASKS`."""
+    return MASKS[mask].format(value=f"`{column}`")
 
 
-MASKS: dict[str, Callable[[Column | str], Column]] = {
-    "ssn": mask_ssn,
-    "email": mask_email,
-    "phone": mask_phone,
-}
-"""The mask for each category of personal data that has one."""
+def masked(mask: str, column: str) -> Column:
+    """A column under one of the `MASKS`."""
+    return F.expr(masked_sql(mask, column))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmere.functions import money
-from vaultmere.functions.masks import mask_phone
+from vaultmere.functions.masks import masked
 from vaultmere.functions.utc import utc_month
 from vaultmere.operators.ranking import with_position
 
@@ -80,7 +80,7 @@ def work_queue(customers: DataFrame, accounts: DataFrame, transactions: DataFram
         .groupBy("customer_id")
         .agg(*added_up, F.min_by("flagged_reason", commonest_first).alias("top_reason"))
     )
-    masked_phone = mask_phone("phone").alias("masked_phone")
+    masked_phone = masked("phone", "phone").alias("masked_phone")
     queue = customers.select("customer_id", "risk_segment", masked_phone).join(cases, "customer_id")
     segment = F.col("risk_segment")
     urgency = F.when(segment == "high", 0).when(segment == "medium", 1).otherwise(2)

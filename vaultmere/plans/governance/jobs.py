@@ -1,14 +1,17 @@
 """Entry points of the governance jobs."""
 
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultmere.plans.governance import directory, grants, policies, reviews, tags
-from vaultmere.plans.medallion import gold, silver
+from vaultmere.plans.governance import directory, grants, policies, reviews, serving, tags
+from vaultmere.plans.medallion import batch, gold, silver
+from vaultmere.plans.privacy.jobs import retention_purge
 from vaultmere.settings import CATALOG, RUN_TIME
 from vaultmere.sources.extracts import Source, read_extract
+from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import Warehouse
 
 
@@ -27,6 +30,25 @@ def governance_apply(
     return policy.as_seen_by_each(stored, directory.ROLES)
 
 
+def role_views_publish(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Publish each role's masked SQL views, and count what they show before and after a purge.
+
+    This erases the customers who are due. The command `publish` makes the views without that.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    batch.ensure_built(warehouse, source, run_time)
+    views = serving.publish_role_views(warehouse, [*chain(*batch.DATA_TABLES.values())])
+    before = materialize(serving.view_census(spark, views, ["ssn", "email", "phone"]))
+    retention_purge(spark, source, warehouse.folder.location, run_time)
+    after = serving.view_census(spark, views).withColumnRenamed("row_count", "rows_after_purge")
+    return before.join(after, ["role", "layer", "table_name"])
+
+
 def governed_aggregate_read(
     spark: SparkSession, source: Source, run_time: datetime = RUN_TIME
 ) -> DataFrame:

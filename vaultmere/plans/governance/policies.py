@@ -4,13 +4,13 @@ They protect readers who go through this module. Open-source Spark cannot keep a
 access to the files from reading them in the clear, so storage permissions have to do that.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.functions.masks import MASKS
+from vaultmere.functions.masks import MASKS, masked, masked_sql
 from vaultmere.plans.governance.directory import ADMINS, COMPLIANCE, ENGINEERS, INVESTIGATORS
 from vaultmere.sources.literals import literal_table
 from vaultmere.sources.warehouse import Table, Warehouse
@@ -33,12 +33,8 @@ def is_investigator(groups: Column) -> Column:
     return F.array_contains(groups, INVESTIGATORS)
 
 
-def _flagged_customers(groups: Column) -> Column:
-    return F.when(is_investigator(groups), F.col("flagged_txn_count") > 0).otherwise(True)
-
-
-ROW_FILTERS: dict[str, Callable[[Column], Column]] = {"flagged_customers": _flagged_customers}
-"""Each tells from a reader's groups whether they may see a row."""
+ROW_FILTERS = {"flagged_customers": (INVESTIGATORS, "flagged_txn_count > 0")}
+"""Each names a group, and the condition in SQL on the only rows that its members may see."""
 
 
 @dataclass(frozen=True)
@@ -65,13 +61,25 @@ class Policy:
 
     def shows_row(self, groups: Column) -> Column:
         """Whether a reader in the array of `groups` may see a row, judged on its clear values."""
-        return ROW_FILTERS[self.row_filter](groups) if self.row_filter else F.lit(True)
+        if not self.row_filter:
+            return F.lit(True)
+        group, condition = ROW_FILTERS[self.row_filter]
+        return F.when(F.array_contains(groups, group), F.expr(condition)).otherwise(True)
+
+    def as_sql(self, table_name: str, columns: Iterable[str], groups: Collection[str]) -> str:
+        """A SELECT statement that gives what `as_seen_by` does."""
+        masks = self.masks if set(groups).isdisjoint(UNMASKED_ROLES) else {}
+        values = {name: masked_sql(mask, name) for name, mask in masks.items()}
+        shown = (f"{values.get(name, f'`{name}`')} AS `{name}`" for name in columns)
+        group, condition = ROW_FILTERS.get(self.row_filter, (None, None))
+        rows = f"{table_name} WHERE {condition}" if group in groups else table_name
+        return f"SELECT {', '.join(shown)} FROM {rows}"
 
     def _apply(self, rows: DataFrame, groups: Column) -> DataFrame:
         clear = sees_clear_values(groups)
         return rows.where(self.shows_row(groups)).withColumns(
             {
-                column: F.when(clear, F.col(column)).otherwise(MASKS[mask](column))
+                column: F.when(clear, F.col(column)).otherwise(masked(mask, column))
                 for column, mask in self.masks.items()
             }
         )

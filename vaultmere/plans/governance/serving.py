@@ -1,13 +1,19 @@
 """Serving stored tables to SQL users, under their grants and the tables' policies."""
 
-from collections.abc import Collection, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultmere.operators.combine import union_all
 from vaultmere.plans.governance import grants, policies
 from vaultmere.plans.medallion import gold
+from vaultmere.session import concurrently
 from vaultmere.settings import CATALOG
+from vaultmere.sources.literals import literal_table
 from vaultmere.sources.warehouse import Table, Warehouse
 
 GOLD_POLICIES = {
@@ -17,34 +23,124 @@ GOLD_POLICIES = {
 }
 """Only gold has policies. The other layers are granted only to roles that see clear values."""
 
+# The parts of a plan that read files or tables, or that run code of the reader's choosing.
+_WAYS_OUT = re.compile(
+    r'"class":"[\w.]*(execution\.datasources|HiveTableRelation|Reflect|ScriptTransformation)'
+)
+
+
+class QueryRefusedError(PermissionError):
+    """A statement is no query, or reads something other than the tables open to its reader."""
+
 
 def readable(
-    warehouse: Warehouse, tables: Sequence[Table], groups: Collection[str], catalog: str
+    held: DataFrame, tables: Sequence[Table], groups: Collection[str], catalog: str
 ) -> list[Table]:
-    """Those of the tables that the stored grants of the groups together allow reading."""
+    """Those of the tables that the groups' grants among those `held` together allow reading."""
 
     def is_allowed(table: Table) -> Column:
         covers = grants.covers(catalog, table)
         return F.least(*(F.count_if(covers & p) for p in grants.read_privileges().values())) > 0
 
-    held = warehouse.read(grants.GRANTS).where(F.col("grantee").isin(list(groups)))
-    verdicts = held.agg(*map(is_allowed, tables)).first()
+    verdicts = held.where(F.col("grantee").isin(list(groups))).agg(*map(is_allowed, tables)).first()
     return [table for table, allowed in zip(tables, verdicts) if allowed]
 
 
 def open_tables(
     warehouse: Warehouse, tables: Sequence[Table], groups: Collection[str], catalog: str = CATALOG
-) -> list[str]:
-    """Give the session a temporary view of each table that the groups may read, by its name.
+) -> dict[str, DataFrame]:
+    """By name, each stored table that the stored grants open to the groups, under its policy."""
+    allowed = readable(warehouse.read(grants.GRANTS), tables, groups, catalog)
+    return {
+        table.name: _policy_of(warehouse, table).as_seen_by(warehouse.read(table), groups)
+        for table in filter(warehouse.exists, allowed)
+    }
+
+
+def run_query(
+    warehouse: Warehouse,
+    statement: str,
+    tables: Sequence[Table],
+    groups: Collection[str],
+    catalog: str = CATALOG,
+) -> DataFrame:
+    """The result of a query that reads nothing but the `open_tables`.
+
+    The query is first resolved with empty stand-ins for those tables. Whatever it still reads then,
+    be it a file path or another view, is something that it was not given.
+    """
+    spark, opened = warehouse.spark, open_tables(warehouse, tables, groups, catalog)
+    advice = f"These groups may read {', '.join(opened) or 'nothing'}."
+    try:
+        # Unlike `spark.sql`, which runs a command at once, this accepts only queries.
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+        for name, rows in opened.items():
+            literal_table(spark, [], rows.schema.toDDL()).createOrReplaceTempView(name)
+        if _WAYS_OUT.search(spark.sql(statement)._jdf.queryExecution().analyzed().toJSON()):
+            raise QueryRefusedError(f"The query reaches beyond the open tables. {advice}")
+        for name, rows in opened.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(statement)
+    except AnalysisException as error:
+        raise QueryRefusedError(f"{str(error).strip().splitlines()[0]}\n{advice}") from error
+    finally:
+        for name in opened:
+            spark.catalog.dropTempView(name)
+
+
+def publish_role_views(
+    warehouse: Warehouse, tables: Sequence[Table]
+) -> dict[tuple[str, Table], str]:
+    """Give each role a schema with a view of each stored table that the policy lets it read.
 
-    Views of the other tables, left by an earlier call, are dropped. Returns the view names.
+    A view selects from its table's own SQL name, so it holds no copy and is current after every
+    write. Publish again after binding another policy. Returns the name for each role and table.
     """
+    spark, catalog = warehouse.spark, warehouse.catalog
+    tables = [table for table in tables if warehouse.exists(table)]
+    bound = {table: _policy_of(warehouse, table) for table in tables}
+    columns = {table: warehouse.read(table).drop(*table.internal).columns for table in tables}
     for table in tables:
-        warehouse.spark.catalog.dropTempView(table.name)
-    opened = [t for t in readable(warehouse, tables, groups, catalog) if warehouse.exists(t)]
-    for table in opened:
+        # A session without a lasting catalog does not know the names that earlier ones made.
+        if not spark.catalog.tableExists(warehouse.sql_name(table)):
+            warehouse.publish(table)
+
+    def publish(role: str) -> list[Table]:
+        location = warehouse.folder.path(f"views/{role}")
+        catalog.create_schema(role, f"The warehouse as {role} may see it.", location)
+        allowed = tables and readable(grants.policy_grants(spark, CATALOG), tables, [role], CATALOG)
+        for table in tables:
+            if table in allowed:
+                select = bound[table].as_sql(warehouse.sql_name(table), columns[table], [role])
+                catalog.create_view(role, table.name, table.comment, select)
+            else:
+                catalog.drop_view(role, table.name)
+        return allowed
+
+    roles = list(grants.ROLE_PRIVILEGES)
+    published = zip(roles, concurrently(spark, [partial(publish, role) for role in roles]))
+    return {(role, t): catalog.name_of(role, t.name) for role, own in published for t in own}
+
+
+def view_census(
+    spark: SparkSession, views: Mapping[tuple[str, Table], str], distinct: Sequence[str] = ()
+) -> DataFrame:
+    """What selecting from each view gives: its rows, and the different values of some columns."""
+
+    def census(role: str, table: Table) -> DataFrame:
+        rows, absent = spark.table(views[role, table]), F.lit(None).cast("bigint")
+        counts = (F.count_distinct(name) if name in rows.columns else absent for name in distinct)
+        figures = rows.agg(*map(F.lit, (role, table.layer, table.name)), F.count("*"), *counts)
+        names = (f"{name}_count" for name in distinct)
+        return figures.toDF("role", "layer", "table_name", "row_count", *names)
+
+    return union_all(concurrently(spark, [partial(census, *view) for view in views]))
+
+
+def _policy_of(warehouse: Warehouse, table: Table) -> policies.Policy:
+    try:
+        return policies.bound_policy(warehouse, table)
+    except policies.NoPolicyError:
         if table in GOLD_POLICIES:
-            policies.governed_read(warehouse, table, groups).createTempView(table.name)
-        else:
-            warehouse.read(table).createTempView(table.name)
-    return [table.name for table in opened]
+            raise
+        return policies.Policy()

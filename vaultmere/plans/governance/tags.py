@@ -1,9 +1,11 @@
 """Classification tags: the policy, how tags are inherited, and what they say must be hidden."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultmere.functions.masks import MASKS
+from vaultmere.functions.masks import MASKS, masked
 from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.operators.joins import skew_join
 from vaultmere.plans.governance import scopes
@@ -36,6 +38,12 @@ OBJECT_TAGS = [
 ]
 
 
+def personal_columns_of(spark: SparkSession, catalog: str, tables: Iterable[Table]) -> DataFrame:
+    """The full names of the `PERSONAL_COLUMNS` in tables that have all of them."""
+    rows = [(catalog, t.layer, t.name, column) for t in tables for column in PERSONAL_COLUMNS]
+    return literal_table(spark, rows, ", ".join(f"{name} string" for name in COLUMN_NAMES))
+
+
 def policy_tags(columns: DataFrame, catalog: str) -> DataFrame:
     """The tags that the catalog's objects should have, given its existing columns."""
     category = F.lower("column_name")
@@ -44,7 +52,7 @@ def policy_tags(columns: DataFrame, catalog: str) -> DataFrame:
     personal = columns.where((F.col("catalog_name") == catalog) & _has_personal_name())
     rows = [(catalog, schema, table, None, *tag) for schema, table, *tag in OBJECT_TAGS]
     on_objects = literal_table(columns.sparkSession, rows, SCHEMAS["catalog_tags"])
-    return on_objects.union(personal.select(*COLUMN_NAMES, F.explode(both)))
+    return on_objects.union(personal.select(*COLUMN_NAMES).distinct().select("*", F.explode(both)))
 
 
 def merge(current: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -75,7 +83,7 @@ def inherited(columns: DataFrame, tags: DataFrame) -> DataFrame:
     """The tags that apply to each column. Of several with one name, the narrowest wins."""
     set_tags = tags.select(scopes.scope(*COLUMN_NAMES).alias("scope"), "tag_name", "tag_value")
     enclosed = scopes.with_enclosing_scopes(columns.select(*COLUMN_NAMES), *COLUMN_NAMES)
-    candidates = skew_join(enclosed, set_tags, "scope").drop("scope")
+    candidates = skew_join(enclosed, set_tags, "scope", row_id=COLUMN_NAMES).drop("scope")
     winners = latest_per_key(candidates, TAGS.key, ["depth"])
     return winners.select(*TAGS.key, "tag_value", scopes.level_name("depth").alias("set_on"))
 
@@ -127,7 +135,7 @@ def masked_by_tags(rows: DataFrame, tags: DataFrame, catalog: str, table: Table)
 
     def hidden(column: str, category: str | None) -> Column:
         if types[column] == "string" and category in MASKS:
-            return MASKS[category](column)
+            return masked(category, column)
         return F.lit(None).cast(types[column])
 
     # At most one tag per column of `rows` is collected.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vaultmere.operators.combine import overlay, with_defaults
 from vaultmere.operators.constraints import violations
 from vaultmere.operators.dedupe import latest_per_key
+from vaultmere.plans.incremental.activity import Activity, over_all_months
 from vaultmere.plans.incremental.refresh import GoldRefresh
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
@@ -21,6 +22,7 @@ from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import DELETED, Table, Warehouse
 
 TARGET = silver.ACCOUNTS.table
+LANDED = Table("bronze", "account_changes", "Every account change received, once.", ("change_id",))
 IGNORED = Table(
     "silver", "account_changes_quarantine", "Changes that break a silver rule.", ("change_id",)
 )
@@ -47,8 +49,11 @@ def merged_accounts(warehouse: Warehouse) -> DataFrame:
 def merge_changes(
     warehouse: Warehouse, source: Source, changes: DataFrame, run_time: datetime
 ) -> None:
-    """Apply changes to silver, and to whichever gold tables the warehouse has."""
-    stored = _with_tombstones(warehouse)
+    """Apply changes to silver, and to whichever gold tables the warehouse has.
+
+    Changes that name an erased customer or account are skipped.
+    """
+    stored, changes = _with_tombstones(warehouse), warehouse.without_erased(changes)
     latest = materialize(
         latest_per_key(usable_changes(changes), TARGET.key, ["changed_at", "change_id"])
     ).withColumnRenamed("change_id", "last_change_id")
@@ -69,8 +74,8 @@ def merge_changes(
         pending = materialize(pending)
         merged = overlay(stored, pending, TARGET.key).where(~F.col(DELETED))
         customers = silver.CUSTOMERS.current(warehouse, source, run_time)
-        transactions = silver.TRANSACTIONS.current(warehouse, source, run_time)
-        _refresh_gold(GoldRefresh(warehouse, customers, merged), pending, transactions)
+        activity = Activity.current(warehouse, source, run_time)
+        _refresh_gold(GoldRefresh(warehouse, customers, merged), pending, activity)
     ignored = violations(changes.where(~is_delete()), silver.ACCOUNTS.rules(run_time))
     quarantine = partial(warehouse.append_missing, IGNORED, ignored.distinct())
     upsert = partial(warehouse.upsert, TARGET, pending.drop("_former_owner"))
@@ -83,16 +88,19 @@ def _with_tombstones(warehouse: Warehouse) -> DataFrame:
     return with_defaults(warehouse.read(TARGET, with_deleted=True), defaults)
 
 
-def _refresh_gold(refresh: GoldRefresh, pending: DataFrame, transactions: DataFrame) -> None:
+def _refresh_gold(refresh: GoldRefresh, pending: DataFrame, activity: Activity) -> None:
     """Redo the changed accounts' months and alerts, and their old and new owners' rollups."""
-    warehouse, changed = refresh.warehouse, pending.select("account_id")
-    if warehouse.exists(gold.CUSTOMER_360):
-        both_owners = F.explode(F.array("_former_owner", "customer_id")).alias("customer_id")
-        refresh.rollups(pending.select(both_owners), transactions)
-    if warehouse.exists(gold.MONTHLY_SUMMARY):
+    changed = pending.select("account_id")
+    owners = pending.select(F.explode(F.array("_former_owner", "customer_id")).alias("customer_id"))
+
+    def summary() -> None:
         refresh.summary(
-            warehouse.read(gold.MONTHLY_SUMMARY).join(changed, "account_id", "left_semi"),
-            gold.monthly_totals(transactions).join(changed, "account_id", "left_semi"),
+            refresh.warehouse.read(gold.MONTHLY_SUMMARY).join(changed, "account_id", "left_semi"),
+            activity.months.join(changed, "account_id", "left_semi"),
         )
-    if warehouse.exists(gold.FRAUD_ALERTS):
-        refresh.alerts(changed, transactions)
+
+    refresh.stored_ones(
+        rollups=partial(refresh.rollups, owners, activity.months, over_all_months),
+        summary=summary,
+        alerts=partial(refresh.alerts, changed, activity.flagged),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaultmere.functions.money import RAW_TOTAL
 from vaultmere.operators.joins import skew_join
 from vaultmere.session import concurrently
-from vaultmere.sources.feed import DETAIL_LAYOUT, is_control_line, parse_lines
+from vaultmere.sources.feed import DETAIL_LAYOUT, is_control_line, named_account, parse_lines
 from vaultmere.sources.scratch import reusable
 from vaultmere.sources.warehouse import Table, Warehouse
 
@@ -21,9 +21,10 @@ MALFORMED = Table(
 def land(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append new well-formed lines to bronze, and new malformed ones to its quarantine."""
     parsed, origin = parse_lines(lines), ["line_id", "file_name", "received_at"]
+    account = named_account().alias("account_id")
     contents = {
         LANDED: parsed.where("well_formed").select(*origin, *DETAIL_LAYOUT),
-        MALFORMED: parsed.where("NOT well_formed").select(*origin, "raw_line"),
+        MALFORMED: parsed.where("NOT well_formed").select(*origin, "raw_line", account),
     }
     appends = (partial(warehouse.append_missing, table, rows) for table, rows in contents.items())
     concurrently(warehouse.spark, appends)
@@ -32,7 +33,7 @@ def land(warehouse: Warehouse, lines: DataFrame) -> None:
 def landed_lines(warehouse: Warehouse) -> DataFrame:
     """Every line landed or quarantined so far, with its values if it is well formed."""
     good = warehouse.read(LANDED).withColumn("well_formed", F.lit(True))
-    bad = warehouse.read(MALFORMED).withColumn("well_formed", F.lit(False))
+    bad = warehouse.read(MALFORMED).drop("account_id").withColumn("well_formed", F.lit(False))
     lines = good.unionByName(bad, allowMissingColumns=True)
     return lines.select("line_id", "file_name", "well_formed", *DETAIL_LAYOUT)
 

@@ -10,12 +10,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultmere.plans.incremental import accounts, feed_files, history, refresh, transactions
-from vaultmere.plans.medallion import gold, silver
+from vaultmere.plans.medallion import batch, gold, silver
+from vaultmere.plans.quality import checks
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources.extracts import Source, read_extract
 from vaultmere.sources.warehouse import Warehouse
 
 
+def medallion_incremental_run(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Carry both feeds from bronze to gold and the quality checks, and compare before and after."""
+    warehouse = Warehouse(spark, output_dir)
+    batch.ensure_built(warehouse, source, run_time)
+    before = batch.key_figures(warehouse, "value_before")
+
+    lines = read_extract(spark, source, "transaction_feed")
+    changes = read_extract(spark, source, "account_changes")
+    feed_files.land(warehouse, lines)
+    warehouse.append_missing(accounts.LANDED, changes.distinct())
+    transactions.merge_feed(warehouse, source, lines, run_time)
+    accounts.merge_changes(warehouse, source, changes, run_time)
+    warehouse.replace(checks.DQ_RESULTS, checks.run_checks(*silver.stored(warehouse), run_time))
+    return before.join(batch.key_figures(warehouse, "value_after"), ["table_name", "measure"])
+
+
 def transaction_feed_ingest(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,7 +65,7 @@ def transactions_upsert(
 ) -> DataFrame:
     """Merge the batch feed into the stored silver transactions, and return the merged table."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.ensure({transactions.TARGET: lambda: _one_per_id(spark, source, run_time)})
+    transactions.ensure_target(warehouse, source, run_time)
     lines = read_extract(spark, source, "transaction_feed")
     transactions.merge_feed(warehouse, source, lines, run_time)
     return transactions.merged_transactions(warehouse).drop("_ingested_at", "line_id")
@@ -57,14 +79,10 @@ def monthly_summary_refresh(
 ) -> DataFrame:
     """Merge the batch feed, rewriting only the groups of the monthly summary that it touches."""
     warehouse = Warehouse(spark, output_dir)
-    inputs = {
-        accounts.TARGET: lambda: silver.ACCOUNTS.read(spark, source, run_time),
-        transactions.TARGET: lambda: _one_per_id(spark, source, run_time),
-    }
-    warehouse.ensure(inputs)
-    warehouse.ensure(
-        {gold.MONTHLY_SUMMARY: lambda: gold.monthly_summary(*map(warehouse.read, inputs))}
-    )
+    silver.ensure_stored(warehouse, source, run_time, [silver.ACCOUNTS])
+    transactions.ensure_target(warehouse, source, run_time)
+    inputs = map(warehouse.read, (accounts.TARGET, transactions.TARGET))
+    warehouse.ensure({gold.MONTHLY_SUMMARY: lambda: gold.monthly_summary(*inputs)})
     lines = read_extract(spark, source, "transaction_feed")
     transactions.merge_feed(warehouse, source, lines, run_time)
     return refresh.refreshed_summary(warehouse)
@@ -75,7 +93,8 @@ def fraud_alerts_diff(
 ) -> DataFrame:
     """List the alerts that the batch feed raises, withdraws or changes, for investigators."""
     lines = read_extract(spark, source, "transaction_feed")
-    return transactions.alert_changes(*silver.read_all(spark, source, run_time), lines)
+    fraud_rule = silver.rule_of(spark, source)
+    return transactions.alert_changes(*silver.read_all(spark, source, run_time), lines, fraud_rule)
 
 
 def accounts_cdc_merge(
@@ -117,7 +136,7 @@ def fraud_alerts_refresh(
 ) -> DataFrame:
     """Merge both feeds, rewriting only the alerts of the accounts and transactions they name."""
     warehouse = Warehouse(spark, output_dir)
-    warehouse.ensure({transactions.TARGET: lambda: _one_per_id(spark, source, run_time)})
+    transactions.ensure_target(warehouse, source, run_time)
     silver.ensure_stored(warehouse, source, run_time)
     warehouse.ensure({gold.FRAUD_ALERTS: lambda: gold.fraud_alerts(*silver.stored(warehouse))})
     changes = read_extract(spark, source, "account_changes")
@@ -142,7 +161,3 @@ def inactive_account_transactions(spark: SparkSession, source: Source) -> DataFr
         silver.ACCOUNTS.read(spark, source),
         read_extract(spark, source, "account_changes"),
     )
-
-
-def _one_per_id(spark: SparkSession, source: Source, run_time: datetime) -> DataFrame:
-    return silver.TRANSACTIONS.conformed(silver.read_one_per_id(spark, source), run_time)

@@ -4,6 +4,7 @@ A merge refreshes gold first and writes silver last. If it dies in between, its
 pending, and the next run works out the same rows again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from vaultmere.operators.combine import with_defaults
 from vaultmere.operators.joins import matching, prefiltered, skew_join
 from vaultmere.plans.medallion import gold
+from vaultmere.session import concurrently
 from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import Warehouse
 
@@ -24,21 +26,28 @@ class GoldRefresh:
     customers: DataFrame
     accounts: DataFrame
 
-    def rollups(self, owners: DataFrame, transactions: DataFrame) -> None:
-        """Recompute the rows of the customers in `owners` from all their `transactions`."""
+    def stored_ones(self, rollups: Callable, summary: Callable, alerts: Callable) -> None:
+        """Run side by side the refreshes of those gold tables that the warehouse has."""
+        refreshes = zip(gold.TABLES, (rollups, summary, alerts))
+        concurrently(self.warehouse.spark, [do for t, do in refreshes if self.warehouse.exists(t)])
+
+    def rollups(
+        self, owners: DataFrame, activity: DataFrame, add_up: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Recompute the customers in `owners`. `add_up` turns `activity` into `account_totals`."""
         owners = owners.select("customer_id").distinct()
         accounts = self.accounts.select("account_id", "customer_id", "status")
         their_accounts = materialize(skew_join(accounts, owners, "customer_id", "left_semi"))
-        rows = gold.customer_360(
+        rows = gold.rollups_from_totals(
             self.customers.join(owners, "customer_id", "left_semi"),
             their_accounts,
-            prefiltered(transactions, their_accounts, "account_id"),
+            add_up(prefiltered(activity, their_accounts, "account_id")),
         )
         self.warehouse.upsert(gold.CUSTOMER_360, rows)
 
-    def summary(self, outdated_groups: DataFrame, totals: DataFrame) -> None:
+    def summary(self, outdated_groups: DataFrame, totals: DataFrame, touched: bool = True) -> None:
         """Put rows of `monthly_totals` in the place of the outdated accounts and months."""
-        rows = gold.summary_from_totals(self.accounts, totals).withColumn("touched", F.lit(True))
+        rows = gold.summary_from_totals(self.accounts, totals).withColumn("touched", F.lit(touched))
         self.warehouse.upsert(gold.MONTHLY_SUMMARY, rows, replacing=outdated_groups)
 
     def alerts(self, outdated_ids: DataFrame, transactions: DataFrame) -> None:

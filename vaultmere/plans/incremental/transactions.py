@@ -1,7 +1,7 @@
 """Merging new, late and corrected transactions from the batch feed into silver and gold.
 
-Only changed rows are written. Each remembers its feed line, so a line is never applied twice and
-an old line never overwrites a newer one.
+Only the months that gain or lose rows are written again. Each merged row remembers its feed line,
+so a line is never applied twice and an old line never overwrites a newer one.
 """
 
 from datetime import datetime
@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.functions.fraud_rule import STANDARD_RULE
+from vaultmere.functions.fraud_rule import FraudRule
 from vaultmere.functions.money import AMOUNT
 from vaultmere.operators.combine import union_named, with_defaults
 from vaultmere.operators.dedupe import latest_per_key
@@ -19,9 +19,9 @@ from vaultmere.plans.incremental.refresh import GoldRefresh
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
 from vaultmere.sources.extracts import Source
-from vaultmere.sources.feed import parse_lines
-from vaultmere.sources.scratch import materialize, reusable
-from vaultmere.sources.warehouse import Table, Warehouse, months_of
+from vaultmere.sources.feed import named_account, parse_lines
+from vaultmere.sources.scratch import materialize, materialize_noting, reusable
+from vaultmere.sources.warehouse import Table, Warehouse, days_of
 
 TARGET = silver.TRANSACTIONS.table
 REJECTED = Table(
@@ -42,52 +42,94 @@ def merged_transactions(warehouse: Warehouse) -> DataFrame:
     return with_defaults(warehouse.read(TARGET), defaults)
 
 
+def ensure_target(warehouse: Warehouse, source: Source, run_time: datetime) -> None:
+    """Store the source's transactions, one per id, unless the warehouse has transactions."""
+    if not warehouse.exists(TARGET):
+        rows = silver.read_one_per_id(warehouse.spark, source)
+        warehouse.replace(TARGET, silver.TRANSACTIONS.conformed(rows, run_time))
+        silver.note_unique_ids(warehouse)
+
+
 def merge_feed(warehouse: Warehouse, source: Source, lines: DataFrame, run_time: datetime) -> None:
-    """Upsert the feed into silver, and refresh whichever gold tables the warehouse has."""
+    """Upsert the feed into silver, and refresh whichever gold tables the warehouse has.
+
+    Afterwards every id has one row, flagged by the warehouse's own fraud rule. Lines that name an
+    erased account are skipped.
+    """
+    lines = warehouse.without_erased(lines.withColumn("account_id", named_account()))
+    lines, apply = lines.drop("account_id"), partial(_apply, warehouse, source, run_time)
+    if not silver.has_unique_ids(warehouse):
+        copies, is_any = materialize_noting(_repeated(merged_transactions(warehouse)), F.lit(True))
+        if is_any:
+            apply(copies, latest_per_key(copies, TARGET.key, ["line_id", "txn_timestamp"]), False)
+
     incoming = materialize(latest_lines(lines))
     stored = merged_transactions(warehouse).select(
         "transaction_id", "account_id", "txn_timestamp", "amount", "is_flagged", "line_id"
     )
     former = materialize(matching(stored, incoming, TARGET.key))
-    known = former.groupBy(*TARGET.key).agg(
-        F.max("line_id").alias("_applied_line"), F.lit("updated").alias("outcome")
-    )
+    known = former.select(*TARGET.key, "line_id", F.lit("updated"))
     pending = (
-        incoming.join(known, [*TARGET.key], "left")
+        incoming.join(known.toDF(*TARGET.key, "_applied_line", "outcome"), [*TARGET.key], "left")
         .where(F.isnull("_applied_line") | (F.col("line_id") > F.col("_applied_line")))
         .fillna({"outcome": "inserted"})
     )
-    changes = silver.TRANSACTIONS.conformed(pending, run_time, "line_id", "outcome")
-
-    if any(map(warehouse.exists, gold.TABLES)):
-        changes = materialize(changes)
-        customers = silver.CUSTOMERS.current(warehouse, source, run_time)
-        accounts = silver.ACCOUNTS.current(warehouse, source, run_time)
-        replaced = matching(former, changes, TARGET.key)
-        _refresh_gold(GoldRefresh(warehouse, customers, accounts), replaced, changes)
+    entity = silver.transactions_under(silver.stored_rule(warehouse))
+    changes = entity.conformed(pending, run_time, "line_id", "outcome")
     quarantine = partial(warehouse.append_missing, REJECTED, _rejected_lines(lines))
-    concurrently(warehouse.spark, [quarantine, partial(warehouse.upsert, TARGET, changes)])
+    concurrently(warehouse.spark, [quarantine, partial(apply, former, changes, True)])
+    silver.note_unique_ids(warehouse)
+
+
+def _repeated(stored: DataFrame) -> DataFrame:
+    repeated_ids = stored.groupBy(*TARGET.key).count().where("count > 1")
+    return matching(stored, materialize(repeated_ids), TARGET.key)
 
 
 def _rejected_lines(lines: DataFrame) -> DataFrame:
     rejected = silver.TRANSACTIONS.rejected(parse_lines(lines).where(F.isnotnull("well_formed")))
     reasons = F.when(F.col("well_formed"), F.col("reasons")).otherwise("malformed_line")
-    return rejected.select("line_id", "file_name", "raw_line", reasons.alias("reasons"))
+    account = named_account().alias("account_id")
+    return rejected.select("line_id", "file_name", "raw_line", account, reasons.alias("reasons"))
+
 
+def _apply(
+    warehouse: Warehouse,
+    source: Source,
+    run_time: datetime,
+    former: DataFrame,
+    changes: DataFrame,
+    from_feed: bool,
+) -> None:
+    """Store `changes`, and redo the customers, months and alerts that gain or lose a row by them.
 
-def _refresh_gold(refresh: GoldRefresh, replaced: DataFrame, changes: DataFrame) -> None:
-    """Redo the customers, months and alerts that lose a `replaced` row or gain one of `changes`."""
-    warehouse = refresh.warehouse
-    if warehouse.exists(gold.CUSTOMER_360):
+    `former` holds at least the stored rows that have the ids of the changes.
+    """
+    changes, is_any = materialize_noting(changes, F.lit(True))
+    if is_any and any(map(warehouse.exists, gold.TABLES)):
+        customers = silver.CUSTOMERS.current(warehouse, source, run_time)
+        accounts = silver.ACCOUNTS.current(warehouse, source, run_time)
+        refresh = GoldRefresh(warehouse, customers, accounts)
+        _refresh_gold(refresh, matching(former, changes, TARGET.key), changes, from_feed)
+    if is_any:
+        warehouse.upsert(TARGET, changes)
+
+
+def _refresh_gold(
+    refresh: GoldRefresh, replaced: DataFrame, changes: DataFrame, from_feed: bool
+) -> None:
+    def rollups() -> None:
         touched = replaced.select("account_id").union(changes.select("account_id")).distinct()
-        kept = without(silver.TRANSACTIONS.stored(warehouse), changes, TARGET.key)
+        kept = without(silver.TRANSACTIONS.stored(refresh.warehouse), changes, TARGET.key)
         owners = reusable(refresh.accounts.join(touched, "account_id").select("customer_id"))
-        refresh.rollups(owners, kept.union(changes.select(*kept.columns)))
-    if warehouse.exists(gold.MONTHLY_SUMMARY):
+        refresh.rollups(owners, kept.union(changes.select(*kept.columns)), gold.account_totals)
+
+    def summary() -> None:
         differences = _monthly_differences(replaced, changes)
-        refresh.summary(differences, _totals_after(warehouse, differences))
-    if warehouse.exists(gold.FRAUD_ALERTS):
-        refresh.alerts(changes.select("transaction_id"), changes)
+        refresh.summary(differences, _totals_after(refresh.warehouse, differences), from_feed)
+
+    alerts = partial(refresh.alerts, changes.select("transaction_id"), changes)
+    refresh.stored_ones(rollups, summary, alerts)
 
 
 def _monthly_differences(replaced: DataFrame, changes: DataFrame) -> DataFrame:
@@ -103,7 +145,7 @@ def _totals_after(warehouse: Warehouse, differences: DataFrame) -> DataFrame:
     Only those groups' months are read, and they are added up before they meet anything else.
     """
     group = [*gold.MONTHLY_SUMMARY.key]
-    stored = warehouse.read(TARGET, months=months_of(differences, "txn_month"))
+    stored = warehouse.read(TARGET, periods=days_of(differences, "txn_month"))
     return (
         gold.monthly_totals(stored)
         .join(differences, group, "left_semi")
@@ -115,7 +157,11 @@ def _totals_after(warehouse: Warehouse, differences: DataFrame) -> DataFrame:
 
 
 def alert_changes(
-    customers: DataFrame, accounts: DataFrame, transactions: DataFrame, lines: DataFrame
+    customers: DataFrame,
+    accounts: DataFrame,
+    transactions: DataFrame,
+    lines: DataFrame,
+    fraud_rule: FraudRule,
 ) -> DataFrame:
     """The alerts that merging the feed would raise, withdraw or change.
 
@@ -124,7 +170,7 @@ def alert_changes(
     incoming = materialize(latest_lines(lines)).drop("line_id")
     former = silver.one_per_id(matching(transactions, incoming, TARGET.key))
     versions = union_named("side", {"old": former.select(*incoming.columns), "new": incoming})
-    flagged = reusable(versions.withColumns(STANDARD_RULE.flags()).where("is_flagged"))
+    flagged = reusable(versions.withColumns(fraud_rule.flags()).where("is_flagged"))
     alerts = skew_join(flagged, gold.account_owners(customers, accounts), "account_id")
 
     alert = F.struct(

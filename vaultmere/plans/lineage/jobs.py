@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultmere.plans.governance.tags import pii_tables
-from vaultmere.plans.lineage import dependencies
+from vaultmere.plans.lineage import columns, dependencies
 from vaultmere.settings import CATALOG
 from vaultmere.sources.extracts import Source, read_extract
 
@@ -32,3 +32,9 @@ def pii_propagation(spark: SparkSession, source: Source) -> DataFrame:
 def lineage_build_order(spark: SparkSession, source: Source) -> DataFrame:
     """Work out in which order tables must be rebuilt, and which of them form circles."""
     return dependencies.build_order(read_extract(spark, source, "table_lineage"))
+
+
+def column_lineage_masking_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Follow masked columns downstream, to find the copies of them that have lost their mask."""
+    lineage = read_extract(spark, source, "column_lineage")
+    return columns.masking_gaps(lineage, read_extract(spark, source, "catalog_columns"))

@@ -6,20 +6,20 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.functions.fraud_rule import STANDARD_RULE, FraudRule
+from vaultmere.functions.fraud_rule import FraudRule
 from vaultmere.functions.money import GRAND_TOTAL
-from vaultmere.operators.combine import union_all
+from vaultmere.operators.combine import union_all, union_named
 from vaultmere.plans.audit import activity
 from vaultmere.plans.governance import grants, policies, serving, tags
 from vaultmere.plans.lineage import dependencies
 from vaultmere.plans.medallion import bronze, gold, silver
 from vaultmere.plans.quality import checks, gate
 from vaultmere.settings import CATALOG, RUN_TIME
-from vaultmere.sources.catalog import Catalog
-from vaultmere.sources.extracts import Source, read_extract
+from vaultmere.sources.extracts import SCHEMAS, Source, read_extract
+from vaultmere.sources.literals import literal_table
 from vaultmere.sources.run_log import FAILED, SKIPPED, SUCCEEDED, Run
 from vaultmere.sources.warehouse import Table, Warehouse
 
@@ -30,6 +30,8 @@ LINEAGE_REPORT = Table("governance", "lineage_recent", "Latest writes into the b
 TAG_REPORT = Table("governance", "column_tags_report", "Tags on the bank's columns.")
 PRIVILEGE_REPORT = Table("governance", "privileges_report", "Grants in the bank's catalog.")
 
+STAGES = ("setup", "bronze", "silver", "gold", "governance", "quality", "reports")
+
 DATA_TABLES = {
     "bronze": bronze.TABLES,
     "silver": tuple(entity.table for entity in silver.ENTITIES),
@@ -50,6 +52,7 @@ ALL_TABLES = (
     PRIVILEGE_REPORT,
 )
 
+_CLASSIFIED_TABLES = (silver.CUSTOMERS.table, gold.CUSTOMER_360)
 _AMOUNT_COLUMNS = ("amount", "total_amount", "total_txn_amount")
 
 
@@ -58,20 +61,25 @@ class BatchJob:
     """Seven stages that hand data on only through stored tables, so any can be the first to run.
 
     With `strict`, a broken constraint fails the silver stage instead of quarantining the row.
-    `owner` is granted full access besides the roles. `schema_prefix` names the SQL schemas.
+    `owner` is granted full access besides the roles. `schema_prefix` names the SQL schemas. That
+    and the `fraud_rule` stay as the warehouse has them unless they are given. Without
+    `catalog_extracts`, the tags, grants, audit log and lineage of the wider catalog are not read.
     """
 
     warehouse: Warehouse
     source: Source
     run_time: datetime = RUN_TIME
     catalog: str = CATALOG
-    fraud_rule: FraudRule = STANDARD_RULE
+    fraud_rule: FraudRule | None = None
     strict: bool = False
     owner: str | None = None
     schema_prefix: str | None = None
+    catalog_extracts: bool = True
 
-    def run(self, *, resume: bool = False, take_over: bool = False) -> Run:
-        """Run the stages in order, recording each outcome. An error skips all later stages.
+    def run(
+        self, only: Collection[str] = STAGES, *, resume: bool = False, take_over: bool = False
+    ) -> Run:
+        """Run all or `only` some stages in order, recording each outcome. An error skips the rest.
 
         `resume` leaves out the stages that the previous run finished, if it had the same
         settings. `take_over` goes ahead although the previous run never ended.
@@ -80,12 +88,12 @@ class BatchJob:
         folder = self.warehouse.folder
         with Run.start(folder, self._settings(), resume=resume, take_over=take_over) as run:
             finished = run.finished_stages()
-            pending = [name for name in stages if name not in finished]
+            pending = [name for name in stages if name in only and name not in finished]
             for at, name in enumerate(pending):
                 log.info("run %d: stage %s", run.number, name)
                 try:
                     run.check_not_taken_over()
-                    self._sql_catalog().publish(stages[name]())
+                    stages[name]()
                 except BaseException as error:
                     run.record(name, FAILED, repr(error))
                     for later in pending[at + 1 :]:
@@ -94,67 +102,65 @@ class BatchJob:
                 run.record(name, SUCCEEDED)
         return run
 
-    def _stages(self) -> dict[str, Callable[[], Collection[Table]]]:
-        """Each stage returns the tables it wrote."""
-        return {
-            "setup": self._set_up,
-            "bronze": self._land_extracts,
-            "silver": self._load_silver,
-            "gold": self._build_gold,
-            "governance": self._apply_governance,
-            "quality": self._check_quality,
-            "reports": self._write_reports,
-        }
+    def _stages(self) -> dict[str, Callable[[], None]]:
+        actions = (
+            self._set_up,
+            self._land_extracts,
+            self._load_silver,
+            self._build_gold,
+            self._apply_governance,
+            self._check_quality,
+            self._write_reports,
+        )
+        return dict(zip(STAGES, actions, strict=True))
 
-    def _set_up(self) -> Collection[Table]:
-        self._sql_catalog().create_layers()
-        return ()
+    def _set_up(self) -> None:
+        self.warehouse.set_up(self.schema_prefix)
 
-    def _land_extracts(self) -> Collection[Table]:
-        return bronze.land(self.warehouse, self.source)
+    def _land_extracts(self) -> None:
+        bronze.land(self.warehouse, self.source)
 
-    def _load_silver(self) -> Collection[Table]:
-        entities = silver.entities_under(self.fraud_rule)
-        raw = {entity: self.warehouse.read(entity.raw_table) for entity in entities}
+    def _load_silver(self) -> None:
+        raw = {entity: self.warehouse.read(entity.raw_table) for entity in silver.ENTITIES}
         if self.strict:
-            gate.strict_load(self.warehouse, raw, self.run_time).raise_if_blocked()
+            gate.strict_load(self.warehouse, raw, self.run_time, self.fraud_rule).raise_if_blocked()
         else:
-            silver.load(self.warehouse, raw, self.run_time)
-        return [table for entity in entities for table in (entity.table, entity.quarantine)]
+            silver.load(self.warehouse, raw, self.run_time, self.fraud_rule)
 
-    def _build_gold(self) -> Collection[Table]:
-        return self.warehouse.replace_all(gold.build_all(*silver.stored(self.warehouse)))
+    def _build_gold(self) -> None:
+        self.warehouse.replace_all(gold.build_all(*silver.stored(self.warehouse)))
 
-    def _apply_governance(self) -> Collection[Table]:
-        tag_policy = tags.policy_tags(self._extract("catalog_columns"), self.catalog)
+    def _apply_governance(self) -> None:
+        spark = self.warehouse.spark
+        own_columns = tags.personal_columns_of(spark, self.catalog, _CLASSIFIED_TABLES)
+        columns = self._extract("catalog_columns").select(own_columns.columns).union(own_columns)
+        tag_policy = tags.policy_tags(columns, self.catalog)
         merged_tags = tags.merge(self._extract("catalog_tags"), tag_policy)
-        grant_policy = grants.policy_grants(self.warehouse.spark, self.catalog, self.owner)
+        grant_policy = grants.policy_grants(spark, self.catalog, self.owner)
         merged_grants = grants.merge(self._extract("catalog_grants"), grant_policy, self.catalog)
         policies.bind(self.warehouse, serving.GOLD_POLICIES)
-        recorded = self.warehouse.replace_all(
+        self.warehouse.replace_all(
             {tags.TAGS: merged_tags.drop("outcome"), grants.GRANTS: merged_grants.drop("outcome")}
         )
-        return [policies.BINDINGS, *recorded]
 
-    def _check_quality(self) -> Collection[Table]:
+    def _check_quality(self) -> None:
         results = checks.run_checks(*silver.stored(self.warehouse), self.run_time)
-        return self.warehouse.replace_all({checks.DQ_RESULTS: results})
+        self.warehouse.replace(checks.DQ_RESULTS, results)
 
-    def _write_reports(self) -> Collection[Table]:
+    def _write_reports(self) -> None:
         reports = {
             AUDIT_REPORT: (activity.recent_events, self._extract("audit_log")),
             LINEAGE_REPORT: (dependencies.recent_writes, self._extract("table_lineage")),
             TAG_REPORT: (tags.column_report, self.warehouse.read(tags.TAGS)),
             PRIVILEGE_REPORT: (grants.report, self.warehouse.read(grants.GRANTS)),
         }
-        return self.warehouse.replace_all(
+        self.warehouse.replace_all(
             {table: report(rows, self.catalog) for table, (report, rows) in reports.items()}
         )
 
-    def _sql_catalog(self) -> Catalog:
-        return Catalog(self.warehouse, self.schema_prefix)
-
     def _extract(self, name: str) -> DataFrame:
+        if not self.catalog_extracts:
+            return literal_table(self.warehouse.spark, [], SCHEMAS[name])
         return read_extract(self.warehouse.spark, self.source, name)
 
     def _settings(self) -> dict[str, str]:
@@ -162,6 +168,33 @@ class BatchJob:
         return {name: str(value) for name, value in settings.items() if name != "warehouse"}
 
 
+def ensure_built(warehouse: Warehouse, source: Source, run_time: datetime) -> None:
+    """Run the batch job unless the warehouse has all its tables."""
+    if not all(map(warehouse.exists, ALL_TABLES)):
+        BatchJob(warehouse, source, run_time).run()
+
+
+def key_figures(warehouse: Warehouse, name: str) -> DataFrame:
+    """Per `table_name` and `measure`: rows, amounts and flags in silver and gold, and checks."""
+
+    def measures(columns: Collection[str]) -> dict[str, Column]:
+        found = {"row_count": F.count("*")}
+        found |= {"amount_total": F.sum(amount) for amount in _AMOUNT_COLUMNS if amount in columns}
+        for flags in {"is_flagged", "flagged_txn_count"}.intersection(columns):
+            found["flagged_count"] = F.zeroifnull(F.sum(F.col(flags).cast("bigint")))
+        return found
+
+    def figures(table: Table) -> DataFrame:
+        rows = warehouse.read(table)
+        if table == checks.DQ_RESULTS:
+            return rows.select("check_name", F.col("metric_value").cast(GRAND_TOTAL))
+        values = (value.cast(GRAND_TOTAL).alias(n) for n, value in measures(rows.columns).items())
+        return rows.agg(*values).unpivot([], None, "measure", name)
+
+    tables = chain(*(DATA_TABLES[stage] for stage in ("silver", "gold", "quality")))
+    return union_named("table_name", {t.name: figures(t).toDF("measure", name) for t in tables})
+
+
 def inventory(warehouse: Warehouse, run: Run) -> DataFrame:
     """Read each data table back: its rows, its total amount and the run that finished it."""
     finished_in = run.finished_stages()

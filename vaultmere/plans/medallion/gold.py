@@ -24,6 +24,8 @@ MONTHLY_SUMMARY = Table(
     "monthly_transaction_summary",
     "Number and value of transactions per account and UTC month. No personal data.",
     key=("account_id", "txn_month"),
+    time_column="txn_month",
+    internal=("touched",),
 )
 FRAUD_ALERTS = Table(
     "gold",
@@ -96,8 +98,19 @@ def combined_totals() -> list[Column]:
 
 def customer_360(customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """One row per customer, even without accounts or transactions: profile and activity totals."""
+    return rollups_from_totals(customers, accounts, account_totals(transactions))
+
+
+def account_totals(transactions: DataFrame, *further_keys: Column) -> DataFrame:
+    """`activity_totals` and `last_txn_at` per account, known or not."""
     last_txn_at = F.max("txn_timestamp").alias("last_txn_at")
-    per_account = transactions.groupBy("account_id").agg(*activity_totals(), last_txn_at)
+    return transactions.groupBy("account_id", *further_keys).agg(*activity_totals(), last_txn_at)
+
+
+def rollups_from_totals(
+    customers: DataFrame, accounts: DataFrame, per_account: DataFrame
+) -> DataFrame:
+    """The rows of `customer_360`, given the `account_totals` of at least these accounts."""
     per_customer = (
         accounts.join(per_account, "account_id", "left")
         .groupBy("customer_id")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultmere.operators.combine import union_all
 from vaultmere.plans.medallion import bronze, gold, silver
-from vaultmere.plans.medallion.batch import BatchJob, inventory
+from vaultmere.plans.medallion.batch import STAGES, BatchJob, inventory
+from vaultmere.plans.medallion.dictionary import data_dictionary
 from vaultmere.settings import RUN_TIME
-from vaultmere.sources.catalog import Catalog
 from vaultmere.sources.extracts import Source
 from vaultmere.sources.warehouse import Table, Warehouse
 
@@ -61,13 +61,25 @@ def medallion_restart(
     return inventory(warehouse, BatchJob(warehouse, source, run_time).run(resume=True))
 
 
+def warehouse_data_dictionary(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Run the stages one by one, and list the columns, comments, tags and masks that they leave."""
+    warehouse = Warehouse(spark, output_dir)
+    for stage in STAGES[: STAGES.index("reports")]:
+        on_its_own = Warehouse(spark, warehouse.folder.location)
+        BatchJob(on_its_own, source, run_time, catalog_extracts=False).run([stage])
+    return data_dictionary(warehouse)
+
+
 def bronze_ingest(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Set up the layers, land the three extracts unchanged, and count the nulls per column."""
     warehouse = Warehouse(spark, output_dir)
-    catalog = Catalog(warehouse)
-    catalog.create_layers()
+    warehouse.set_up()
     landed = bronze.land(warehouse, source)
-    catalog.publish(landed)
     return union_all(bronze.null_census(table.name, rows) for table, rows in landed.items())
 
 

@@ -1,7 +1,8 @@
 """The silver layer: one version per customer and account, typed, constrained and fraud-flagged."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -14,6 +15,7 @@ from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.plans.medallion import bronze
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources.extracts import SCHEMAS, Loaded, Source, read_extract
+from vaultmere.sources.scratch import reusable
 from vaultmere.sources.warehouse import Table, Warehouse
 
 ACTIVE, DORMANT, CLOSED = "ACTIVE", "DORMANT", "CLOSED"
@@ -31,6 +33,11 @@ TRANSACTION_COLUMNS = (
 )
 """What the source system says about a transaction; the other silver columns are derived."""
 
+FLAG_COLUMNS = ("is_foreign", "is_high_value", "is_flagged", "flagged_reason")
+
+_RULE_SETTING = "fraud_rule"
+_UNIQUE_SETTING = "version_with_unique_transaction_ids"
+
 
 @dataclass(frozen=True)
 class Entity:
@@ -93,11 +100,21 @@ class Entity:
         """The candidates that break no rule, as silver rows."""
         return self.conformed(self.candidates(raw).where(self.is_valid(run_time)), run_time)
 
+    def examined(self, raw: DataFrame) -> DataFrame:
+        """From one scan, the candidates and the rows without a key."""
+        if not self.latest_by:
+            return raw
+        # Each different row without a key is a group of its own, and gets its copies back.
+        keyless = F.when(F.isnull(self.key), F.struct("*"))
+        keys, copies = [self.key, "_keyless"], F.count("*").cast("int").alias("_copies")
+        latest = latest_per_key(raw.withColumn("_keyless", keyless), keys, [self.latest_by], copies)
+        times = F.when(F.isnull(self.key), F.col("_copies")).otherwise(1)
+        repeats = F.array_repeat(F.lit(0), times)
+        return latest.withColumn("_copies", F.explode(repeats)).select(*raw.columns)
+
     def rejected(self, raw: DataFrame, run_time: datetime = RUN_TIME) -> DataFrame:
         """The rows without a key and the candidates that break a rule, with their `reasons`."""
-        if self.latest_by:
-            raw = self.candidates(raw).union(raw.where(F.isnull(self.key)))
-        return violations(raw, self.rules(run_time))
+        return violations(self.examined(raw), self.rules(run_time))
 
     def conformed(self, valid: DataFrame, run_time: datetime, *extra: str) -> DataFrame:
         """Clean, stamp and type rows that break no rule, keeping any `extra` columns."""
@@ -143,7 +160,13 @@ CUSTOMERS = Entity(
 )
 ACCOUNTS = Entity(
     raw_table=bronze.ACCOUNTS,
-    table=Table("silver", "accounts", "Latest valid record per account.", ("account_id",)),
+    table=Table(
+        "silver",
+        "accounts",
+        "Latest valid record per account.",
+        key=("account_id",),
+        internal=("changed_at", "last_change_id"),
+    ),
     schema=SCHEMAS["accounts_raw"],
     rules=_account_rules,
     latest_by="open_date",
@@ -157,6 +180,7 @@ TRANSACTIONS = Entity(
         "Valid transactions with the verdict of the fraud rule.",
         key=("transaction_id",),
         time_column="txn_timestamp",
+        internal=("line_id", "outcome"),
     ),
     schema="""
         transaction_id bigint, account_id bigint, txn_timestamp timestamp, amount decimal(12,2),
@@ -169,20 +193,45 @@ TRANSACTIONS = Entity(
 ENTITIES = (CUSTOMERS, ACCOUNTS, TRANSACTIONS)
 
 
-def entities_under(fraud_rule: FraudRule) -> tuple[Entity, Entity, Entity]:
-    """The three entities, with transactions flagged by the given rule."""
-    return CUSTOMERS, ACCOUNTS, replace(TRANSACTIONS, derived=fraud_rule.flags)
+def stored_rule(warehouse: Warehouse) -> FraudRule:
+    """The fraud rule that the warehouse was built with, and that all its transactions follow."""
+    return FraudRule(**json.loads(warehouse.setting(_RULE_SETTING) or "{}"))
+
+
+def rule_of(spark: SparkSession, source: Source) -> FraudRule:
+    """The fraud rule that the source's silver transactions follow."""
+    is_stored = isinstance(source, Loaded)
+    return stored_rule(Warehouse(spark, source.warehouse_dir)) if is_stored else STANDARD_RULE
+
+
+def transactions_under(fraud_rule: FraudRule) -> Entity:
+    """The transactions, flagged by the given rule."""
+    return replace(TRANSACTIONS, derived=fraud_rule.flags)
 
 
 def load(
-    warehouse: Warehouse, raw: Mapping[Entity, DataFrame], run_time: datetime
+    warehouse: Warehouse,
+    raw: Mapping[Entity, DataFrame],
+    run_time: datetime,
+    fraud_rule: FraudRule | None = None,
 ) -> dict[Table, DataFrame]:
-    """Replace the silver table and the quarantine of each entity, and return the stored copies."""
-    contents = {}
+    """Replace the silver table and the quarantine of each entity, and return the stored copies.
+
+    Transactions are flagged by `fraud_rule`, which the warehouse remembers, or by its earlier one.
+    """
+    fraud_rule, contents = fraud_rule or stored_rule(warehouse), {}
     for entity, rows in raw.items():
-        contents[entity.table] = entity.accepted(rows, run_time)
-        contents[entity.quarantine] = entity.rejected(rows, run_time)
-    return warehouse.replace_all(contents)
+        examined = entity.examined(warehouse.without_erased(rows))
+        # Picking versions takes a shuffle, which is done once. A scan is cheaper to repeat.
+        examined = reusable(examined) if entity.latest_by else examined
+        typing = transactions_under(fraud_rule) if entity == TRANSACTIONS else entity
+        valid = examined.where(entity.is_valid(run_time))
+        contents[entity.table] = typing.conformed(valid, run_time)
+        contents[entity.quarantine] = violations(examined, entity.rules(run_time))
+    stored_copies = warehouse.replace_all(contents)
+    if TRANSACTIONS in raw:
+        warehouse.remember(_RULE_SETTING, json.dumps(asdict(fraud_rule)))
+    return stored_copies
 
 
 def ensure_stored(
@@ -210,12 +259,24 @@ def one_per_id(transactions: DataFrame, through: str = "country") -> DataFrame:
     order, so later columns cannot change them. With all columns come the fraud flags too.
     """
     columns = TRANSACTION_COLUMNS[: TRANSACTION_COLUMNS.index(through) + 1]
-    copies = F.count("*").alias("copy_count")
-    latest = latest_per_key(transactions.select(*columns), columns[:1], ["txn_timestamp"], copies)
-    flags = STANDARD_RULE.flags() if columns == TRANSACTION_COLUMNS else {}
-    return latest.withColumns(flags).select(*columns, *flags, "copy_count")
+    flags = FLAG_COLUMNS if columns == TRANSACTION_COLUMNS else ()
+    rows, copies = transactions.select(*columns, *flags), F.count("*").alias("copy_count")
+    return latest_per_key(rows, columns[:1], ["txn_timestamp"], copies)
 
 
 def read_one_per_id(spark: SparkSession, source: Source) -> DataFrame:
-    """`one_per_id` of the source's silver transactions."""
-    return one_per_id(TRANSACTIONS.read(spark, source))
+    """`one_per_id` of the source's silver transactions, as stored if a merge has left them so."""
+    rows = TRANSACTIONS.read(spark, source)
+    if isinstance(source, Loaded) and has_unique_ids(Warehouse(spark, source.warehouse_dir)):
+        return rows.drop("_ingested_at").withColumn("copy_count", F.lit(1).cast("bigint"))
+    return one_per_id(rows)
+
+
+def has_unique_ids(warehouse: Warehouse) -> bool:
+    """Tell whether nothing was written to the transactions since `note_unique_ids`."""
+    return warehouse.setting(_UNIQUE_SETTING) == warehouse.version(TRANSACTIONS.table)
+
+
+def note_unique_ids(warehouse: Warehouse) -> None:
+    """Remember that the stored transactions now have one row per id."""
+    warehouse.remember(_UNIQUE_SETTING, warehouse.version(TRANSACTIONS.table))

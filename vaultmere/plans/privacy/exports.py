@@ -13,7 +13,7 @@ from vaultmere.sources.synthetic import made_up_account, made_up_payment, made_u
 from vaultmere.sources.warehouse import Table
 
 PSEUDONYMIZED = Table(
-    "exports", "pseudonymized_transactions", "Transactions with tokens in place of ids."
+    "exports", "pseudonymized_export", "Transactions with tokens in place of ids."
 )
 TEST_CUSTOMERS = Table("exports", "customers_test_copy", "Real customer ids with made-up people.")
 TEST_ACCOUNTS = Table("exports", "accounts_test_copy", "Real account ids with made-up details.")
@@ -21,10 +21,16 @@ TEST_TRANSACTIONS = Table(
     "exports", "transactions_test_copy", "Real transaction ids with made-up payments."
 )
 DOSSIERS = Table(
-    "exports", "customer_dossiers", "One unmasked JSON line per customer.", file_format="json"
+    "exports", "customer_dossier_export", "One unmasked JSON line per customer.", file_format="json"
 )
 
 
+def id_tokens(secret: str) -> dict[str, Column]:
+    """The `customer_token` and the `account_token` that stand for a row's two ids."""
+    kinds = ("customer", "account")
+    return {f"{kind}_token": token(F.col(f"{kind}_id"), kind, secret) for kind in kinds}
+
+
 def pseudonymize(
     customers: DataFrame, accounts: DataFrame, transactions: DataFrame, secret: str
 ) -> DataFrame:
@@ -34,8 +40,7 @@ def pseudonymize(
     """
     owners = gold.account_owners(customers, accounts, "dob", "state", "risk_segment").select(
         "account_id",
-        token(F.col("customer_id"), "customer", secret).alias("customer_token"),
-        token(F.col("account_id"), "account", secret).alias("account_token"),
+        *(value.alias(name) for name, value in id_tokens(secret).items()),
         F.year("dob").alias("birth_year"),
         "state",
         "risk_segment",

@@ -1,18 +1,24 @@
 """Entry points of the privacy jobs."""
 
 import os
+import secrets
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmere.operators.combine import union_named
 from vaultmere.plans.governance import tags
-from vaultmere.plans.medallion import gold, silver
+from vaultmere.plans.medallion import batch, gold, silver
 from vaultmere.plans.privacy import discovery, exports, retention
+from vaultmere.session import concurrently
 from vaultmere.settings import CATALOG, RUN_TIME
 from vaultmere.sources.extracts import Source, read_extract
+from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import Warehouse
+from vaultmere.streaming import jobs as streams
+from vaultmere.streaming.transactions import ALERTS, SEPARATE_SILVER
 
 SECRET_VARIABLE = "VAULTMERE_TOKEN_SECRET"
 
@@ -67,10 +73,7 @@ def pseudonymized_export(
     The secret comes from the argument or from `VAULTMERE_TOKEN_SECRET`. It has no default,
     because anyone who knows it can trace tokens by trying all ids.
     """
-    secret = secret or os.environ.get(SECRET_VARIABLE)
-    if not secret:
-        raise MissingSecretError(f"pass a secret or set {SECRET_VARIABLE}")
-    export = exports.pseudonymize(*silver.read_all(spark, source, run_time), secret)
+    export = exports.pseudonymize(*silver.read_all(spark, source, run_time), _required(secret))
     return Warehouse(spark, output_dir).replace(exports.PSEUDONYMIZED, export)
 
 
@@ -129,4 +132,54 @@ def retention_purge(
     silver.ensure_stored(warehouse, source, run_time)
     gold_rows = gold.build_all(*silver.stored(warehouse))
     warehouse.replace_all({t: rows for t, rows in gold_rows.items() if not warehouse.exists(t)})
-    return retention.purge(warehouse, run_time)
+    erased = retention.record_due(warehouse, run_time)
+    tables = [table for table in warehouse.tables() if table.layer in ("silver", "gold")]
+    retention.remove_traces(warehouse, tables)
+    return erased
+
+
+def erasure_verification(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    secret: str | None = None,
+) -> DataFrame:
+    """Erase due customers from every table, load again, and count their traces before and after.
+
+    Tables that `output_dir` lacks are built first. The secret must be that of the pseudonymized
+    export there; a warehouse that lasts only for this run gets a random one.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    secret = _required(secret if output_dir else secret or secrets.token_hex())
+    batch.ensure_built(warehouse, source, run_time)
+    builders = {
+        SEPARATE_SILVER: partial(streams.stream_silver_transactions, target=SEPARATE_SILVER),
+        ALERTS: streams.stream_fraud_alerts,
+        exports.DOSSIERS: customer_dossier_export,
+        exports.PSEUDONYMIZED: partial(pseudonymized_export, secret=secret),
+    }
+    arguments = spark, source, warehouse.folder.location, run_time
+    missing = (build for table, build in builders.items() if not warehouse.exists(table))
+    concurrently(spark, [partial(build, *arguments) for build in missing])
+
+    layered = (t for layer in ("bronze", "silver", "gold") for t in batch.DATA_TABLES[layer])
+    reported = {(table.layer, table.name): table for table in layered}
+    reported |= {("quarantine", entity.table.name): entity.quarantine for entity in silver.ENTITIES}
+    reported |= {(table.layer.removesuffix("s"), table.name): table for table in builders}
+    search = partial(retention.search_for_traces, warehouse, reported, secret)
+
+    retention.record_due(warehouse, run_time)
+    before = materialize(search("before"))
+    retention.remove_traces(warehouse, warehouse.tables(), secret)
+    if left := search("left").where("traces_left > 0").first():
+        raise RuntimeError(f"erased customers remain in {left.layer} table {left.table_name}")
+    batch.BatchJob(warehouse, source, run_time).run()
+    report = before.join(search("after"), ["layer", "table_name"])
+    return warehouse.replace(retention.VERIFICATION, report)
+
+
+def _required(secret: str | None) -> str:
+    if not (secret := secret or os.environ.get(SECRET_VARIABLE)):
+        raise MissingSecretError(f"pass a secret or set {SECRET_VARIABLE}")
+    return secret

@@ -1,29 +1,31 @@
-"""Erasing former customers from the silver and gold tables once their retention period is over."""
+"""Erasing former customers once their retention period is over, and proving that they are gone.
+
+The ids are recorded first. From then on no write to the warehouse stores a row that names one, so
+a load or merge cannot bring them back, and an interrupted erasure is completed by the next.
+"""
 
 import logging
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmere.operators.combine import union_all
 from vaultmere.operators.joins import matching, without
-from vaultmere.plans.medallion import gold, silver
-from vaultmere.sources.scratch import materialize
-from vaultmere.sources.warehouse import Table, Warehouse
+from vaultmere.plans.medallion import silver
+from vaultmere.plans.privacy.exports import id_tokens
+from vaultmere.session import concurrently
+from vaultmere.sources.warehouse import DELETED, ERASED_IDS, ERASURE_LOG, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 RETENTION = timedelta(days=90)
-ERASURE_LOG = Table(
-    "governance",
-    "erasure_log",
-    "Which customers were erased and how much went with them. No personal data.",
-    key=("customer_id", "purged_at"),
+VERIFICATION = Table(
+    "governance", "erasure_verification", "Rows and traces of erased customers in each table."
 )
 
-_BY_CUSTOMER = (silver.CUSTOMERS.table, gold.CUSTOMER_360, gold.FRAUD_ALERTS)
-_BY_ACCOUNT = (silver.TRANSACTIONS.table, gold.MONTHLY_SUMMARY, gold.FRAUD_ALERTS)
-
 
 def due_for_erasure(
     customers: DataFrame, accounts: DataFrame, transactions: DataFrame, cutoff: datetime
@@ -47,34 +49,69 @@ def due_for_erasure(
     return due.join(customers.select("customer_id"), "customer_id")
 
 
-def purge(warehouse: Warehouse, run_time: datetime, retention: timedelta = RETENTION) -> DataFrame:
-    """Erase the customers who are due at `run_time`, and return that run time's erasure log.
-
-    The log is written first and the accounts go last, so an interrupted purge is completed by
-    running it again with the same run time. Tables are rewritten rather than marked, and the
-    older folders that this run wrote are removed; those of earlier runs are named in a warning.
-    """
+def record_due(
+    warehouse: Warehouse, run_time: datetime, retention: timedelta = RETENTION
+) -> DataFrame:
+    """Log the customers who are due at `run_time`, record their ids, and return that time's log."""
     customers, accounts, transactions = silver.stored(warehouse)
     due = due_for_erasure(customers, accounts, transactions, run_time - retention)
-    warehouse.append_missing(ERASURE_LOG, due.withColumn("purged_at", F.lit(run_time)))
+    due = warehouse.without_erased(due).withColumn("purged_at", F.lit(run_time))
+    warehouse.append_missing(ERASURE_LOG, due)
     erased = warehouse.read(ERASURE_LOG).where(F.col("purged_at") == run_time).drop("purged_at")
+    ids = matching(accounts, erased, "customer_id").select(*ERASED_IDS.key)
+    warehouse.append_missing(ERASED_IDS, ids)
+    return erased
 
-    erased_accounts = materialize(matching(accounts, erased, "customer_id").select("account_id"))
-    if erased_accounts.isEmpty():
-        return erased
-
-    remaining = {table: warehouse.read(table) for table in {*_BY_CUSTOMER, *_BY_ACCOUNT}}
-    for table in _BY_CUSTOMER:
-        remaining[table] = without(remaining[table], erased, "customer_id")
-    for table in _BY_ACCOUNT:
-        remaining[table] = without(remaining[table], erased_accounts, "account_id")
-    warehouse.replace_all(remaining)
-    # Deleted accounts keep their markers, so that a late change cannot bring them back.
-    all_accounts = warehouse.read(silver.ACCOUNTS.table, with_deleted=True)
-    warehouse.replace(silver.ACCOUNTS.table, without(all_accounts, erased_accounts, "account_id"))
-
-    for table in (*remaining, silver.ACCOUNTS.table):
+
+def remove_traces(warehouse: Warehouse, tables: Iterable[Table], secret: str | None = None) -> None:
+    """Rewrite those of the tables that name an erased id or, given the `secret`, its token.
+
+    Their SQL views follow at once. Of their older folders, those that this run wrote are removed.
+    Those of earlier runs are not this run's to remove, and are named in a warning.
+    """
+
+    def clean(table: Table) -> None:
+        rows = warehouse.read(table)
+        if _census(warehouse, rows, secret).first().traces:
+            # Deleted keys keep their markers, so that a late change cannot bring them back.
+            marked = warehouse.read(table, with_deleted=True)
+            rows = rows if marked.where(DELETED).isEmpty() else marked
+            warehouse.replace(table, _without_tokens(warehouse, rows, secret))
         warehouse.remove_own_superseded(table)
         for folder in warehouse.superseded(table):
-            log.warning("erased rows remain on disk until this folder is removed: %s", folder)
-    return erased
+            log.warning("erased rows may remain on disk until this folder is removed: %s", folder)
+
+    if not warehouse.read(ERASED_IDS).isEmpty():
+        others = (table for table in tables if table not in (ERASED_IDS, ERASURE_LOG))
+        with_ids = (table for table in others if _names_ids(warehouse, table))
+        concurrently(warehouse.spark, [partial(clean, table) for table in with_ids])
+
+
+def search_for_traces(
+    warehouse: Warehouse, tables: Mapping[tuple[str, str], Table], secret: str, moment: str
+) -> DataFrame:
+    """`rows_<moment>` and `traces_<moment>` of each table, under its `layer` and `table_name`."""
+    return union_all(
+        _census(warehouse, warehouse.read(table), secret)
+        .select(F.lit(layer), F.lit(name), "rows", "traces")
+        .toDF("layer", "table_name", f"rows_{moment}", f"traces_{moment}")
+        for (layer, name), table in tables.items()
+    )
+
+
+def _names_ids(warehouse: Warehouse, table: Table) -> bool:
+    return not {*ERASED_IDS.key, "customer_token"}.isdisjoint(warehouse.read(table).columns)
+
+
+def _without_tokens(warehouse: Warehouse, rows: DataFrame, secret: str | None) -> DataFrame:
+    if "customer_token" in rows.columns:
+        for name, token in id_tokens(secret).items():
+            rows = without(rows, warehouse.read(ERASED_IDS).select(token.alias(name)), name)
+    return rows
+
+
+def _census(warehouse: Warehouse, rows: DataFrame, secret: str | None) -> DataFrame:
+    clean = warehouse.without_erased(_without_tokens(warehouse, rows, secret))
+    signs = rows.select(F.lit(1).alias("sign")).union(clean.select(F.lit(-1)))
+    stored, traces = F.count_if(F.col("sign") > 0), F.zeroifnull(F.sum("sign"))
+    return signs.agg(stored.alias("rows"), traces.alias("traces"))

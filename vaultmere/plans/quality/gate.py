@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmere.functions.fraud_rule import FraudRule
 from vaultmere.operators.combine import union_all
 from vaultmere.operators.constraints import count_with_orphans, surplus_rows, violation_counts
 from vaultmere.plans.medallion import silver
@@ -33,7 +34,10 @@ class GateResult:
 
 
 def strict_load(
-    warehouse: Warehouse, raw: Mapping[silver.Entity, DataFrame], run_time: datetime
+    warehouse: Warehouse,
+    raw: Mapping[silver.Entity, DataFrame],
+    run_time: datetime,
+    fraud_rule: FraudRule | None = None,
 ) -> GateResult:
     """Replace the silver tables if no enforced constraint is broken, else leave all as they are."""
     report = warehouse.replace(REPORT, constraint_report(raw, run_time))
@@ -41,7 +45,7 @@ def strict_load(
     # At most one row per declared constraint is collected.
     blocking = sorted(name for (name,) in names.collect())
     if not blocking:
-        silver.load(warehouse, raw, run_time)
+        silver.load(warehouse, raw, run_time, fraud_rule)
     return GateResult(report, blocking)
 
 

@@ -87,7 +87,7 @@ def orphan_records(spark: SparkSession, source: Source, run_time: datetime = RUN
 
     def orphans_of(child: silver.Entity) -> DataFrame:
         raw_parent = child.parent.read_raw(spark, source)
-        parent = child.parent.accepted(raw_parent, run_time)
+        parent = child.parent.read(spark, source, run_time)
         rows = child.read(spark, source, run_time)
         return integrity.orphans(rows, parent, raw_parent, child.parent.key)
 

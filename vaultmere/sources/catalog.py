@@ -1,12 +1,8 @@
-"""Names the warehouse's tables in Spark's catalog, so that they can be queried with SQL."""
+"""Names in Spark's catalog, under which SQL finds a warehouse's tables."""
 
-from collections.abc import Collection
-from functools import partial
-from hashlib import sha256
+from dataclasses import dataclass
 
-from vaultmere.session import concurrently
-from vaultmere.settings import CATALOG
-from vaultmere.sources.warehouse import Table, Warehouse
+from pyspark.sql import SparkSession
 
 LAYERS = {
     "bronze": "Source extracts exactly as they arrived.",
@@ -16,50 +12,39 @@ LAYERS = {
 }
 
 
+@dataclass(frozen=True)
 class Catalog:
-    """One schema per layer, named `<prefix>_<layer>`, with one view per published table.
+    """Schemas named `<prefix>_<schema>` that hold views. Replacing a view never deletes data."""
 
-    Replacing a view is atomic and never deletes data. The default prefix is derived from the
-    warehouse's location, so a trial run cannot redirect the names of another warehouse.
-    """
+    spark: SparkSession
+    prefix: str
 
-    def __init__(self, warehouse: Warehouse, prefix: str | None = None):
-        location_hash = sha256(warehouse.folder.location.encode()).hexdigest()[:8]
-        self._warehouse = warehouse
-        self.prefix = prefix or f"{CATALOG}_{location_hash}"
-
-    def create_layers(self) -> None:
-        """Create the schemas that are missing, each with its comment."""
-        for layer in LAYERS:
-            self._create_layer(layer)
+    def create_schema(self, schema: str, comment: str, location: str) -> None:
+        """Create a schema unless it exists."""
+        self.spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {self._schema(schema)} COMMENT {_text(comment)} "
+            f"LOCATION {_text(location)}"
+        )
 
-    def publish(self, tables: Collection[Table]) -> None:
-        """Point each table's name, with its comment, at what the table holds now."""
-        for layer in {table.layer for table in tables}:
-            self._create_layer(layer)
-        concurrently(self._warehouse.spark, (partial(self._create_view, t) for t in tables))
+    def create_view(self, schema: str, view: str, comment: str, select: str) -> None:
+        """Point a name, in one atomic step, at a SELECT statement."""
+        name = self.name_of(schema, view)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_text(comment)} AS {select}")
 
-    def name_of(self, table: Table) -> str:
-        """The name under which SQL finds the table."""
-        return f"{self._schema(table.layer)}.{_identifier(table.name)}"
+    def drop_view(self, schema: str, view: str) -> None:
+        """Withdraw a name if it exists."""
+        self.spark.sql(f"DROP VIEW IF EXISTS {self.name_of(schema, view)}")
 
-    def _create_layer(self, layer: str) -> None:
-        self._warehouse.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self._schema(layer)} COMMENT {_text(LAYERS[layer])} "
-            f"LOCATION {_text(self._warehouse.folder.path(layer))}"
-        )
-
-    def _create_view(self, table: Table) -> None:
-        self._warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name_of(table)} COMMENT {_text(table.comment)} "
-            f"AS {self._warehouse.as_sql(table)}"
-        )
+    def name_of(self, schema: str, view: str) -> str:
+        """The name to select from."""
+        return f"{self._schema(schema)}.{identifier(view)}"
 
-    def _schema(self, layer: str) -> str:
-        return _identifier(f"{self.prefix}_{layer}")
+    def _schema(self, schema: str) -> str:
+        return identifier(f"{self.prefix}_{schema}")
 
 
-def _identifier(name: str) -> str:
+def identifier(name: str) -> str:
+    """Any name, quoted for SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 

@@ -1,8 +1,11 @@
 """The source extracts: one Parquet file or folder `<name>.parquet` each, with a declared schema."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from vaultmere.sources.files import Folder
 
@@ -40,6 +43,18 @@ SCHEMAS = {
         grantee string, privilege_type string, table_catalog string, table_schema string,
         table_name string""",
     "group_members": "group_name string, member_name string, member_type string",
+    "column_lineage": """
+        record_id bigint, event_time timestamp, source_table_full_name string,
+        source_column_name string, target_table_full_name string, target_column_name string""",
+}
+
+# For each type, a value below all that occur, so that Parquet's statistics rule it out unread.
+_OUTLANDISH = {
+    "bigint": "-9223372036854775807L",
+    "decimal(15,2)": "-9999999999999.99BD",
+    "string": r"'\u0000\u0001'",
+    "date": "DATE '1600-01-01'",
+    "timestamp": "TIMESTAMP '1600-01-01 00:00:00Z'",
 }
 
 
@@ -78,12 +93,25 @@ def read_extract(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def read_verified_extract(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Read an extract, having compared its files' footers with the declared schema.
+    """Read an extract, having compared the footer of each of its files with the declared schema.
 
-    Left to itself, Parquet would serve a missing column as nulls.
+    Left to itself, Parquet would serve a missing column as nulls. Executors read the footers.
     """
-    declared = read_extract(spark, source, name)
-    stored = dict(spark.read.parquet(extract_path(source, name), mergeSchema=True).dtypes)
+    declared, path = read_extract(spark, source, name), extract_path(source, name)
+    _require_schema(declared, name, path)
+    if len(declared.inputFiles()) > 1:
+        for (suspect,) in _files_with_gaps(declared, path).toLocalIterator():
+            _require_schema(declared, suspect, unquote(suspect))
+    return declared
+
+
+def _require_schema(declared: DataFrame, name: str, path: str) -> None:
+    try:
+        stored = dict(declared.sparkSession.read.parquet(path, mergeSchema=True).dtypes)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatchError(f"{name}: its files give a column different types") from error
     problems = [
         f"{column} should be {wanted} but is {stored.get(column, 'missing')}"
         for column, wanted in declared.dtypes
@@ -91,7 +119,18 @@ def read_verified_extract(spark: SparkSession, source: Source, name: str) -> Dat
     ]
     if problems:
         raise SchemaMismatchError(f"{name}: {'; '.join(problems)}")
-    return declared
+
+
+def _files_with_gaps(declared: DataFrame, path: str) -> DataFrame:
+    """The files that may lack a column: read with a default for it, they show that default."""
+    defaults = {column: _OUTLANDISH[data_type] for column, data_type in declared.dtypes}
+    fields = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": defaults[field.name]})
+        for field in declared.schema
+    ]
+    rows = declared.sparkSession.read.schema(StructType(fields)).parquet(path)
+    shows_default = " OR ".join(f"{column} = {value}" for column, value in defaults.items())
+    return rows.where(shows_default).select("_metadata.file_path").distinct()
 
 
 def stream_extract(

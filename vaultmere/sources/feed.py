@@ -34,6 +34,12 @@ def is_control_line() -> Column:
     return F.substring_index("raw_line", "|", 1).isin("H", "T")
 
 
+def named_account() -> Column:
+    """The account that a `raw_line` has where a detail record would, even if it is damaged."""
+    in_place = F.regexp_extract("raw_line", rf"\A[^|]*\|[^|]*\|({_ID})(?:\||\z)", 1)
+    return F.when(~is_control_line(), in_place.try_cast("bigint"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each `raw_line` what it says.
 

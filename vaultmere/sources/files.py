@@ -26,6 +26,10 @@ class Folder:
         matches = self._fs.globStatus(self._hadoop_path(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def has_match(self, pattern: str) -> bool:
+        """Tell whether any name matches a pattern."""
+        return bool(self._fs.globStatus(self._hadoop_path(pattern)))
+
     def make(self, name: str) -> None:
         """Make an empty folder."""
         self._fs.mkdirs(self._hadoop_path(name))

@@ -1,103 +1,135 @@
-"""The output tables: plain Parquet folders that are never seen half-written.
+"""The output tables, with their SQL names and the settings that they were built with.
 
-Every write goes to a new folder, `<root>/<layer>/<table>/commit=<number>-<kind>[-<label>]`, and
-counts once Spark has put `_SUCCESS` there. A table is its latest `replace` folder together with
-the folders after it. An upsert therefore writes only the rows that changed, and a job that dies
-leaves the table as it was. One job at a time may write to a table.
+A job that dies leaves every table as it was; see `table_files`. An upsert into a table with a time
+column rewrites the months or days that gain or lose rows, so reading it never takes a join. The
+other tables are far smaller, and an upsert writes only their changed rows.
 """
 
-import json
-import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import timedelta
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date, timedelta
 from functools import partial
-from typing import NamedTuple
-from uuid import uuid4
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from vaultmere.functions.utc import utc_month_date
+from vaultmere.functions.utc import utc_date
+from vaultmere.operators.joins import matching, without
 from vaultmere.session import concurrently
+from vaultmere.settings import CATALOG
+from vaultmere.sources.catalog import LAYERS, Catalog
 from vaultmere.sources.files import Folder
-from vaultmere.sources.scratch import reusable, shared_folder
-
-log = logging.getLogger(__name__)
-
-DELETED = "_deleted"
-"""An upserted row in which this column is true deletes its key."""
-
-MONTH = "utc_month"
-"""The partition column of tables that have a time column."""
-
-_COMMIT = "commit"
-_SCHEMA_FILE = "_SCHEMA"
-
-
-@dataclass(frozen=True)
-class Table:
-    """An output table. Upserts match on `key`; `time_column` partitions it by UTC month."""
-
-    layer: str
-    name: str
-    comment: str
-    key: tuple[str, ...] = ()
-    time_column: str | None = None
-    file_format: str = "parquet"
-
-    @property
-    def full_name(self) -> str:
-        """The name as `layer.table`."""
-        return f"{self.layer}.{self.name}"
-
-
-class _Commit(NamedTuple):
-    folder: str
-    number: str
-    kind: str
-    label: str | None = None
-
-    @classmethod
-    def in_folder(cls, folder: str) -> "_Commit":
-        """The commit that a folder's name describes."""
-        return cls(folder, *folder.partition("=")[2].split("-", 2))
+from vaultmere.sources.scratch import reusable, scratch_location
+from vaultmere.sources.table_files import DELETED, Commit, Table, TableFiles, tables_in
+
+ERASED_IDS = Table(
+    "governance",
+    "erased_ids",
+    "The ids of erased customers and of their accounts, which no table takes in again.",
+    key=("customer_id", "account_id"),
+)
+ERASURE_LOG = Table(
+    "governance",
+    "erasure_log",
+    "Which customers were erased and how much went with them. No personal data.",
+    key=("customer_id", "purged_at"),
+)
+
+_PREFIX_SETTING = "schema_prefix"
+_ROW_KEY = "_row_key"
 
 
 class Warehouse:
-    """The tables under one root folder; without a root, under a new one in the shared folder.
+    """The tables under one root folder.
+
+    After every write, the SQL view of a table in one of the `LAYERS` shows the new rows. Without a
+    root, the tables last only as long as the application, and get no names unless it is `set_up`.
 
     Appends and upserts may bring new columns or lack old ones; rows have nulls where they had no
-    column. A table is rewritten as one folder after `max_upserts` upserts, to keep reads cheap.
+    column. A period, or a table without periods, is compacted once it has over `max_folders`.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, max_upserts: int = 32):
-        if root is None:
-            root = shared_folder(spark).path(f"vaultmere-warehouse-{uuid4().hex}")
-            log.info("no output folder given, writing to %s", root)
+    def __init__(self, spark: SparkSession, root: str | None = None, max_folders: int = 32):
         self.spark = spark
-        self.folder = Folder(spark, str(root))
-        self._max_upserts = max_upserts
-        self._written_here: set[str] = set()
+        self.folder = Folder(spark, str(root or scratch_location(spark)))
+        self._is_lasting = root is not None
+        self._max_folders = max_folders
+
+    @property
+    def catalog(self) -> Catalog:
+        """The SQL names. By default they follow from the location, so two warehouses share none."""
+        default = f"{CATALOG}_{sha256(self.folder.location.encode()).hexdigest()[:8]}"
+        return Catalog(self.spark, self.setting(_PREFIX_SETTING) or default)
+
+    def set_up(self, schema_prefix: str | None = None) -> None:
+        """Create the layers' schemas that are missing, and remember their prefix for later jobs."""
+        self.remember(_PREFIX_SETTING, schema_prefix or self.catalog.prefix)
+        for layer, comment in LAYERS.items():
+            self.catalog.create_schema(layer, comment, self.folder.path(layer))
+
+    def publish(self, table: Table) -> None:
+        """Point the table's SQL name, with its comment, at what the table holds now."""
+        catalog = self.catalog
+        catalog.create_schema(table.layer, LAYERS[table.layer], self.folder.path(table.layer))
+        catalog.create_view(table.layer, table.name, table.comment, self._files(table).as_sql())
+
+    def sql_name(self, table: Table) -> str:
+        """The name under which SQL finds the table."""
+        return self.catalog.name_of(table.layer, table.name)
+
+    def setting(self, name: str) -> str | None:
+        """The value that was last remembered under a name."""
+        values = map(self.folder.read, reversed(self.folder.glob(f"settings/{name}/*")))
+        return next(filter(None, values), None)
+
+    def remember(self, name: str, value: str) -> None:
+        """Store a short text for later jobs on this warehouse."""
+        if value != self.setting(name):
+            number = len(self.folder.glob(f"settings/{name}/*")) + 1
+            self.folder.create(f"settings/{name}/{number:010d}", value)
+
+    def tables(self) -> list[Table]:
+        """All stored tables."""
+        return tables_in(self.folder)
 
     def exists(self, table: Table) -> bool:
         """Tell whether the table has been written completely at least once."""
-        return bool(self._commits(table))
+        return bool(self._files(table).commits())
+
+    def version(self, table: Table) -> str:
+        """A text that changes with every write to the table."""
+        return self._files(table).current()[-1].number
+
+    def periods(self, table: Table) -> list[date]:
+        """The first days of the months or days that a table with a time column has."""
+        files = self._files(table)
+        return sorted(files.folders(files.current()))
 
     def read(
-        self, table: Table, *, months: Column | None = None, with_deleted: bool = False
+        self,
+        table: Table,
+        *,
+        periods: Collection[date] | None = None,
+        days: Collection[date] | None = None,
+        with_deleted: bool = False,
     ) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame.
 
-        `months`, a condition on `MONTH`, reads only those partitions. `with_deleted` also returns
-        the rows that deleted a key, and the `DELETED` column to tell them by.
+        `periods`, by their first days, reads only those partitions, and `days` only the rows of
+        those UTC days. `with_deleted` also returns the rows that deleted a key, and the `DELETED`
+        column to tell them by.
         """
-        return self._read(table, self._current_commits(table), months, with_deleted)
+        files = self._files(table)
+        if days is None:
+            rows = files.read(files.current(), periods)
+        else:
+            rows = files.read(files.current(), {table.period_of(day) for day in days})
+            rows = rows.where(_on_days(table.time_column, days))
+        return rows if with_deleted else _undeleted(rows)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return the stored copy."""
-        return self._read(table, [self._write(table, rows, "replace")])
+        return _undeleted(self._files(table).read([self._write(table, rows, "replace")]))
 
     def replace_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
         """Replace several tables side by side, and return the stored copies."""
@@ -110,23 +142,30 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return their stored copy. A second write with one `label` adds nothing."""
-        return self._read(table, [self._write(table, rows, "append", label)])
+        files = self._files(table)
+        earlier = [commit for commit in files.commits() if label and commit.label == label]
+        added = files.read(earlier or [self._write(table, rows, "append", label)])
+        self.compact(table, self._max_folders)
+        return _undeleted(added)
 
     def append_missing(self, table: Table, rows: DataFrame, on: Sequence[str] = ()) -> None:
         """Add the rows that are not yet stored, going by the columns `on` or else by the key.
 
-        The first of those columns should be a rising id. Only the months of the new rows are
+        The first of those columns should be a rising id. Only the days of the new rows are
         searched, and in those only the files that Parquet's statistics put in their range of ids.
         """
         if self.exists(table):
             rows, on = reusable(rows), on or table.key
-            months = months_of(rows, table.time_column) if table.time_column else None
+            days = days_of(rows, table.time_column) if table.time_column else None
             ids = F.col(on[0])
             in_range = ids.between(*rows.agg(F.min(ids), F.max(ids)).first()) | ids.isNull()
-            nearby = self.read(table, months=months).where(in_range)
+            nearby = self.read(table, days=days).where(in_range)
             # Unlike an anti join against the whole table, this lets a small batch be broadcast.
-            rows = _join_on(rows, _join_on(nearby, rows, on, "left_semi"), on, "left_anti")
-        self._write(table, rows, "append")
+            known = _by_key(matching, nearby.select(*on), rows, on).distinct()
+            rows = reusable(_by_key(without, rows, known, on))
+            if rows.isEmpty():
+                return
+        self.append(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Put `rows` in the place of all stored rows with their keys, null matching null.
@@ -135,126 +174,105 @@ class Warehouse:
         """
         if not table.key:
             raise ValueError(f"{table.full_name} has no key to upsert on")
+        if not self.exists(table):
+            self._write(table, rows, "replace")
+            return
+        if DELETED not in rows.columns:
+            rows = rows.withColumn(DELETED, F.lit(False))
         if replacing is not None:
-            kept = rows.withColumn(DELETED, F.lit(False))
-            every_key = kept.join(replacing.select(*table.key).distinct(), [*table.key], "full")
-            rows = every_key.fillna({DELETED: True}).select(*kept.columns)
-        self._write(table, rows, "upsert")
-        upserts = sum(commit.kind == "upsert" for commit in self._current_commits(table))
-        if upserts >= self._max_upserts:
-            self.compact(table)
-
-    def compact(self, table: Table) -> None:
-        """Bring the table into one folder, if it is not already."""
-        if len(self._current_commits(table)) > 1:
+            every_key = rows.join(replacing.select(*table.key).distinct(), [*table.key], "full")
+            rows = every_key.fillna({DELETED: True}).select(*rows.columns)
+        rows = reusable(rows)
+        if table.time_column:
+            self._rewrite_with(table, rows)
+        elif not rows.isEmpty():
+            self._write(table, rows, "upsert")
+            self.compact(table, self._max_folders)
+
+    def compact(self, table: Table, max_folders: int = 1) -> None:
+        """Bring each period that has more folders, or a table without periods, into one."""
+        files = self._files(table)
+        folders = files.folders(files.current())
+        scattered = [period for period in folders if len(folders[period]) > max_folders]
+        if scattered and table.time_column:
+            self._write(table, self.read(table, periods=scattered), "rewrite", None, scattered)
+        elif scattered:
             self._write(table, self.read(table, with_deleted=True), "replace")
 
-    def as_sql(self, table: Table) -> str:
-        """Compact the table and return a SELECT statement that reads it as it is now."""
-        self.compact(table)
-        (commit,) = self._current_commits(table)
-        schema = self._schema(commit)
-        files = "parquet.`" + self.folder.path(commit.folder).replace("`", "``") + "`"
-        if table.time_column and not self.folder.glob(f"{commit.folder}/{MONTH}=*"):
-            files = f"inline(CAST(NULL AS array<{schema.add(MONTH, 'date').simpleString()}>))"
-        if DELETED in schema.names:
-            return f"SELECT * EXCEPT ({DELETED}) FROM {files} WHERE {DELETED} IS NOT TRUE"
-        return f"SELECT * FROM {files}"
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `customer_id` and `account_id`, if they have those, were not erased."""
+        ids = [name for name in ERASED_IDS.key if name in rows.columns]
+        for name in ids if ids and self.exists(ERASED_IDS) else ():
+            rows = without(rows, self.read(ERASED_IDS), name)
+        return rows
 
     def superseded(self, table: Table) -> list[str]:
         """Folders that are no longer part of the table: older contents and abandoned writes."""
-        current = self._current_commits(table)
-        return [
-            self.folder.path(commit.folder)
-            for commit in self._commits(table, marker=_SCHEMA_FILE)
-            if commit not in current and commit.number < current[-1].number
-        ]
+        return [self.folder.path(name) for name in self._files(table).superseded()]
 
     def remove_own_superseded(self, table: Table) -> None:
-        """Remove the superseded folders that this very object wrote, and no others."""
-        superseded = self.superseded(table)
-        for name in list(self._written_here):
-            if self.folder.path(name) in superseded:
-                self.folder.remove(name)
-
-    def _read(
+        """Remove the superseded folders that this very run wrote, and no others."""
+        self._files(table).remove_own_superseded()
+
+    def _files(self, table: Table) -> TableFiles:
+        return TableFiles(self.spark, self.folder, table)
+
+    def _rewrite_with(self, table: Table, changes: DataFrame) -> None:
+        times = changes.select(table.time_column)
+        if table.time_column not in table.key:
+            stored = self.read(table).select(*table.key, table.time_column)
+            times = times.union(_by_key(matching, stored, changes, table.key).select(times.columns))
+        # The calendar bounds what is collected.
+        found = times.dropna().select(table.period_of_rows()).distinct().collect()
+        if periods := [period for (period,) in found]:
+            kept = _by_key(without, self.read(table, periods=periods), changes, table.key)
+            rows = kept.unionByName(_undeleted(changes), allowMissingColumns=True)
+            self._write(table, rows, "rewrite", None, periods)
+
+    def _write(
         self,
         table: Table,
-        commits: Sequence[_Commit],
-        months: Column | None = None,
-        with_deleted: bool = False,
-    ) -> DataFrame:
-        fields = [field for field in self._schema(commits[-1]) if field.name != DELETED]
-        schema = StructType([*fields]).add(DELETED, "boolean").add(_COMMIT, "string")
-        reader = self.spark.read.format(table.file_format).schema(schema.add(MONTH, "date"))
-        reader = reader.option("basePath", self.folder.path(f"{table.layer}/{table.name}"))
-
-        rows = reader.load([self.folder.path(commit.folder) for commit in commits])
-        upserts = [self.folder.path(commit.folder) for commit in commits if commit.kind == "upsert"]
-        if upserts and len(commits) > 1:
-            is_later = F.col(f"other.{_COMMIT}") > F.col(f"own.{_COMMIT}")
-            rows = _join_on(rows, reader.load(upserts), table.key, "left_anti", is_later)
-        if months is not None:
-            rows = rows.where(months)
-
-        names = [field.name for field in fields]
-        deleted = F.col(DELETED).eqNullSafe(True)
-        if with_deleted:
-            return rows.select(*names, deleted.alias(DELETED))
-        return rows.where(~deleted).select(*names)
-
-    def _write(self, table: Table, rows: DataFrame, kind: str, label: str | None = None) -> _Commit:
-        if label:
-            for commit in self._commits(table):
-                if commit.label == label:
-                    return commit
-        begun = self._commits(table, marker=_SCHEMA_FILE)
-        number = int(begun[-1].number) + 1 if begun else 1
-        name = f"{table.layer}/{table.name}/{_COMMIT}={number:010d}-{kind}"
-        name += f"-{label}" if label else ""
-
-        earlier = [] if kind == "replace" else self._commits(table)[-1:]
-        schemas = (*map(self._schema, earlier), rows.schema)
-        fields = {field.name: field for schema in schemas for field in schema}
-        # An empty partitioned write leaves no data file to take the schema from.
-        self.folder.create(f"{name}/{_SCHEMA_FILE}", StructType([*fields.values()]).json())
-        self._written_here.add(name)
-        if table.time_column:
-            rows = rows.withColumn(MONTH, utc_month_date(table.time_column))
-        (
-            rows.write.format(table.file_format)
-            .mode("append")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(self.folder.path(name), partitionBy=MONTH if table.time_column else None)
-        )
-        return _Commit.in_folder(name)
-
-    def _schema(self, commit: _Commit) -> StructType:
-        return StructType.fromJson(json.loads(self.folder.read(f"{commit.folder}/{_SCHEMA_FILE}")))
-
-    def _commits(self, table: Table, marker: str = "_SUCCESS") -> list[_Commit]:
-        markers = self.folder.glob(f"{table.layer}/{table.name}/{_COMMIT}=*/{marker}")
-        return [_Commit.in_folder(name.rpartition("/")[0]) for name in markers]
-
-    def _current_commits(self, table: Table) -> list[_Commit]:
-        commits = self._commits(table)
-        if not commits:
-            raise FileNotFoundError(f"{table.full_name} is not stored in {self.folder.location}")
-        replacements = [at for at, commit in enumerate(commits) if commit.kind == "replace"]
-        return commits[max(replacements, default=0) :]
-
-
-def months_of(rows: DataFrame, time_column: str, margin: timedelta = timedelta(0)) -> Column:
-    """A test for the partitions of the rows' times, give or take a `margin` of under a month."""
+        rows: DataFrame,
+        kind: str,
+        label: str | None = None,
+        periods: Collection[date] = (),
+    ) -> Commit:
+        if table not in (ERASED_IDS, ERASURE_LOG):
+            rows = self.without_erased(rows)
+        commit = self._files(table).write(rows, kind, label, periods)
+        if table.layer in LAYERS and (self._is_lasting or self.setting(_PREFIX_SETTING)):
+            self.publish(table)
+        return commit
+
+
+def days_of(rows: DataFrame, time_column: str, margin: timedelta = timedelta(0)) -> list[date]:
+    """The UTC days of the rows' times, give or take a `margin` of at most a day."""
     time = F.col(time_column)
-    months = F.array(*(utc_month_date(moment) for moment in (time - margin, time, time + margin)))
+    days = F.array(*(utc_date(moment) for moment in (time - margin, time, time + margin)))
     # The calendar bounds what is collected.
-    found = rows.select(F.explode(months)).distinct().collect()
-    return F.col(MONTH).isin([month for (month,) in found])
+    return [day for (day,) in rows.select(F.explode(days)).dropna().distinct().collect()]
+
+
+def _on_days(time_column: str, days: Collection[date]) -> Column:
+    """A test in the form of time ranges, by which Parquet can skip files within a month."""
+    numbers = sorted(day.toordinal() for day in set(days))
+    firsts = [date.fromordinal(n) for n in numbers if n - 1 not in numbers]
+    lasts = [date.fromordinal(n) for n in numbers if n + 1 not in numbers]
+    ranges = (
+        f"{time_column} BETWEEN TIMESTAMP '{first} 00:00:00Z' "
+        f"AND TIMESTAMP '{last} 23:59:59.999999Z'"
+        for first, last in zip(firsts, lasts)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
+def _undeleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)).drop(DELETED)
 
 
-def _join_on(
-    own: DataFrame, other: DataFrame, columns: Sequence[str], how: str, *conditions: Column
+def _by_key(
+    keep: Callable[..., DataFrame], rows: DataFrame, others: DataFrame, on: Sequence[str]
 ) -> DataFrame:
-    same = [F.col(f"own.{name}").eqNullSafe(F.col(f"other.{name}")) for name in columns]
-    return own.alias("own").join(other.alias("other"), [*same, *conditions], how)
+    """`matching` or `without`, with null matching null."""
+    key = F.struct(*on).alias(_ROW_KEY)
+    return keep(rows.select("*", key), others.select(key), _ROW_KEY).drop(_ROW_KEY)

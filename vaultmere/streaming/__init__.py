@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as extract files arrive.
 
 No row may be dropped for being late, so no watermark could ever evict state. What a stream must
-remember about single events is therefore kept in month-partitioned tables, of which a batch
-reads only the months it touches, and not in the executors' state stores.
+remember about single events is therefore kept in tables partitioned by day, of which a batch
+reads only the days it touches, and not in the executors' state stores.
 
 Spark repeats a batch that was cut short. Every handler here has the same effect when it is run
 twice on a batch, which makes the stored results exactly-once.

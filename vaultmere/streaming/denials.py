@@ -5,18 +5,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.functions.utc import utc_month_date
+from vaultmere.functions.utc import utc_date
 from vaultmere.operators.joins import skew_join
 from vaultmere.operators.sessions import sessionize
 from vaultmere.plans.audit import events
 from vaultmere.sources.scratch import materialize
-from vaultmere.sources.warehouse import MONTH, Table, Warehouse
+from vaultmere.sources.warehouse import Table, Warehouse
 
 GAP = timedelta(minutes=5)
 BURST_SIZE = 5
 
 DENIALS = Table(
-    "streams", "denials", "Every denied request, once.", ("event_id",), time_column="event_time"
+    "streams",
+    "denials",
+    "Every denied request, once.",
+    key=("event_id",),
+    time_column="event_time",
+    period="day",
 )
 BURSTS = Table(
     "governance",
@@ -50,8 +55,9 @@ def update_bursts(warehouse: Warehouse, denials: DataFrame) -> None:
         outdated = stored.where("burst_end >= since").select(*BURSTS.key)
         starts = starts.union(outdated)
 
-    (first_month,) = starts.agg(utc_month_date(F.min("since"))).first()
-    recent = warehouse.read(DENIALS, months=F.col(MONTH) >= F.lit(first_month))
+    (first_day,) = starts.agg(utc_date(F.min("since"))).first()
+    days = [day for day in warehouse.periods(DENIALS) if first_day and day >= first_day]
+    recent = warehouse.read(DENIALS, periods=days)
     affected = skew_join(recent, _earliest(starts), "user_email").where("event_time >= since")
     warehouse.upsert(BURSTS, _bursts(affected), replacing=outdated)
 

@@ -15,7 +15,7 @@ from vaultmere.plans.medallion import gold, silver
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources.extracts import Source, read_extract
 from vaultmere.sources.scratch import materialize
-from vaultmere.sources.warehouse import Warehouse
+from vaultmere.sources.warehouse import Table, Warehouse
 from vaultmere.streaming import denials, sandbox_copies, transactions
 from vaultmere.streaming.runner import UNTIL_CAUGHT_UP, Schedule
 
@@ -26,12 +26,13 @@ def stream_silver_transactions(
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     schedule: Schedule = UNTIL_CAUGHT_UP,
+    target: Table = silver.TRANSACTIONS.table,
 ) -> DataFrame:
     """Validate, flag and append arriving transactions to silver, storing exact copies once."""
     warehouse = Warehouse(spark, output_dir)
     arriving = schedule.read(spark, source, "transactions_raw")
-    handle = partial(transactions.append_to_silver, warehouse, run_time)
-    return schedule.run(arriving, warehouse, silver.TRANSACTIONS.table, handle).drop("_ingested_at")
+    handle = partial(transactions.append_to_silver, warehouse, target, run_time)
+    return schedule.run(arriving, warehouse, target, handle).drop("_ingested_at")
 
 
 def stream_fraud_alerts(
@@ -49,7 +50,7 @@ def stream_fraud_alerts(
     def handle(batch: DataFrame, label: str) -> None:
         warehouse.append(transactions.ALERTS, gold.alerts_in_context(context, batch), label)
 
-    flagged = _valid_transactions(spark, source, schedule).where("is_flagged")
+    flagged = _valid_transactions(warehouse, source, schedule).where("is_flagged")
     return schedule.run(flagged, warehouse, transactions.ALERTS, handle)
 
 
@@ -70,7 +71,7 @@ def stream_monthly_summary(
     def handle(changed_totals: DataFrame, _: str) -> None:
         warehouse.upsert(gold.MONTHLY_SUMMARY, gold.summary_from_totals(known, changed_totals))
 
-    totals = gold.monthly_totals(_valid_transactions(spark, source, schedule))
+    totals = gold.monthly_totals(_valid_transactions(warehouse, source, schedule))
     return schedule.run(totals, warehouse, gold.MONTHLY_SUMMARY, handle, output_mode="update")
 
 
@@ -101,7 +102,7 @@ def stream_velocity_windows(
 ) -> DataFrame:
     """Watch for five or more transactions on an account in sliding ten-minute windows."""
     warehouse = Warehouse(spark, output_dir)
-    arriving = _valid_transactions(spark, source, schedule).select(
+    arriving = _valid_transactions(warehouse, source, schedule).select(
         "account_id", "txn_timestamp", "amount", "is_flagged"
     )
     handle = partial(transactions.update_bursts, warehouse)
@@ -144,5 +145,6 @@ def stream_pii_copy_alerts(
     return schedule.run(arriving, warehouse, sandbox_copies.ALERTS, handle)
 
 
-def _valid_transactions(spark: SparkSession, source: Source, schedule: Schedule) -> DataFrame:
-    return silver.TRANSACTIONS.accepted(schedule.read(spark, source, "transactions_raw"))
+def _valid_transactions(warehouse: Warehouse, source: Source, schedule: Schedule) -> DataFrame:
+    entity = silver.transactions_under(silver.stored_rule(warehouse))
+    return entity.accepted(schedule.read(warehouse.spark, source, "transactions_raw"))

@@ -10,7 +10,7 @@ from vaultmere.operators.joins import many_to_many_join, matching
 from vaultmere.plans.audit.events import table_reads
 from vaultmere.plans.lineage.dependencies import SOURCE, TARGET
 from vaultmere.sources.scratch import materialize
-from vaultmere.sources.warehouse import Table, Warehouse, months_of
+from vaultmere.sources.warehouse import Table, Warehouse, days_of
 
 SANDBOX_CATALOG = "sandbox"
 WITHIN = timedelta(minutes=30)
@@ -21,6 +21,7 @@ ACTIONS = Table(
     "Every read and every sandbox copy of a table with personal data, once.",
     key=("event_id", "record_id"),
     time_column="event_time",
+    period="day",
 )
 ALERTS = Table(
     "governance",
@@ -48,7 +49,7 @@ def raise_alerts(warehouse: Warehouse, pii_tables: DataFrame, actions: DataFrame
     """Store the batch's actions on personal data, and append the alerts that they complete."""
     new = materialize(matching(actions, pii_tables, "table_full_name").distinct())
     warehouse.append_missing(ACTIONS, new)
-    nearby = warehouse.read(ACTIONS, months=months_of(new, "event_time", WITHIN))
+    nearby = warehouse.read(ACTIONS, days=days_of(new, "event_time", WITHIN))
     alerts = _pairs(new, nearby).union(_pairs(nearby, new)).distinct()
     warehouse.append_missing(ALERTS, alerts)
 

@@ -1,5 +1,6 @@
 """What to do with each batch of arriving transactions."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -10,7 +11,7 @@ from vaultmere.functions.utc import slice_start
 from vaultmere.operators.joins import prefiltered
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
-from vaultmere.sources.warehouse import Table, Warehouse, months_of
+from vaultmere.sources.warehouse import Table, Warehouse, days_of
 
 SLIDE = timedelta(minutes=5)
 """A window starts at every multiple of this and is twice as long."""
@@ -18,28 +19,37 @@ SLIDE = timedelta(minutes=5)
 BURST_SIZE = 5
 
 # These two keep repeats and so have no key. Appending to the batch job's tables would double rows.
-ALERTS = Table("streams", "fraud_alerts", "Arriving flagged transactions and whose they are.")
+ALERTS = Table("streams", "stream_fraud_alerts", "Arriving flagged transactions, with owners.")
 REJECTED = Table("streams", "transactions_quarantine", "Arriving rows that break a silver rule.")
 
+SEPARATE_SILVER = replace(
+    silver.TRANSACTIONS.table, layer="streams", name="stream_silver_transactions"
+)
+"""Where to stream transactions to in a warehouse whose silver table the batch job fills."""
+
 PANES = Table(
     "streams",
     "transaction_panes",
     "What each batch added to each account's five-minute totals.",
     time_column="pane_start",
+    period="day",
 )
 BURSTS = Table(
     "streams",
     "velocity_windows",
     "Ten-minute windows with at least five transactions on one account.",
     key=("account_id", "window_start"),
+    time_column="window_start",
 )
 
 
-def append_to_silver(warehouse: Warehouse, run_time: datetime, raw: DataFrame, label: str) -> None:
-    """Append the valid rows of which silver holds no exact copy yet, and quarantine the rest."""
-    entity, columns = silver.TRANSACTIONS, silver.TRANSACTION_COLUMNS
+def append_to_silver(
+    warehouse: Warehouse, target: Table, run_time: datetime, raw: DataFrame, label: str
+) -> None:
+    """Append the valid rows of which `target` holds no exact copy yet, and quarantine the rest."""
+    entity = silver.transactions_under(silver.stored_rule(warehouse))
     accepted = entity.accepted(raw.distinct(), run_time)
-    store = partial(warehouse.append_missing, entity.table, accepted, on=columns)
+    store = partial(warehouse.append_missing, target, accepted, on=silver.TRANSACTION_COLUMNS)
     quarantine = partial(warehouse.append, REJECTED, entity.rejected(raw), label)
     concurrently(warehouse.spark, [store, quarantine])
 
@@ -56,7 +66,7 @@ def update_bursts(warehouse: Warehouse, transactions: DataFrame, label: str) ->
     added = warehouse.append(PANES, panes, label)
 
     is_new = F.col("batch") == label
-    earlier = warehouse.read(PANES, months=months_of(added, "pane_start", SLIDE)).where(~is_new)
+    earlier = warehouse.read(PANES, days=days_of(added, "pane_start", SLIDE)).where(~is_new)
     windows = (
         added.union(prefiltered(earlier, added, "account_id"))
         .withColumn("window_start", F.explode(F.array("pane_start", F.col("pane_start") - SLIDE)))
