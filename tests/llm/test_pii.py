@@ -66,7 +66,7 @@ def mentions(tagger, text):
 
 @pytest.fixture(scope="module")
 def tagger():
-    return Tagger.fit(examples_on(lines(0, 500), 500))
+    return Tagger.fit(examples_on(lines(0, 700), 700))
 
 
 @settings(deadline=None, max_examples=500)
@@ -109,6 +109,11 @@ def test_a_cue_reaches_distant_mentions_through_the_skip_edges_alone(tagger):
     assert tagged(tagger, text, "a report by Okonwe and others")[1] == []
 
 
+@pytest.mark.parametrize("phrase", ["Lisbon ", "Lisbon, ", "a trip to New Lisbon and back, "])
+def test_mere_repetition_makes_no_name(tagger, phrase):
+    assert mentions(tagger, phrase * 200) == []
+
+
 def test_similar_numbers_share_their_label(tagger):
     text = "just call 212-555-0187 to ask, it was 212.555.0187 on 2024-05-17 for order 4410098812"
     assert mentions(tagger, text) == [("phone", "212-555-0187"), ("phone", "212.555.0187")]

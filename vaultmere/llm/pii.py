@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from vaultmere.llm import skip_chain
 from vaultmere.llm.pii_examples import Example
-from vaultmere.llm.pii_features import Tokens, build_graph, feature_count
+from vaultmere.llm.pii_features import Tokens, build_graph, feature_count, known_phrases
 from vaultmere.llm.pii_patterns import KINDS, Span, pattern_spans
 from vaultmere.llm.texts import Texts
 from vaultmere.llm.workers import text_function
@@ -23,8 +23,6 @@ _SPANS = "array<struct<kind string, start bigint, end bigint, by_pattern boolean
 _ARROW_SPANS = pa.list_(
     pa.struct(dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), by_pattern=pa.bool_()))
 )
-# A word has features of its own if at least this many examples have it.
-_MIN_EXAMPLES_PER_WORD = 3
 # Tokens with the same label form one span if nothing but one of these lies between them.
 _GAPS_WITHIN_SPAN = (b" ", b"'", b") ", b" (", b")", b"/")
 
@@ -41,9 +39,7 @@ class Tagger:
         """Train on labelled texts, such as `weak_examples`, which are held in memory."""
         texts = Texts.of(pa.array([example.text for example in examples], pa.string()))
         tokens = Tokens.of(texts)
-        uses = np.unique(np.column_stack([tokens.hashes, tokens.owners.astype(np.uint64)]), axis=0)
-        words, counts = np.unique(uses[:, 0], return_counts=True)
-        vocabulary = words[counts >= min(_MIN_EXAMPLES_PER_WORD, counts.max())]
+        vocabulary = known_phrases(tokens)
         graph = build_graph(texts, tokens, _labels(texts, tokens, _matches(texts)), vocabulary)
         labels = _labels(texts, tokens, {row: spans for row, (_, spans) in enumerate(examples)})
         shape = feature_count(vocabulary), len(KINDS) + 1

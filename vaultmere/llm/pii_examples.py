@@ -53,7 +53,7 @@ class _Insert(NamedTuple):
 
 
 def weak_examples(
-    docs: DataFrame, *, sample_lines: int = 500, max_line_chars: int = 400, seed: int = 0
+    docs: DataFrame, *, sample_lines: int = 700, max_line_chars: int = 400, seed: int = 0
 ) -> list[Example]:
     """Build `sample_lines` examples on as many lines of at most `max_line_chars`, drawn by hash."""
     lines = docs.select("doc_id", F.explode(F.split(text_of(), "\n")).alias("line"))
@@ -76,12 +76,13 @@ def examples_on(lines: Sequence[str], count: int, seed: int = 0) -> list[Example
 def _example(line: str, random: Random) -> Example:
     if known := pattern_spans(line):
         return Example(line, known)
-    parts = [_Insert("", word, None) for word in line.split(" ")]
-    for insert in _inserts(random):
-        # A plain word on either side keeps two numbers from running into one.
-        before, after = (_Insert("", word, None) for word in random.choices(_PLAIN_WORDS, k=2))
-        at = random.randint(0, len(parts))
-        parts[at:at] = [insert, after] if at == 0 or not parts[at - 1].kind else [before, insert]
+    inserts, words = list(_inserts(random)), line.split(" ")
+    words += random.choices(_PLAIN_WORDS, k=max(2 * len(inserts) - len(words), 3))
+    parts = [_Insert("", word, None) for word in words]
+    # Each insert gets a gap and a plain word of its own, so that it runs into no other name.
+    gaps = random.sample(range(len(words) + 1), len(inserts))
+    for at, insert in sorted(zip(gaps, inserts), reverse=True):
+        parts[at:at] = [insert, _Insert("", random.choice(words).lower(), None)]
 
     text, spans = "", []
     for cue, content, kind in parts:
@@ -118,7 +119,7 @@ def _inserts(random: Random) -> Iterator[_Insert]:
         yield _Insert(cue, number, kind)
         yield from [_Insert("", number, kind)] * random.choice([0, 0, 1])
 
-    thing = " ".join(word().title() for _ in range(random.choice([1, 1, 2])))
-    yield from [_Insert("", thing + random.choice(_ENDINGS), None)] * random.choice([1, 1, 2, 5])
+    thing = " ".join(word().title() for _ in range(random.choice([1, 1, 1, 2, 2, 6])))
+    yield from [_Insert("", thing + random.choice(_ENDINGS), None)] * random.choice([1, 1, 3, 9])
     yield _Insert("", filled(random.choice(_LOOK_ALIKES)) + random.choice(_ENDINGS), None)
     yield _Insert(random.choice(_CUES[random.choice(list(_CUES))]), word(), None)

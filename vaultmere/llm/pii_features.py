@@ -16,7 +16,11 @@ _LOWER, _CAPITALIZED, _UPPER, _INITIAL, _ADDRESS, _MIXED, _NO_TOKEN, _NUMBER = r
 # The shape of a number goes on to count its digits and dots, and to tell whether it has a dash.
 _MOST_DIGITS, _MOST_DOTS = 20, 4
 _SHAPES = _NUMBER + 2 * (_MOST_DIGITS + 1) * (_MOST_DOTS + 1)
+_MOST_GAP_BYTES = 4
+_MIN_EXAMPLES_PER_PHRASE = 6
 _MIN_MENTION_BYTES = 3
+# Nearer tokens hear of each other along the chain, and a second edge would count that twice.
+_MIN_SKIP = 3
 
 
 def _capitals() -> np.ndarray:
@@ -55,18 +59,31 @@ class Tokens(NamedTuple):
         return cls(starts, ends, owners_of(offsets), range_hashes(texts.lower().data, starts, ends))
 
 
+def known_phrases(tokens: Tokens) -> np.ndarray:
+    """The sorted hashes of the words and word pairs that enough examples have to get features."""
+    hashes = np.concatenate([tokens.hashes, _pairs_before(tokens)])
+    uses = np.unique(np.column_stack([hashes, np.tile(tokens.owners, 2).astype(np.uint64)]), axis=0)
+    phrases, counts = np.unique(uses[:, 0], return_counts=True)
+    counts[phrases == 0] = 0
+    return phrases[counts >= min(_MIN_EXAMPLES_PER_PHRASE, counts.max())]
+
+
 def feature_count(vocabulary: np.ndarray) -> int:
     """How many different features `build_graph` can give."""
     return int(_template_offsets(vocabulary)[-1])
 
 
 def build_graph(texts: Texts, tokens: Tokens, matched: np.ndarray, vocabulary: np.ndarray) -> Graph:
-    """`matched` is each token's label by the patterns, `vocabulary` the sorted known hashes."""
+    """`matched` is each token's label by the patterns, `vocabulary` the `known_phrases`."""
     starts, ends, owners, hashes = tokens
     firsts = np.flatnonzero(np.diff(owners, prepend=-1))
     shapes = _shapes(texts, tokens)
-    words = np.searchsorted(vocabulary, hashes)
-    words[vocabulary.take(words, mode="clip") != hashes] = len(vocabulary)
+    gaps = np.minimum(starts - np.roll(ends, 1), _MOST_GAP_BYTES)
+    gaps[firsts] = 0
+
+    def numbers(phrases: np.ndarray) -> np.ndarray:
+        found = np.searchsorted(vocabulary, phrases)
+        return np.where(vocabulary.take(found, mode="clip") == phrases, found, len(vocabulary))
 
     def neighbours(values: np.ndarray, step: int, missing: int) -> np.ndarray:
         shifted = np.roll(values, -step)
@@ -80,19 +97,34 @@ def build_graph(texts: Texts, tokens: Tokens, matched: np.ndarray, vocabulary: n
         classes[rims[(at[rims] < lowest) | (at[rims] > highest)]] = ord("\n")
         return classes
 
-    word_before = neighbours(words, -1, len(vocabulary))
+    words, pairs, unknown = numbers(hashes), numbers(_pairs_before(tokens)), len(vocabulary)
+    shape_before = neighbours(shapes, -1, _NO_TOKEN)
+    # A known pair stands in for its last word, so that "name is" does not make a cue of "is".
+    cues = np.where(pairs != unknown, pairs, neighbours(words, -1, unknown))
+    # The second part of a name or number sees the cue of the first.
+    goes_on = (shape_before != _LOWER) & (shapes != _LOWER) & (gaps == 1)
     features = [
         matched,
-        *(shapes, neighbours(shapes, -1, _NO_TOKEN), neighbours(shapes, 1, _NO_TOKEN)),
+        gaps,
+        *(shapes, shape_before, neighbours(shapes, 1, _NO_TOKEN)),
         *map(byte_classes, (starts - 2, starts - 1, ends, ends + 1)),
-        *(words, word_before, neighbours(word_before, -1, len(vocabulary))),
+        *(words, cues, np.where(goes_on, np.roll(cues, 1), unknown)),
     ]
     features = np.array(features) + _template_offsets(vocabulary)[:-1, None]
     return Graph(features, firsts, *_skip_edges(texts, tokens, shapes))
 
 
 def _template_offsets(vocabulary: np.ndarray) -> np.ndarray:
-    return offsets_of(np.repeat([len(KINDS) + 1, _SHAPES, 256, len(vocabulary) + 1], [1, 3, 4, 3]))
+    sizes = [len(KINDS) + 1, _MOST_GAP_BYTES + 1, _SHAPES, 256, len(vocabulary) + 1]
+    return offsets_of(np.repeat(sizes, [1, 1, 3, 4, 3]))
+
+
+def _pairs_before(tokens: Tokens) -> np.ndarray:
+    """The hash of the two words before each token, or 0 for the first two of a text."""
+    pairs = np.zeros_like(tokens.hashes)
+    pairs[2:] = tokens.hashes[:-2] * GOLDEN + tokens.hashes[1:-1]
+    pairs[2:] *= tokens.owners[2:] == tokens.owners[:-2]
+    return pairs
 
 
 def _is_alphanumeric(data: np.ndarray) -> np.ndarray:
@@ -144,5 +176,6 @@ def _skip_edges(texts: Texts, tokens: Tokens, shapes: np.ndarray) -> tuple[np.nd
     keys = range_hashes(spelled.lower().data[is_kept], bounds[:-1], bounds[1:])
     keys += tokens.owners[mentions].astype(np.uint64) * GOLDEN
     order = np.argsort(keys, kind="stable")
-    is_same = keys[order[1:]] == keys[order[:-1]]
-    return mentions[order[:-1][is_same]], mentions[order[1:][is_same]]
+    keys, mentions = keys[order], mentions[order]
+    is_edge = (keys[1:] == keys[:-1]) & (np.diff(mentions) >= _MIN_SKIP)
+    return mentions[:-1][is_edge], mentions[1:][is_edge]

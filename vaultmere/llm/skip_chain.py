@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_MAX_ROUNDS = 30
+_MAX_ROUNDS = 20
 _SETTLED = 0.02
 
 
@@ -42,7 +42,7 @@ class _Beliefs(NamedTuple):
 
 def marginals(weights: Weights, graph: Graph) -> np.ndarray:
     """The probability of each label (row) for each token (column)."""
-    return _propagate(weights, graph, _MAX_ROUNDS).tokens
+    return _propagate(weights, graph).tokens
 
 
 def fit(
@@ -51,9 +51,8 @@ def fit(
     shape: tuple[int, int],
     *,
     epochs: int = 50,
-    rate: float = 0.25,
-    penalty: float = 0.1,
-    rounds: int = 4,
+    rate: float = 0.5,
+    penalty: float = 0.05,
 ) -> Weights:
     """Maximize the likelihood of the labels by Adam, for a `shape` of (features, labels).
 
@@ -66,7 +65,7 @@ def fit(
     seen = _counts(weights, graph, _Beliefs(truth, *ends))
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     for epoch in range(1, epochs + 1):
-        expected = _counts(weights, graph, _propagate(weights, graph, rounds))
+        expected = _counts(weights, graph, _propagate(weights, graph))
         for part, mean, square, had, thought in zip(weights, means, squares, seen, expected):
             gradient = had - thought - penalty * part
             mean += 0.3 * (gradient - mean)
@@ -75,7 +74,7 @@ def fit(
     return weights
 
 
-def _propagate(weights: Weights, graph: Graph, rounds: int) -> _Beliefs:
+def _propagate(weights: Weights, graph: Graph) -> _Beliefs:
     scores = sum(weights.emission.take(row, axis=0) for row in graph.features)
     scores = np.ascontiguousarray(scores.T)
     own = np.exp(np.maximum(scores - scores.max(axis=0), -30))
@@ -88,7 +87,7 @@ def _propagate(weights: Weights, graph: Graph, rounds: int) -> _Beliefs:
     beliefs = _normalized(own)
     # A text keeps the beliefs that it settles on, so they do not depend on the rest of the batch.
     final, is_open = beliefs.copy(), np.ones(len(firsts), bool)
-    for _ in range(rounds):
+    for _ in range(_MAX_ROUNDS):
         chain_ends = (beliefs / from_right)[:, :-1], (beliefs / from_left)[:, 1:]
         skip_ends = beliefs[:, sources] / backward, beliefs[:, targets] / onward
         from_left[:, 1:], from_right[:, :-1] = _messages(chain, *chain_ends)
@@ -127,8 +126,9 @@ def _counts(weights: Weights, graph: Graph, beliefs: _Beliefs) -> Sequence[np.nd
     is_edge[graph.firsts] = False
     chain = _pair_counts(weights.chain, *(end[:, is_edge[1:]] for end in beliefs.chain_ends))
     skip = _pair_counts(weights.skip, *beliefs.skip_ends)
-    # Which of two mentions comes first says nothing, so the skip potential is kept symmetric.
-    return np.transpose(emission), chain, skip + skip.T
+    # Skip edges only charge for disagreement, in either order. A reward for agreement would let a
+    # word become a name by being repeated.
+    return np.transpose(emission), chain, (skip + skip.T) * (1 - np.eye(len(skip)))
 
 
 def _pair_counts(log_potential: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
