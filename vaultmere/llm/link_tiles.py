@@ -1,4 +1,4 @@
-"""Confirming near copies among the documents of a tile, a part of a bucket that fits one task.
+"""Confirming near copies among the documents of a tile, a set of candidates that fits one task.
 
 A candidate pair is first held against its signatures and then against its full shingle sets. Pairs
 that are already connected are skipped, so a tile of n documents returns fewer than n links.
@@ -33,7 +33,10 @@ class _Member(NamedTuple):
 
 
 def confirmed_links(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links that span the near copies of each tile, from rows of `tile`, `doc_id`, `roles`, `text`."""
+    """Link each document to the first that near copies connect it to within a tile.
+
+    `members` has the columns `tile`, `doc_id`, `roles` and `text`.
+    """
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = (
@@ -46,7 +49,8 @@ def confirmed_links(members: DataFrame, minhash: MinHash) -> DataFrame:
 
     dealt = members.select("tile", "doc_id", "roles", "text")
     dealt = dealt.repartition(task_count(members.sparkSession), "tile")
-    return map_batches(dealt.sortWithinPartitions("tile", "doc_id"), confirm, "one long, other long")
+    dealt = dealt.sortWithinPartitions("tile", "doc_id")
+    return map_batches(dealt, confirm, "one bigint, other bigint")
 
 
 def _members(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[tuple[int, _Member]]:
@@ -77,7 +81,9 @@ def _spanning_links(members: list[_Member], minhash: MinHash) -> Iterator[tuple[
         nearest = probe.shingles.take(probe.shingles.searchsorted(theirs), mode="clip")
         common = np.add.reduceat(nearest == theirs, offsets_of(sizes[others])[:-1], dtype=np.int64)
         is_near = 100 * common >= minhash.min_percent * (sizes[at] + sizes[others] - common)
-        for other in others[is_near]:
-            if groups[other] != groups[at]:
-                groups[groups == groups[other]] = groups[at]
-                yield probe.doc_id, members[other].doc_id
+        if is_near.any():
+            joined = groups[np.append(others[is_near], at)]
+            groups[np.isin(groups, joined)] = joined.min()
+    for member, first in zip(members, groups):
+        if members[first] is not member:
+            yield member.doc_id, members[first].doc_id

@@ -1,12 +1,13 @@
 """Grouping near copies: MinHash banding, verification, and connected components.
 
 1. Each document is sketched where it is read. Of those with equal shingle sets, one goes on.
-2. Documents that agree in a band share a bucket. A bucket is cut into blocks of bounded size, and
-   the links within each block are confirmed in one task. The most typical document of a crowded
-   bucket joins all its blocks, which ties a large group of copies together in linear time.
-3. If a crowded bucket still holds several components, the rest is settled exactly. Counting
-   shingles shows which documents could be near one of another component at all, and only those
-   meet the other blocks.
+2. Documents that agree in a band share a bucket. Each goes to the home of the first document that
+   it shares any bucket with, and the links in a home are confirmed in one task, so a text travels
+   once and not once per band. A crowded home is cut into blocks, and its most typical document
+   joins them all, which ties a large group of copies together in linear time.
+3. The buckets that were torn apart and still hold several components are settled exactly. Counting
+   shingles shows which of their documents could be near one of another component at all, and only
+   those are compared, block by block.
 
 No bucket is capped or gathered in one place, and candidate pairs are never rows.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.llm.arrays import owners_of
@@ -29,7 +30,9 @@ from vaultmere.llm.workers import map_batches
 from vaultmere.operators.joins import matching, skew_join, without
 from vaultmere.sources.scratch import materialize, materialize_noting
 
-_SKETCHES = "doc_id bigint, n_shingles bigint, set_high bigint, set_low bigint, buckets array<bigint>"
+_SKETCHES = """
+    doc_id bigint, n_shingles bigint, set_high bigint, set_low bigint, buckets array<bigint>
+"""
 
 # Towards the size of a block, a long document counts as one document per so many shingles.
 _SHINGLES_PER_PLACE = 2_000
@@ -73,19 +76,21 @@ def _sketches_and_followers(
     texts = ids_and_texts(docs)
     sketches = materialize(_sketch(texts, minhash))
     copies, representatives = _collapse_equal_sets(sketches)
-    members, is_crowded = materialize_noting(
-        _shared_buckets(representatives, block_size), F.col("blocks") > 1
-    )
-    texts = materialize(matching(texts, members.select("doc_id").distinct(), "doc_id"))
+    members = materialize(_shared_buckets(representatives))
+    homes, guests = _homes(members, block_size)
+    # Joins with texts are shuffled at any size: the candidates grow with the corpus, and near
+    # copies compress so well that the size of their files says little about a broadcast.
+    texts = materialize(texts.join(homes.hint("shuffle_hash"), "doc_id"))
 
-    def links_in(tiles: DataFrame) -> DataFrame:
-        # Near copies compress so well that the size of their files must not invite a broadcast.
-        return confirmed_links(tiles.join(texts.hint("merge"), "doc_id"), minhash)
+    def with_texts(tiles: DataFrame) -> DataFrame:
+        return texts.drop("tile").join(tiles.hint("shuffle_hash"), "doc_id")
 
-    followers = components(links_in(_tiles_within_blocks(members, is_crowded)))
-    if is_crowded and (left_over := _unsettled(members, followers, texts, minhash)) is not None:
-        followers = components(links_in(_tiles_across(left_over, block_size)).union(followers))
-    return sketches, components(followers.union(copies))
+    at_home = texts.unionByName(with_texts(guests)).withColumn("roles", F.lit(PROBE | TARGET))
+    followers = components(confirmed_links(at_home, minhash).union(copies))
+    if (left_over := _unsettled(members, followers, texts, minhash)) is not None:
+        links = confirmed_links(with_texts(_tiles_across(left_over, block_size)), minhash)
+        followers = components(links.union(followers))
+    return sketches, followers
 
 
 def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -128,67 +133,70 @@ def _places() -> Column:
 
 
 def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("bucket", "doc_id"), blocks)
+    return F.pmod(F.xxhash64("doc_id"), blocks)
 
 
 def _every_block(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(blocks) - 1))
 
 
-def _shared_buckets(representatives: DataFrame, block_size: int) -> DataFrame:
-    """`doc_id`, `n_shingles`, `bucket` and its number of `blocks`, for buckets of two or more."""
+def _shared_buckets(representatives: DataFrame) -> DataFrame:
+    """`doc_id`, `n_shingles`, `bucket`, its `size` and `first` id, for buckets of two or more."""
     members = representatives.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    sized = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.ceil(F.sum(_places()) / block_size).alias("blocks")
+    size, first = F.count("*").alias("size"), F.min("doc_id").alias("first")
+    sized = members.groupBy("bucket").agg(size, first)
+    return skew_join(members, materialize(sized.where("size > 1")), "bucket")
+
+
+def _homes(members: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """The `tile` of each `doc_id`, and the further tiles of the most typical in a crowded home."""
+    # The text that a group was copied from lies in more of its large buckets than any copy.
+    residents = members.groupBy("doc_id").agg(
+        F.min("first").alias("home"), F.sum("size").alias("reach"), F.max(_places()).alias("places")
     )
-    return skew_join(members, materialize(sized.where("size > 1").drop("size")), "bucket")
-
-
-def _tiles_within_blocks(members: DataFrame, is_crowded: bool) -> DataFrame:
-    placed = members.select("bucket", _own_block("blocks").alias("block"), "doc_id")
-    if is_crowded:
-        # The text that a group was copied from lies in more of its crowded buckets than any copy.
-        reach = F.sum("blocks").over(Window.partitionBy("doc_id"))
-        most_typical = F.min_by("doc_id", F.struct(-F.col("reach"), "doc_id"))
-        hubs = (
-            members.where("blocks > 1")
-            .withColumn("reach", reach)
-            .groupBy("bucket", "blocks")
-            .agg(most_typical.alias("doc_id"))
+    crowded = materialize(
+        residents.groupBy("home")
+        .agg(
+            F.ceil(F.sum("places") / block_size).alias("blocks"),
+            F.min_by("doc_id", F.struct(-F.col("reach"), "doc_id")).alias("most_typical"),
         )
-        placed = placed.union(hubs.select("bucket", _every_block("blocks"), "doc_id"))
-    tile = F.xxhash64("bucket", "block").alias("tile")
-    return placed.select(tile, "doc_id", F.lit(PROBE | TARGET).alias("roles"))
+        .where("blocks > 1")
+    )
+    homes = skew_join(residents, crowded, "home", "left")
+    guests = crowded.withColumn("block", _every_block("blocks"))
+    return (
+        homes.select("doc_id", F.xxhash64("home", _own_block("blocks")).alias("tile")),
+        guests.select("most_typical", F.xxhash64("home", "block")).toDF("doc_id", "tile"),
+    )
 
 
 def _unsettled(
     members: DataFrame, followers: DataFrame, texts: DataFrame, minhash: MinHash
 ) -> DataFrame | None:
-    """The members of crowded buckets that may be near a member from another component, if any.
+    """The members of open buckets that may be near a member from another component, if any.
 
     Two sets of sizes a and b are near only if they have (a + b) * t / (1 + t) shingles in common,
     and shingles that no other component has cannot count towards that.
     """
-    crowded = members.where("blocks > 1").join(followers, "doc_id", "left")
-    crowded = _in_mixed_buckets(
-        crowded.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    labels = texts.join(followers, "doc_id", "left").select(
+        "doc_id", "tile", F.coalesce("component_id", "doc_id").alias("component_id")
     )
-    if crowded is None:
+    if (members := _in_open_buckets(members.join(labels, "doc_id"))) is None:
         return None
-    suspects = crowded.select("doc_id", "component_id").distinct()
-    shared = _shared_shingle_counts(texts.join(suspects, "doc_id"), minhash)
+    suspects = members.select("doc_id", "component_id").distinct()
+    shared = _shared_shingle_counts(texts.join(suspects.hint("shuffle_hash"), "doc_id"), minhash)
     percent, sizes = minhash.min_percent, F.col("n_shingles") + F.col("smallest")
     is_possible = (100 + percent) * F.col("n_shared") >= percent * sizes
-    return _in_mixed_buckets(crowded.join(shared, "doc_id").where(is_possible))
+    return _in_open_buckets(members.join(shared, "doc_id").where(is_possible))
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame | None:
-    """The members of buckets with several components, with the `smallest` set size there."""
-    members = materialize(members.select("doc_id", "bucket", "n_shingles", "component_id"))
-    is_mixed = F.min("component_id") < F.max("component_id")
-    buckets = members.groupBy("bucket").agg(F.when(is_mixed, F.min("n_shingles")).alias("smallest"))
-    mixed, is_any = materialize_noting(buckets.dropna(), F.lit(True))
-    return skew_join(members, mixed, "bucket") if is_any else None
+def _in_open_buckets(members: DataFrame) -> DataFrame | None:
+    """The members of buckets with several tiles and components, with the `smallest` set there."""
+    members = materialize(members.select("doc_id", "bucket", "n_shingles", "tile", "component_id"))
+    is_open = (F.min("tile") < F.max("tile")) & (F.min("component_id") < F.max("component_id"))
+    buckets = members.groupBy("bucket").agg(F.when(is_open, F.min("n_shingles")).alias("smallest"))
+    still_open, is_any = materialize_noting(buckets.dropna(), F.lit(True))
+    return skew_join(members, still_open, "bucket") if is_any else None
 
 
 def _shared_shingle_counts(labelled: DataFrame, minhash: MinHash) -> DataFrame:
