@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.operators.joins import many_to_many_join, matching, skew_join
-from vaultmere.sources.scratch import iterate, materialize, reusable
+from vaultmere.sources.scratch import iterate, materialize, materialize_counted
 
 
 def simple_edges(edges: DataFrame) -> DataFrame:
@@ -164,13 +164,12 @@ def _without_loose_ends(edges: DataFrame) -> DataFrame | None:
 
     This is repeated for as long as it halves the edges. Returns None if none is left.
     """
-    edges = reusable(edges)
-    before = edges.count()
+    edges, before = materialize_counted(edges)
     while before:
         fed = matching(edges, edges.select(F.col("dst").alias("src")).distinct(), "src")
         continued = edges.select(F.col("src").alias("dst")).distinct()
-        edges = materialize(skew_join(fed, continued, "dst", "left_semi", keys_like=edges))
-        after = edges.count()
+        kept = skew_join(fed, continued, "dst", "left_semi", keys_like=edges)
+        edges, after = materialize_counted(kept)
         if after > before / 2:
             return edges
         before = after

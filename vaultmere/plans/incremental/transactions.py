@@ -20,7 +20,7 @@ from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
 from vaultmere.sources.extracts import Source
 from vaultmere.sources.feed import named_account, parse_lines
-from vaultmere.sources.scratch import materialize, materialize_noting, reusable
+from vaultmere.sources.scratch import materialize, materialize_counted, reusable
 from vaultmere.sources.warehouse import Table, Warehouse, days_of
 
 TARGET = silver.TRANSACTIONS.table
@@ -59,8 +59,8 @@ def merge_feed(warehouse: Warehouse, source: Source, lines: DataFrame, run_time:
     lines = warehouse.without_erased(lines.withColumn("account_id", named_account()))
     lines, apply = lines.drop("account_id"), partial(_apply, warehouse, source, run_time)
     if not silver.has_unique_ids(warehouse):
-        copies, is_any = materialize_noting(_repeated(merged_transactions(warehouse)), F.lit(True))
-        if is_any:
+        copies, copy_count = materialize_counted(_repeated(merged_transactions(warehouse)))
+        if copy_count:
             apply(copies, latest_per_key(copies, TARGET.key, ["line_id", "txn_timestamp"]), False)
 
     incoming = materialize(latest_lines(lines))
@@ -105,14 +105,15 @@ def _apply(
 
     `former` holds at least the stored rows that have the ids of the changes.
     """
-    changes, is_any = materialize_noting(changes, F.lit(True))
-    if is_any and any(map(warehouse.exists, gold.TABLES)):
+    changes, change_count = materialize_counted(changes)
+    if not change_count:
+        return
+    if any(map(warehouse.exists, gold.TABLES)):
         customers = silver.CUSTOMERS.current(warehouse, source, run_time)
         accounts = silver.ACCOUNTS.current(warehouse, source, run_time)
         refresh = GoldRefresh(warehouse, customers, accounts)
         _refresh_gold(refresh, matching(former, changes, TARGET.key), changes, from_feed)
-    if is_any:
-        warehouse.upsert(TARGET, changes)
+    warehouse.upsert(TARGET, changes)
 
 
 def _refresh_gold(

@@ -48,9 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write(rows, scratch_location(rows.sparkSession))
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize `rows`, and tell their number without a second job."""
+    return _write_counting(rows, scratch_location(rows.sparkSession), F.lit(True))
+
+
 def materialize_noting(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
     """Materialize `rows`, and tell without a second job whether any of them meets `condition`."""
-    return _write_noting(rows, scratch_location(rows.sparkSession), condition)
+    return _write_counting(rows, scratch_location(rows.sparkSession), condition)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def iterate(
     folder, previous = shared_folder(state.sparkSession), None
     for steps_taken in count():
         name = _reserve(folder)
-        state, goes_on = _write_noting(state, folder.path(name), F.col(while_any))
+        state, goes_on = _write_counting(state, folder.path(name), F.col(while_any))
         if previous:
             folder.remove(previous)
         if not goes_on:
@@ -100,7 +105,7 @@ def _write(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def _write_noting(rows: DataFrame, location: str, condition: Column) -> tuple[DataFrame, bool]:
+def _write_counting(rows: DataFrame, location: str, condition: Column) -> tuple[DataFrame, int]:
     observation = Observation()
     written = _write(rows.observe(observation, F.count_if(condition).alias("met")), location)
-    return written, observation.get["met"] > 0
+    return written, observation.get["met"]
