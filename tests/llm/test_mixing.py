@@ -54,7 +54,8 @@ def test_copies_are_the_whole_rate_plus_a_repeatable_draw(spark):
 
     mixed = bag(mix_sources(docs.repartition(3), plan).select("doc_id"))
     assert mixed == +Counter({(row["doc_id"],): row["n_copies"] for row in drawn})
-    assert mixed != bag(mix_sources(docs, plan, seed=1).select("doc_id"))
+    other_draw = plan_mix(docs, named_weights({"hot": 1, "rare": 1}), seeds=[99])
+    assert mixed != bag(mix_sources(docs, other_draw).select("doc_id"))
 
 
 def test_the_job_on_the_sample(spark, sample_source):
@@ -64,4 +65,6 @@ def test_the_job_on_the_sample(spark, sample_source):
     assert all(row["taken"] in {row["size"] * copies for copies in range(4)} for row in rows)
     by_source = {(row["source_size"], row["target"]) for row in rows}
     assert sum(target for _, target in by_source) == pytest.approx(sum(sizes.values()))
-    assert sum(row["taken"] for row in rows) == pytest.approx(sum(sizes.values()), rel=0.06)
+    for source in by_source:
+        taken = sum(row["taken"] for row in rows if (row["source_size"], row["target"]) == source)
+        assert taken == pytest.approx(source[1], rel=0.06)

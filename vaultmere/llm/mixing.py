@@ -50,39 +50,46 @@ def plan_mix(
     size: Column | None = None,
     budget_share: float = 1.0,
     max_repeats: float = 3.0,
+    seeds: Sequence[int] = range(16),
 ) -> DataFrame:
-    """Per `source`: its `source_size`, `weight`, `target` size and repetition `rate`.
+    """Per `source`: its `source_size`, `weight`, `target` size, repetition `rate` and `seed`.
 
     The sources share `budget_share` of the corpus's size by weight. None is asked for more than
     `max_repeats` times its size; the excess goes to the others, again by weight. `size` measures a
     document, by default in words. Null is a source like any other, and a source without size or
     weight has a target and a rate of zero.
+
+    Chance alone can leave a source of few documents far from its target, so each source gets that
+    one of the `seeds` whose draws come nearest.
     """
-    total_size = F.coalesce(F.sum(word_count() if size is None else size), F.lit(0))
-    sources = weighting(materialize(docs.groupBy("source").agg(total_size.alias("source_size"))))
+    size = F.coalesce(word_count() if size is None else size, F.lit(0))
+    sizes = materialize(docs.select(_identity().alias("identity"), "source", size.alias("size")))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = weighting(materialize(sources))
     ceiling = F.col("source_size") * float(max_repeats)
     target = F.least(F.col("weight") * _size_per_weight(sources, ceiling, budget_share), ceiling)
     rate = F.least(F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0)), F.lit(max_repeats))
-    return materialize(sources.withColumns({"target": target, "rate": rate}))
+    return materialize(_seeded(sources.withColumns({"target": target, "rate": rate}), sizes, seeds))
 
 
-def draw_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def draw_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Add to every row its source's `source_size`, `target` and `rate`, and its own `n_copies`.
 
     That is the whole part of the rate, and one more with the probability of its fraction. The draw
-    is a hash of `seed`, `source` and `doc_id`, or of the text where the id is null, so reruns and
+    is a hash of the seed, `source` and `doc_id`, or of the text where the id is null, so reruns and
     repeated rows agree. A source that the plan lacks gets no copies.
     """
     planned, entry = _with_plan(docs, plan)
     added = {name: F.col(entry)[name] for name in ("source_size", "target", "rate")}
-    return planned.withColumns(added | {"n_copies": _copies(added["rate"], seed)}).drop(entry)
+    copies = _copies(added["rate"], F.col(entry)["seed"], _identity())
+    return planned.withColumns(added | {"n_copies": copies}).drop(entry)
 
 
-def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mixed corpus: every row, unchanged, as many times as `draw_copies` says."""
     planned, entry = _with_plan(docs, plan)
-    copies = F.array_repeat(F.lit(0), _copies(F.col(entry)["rate"], seed))
-    return planned.withColumn(entry, F.explode(copies)).drop(entry)
+    copies = _copies(F.col(entry)["rate"], F.col(entry)["seed"], _identity())
+    return planned.withColumn(entry, F.explode(F.array_repeat(F.lit(0), copies))).drop(entry)
 
 
 def _size_per_weight(sources: DataFrame, ceiling: Column, budget_share: float) -> float:
@@ -101,20 +108,32 @@ def _size_per_weight(sources: DataFrame, ceiling: Column, budget_share: float) -
         level, capped_before = max(level, (budget_share * total - given) / open_weight), capped
 
 
-def _with_plan(docs: DataFrame, plan: DataFrame) -> tuple[DataFrame, str]:
+def _seeded(plan: DataFrame, sizes: DataFrame, seeds: Sequence[int]) -> DataFrame:
+    planned, entry = _with_plan(sizes, plan, "identity")
+
+    def outcome(seed: Column) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("rate"), seed, F.col("identity")))
+        return F.struct(F.abs(taken - F.col("target")).alias("miss"), seed.alias("seed"))
+
+    nearest = F.array_min(F.array(*(outcome(F.lit(seed).cast("bigint")) for seed in seeds)))
+    rows = planned.select("identity", "size", f"{entry}.*")
+    return rows.groupBy(*plan.columns).agg(nearest["seed"].alias("seed"))
+
+
+def _with_plan(docs: DataFrame, plan: DataFrame, row_id: str = "doc_id") -> tuple[DataFrame, str]:
     key, entry = unused_name(docs, "source"), unused_name(docs, "plan")
     null_safe_source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    entries = plan.select(
-        null_safe_source.alias(key), F.struct("source_size", "target", "rate").alias(entry)
-    )
+    entries = plan.select(null_safe_source.alias(key), F.struct("*").alias(entry))
     keyed = docs.withColumn(key, null_safe_source)
-    return skew_join(keyed, entries, key, "left", row_id=["doc_id"]).drop(key), entry
+    return skew_join(keyed, entries, key, "left", row_id=[row_id]).drop(key), entry
 
 
-def _copies(rate: Column, seed: int) -> Column:
+def _identity() -> Column:
     stand_in = F.when(F.col("doc_id").isNull(), text_of())
-    identity = "source", F.col("doc_id").cast("bigint"), stand_in
-    bits = F.xxhash64(F.lit(seed).cast("bigint"), *identity)
-    draw = F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
+    return F.xxhash64("source", F.col("doc_id").cast("bigint"), stand_in)
+
+
+def _copies(rate: Column, seed: Column, identity: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, identity), 64 - _DRAW_BITS) / float(2**_DRAW_BITS)
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")
     return F.coalesce(copies.cast("int"), F.lit(0))
