@@ -28,7 +28,7 @@ from vaultmere.llm.minhash import MinHash
 from vaultmere.llm.texts import Texts
 from vaultmere.llm.workers import map_batches
 from vaultmere.operators.joins import matching, skew_join, without
-from vaultmere.sources.scratch import materialize, materialize_noting
+from vaultmere.sources.scratch import materialize, materialize_counted
 
 _SKETCHES = """
     doc_id bigint, n_shingles bigint, set_high bigint, set_low bigint, buckets array<bigint>
@@ -195,8 +195,8 @@ def _in_open_buckets(members: DataFrame) -> DataFrame | None:
     members = materialize(members.select("doc_id", "bucket", "n_shingles", "tile", "component_id"))
     is_open = (F.min("tile") < F.max("tile")) & (F.min("component_id") < F.max("component_id"))
     buckets = members.groupBy("bucket").agg(F.when(is_open, F.min("n_shingles")).alias("smallest"))
-    still_open, is_any = materialize_noting(buckets.dropna(), F.lit(True))
-    return skew_join(members, still_open, "bucket") if is_any else None
+    still_open, open_count = materialize_counted(buckets.dropna())
+    return skew_join(members, still_open, "bucket") if open_count else None
 
 
 def _shared_shingle_counts(labelled: DataFrame, minhash: MinHash) -> DataFrame:

@@ -5,7 +5,6 @@ the corpus's lengths and its memory is bounded. The groups are packed side by si
 completion. Splitting the problem costs about one sequence per group.
 """
 
-from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -19,7 +18,7 @@ from vaultmere.llm.bin_completion import pack_bins
 from vaultmere.llm.corpus import unused_name
 from vaultmere.llm.tokenizing import SEQUENCE_LENGTH
 from vaultmere.llm.workers import ship_package
-from vaultmere.sources.scratch import materialize
+from vaultmere.sources.scratch import materialize_counted
 
 
 def pack_pieces(
@@ -40,14 +39,14 @@ def pack_pieces(
     pieces = pieces.drop("sequence_id", "offset")
     lot = unused_name(pieces, "lot")
     # The lots are drawn once and written down, so a task that runs again gets the same group.
-    drawn = materialize(pieces.withColumn(lot, F.xxhash64(F.monotonically_increasing_id())))
-    groups = max(-(-drawn.count() // group_size), 1)
+    drawn = pieces.withColumn(lot, F.xxhash64(F.monotonically_increasing_id()))
+    drawn, piece_count = materialize_counted(drawn)
+    groups = max(-(-piece_count // group_size), 1)
     schema = StructType(drawn.drop(lot).schema.fields[:])
     schema.add("sequence_id", LongType()).add("offset", LongType())
-    place = partial(_place, capacity=capacity, steps_per_piece=steps_per_piece)
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        numbers, offsets = place(group["length"].to_numpy())
+        numbers, offsets = _place(group["length"].to_numpy(), capacity, steps_per_piece)
         group = group.drop_columns(lot)
         group = group.append_column("sequence_id", pa.array(numbers * groups + key[0].as_py()))
         return group.append_column("offset", pa.array(offsets))
