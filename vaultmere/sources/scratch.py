@@ -53,11 +53,6 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return _write_counting(rows, scratch_location(rows.sparkSession), F.lit(True))
 
 
-def materialize_noting(rows: DataFrame, condition: Column) -> tuple[DataFrame, bool]:
-    """Materialize `rows`, and tell without a second job whether any of them meets `condition`."""
-    return _write_counting(rows, scratch_location(rows.sparkSession), condition)
-
-
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` for reading several times: materialized, unless they are cheaper to compute again."""
     return rows if is_small(rows) else materialize(rows)
