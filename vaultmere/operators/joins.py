@@ -61,14 +61,16 @@ def skew_join(
     `left` is costly to compute, pass as `keys_like` cheaper rows whose keys are spread alike.
     `row_id` names the columns that tell a key's rows apart, by default the first that is no key.
     """
-    columns, keys = left.columns, _names(on)
+    columns, keys, salt = left.columns, _names(on), "_salt"
+    while salt in map(str.lower, [*columns, *right.columns]):
+        salt += "_"
     if is_small(right):
         right = F.broadcast(right)
     elif (is_hot := _hot_keys_to_shuffle(left, right, on, keys_like)) is not None:
         row_id = _other_columns(left, on)[:1] if row_id is None else row_id
-        left, right = _salted(left, right, row_id, is_hot, "_salt")
-        keys.append("_salt")
-    return _led_by(left.join(right, keys, how).drop("_salt"), columns)
+        left, right = _salted(left, right, row_id, is_hot, salt)
+        keys.append(salt)
+    return _led_by(left.join(right, keys, how).drop(salt), columns)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
