@@ -60,7 +60,7 @@ def test_measures_equal_brute_force(spark):
 
 
 def test_coverage_rejects_what_counting_words_lets_through(spark):
-    text, long_words = prose(Random(2), 100), ["x" * 200, "y" * 200, "z" * 200]
+    text, long_words = prose(Random(2), 100), [letter * 200 for letter in "vwxyz"]
     rows = [
         (1, text),
         (2, "\n".join([text, *[long_words[0]] * 4])),
