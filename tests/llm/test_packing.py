@@ -78,6 +78,16 @@ def test_tokenizing_by_fragments_equals_tokenizing_whole_texts(vocabulary, texts
     assert list(pieces.ids) == expected
 
 
+def test_a_huge_run_of_spaces_and_a_full_cache_lose_nothing(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHED_IDS", 100)
+    monkeypatch.setattr(tokenizing, "_fragment_cache", tokenizing._fragment_cache.__wrapped__)
+    texts = ["one two", " " * 1_100_000 + "one", "two one three"]
+    batch = pa.record_batch({"doc_id": range(3), "text": texts})
+    ids = np.concatenate([p.ids for p in tokenizing.pieces_of([batch], jobs.BYTE_VOCABULARY, 2048)])
+    decoder = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    assert decoder.decode(ids.tolist(), False).split("<|endoftext|>") == [*texts, ""]
+
+
 @given(st.lists(st.integers(1, 20)))
 def test_the_segment_tree_finds_the_bin_that_a_scan_finds(lengths):
     loads = []

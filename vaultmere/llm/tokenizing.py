@@ -34,6 +34,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _CACHE_SLOTS = 1 << 22
 _CACHED_IDS = 1 << 24
+_LONGEST_RUN = 1 << 19
 
 Encoder = Callable[[list[str]], list[list[int]]]
 
@@ -163,10 +164,18 @@ def _fragment_cache(path: str) -> _FragmentCache:
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         bpe = tiktoken.Encoding("", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return _FragmentCache(lambda texts: list(map(bpe.encode_ordinary, texts)))
+        return _FragmentCache(lambda texts: [_encode_by_ranks(bpe, text) for text in texts])
     # Spark gives a task one core, which the library's thread pool would overrun.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = tokenizers.Tokenizer.from_file(path)
     encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
     special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
     return _FragmentCache(lambda texts: [encoding.ids for encoding in encode(texts)], special)
+
+
+def _encode_by_ranks(bpe: tiktoken.Encoding, text: str) -> list[int]:
+    """A million spaces overflow the stack of the library's pattern. Cutting them loses no byte."""
+    ids = bpe.encode_ordinary(text[:_LONGEST_RUN])
+    for start in range(_LONGEST_RUN, len(text), _LONGEST_RUN):
+        ids += bpe.encode_ordinary(text[start : start + _LONGEST_RUN])
+    return ids
