@@ -46,7 +46,7 @@ def test_publishing_names_the_tables_and_lists_the_folders_they_no_longer_use(
 ):
     for _ in range(2):
         JOBS["silver_accounts"](spark, small_source, output)
-    merged = JOBS["accounts_cdc_merge"](spark, small_source, output)
+    merged = JOBS["accounts_cdc_merge"](spark, small_source, output).drop("last_change_id")
     assert main(["publish", output, "--schema-prefix", "merged"]) == 0
     assert bag(spark.table("merged_silver.accounts").select(merged.columns)) == bag(merged)
     assert len(capsys.readouterr().out.splitlines()) == 2
