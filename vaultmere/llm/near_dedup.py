@@ -80,7 +80,7 @@ def _sketches_and_followers(
     homes, guests = _homes(members, block_size)
     # Joins with texts are shuffled at any size: the candidates grow with the corpus, and near
     # copies compress so well that the size of their files says little about a broadcast.
-    texts = materialize(texts.join(homes.hint("shuffle_hash"), "doc_id"))
+    texts = materialize(texts.join(homes.hint("shuffle_hash"), "doc_id").distinct())
 
     def with_texts(tiles: DataFrame) -> DataFrame:
         return texts.drop("tile").join(tiles.hint("shuffle_hash"), "doc_id")

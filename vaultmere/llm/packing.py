@@ -37,8 +37,8 @@ def pack_pieces(
     """
     ship_package(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
-    lot = unused_name(pieces, "lot")
-    # The lots are drawn once and written down, so a task that runs again gets the same group.
+    lot, number = unused_name(pieces, "lot"), unused_name(pieces, "group")
+    # The lots are drawn once and written down, so a task that runs again packs the same way.
     drawn = pieces.withColumn(lot, F.xxhash64(F.monotonically_increasing_id()))
     drawn, piece_count = materialize_counted(drawn)
     groups = max(-(-piece_count // group_size), 1)
@@ -46,13 +46,13 @@ def pack_pieces(
     schema.add("sequence_id", LongType()).add("offset", LongType())
 
     def pack_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        group = group.sort_by(lot).drop_columns([lot, number])
         numbers, offsets = _place(group["length"].to_numpy(), capacity, steps_per_piece)
-        group = group.drop_columns(lot)
         group = group.append_column("sequence_id", pa.array(numbers * groups + key[0].as_py()))
         return group.append_column("offset", pa.array(offsets))
 
-    dealt = drawn.withColumn(lot, F.pmod(lot, F.lit(groups)))
-    return dealt.groupBy(lot).applyInArrow(pack_group, schema)
+    dealt = drawn.withColumn(number, F.pmod(lot, F.lit(groups)))
+    return dealt.groupBy(number).applyInArrow(pack_group, schema)
 
 
 def _place(
