@@ -92,11 +92,12 @@ def test_a_wrapper_is_a_regular_expression_that_matches_all_its_pages(soups):
         ("<p>a &amp;lt;\n\t b&#233;<b>c</b> <!-- <p>no --> d", "a &lt; béc d"),
         ('<title>T</title><script>x="</p><p>no"</script><P title="a>b">1 < 2<br>two', "1 < 2\ntwo"),
         ("<p>a <span hidden>no</span><button>no</button>b</p><form><p>no</p></form>", "a b"),
+        ("<div class='post with-sidebar'><h2><a href=#a>Part</a></h2><p>Text</div>", "Part\nText"),
         ("<nav>only a menu</nav><style>p{}", ""),
         ("<div>" * 5_000 + "deep", "deep"),
         ("<p>cut off <a href='" + "<a " * 50_000, "cut off"),
     ],
-    ids=["references", "raw text", "controls", "no article", "deep", "cut off"],
+    ids=["references", "raw text", "controls", "linked heading", "no article", "deep", "cut off"],
 )
 def test_single_pages(html, text):
     assert main_text(html, None) == main_text(html, wrapper_of(html)) == text

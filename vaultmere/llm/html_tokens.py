@@ -11,11 +11,10 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that hold running text, as opposed to laying out the page.
-FLOW_TAGS = frozenset(
-    "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption".split()
-)
-_HEADINGS_AND_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+FLOW_TAGS = HEADING_TAGS.union("p ul ol li dl dt dd blockquote pre figure figcaption".split())
+_HEADINGS_AND_PARAGRAPHS = HEADING_TAGS | {"p"}
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _BLOCK_TAGS = (FLOW_TAGS | _FURNITURE_TAGS).union(
     "div section article main address center details summary fieldset hgroup".split(),
@@ -58,6 +57,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# A name such as "has-sidebar" tells what is beside an element, not what it is.
+_NEIGHBOURS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_A-Z]\S*")
 
 
 class Hint(IntEnum):
@@ -164,7 +165,7 @@ def _tag(name: str, attributes: str) -> Tag:
     # The id of a heading or paragraph is usually made from its own words.
     own_id = "" if name in _HEADINGS_AND_PARAGRAPHS else given.get("id", "")
     names = f"{given.get('class', '')} {own_id} {given.get('role', '')}".split()
-    words = {word.lower() for word in _WORD.findall(" ".join(names))}
+    words = {word.lower() for word in _WORD.findall(_NEIGHBOURS.sub("", " ".join(names)))}
     if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):
         hint = Hint.HIDDEN
     elif name in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS):

@@ -8,7 +8,7 @@ article is the element around the most text that is left. Names that the markup
 
 from collections.abc import Iterator
 
-from vaultmere.llm.html_tokens import FLOW_TAGS, Hint, tokenize
+from vaultmere.llm.html_tokens import FLOW_TAGS, HEADING_TAGS, Hint, tokenize
 from vaultmere.llm.wrappers import MAX_VARIANTS, Term, align, checksum, opening, page_wrapper
 
 _MAX_LINK_SHARE = 0.6
@@ -63,10 +63,15 @@ class _Reader:
             if _passes(path, article)
             for number in self._own_blocks(path[-1])
         }
+        # The article's own headings may be links.
+        for *above, heading, slot in self._paths:
+            if above[-1:] and above[-1] is article and heading.tag.name in HEADING_TAGS:
+                if id(heading) not in self._furniture and not _is_template((slot,)):
+                    chosen.update(self._own_blocks(slot))
         return chosen | self._headline(article, min(chosen, default=0))
 
     def _find_furniture(self, page: Term) -> set[int]:
-        """A frame around the whole content is no furniture, even if it is a form or "has-menu"."""
+        """A frame around the whole content is no furniture, even if it is a form or so named."""
         furniture, half = set(), _mass(self._paths) / 2
         for term in page.walk():
             if term.tag and term.tag.hint in (Hint.HIDDEN, Hint.FURNITURE):
