@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vaultmere.operators.combine import overlay, with_defaults
 from vaultmere.operators.constraints import violations
 from vaultmere.operators.dedupe import latest_per_key
-from vaultmere.plans.incremental.activity import Activity, over_all_months
+from vaultmere.plans.incremental.activity import Activity
 from vaultmere.plans.incremental.refresh import GoldRefresh
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
@@ -100,7 +100,7 @@ def _refresh_gold(refresh: GoldRefresh, pending: DataFrame, activity: Activity)
         )
 
     refresh.stored_ones(
-        rollups=partial(refresh.rollups, owners, activity.months, over_all_months),
+        rollups=partial(refresh.rollups, owners, activity.months),
         summary=summary,
         alerts=partial(refresh.alerts, changed, activity.flagged),
     )

@@ -1,10 +1,11 @@
 """All that gold needs to know of the transactions, in two far smaller tables.
 
-They are derived once for each version of the silver transactions. With them, accounts can be
-opened, deleted or given to another owner batch after batch without a scan of the transactions.
+They are derived once after a load and then follow each merge. With them, rollups are recomputed
+and accounts change owners, batch after batch, without a scan of all transactions.
 """
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,19 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import utc_month
 from vaultmere.plans.medallion import gold, silver
+from vaultmere.session import concurrently
 from vaultmere.sources.extracts import Source
 from vaultmere.sources.warehouse import Table, Warehouse
 
-MONTHS = Table("silver", "account_months", "Transaction totals per account id and UTC month.")
-FLAGGED = Table("silver", "flagged_transactions", "The silver transactions that are flagged.")
+MONTHS = Table(
+    "silver",
+    "account_months",
+    "Transaction totals per account id and UTC month.",
+    key=("account_id", "txn_month"),
+)
+FLAGGED = Table(
+    "silver", "flagged_transactions", "The transactions that are flagged.", ("transaction_id",)
+)
 
 _VERSION_SETTING = "version_of_account_activity"
 
@@ -27,22 +36,44 @@ class Activity(NamedTuple):
     months: DataFrame
     flagged: DataFrame
 
+    @classmethod
+    def of(cls, transactions: DataFrame) -> "Activity":
+        """That of the given silver transactions."""
+        month = utc_month("txn_timestamp").alias("txn_month")
+        flagged = transactions.where("is_flagged").drop(*silver.TRANSACTIONS.table.internal)
+        return cls(gold.account_totals(transactions, month), flagged)
+
     @classmethod
     def current(cls, warehouse: Warehouse, source: Source, run_time: datetime) -> "Activity":
         """That of the stored transactions if the warehouse has them, else of the source's."""
-        rows = silver.TRANSACTIONS.current(warehouse, source, run_time)
-        month = utc_month("txn_timestamp").alias("txn_month")
-        derived = cls(gold.account_totals(rows, month), rows.where("is_flagged"))
+        derived = cls.of(silver.TRANSACTIONS.current(warehouse, source, run_time))
         if not warehouse.exists(silver.TRANSACTIONS.table):
             return derived
-        version = warehouse.version(silver.TRANSACTIONS.table)
-        if warehouse.setting(_VERSION_SETTING) != version:
+        if not is_stored(warehouse):
             warehouse.replace_all({MONTHS: derived.months, FLAGGED: derived.flagged})
-            warehouse.remember(_VERSION_SETTING, version)
+            _note_version(warehouse)
         return cls(warehouse.read(MONTHS), warehouse.read(FLAGGED))
 
 
+def is_stored(warehouse: Warehouse) -> bool:
+    """Tell whether the warehouse holds the activity of its transactions as they are now."""
+    return warehouse.setting(_VERSION_SETTING) == warehouse.version(silver.TRANSACTIONS.table)
+
+
+def follow_merge(
+    warehouse: Warehouse, changes: DataFrame, groups: DataFrame, months: DataFrame
+) -> None:
+    """Once `changes` are merged into silver, give the `groups` they touched their new `months`."""
+    upserts = [(MONTHS, months, groups), (FLAGGED, Activity.of(changes).flagged, changes)]
+    concurrently(warehouse.spark, [partial(warehouse.upsert, *upsert) for upsert in upserts])
+    _note_version(warehouse)
+
+
 def over_all_months(months: DataFrame) -> DataFrame:
     """The `account_totals` that rows of `Activity.months` add up to."""
     last_txn_at = F.max("last_txn_at").alias("last_txn_at")
     return months.groupBy("account_id").agg(*gold.combined_totals(), last_txn_at)
+
+
+def _note_version(warehouse: Warehouse) -> None:
+    warehouse.remember(_VERSION_SETTING, warehouse.version(silver.TRANSACTIONS.table))

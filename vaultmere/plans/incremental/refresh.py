@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultmere.operators.combine import with_defaults
 from vaultmere.operators.joins import matching, prefiltered, skew_join
+from vaultmere.plans.incremental.activity import over_all_months
 from vaultmere.plans.medallion import gold
 from vaultmere.session import concurrently
 from vaultmere.sources.scratch import materialize
@@ -31,17 +32,15 @@ class GoldRefresh:
         refreshes = zip(gold.TABLES, (rollups, summary, alerts))
         concurrently(self.warehouse.spark, [do for t, do in refreshes if self.warehouse.exists(t)])
 
-    def rollups(
-        self, owners: DataFrame, activity: DataFrame, add_up: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Recompute the customers in `owners`. `add_up` turns `activity` into `account_totals`."""
+    def rollups(self, owners: DataFrame, months: DataFrame) -> None:
+        """Recompute the rows of the customers in `owners` from the `Activity.months`."""
         owners = owners.select("customer_id").distinct()
         accounts = self.accounts.select("account_id", "customer_id", "status")
         their_accounts = materialize(skew_join(accounts, owners, "customer_id", "left_semi"))
         rows = gold.rollups_from_totals(
             self.customers.join(owners, "customer_id", "left_semi"),
             their_accounts,
-            add_up(prefiltered(activity, their_accounts, "account_id")),
+            over_all_months(prefiltered(months, their_accounts, "account_id")),
         )
         self.warehouse.upsert(gold.CUSTOMER_360, rows)
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions.fraud_rule import FraudRule
 from vaultmere.functions.money import AMOUNT
-from vaultmere.operators.combine import union_named, with_defaults
+from vaultmere.operators.combine import union_all, union_named, with_defaults
 from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.operators.joins import matching, skew_join, without
+from vaultmere.plans.incremental import activity
+from vaultmere.plans.incremental.activity import Activity
 from vaultmere.plans.incremental.refresh import GoldRefresh
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
@@ -108,53 +110,34 @@ def _apply(
     changes, change_count = materialize_counted(changes)
     if not change_count:
         return
-    if any(map(warehouse.exists, gold.TABLES)):
-        customers = silver.CUSTOMERS.current(warehouse, source, run_time)
-        accounts = silver.ACCOUNTS.current(warehouse, source, run_time)
-        refresh = GoldRefresh(warehouse, customers, accounts)
-        _refresh_gold(refresh, matching(former, changes, TARGET.key), changes, from_feed)
-    warehouse.upsert(TARGET, changes)
+    replaced, group = matching(former, changes, TARGET.key), [*gold.MONTHLY_SUMMARY.key]
+    touched = (Activity.of(rows).months.select(group) for rows in (replaced, changes))
+    groups = materialize(union_all(touched).distinct())
+    periods = days_of(groups, "txn_month")
+    if not any(map(warehouse.exists, gold.TABLES)):
+        warehouse.upsert(TARGET, changes, periods=periods)
+        return
 
+    # Only the touched months are read, and they are added up before they meet anything else.
+    kept = without(warehouse.read(TARGET, periods=periods), changes, TARGET.key)
+    after = Activity.of(kept.unionByName(changes, allowMissingColumns=True))
+    months = materialize(after.months.join(groups, group, "left_semi"))
+    customers = silver.CUSTOMERS.current(warehouse, source, run_time)
+    accounts = silver.ACCOUNTS.current(warehouse, source, run_time)
+    refresh = GoldRefresh(warehouse, customers, accounts)
 
-def _refresh_gold(
-    refresh: GoldRefresh, replaced: DataFrame, changes: DataFrame, from_feed: bool
-) -> None:
     def rollups() -> None:
-        touched = replaced.select("account_id").union(changes.select("account_id")).distinct()
-        kept = without(silver.TRANSACTIONS.stored(refresh.warehouse), changes, TARGET.key)
-        owners = reusable(refresh.accounts.join(touched, "account_id").select("customer_id"))
-        refresh.rollups(owners, kept.union(changes.select(*kept.columns)), gold.account_totals)
-
-    def summary() -> None:
-        differences = _monthly_differences(replaced, changes)
-        refresh.summary(differences, _totals_after(refresh.warehouse, differences), from_feed)
+        untouched = Activity.current(warehouse, source, run_time).months.join(groups, group, "anti")
+        owners = refresh.accounts.join(groups, "account_id", "left_semi").select("customer_id")
+        refresh.rollups(reusable(owners), untouched.unionByName(months))
 
-    alerts = partial(refresh.alerts, changes.select("transaction_id"), changes)
+    summary = partial(refresh.summary, groups, months, from_feed)
+    alerts = partial(refresh.alerts, changes.select(*TARGET.key), changes)
     refresh.stored_ones(rollups, summary, alerts)
-
-
-def _monthly_differences(replaced: DataFrame, changes: DataFrame) -> DataFrame:
-    """The `monthly_totals` of the changes, and the negated ones of the rows that they replace."""
-    lost = gold.monthly_totals(replaced)
-    negated = {name: -F.col(name) for name in lost.columns if name not in gold.MONTHLY_SUMMARY.key}
-    return materialize(lost.withColumns(negated).union(gold.monthly_totals(changes)))
-
-
-def _totals_after(warehouse: Warehouse, differences: DataFrame) -> DataFrame:
-    """The new totals of the groups with `differences`, unless they are left empty.
-
-    Only those groups' months are read, and they are added up before they meet anything else.
-    """
-    group = [*gold.MONTHLY_SUMMARY.key]
-    stored = warehouse.read(TARGET, periods=days_of(differences, "txn_month"))
-    return (
-        gold.monthly_totals(stored)
-        .join(differences, group, "left_semi")
-        .union(differences)
-        .groupBy(*group)
-        .agg(*gold.combined_totals())
-        .where("txn_count > 0")
-    )
+    has_activity = activity.is_stored(warehouse)
+    warehouse.upsert(TARGET, changes, periods=periods)
+    if has_activity:
+        activity.follow_merge(warehouse, changes, groups, months)
 
 
 def alert_changes(

@@ -167,10 +167,17 @@ class Warehouse:
                 return
         self.append(table, rows)
 
-    def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        replacing: DataFrame | None = None,
+        periods: Collection[date] | None = None,
+    ) -> None:
         """Put `rows` in the place of all stored rows with their keys, null matching null.
 
-        Keys that are in `replacing` but not in `rows` are deleted.
+        Keys that are in `replacing` but not in `rows` are deleted. A caller who knows all `periods`
+        that gain or lose rows saves the search for them.
         """
         if not table.key:
             raise ValueError(f"{table.full_name} has no key to upsert on")
@@ -184,7 +191,7 @@ class Warehouse:
             rows = every_key.fillna({DELETED: True}).select(*rows.columns)
         rows = reusable(rows)
         if table.time_column:
-            self._rewrite_with(table, rows)
+            self._rewrite(table, rows, periods or self._periods_touched(table, rows))
         elif not rows.isEmpty():
             self._write(table, rows, "upsert")
             self.compact(table, self._max_folders)
@@ -217,14 +224,17 @@ class Warehouse:
     def _files(self, table: Table) -> TableFiles:
         return TableFiles(self.spark, self.folder, table)
 
-    def _rewrite_with(self, table: Table, changes: DataFrame) -> None:
+    def _periods_touched(self, table: Table, changes: DataFrame) -> list[date]:
         times = changes.select(table.time_column)
         if table.time_column not in table.key:
             stored = self.read(table).select(*table.key, table.time_column)
             times = times.union(_by_key(matching, stored, changes, table.key).select(times.columns))
         # The calendar bounds what is collected.
         found = times.dropna().select(table.period_of_rows()).distinct().collect()
-        if periods := [period for (period,) in found]:
+        return [period for (period,) in found]
+
+    def _rewrite(self, table: Table, changes: DataFrame, periods: Collection[date]) -> None:
+        if periods:
             kept = _by_key(without, self.read(table, periods=periods), changes, table.key)
             rows = kept.unionByName(_undeleted(changes), allowMissingColumns=True)
             self._write(table, rows, "rewrite", None, periods)
