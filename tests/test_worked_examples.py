@@ -1,202 +1,34 @@
-"""Small cases whose results were worked out by hand, independently of the jobs' SQL."""
-
-from tests.helpers import account, customer, transaction, tuples, utc, write_extracts
-from vaultmere.registry import JOBS
-
-
-def rows(names, *values):
-    return [dict(zip(names.split(), row)) for row in values]
-
-
-def columns(*values):
-    return rows("catalog_name schema_name table_name column_name mask_name", *values)
-
-
-def grants(*values):
-    return rows("grantee privilege_type table_catalog table_schema table_name", *values)
-
-
-def members(*values):
-    return rows("group_name member_name member_type", *values)
-
-
-def lineage(*values):
-    numbered = ((number, utc(day), *ends) for number, (day, *ends) in enumerate(values))
-    return rows("record_id event_time source_table_full_name target_table_full_name", *numbered)
-
-
-def reads(*values):
-    return [
-        {
-            "event_id": event_id,
-            "event_time": utc(day),
-            "service_name": "unityCatalog",
-            "action_name": "getTable",
-            "user_identity": {"email": user},
-            "request_params": {"full_name_arg": table},
-            "response": {"status_code": status},
-        }
-        for event_id, day, user, table, status in values
-    ]
+"""Each job gives the rows that were worked out by hand for a small case, without its SQL."""
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
-def result(spark, folder, job, *shown, **extracts):
-    found = JOBS[job](spark, write_extracts(folder, **extracts))
-    return sorted(tuples(found.select(*shown or found.columns)), key=str)
+import pytest
 
-
-def test_effective_access(spark, tmp_path):
-    assert result(
-        spark,
-        tmp_path,
-        "effective_access",
-        catalog_columns=columns(("c", "s", "t", "a"), ("c", "s", "t", "b"), ("c", "z", "u", "a")),
-        catalog_grants=grants(
-            ("ana", "SELECT", "c"),
-            ("ana", "ALL PRIVILEGES", "c", "s", "t"),
-            ("bo", "USE SCHEMA", "c", "s"),
-            ("bo", "MODIFY", "c", "z"),
-        ),
-    ) == [
-        ("ana", "c", "s", "t", "MODIFY", "table", 1),
-        ("ana", "c", "s", "t", "SELECT", "table", 2),
-        ("ana", "c", "z", "u", "SELECT", "catalog", 1),
-        ("bo", "c", "z", "u", "MODIFY", "schema", 1),
-    ]
-
-
-def test_inherited_tags(spark, tmp_path):
-    assert result(
-        spark,
-        tmp_path,
-        "inherited_tags",
-        *("column_name", "tag_name", "tag_value", "set_on"),
-        catalog_columns=columns(("c", "s", "t", "a"), ("c", "s", "t", "b"), ("c", "z", "t", "d")),
-        catalog_tags=rows(
-            "tag_name tag_value catalog_name schema_name table_name column_name",
-            ("level", "open", "c"),
-            ("level", "internal", "c", "s"),
-            ("level", None, "c", "s", "t", "a"),
-            ("owner", "risk", "c", "z", "t"),
-        ),
-    ) == [
-        ("a", "level", None, "column"),
-        ("b", "level", "internal", "schema"),
-        ("d", "level", "open", "catalog"),
-        ("d", "owner", "risk", "table"),
-    ]
-
-
-def test_table_usage(spark, tmp_path):
-    assert result(
-        spark,
-        tmp_path,
-        "table_usage",
-        *("table_full_name", "read_count", "reader_count", "usage_status"),
-        catalog_columns=columns(*(("c", "s", table, "a") for table in "xyz")),
-        audit_log=reads(
-            *[(1, "2025-04-02", "ana", "c.s.x", 200)] * 2,
-            (2, "2025-01-10", "ana", "c.s.x", 200),
-            (3, "2025-04-01", "bo", "c.s.y", 200),
-            (4, "2025-06-01", "bo", "c.s.z", 403),
-        ),
-        table_lineage=lineage(("2025-04-02", "c.s.z", "c.s.y")),
-    ) == [("c.s.x", 2, 1, "read"), ("c.s.y", 1, 1, "written_only"), ("c.s.z", 0, 0, "idle")]
-
-
-def test_dangling_grants(spark, tmp_path):
-    assert result(
-        spark,
-        tmp_path,
-        "dangling_grants",
-        *("grantee", "lacks_holder", "lacks_object"),
-        catalog_columns=columns(("c", "s", "t", "a")),
-        group_members=members(
-            ("team", "ana", "USER"), ("floor", "team", "GROUP"), ("shell", "nobody", "GROUP")
-        ),
-        catalog_grants=grants(
-            ("floor", "SELECT", "c", "s", "t"),
-            ("shell", "SELECT", "c"),
-            ("ana", "SELECT", "c", "s", "dropped"),
-            ("leaver", "SELECT", "gone"),
-        ),
-    ) == [("ana", False, True), ("leaver", True, True), ("shell", True, False)]
-
-
-def test_conflicting_roles(spark, tmp_path):
-    directory = members(
-        *((role, "ana", "USER") for role in ("analysts", "fraud_investigators", "team")),
-        ("admins", "team", "GROUP"),
-        ("analysts", "bo", "USER"),
-        ("admins", "cy", "USER"),
-    )
-    assert result(spark, tmp_path, "conflicting_roles", group_members=directory) == [
-        ("ana", "analysts,fraud_investigators", "admins", 2)
-    ]
-
-
-def test_feed_resent_files(spark, tmp_path):
-    files = {"a": ["H|1", "D|1", "D|2"], "b": ["H|2", "D|2", "D|1"], "c": ["D|1", "D|2", "D|2"]}
-    lines = ((name, line, utc("2025-07-02")) for name in files for line in files[name])
-    feed = rows("line_id file_name raw_line received_at", *((n, *x) for n, x in enumerate(lines)))
-    assert result(spark, tmp_path, "feed_resent_files", transaction_feed=feed) == [
-        ("b", "a", 2, utc("2025-07-02"))
-    ]
-
-
-def test_column_lineage_masking_gaps(spark, tmp_path):
-    flows = [("a", "x"), ("b", "x"), ("x", "y"), ("y", "z"), ("z", "a")]
-    assert result(
-        spark,
-        tmp_path,
-        "column_lineage_masking_gaps",
-        *("column_name", "lost_mask", "source_column", "hop_count", "gap"),
-        catalog_columns=columns(
-            *(("c", "s", "t", *column) for column in [("a", "m"), ("b", "m"), ("y",), ("z", "n")])
-        ),
-        column_lineage=rows(
-            "source_column_name target_column_name source_table_full_name target_table_full_name",
-            *((*flow, "c.s.t", "c.s.t") for flow in flows),
-        ),
-    ) == [
-        ("a", "n", "z", 1, "other_mask"),
-        ("x", "m", "a", 1, "uncatalogued"),
-        ("x", "n", "z", 2, "uncatalogued"),
-        ("y", "m", "a", 2, "unmasked"),
-        ("y", "n", "z", 3, "unmasked"),
-        ("z", "m", "a", 3, "other_mask"),
-    ]
+from tests.helpers import tuples, write_extracts
+from tests.worked_examples import CASES
+from vaultmere.registry import JOBS
 
 
-def test_lineage_build_order(spark, tmp_path):
-    edges = lineage(*(("2025-06-01", *edge) for edge in ["ab", "bc", "cb", "cd", "ad"]))
-    shown = "table_full_name", "unit_name", "unit_size", "build_level"
-    assert result(spark, tmp_path, "lineage_build_order", *shown, table_lineage=edges) == [
-        ("a", "a", 1, 0),
-        ("b", "b", 2, 1),
-        ("c", "b", 2, 1),
-        ("d", "d", 1, 2),
-    ]
+@pytest.fixture(scope="module")
+def results(spark, tmp_path_factory, request):
+    """The rows of the selected cases, computed four at a time."""
 
+    def run(job, folder):
+        case = CASES[job]
+        found = JOBS[job](spark, write_extracts(folder, **case.extracts)).where(case.where)
+        return [
+            tuple(round(value, 4) if isinstance(value, float) else value for value in row)
+            for row in tuples(found.select(case.columns.split()))
+        ]
 
-def test_stale_downstream_tables(spark, tmp_path):
-    runs = lineage(("2025-06-01", "a", "b"), ("2025-06-02", None, "a"), ("2025-06-01", "b", "c"))
-    shown = "table_full_name", "newer_source_count", "newest_source"
-    assert result(spark, tmp_path, "stale_downstream_tables", *shown, table_lineage=runs) == [
-        ("b", 1, "a")
-    ]
+    tests = (item for item in request.session.items if "results" in item.fixturenames)
+    jobs = [item.callspec.params["job"] for item in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(run, job, tmp_path_factory.mktemp(job)) for job in jobs}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_orphan_records(spark, tmp_path):
-    assert result(
-        spark,
-        tmp_path,
-        "orphan_records",
-        customers_raw=[customer(1), customer(2, ssn=None)],
-        accounts_raw=[account(10, 1), account(20, 2), account(30, 1, status="FROZEN")],
-        transactions_raw=[transaction(1, 20), transaction(2, 30), *[transaction(3, 99)] * 2],
-    ) == [
-        ("accounts", 2, 1, None, "rejected"),
-        ("transactions", 30, 1, 10, "rejected"),
-        ("transactions", 99, 2, 20, "absent"),
-    ]
+@pytest.mark.parametrize("job", CASES)
+def test_job_gives_the_rows_worked_out_by_hand(results, job):
+    assert Counter(results[job].result()) == Counter(CASES[job].expected)
