@@ -64,7 +64,7 @@ def test_mismatches_become_slots_options_and_repeats():
     assert str(from_json(to_json(wrapper))) == str(wrapper)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(
     st.lists(
         st.lists(

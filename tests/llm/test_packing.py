@@ -69,7 +69,7 @@ def sequences_of(placed, capacity=2048):
 
 
 @pytest.mark.parametrize("vocabulary", PLAIN, ids=lambda vocabulary: vocabulary.file)
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
 def test_tokenizing_by_fragments_equals_tokenizing_whole_texts(vocabulary, texts):
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})

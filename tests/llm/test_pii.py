@@ -69,7 +69,7 @@ def tagger():
     return Tagger.fit(examples_on(lines(0, 700), 700))
 
 
-@settings(deadline=None, max_examples=500)
+@settings(max_examples=500)
 @given(st.lists(st.sampled_from([*"a@.+- (_é٣01", "4111111111111111", "1.2.3", "256", "a@b.c"])))
 def test_patterns_equal_their_plain_definitions(parts):
     assert pattern_spans("".join(parts)) == brute_force("".join(parts))

@@ -42,7 +42,7 @@ def removed(docs, *arguments, **options):
     )
 
 
-@settings(deadline=None, max_examples=60)
+@settings(max_examples=60)
 @given(st.lists(st.text("ab\0é", max_size=9).map(str.encode), min_size=1, max_size=7))
 def test_the_index_equals_that_of_sorted_suffixes(tmp_path_factory, strings):
     matrix = np.array([list(string.ljust(18, bytes([BLANK]))) for string in strings], np.uint8)
