@@ -114,6 +114,11 @@ def test_mere_repetition_makes_no_name(tagger, phrase):
     assert mentions(tagger, phrase * 200) == []
 
 
+def test_a_text_is_tagged_the_same_whatever_stands_beside_it(tagger):
+    texts = ["ask Dr. Okonwe.", "Lisbon is far, Mr", "", ". Lisbon", "call", "212-555-0187", "A"]
+    assert tagged(tagger, *texts) == [tagged(tagger, text)[0] for text in texts]
+
+
 def test_similar_numbers_share_their_label(tagger):
     text = "just call 212-555-0187 to ask, it was 212.555.0187 on 2024-05-17 for order 4410098812"
     assert mentions(tagger, text) == [("phone", "212-555-0187"), ("phone", "212.555.0187")]

@@ -53,8 +53,10 @@ class Tokens(NamedTuple):
     def of(cls, texts: Texts) -> "Tokens":
         """The runs of letters and digits, with the connectors between them."""
         is_member = _is_alphanumeric(texts.data)
-        is_connector = np.any([texts.data[1:-1] == byte for byte in _CONNECTORS], axis=0)
-        is_member[1:-1] |= is_connector & is_member[:-2] & is_member[2:]
+        is_connector = np.any([texts.data == byte for byte in _CONNECTORS], axis=0)
+        borders = texts.offsets[texts.offsets < len(texts.data)]
+        is_connector[borders] = is_connector[borders - 1] = False
+        is_member[1:-1] |= is_connector[1:-1] & is_member[:-2] & is_member[2:]
         starts, ends, offsets = texts.runs(is_member)
         return cls(starts, ends, owners_of(offsets), range_hashes(texts.lower().data, starts, ends))
 
