@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from itertools import chain
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -117,7 +118,7 @@ class TableFiles:
         if not self.table.time_column:
             return {None: [commit.folder for commit in commits]}
         by_period, wanted = defaultdict(list), set(commits)
-        for folder in self._glob(f"{self.table.partition_column}=*"):
+        for folder in self._partitions():
             if (commit := Commit.around(folder)) in wanted:
                 period = date.fromisoformat(folder.rpartition("=")[2])
                 if commit.kind == "rewrite":
@@ -134,7 +135,7 @@ class TableFiles:
         reader = reader.option("basePath", self.root.path(self._path))
 
         chosen = (f for p, f in self.folders(commits).items() if periods is None or p in periods)
-        rows = reader.load([self.root.path(folder) for folders in chosen for folder in folders])
+        rows = reader.load(self._fewest_paths({*chain(*chosen)}))
         upserts = [self.root.path(c.folder) for c in commits[1:] if c.kind == "upsert"]
         if upserts:
             later = reader.load(upserts).alias("later")
@@ -194,7 +195,7 @@ class TableFiles:
         current = self.current()
         in_use = {folder for folders in self.folders(current).values() for folder in folders}
         begun = self.commits(marker=_SCHEMA_FILE)
-        partitions = self._glob(f"{self.table.partition_column}=*")
+        partitions = self._partitions()
         return [
             *(c.folder for c in begun if c not in current and c.number < current[-1].number),
             *(name for name in partitions if Commit.around(name) in current and name not in in_use),
@@ -213,6 +214,15 @@ class TableFiles:
     def _glob(self, in_commit: str) -> list[str]:
         return self.root.glob(f"{self._path}/{_COMMIT}=*/{in_commit}")
 
+    def _partitions(self) -> list[str]:
+        return self._glob(f"{self.table.partition_column}=*") if self.table.time_column else []
+
+    def _fewest_paths(self, folders: set[str]) -> list[str]:
+        """Name a commit that is read whole just once: Spark runs a job to list many paths."""
+        in_part = {Commit.around(name) for name in self._partitions() if name not in folders}
+        commits = zip(folders, map(Commit.around, folders))
+        return sorted({self.root.path(f if c in in_part else c.folder) for f, c in commits})
+
     def _schema(self, commit: Commit) -> StructType:
         return StructType.fromJson(json.loads(self.root.read(f"{commit.folder}/{_SCHEMA_FILE}")))
 
