@@ -56,7 +56,10 @@ def weak_examples(
     docs: DataFrame, *, sample_lines: int = 700, max_line_chars: int = 400, seed: int = 0
 ) -> list[Example]:
     """Build `sample_lines` examples on as many lines of at most `max_line_chars`, drawn by hash."""
-    lines = docs.select("doc_id", F.explode(F.split(text_of(), "\n")).alias("line"))
+    # Each task would otherwise send its own `sample_lines` to be chosen from.
+    one_in = max(docs.count() // (2 * sample_lines), 1)
+    chosen = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(one_in)) == 0)
+    lines = chosen.select("doc_id", F.explode(F.split(text_of(), "\n")).alias("line"))
     drawn = (
         lines.where(F.octet_length("line").between(1, max_line_chars))
         .select(F.xxhash64(F.lit(seed), "doc_id", "line").alias("lot"), "line")
