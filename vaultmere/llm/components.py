@@ -2,14 +2,17 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Links are kept pointing
 from the `later` id to the `earlier` one. Both operations need only a node's smallest neighbour,
-which is an aggregate with a map-side part, so no neighbourhood is ever gathered in one task.
+which is an aggregate with a map-side part, so no neighbourhood is ever gathered in one task. They
+move links without adding any, and only around the nodes that are not yet part of a star.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.operators.joins import skew_join
-from vaultmere.sources.scratch import iterate
+from vaultmere.sources.scratch import materialize, materialize_counted
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -18,40 +21,33 @@ def components(links: DataFrame) -> DataFrame:
     `links` has two columns of non-null ids, in either direction and with any repeats.
     """
     one, other = links.columns
-    edges = links.where(F.col(one) != F.col(other)).select(
-        F.greatest(one, other).alias("later"),
-        F.least(one, other).alias("earlier"),
-        F.lit(True).alias("unsettled"),
-    )
-    return iterate(edges, _step, while_any="unsettled").toDF("doc_id", "component_id")
-
-
-def _step(edges: DataFrame, steps_taken: int) -> DataFrame:
-    least = edges.groupBy(F.col("later").alias("node")).agg(
-        F.min("earlier").alias("least"), (F.min("earlier") < F.max("earlier")).alias("forks")
-    )
-    return _large_star(edges, least) if steps_taken % 2 else _small_star(edges, least)
-
-
-def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
-    """Link each node and its earlier neighbours to the earliest of them."""
-    forked = skew_join(edges.toDF("node", "earlier", "unsettled"), least.where("forks"), "node")
-    moved = forked.where("earlier > least").select("earlier", "least")
-    linked = least.select("node", "least").union(moved).toDF("later", "earlier")
-    return linked.withColumn("unsettled", F.lit(True))
-
-
-def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
-    """Link each node's later neighbours to the earliest node of its neighbourhood.
-
-    The links are a forest of stars once this moves none, and no node has two earlier neighbours.
-    """
-    onward = skew_join(edges.toDF("later", "node", "unsettled"), least, "node", "left")
-    moved = onward.select("later", F.coalesce("least", "node"), F.isnotnull("least"))
-    forked = least.where("forks")
-    return (
-        moved.union(forked)
-        .toDF("later", "earlier", "unsettled")
-        .groupBy("later", "earlier")
-        .agg(F.bool_or("unsettled").alias("unsettled"))
-    )
+    edges = links.select(F.greatest(one, other), F.least(one, other)).toDF("later", "earlier")
+    edges = materialize(edges.where("later > earlier"))
+    for star in cycle([_large_star, _small_star]):
+        knots, knot_count = materialize_counted(_knots(edges))
+        if not knot_count:
+            break
+        edges = materialize(star(edges, knots))
+    return edges.distinct().toDF("doc_id", "component_id")
+
+
+def _knots(edges: DataFrame) -> DataFrame:
+    """Each `node` with an earlier neighbour and any other, and the `least` of its neighbours."""
+    ends = edges.union(edges.select("earlier", "later")).toDF("node", "neighbour")
+    extremes = F.min("neighbour").alias("least"), F.max("neighbour").alias("greatest")
+    nodes = ends.groupBy("node").agg(*extremes)
+    return nodes.where("least < node AND least < greatest").drop("greatest")
+
+
+def _large_star(edges: DataFrame, knots: DataFrame) -> DataFrame:
+    """Link each node's later neighbours to its least one."""
+    onward = skew_join(edges, knots.withColumnRenamed("node", "earlier"), "earlier", "left")
+    return onward.select("later", F.coalesce("least", "earlier").alias("earlier"))
+
+
+def _small_star(edges: DataFrame, knots: DataFrame) -> DataFrame:
+    """Link each node's other earlier neighbours to its least one."""
+    forked = skew_join(edges, knots.withColumnRenamed("node", "later"), "later", "left")
+    moves = F.col("earlier") > F.col("least")
+    later = F.when(moves, F.col("earlier")).otherwise(F.col("later"))
+    return forked.select(later.alias("later"), F.coalesce("least", "earlier").alias("earlier"))
