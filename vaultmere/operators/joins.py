@@ -21,7 +21,7 @@ _INSPECTED_SHARE = 0.01
 _MAX_HOT_KEYS = 2_000
 
 # Fewer pairs than this take one task a moment, however uneven that is.
-_FEW_PAIRS = 100_000
+_FEW_PAIRS = 10_000
 
 
 def find_hot_keys(
