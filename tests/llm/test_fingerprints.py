@@ -66,6 +66,28 @@ def test_an_excerpt_is_found_anywhere_in_a_long_text():
         assert likeness(digest(text[start : start + 1_500]), digest(text)) > 0.45
 
 
+def test_a_text_that_has_moved_against_the_filters_is_still_the_same():
+    text = prose(Random(5), 20_000)
+    for cut in (500, 2_000, 3_000):
+        assert likeness(digest(text[cut:]), digest(text)) > 0.9
+
+
+@pytest.mark.parametrize("words", [6, 12, 25])
+def test_a_short_text_is_near_its_edited_version_and_no_other(words):
+    random, edited, unrelated = Random(words), [], []
+    for _ in range(30):
+        text, other = prose(random, words), prose(random, words)
+        half = len(text) // 2
+        edited.append(likeness(digest(text), digest(text[:-half] + other[:half])))
+        unrelated.append(likeness(digest(text), digest(other)))
+    assert min(edited) > 0.1 and np.mean(edited) > 0.35 and np.mean(unrelated) < 0.03
+
+
+def test_a_short_excerpt_is_found_in_a_long_text():
+    text = prose(Random(6), 2_000)
+    assert likeness(digest(text[3_000:3_200]), digest(text)) > 0.9
+
+
 def test_rarity_can_be_fitted_to_all_windows_of_a_corpus(spark):
     rows = awkward_corpus()
     digester = Digester.fitted_to(documents(spark, rows))

@@ -3,17 +3,21 @@
 See Roussev, "Data Fingerprinting with Similarity Digests" (2010). Every window of bytes is ranked
 by how rare its entropy is, and a window that is the rarest of its surroundings for long enough is
 selected. The choice depends on nearby bytes only, so shared passages give shared features wherever
-they stand. The features go, in text order, into a chain of Bloom filters.
+they stand. The features go, in text order, into a chain of Bloom filters. A short text has too few
+such windows, so it gets one more filter, of narrow windows, to be compared with its like.
 
 Digests are made and compared where the rows are, without a shuffle.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cache, cached_property
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +26,12 @@ from vaultmere.llm.arrays import (
     binary_array,
     mix,
     offsets_of,
+    owners_of,
     ragged_range,
     range_hashes,
     run_bounds,
     sliding_minimum,
+    unpack_binary,
 )
 from vaultmere.llm.corpus import text_of
 from vaultmere.llm.texts import Texts
@@ -36,21 +42,26 @@ ENTROPY_CLASSES = 1001
 FILTER_BYTES = 256
 FEATURES_PER_FILTER = 160
 
-# A window is selected if it is the rarest in `_MIN_VOTES` of the runs of `_RIVALS` that hold it.
-_RIVALS = 32
-_MIN_VOTES = 8
+
+class _Scale(NamedTuple):
+    """A window is selected if it is the rarest in `min_votes` of the runs of `rivals` around it."""
+
+    window: int
+    rivals: int
+    min_votes: int
+
+
+_WIDE, _NARROW = _Scale(WINDOW, rivals=32, min_votes=8), _Scale(6, rivals=3, min_votes=1)
+_SHORT_TEXT_BYTES = 320
 # Windows below this class, such as a row of dashes, are alike in unrelated texts and rank last.
 _LEAST_USEFUL_CLASS = 200
 _HASHES_PER_FEATURE = 5
-_FILTER_BITS = 8 * FILTER_BYTES
+# The last bit of a filter takes no features. It is set in a filter of narrow windows.
+_FILTER_BITS = 8 * FILTER_BYTES - 1
+_FILTER_PAIRS_AT_ONCE = 1 << 12
 # An overlap within this many standard deviations of chance counts as none.
 _NOISE = 3.0
 
-# c * log2(c) in fixed point. Summed over a window's byte counts, it falls as the entropy rises.
-_ORDER_OF_COUNT = np.rint(64 * np.arange(WINDOW + 1) * np.log2([1, *range(1, WINDOW + 1)]))
-_ORDER_GAIN = np.diff(_ORDER_OF_COUNT).astype(np.int32)
-_CLASS_OF_ORDER = np.linspace(ENTROPY_CLASSES - 1, 0, int(_ORDER_OF_COUNT[-1]) + 1).astype(np.int64)
-
 
 def _prose_frequencies() -> np.ndarray:
     """A bell curve around the entropy that a window of prose in an alphabet typically has."""
@@ -82,14 +93,17 @@ class Digester:
 
     def digests(self, texts: Texts) -> pa.Array:
         """The chain of filters of each text."""
-        features, owners = self._features(texts)
-        counts = np.bincount(owners, minlength=len(texts))
-        chains = offsets_of(-(-counts // FEATURES_PER_FILTER))
-        filters = chains[owners] + ragged_range(0, counts) // FEATURES_PER_FILTER
-        bits = np.zeros((chains[-1], _FILTER_BITS), bool)
-        for _ in range(_HASHES_PER_FEATURE):
-            features, bit = np.divmod(features, np.uint64(_FILTER_BITS))
-            bits[filters, bit] = True
+        features, owners = self._features(texts, _WIDE)
+        counts, sizes = np.bincount(owners, minlength=len(texts)), np.diff(texts.offsets)
+        is_short = (sizes > 0) & (sizes <= _SHORT_TEXT_BYTES)
+        chains = offsets_of(-(-counts // FEATURES_PER_FILTER) + is_short)
+        bits = np.zeros((chains[-1], 8 * FILTER_BYTES), bool)
+        _insert(bits, chains[owners] + ragged_range(0, counts) // FEATURES_PER_FILTER, features)
+        if is_short.any():
+            features, owners = self._features(texts.only(is_short), _NARROW)
+            narrow_filters = chains[1:][is_short] - 1
+            _insert(bits, narrow_filters[owners], features)
+            bits[narrow_filters, -1] = True
         return binary_array(np.packbits(bits, axis=1), chains)
 
     @cached_property
@@ -97,19 +111,19 @@ class Digester:
         is_useless = np.arange(ENTROPY_CLASSES) < _LEAST_USEFUL_CLASS
         return np.argsort(np.lexsort([self.frequencies, is_useless])) << 32
 
-    def _features(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def _features(self, texts: Texts, scale: _Scale) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of each text's different features in order, and the text that each is from."""
-        ranked = self._precedence.take(entropy_classes(texts.data))
+        ranked = self._precedence.take(entropy_classes(texts.data, scale.window))
         ranked += np.arange(len(ranked))
-        inside = ragged_range(texts.offsets[:-1], _fitting(texts, WINDOW + _RIVALS - 1))
-        winners = sliding_minimum(ranked, _RIVALS).take(inside)
+        inside = ragged_range(texts.offsets[:-1], _fitting(texts, scale.window + scale.rivals - 1))
+        winners = sliding_minimum(ranked, scale.rivals).take(inside)
         bounds = run_bounds(winners)
-        starts = winners[bounds[:-1][np.diff(bounds) >= _MIN_VOTES]] & 0xFFFFFFFF
+        starts = winners[bounds[:-1][np.diff(bounds) >= scale.min_votes]] & 0xFFFFFFFF
 
         counts = np.diff(np.searchsorted(starts, texts.offsets))
         bare = np.flatnonzero((counts == 0) & (np.diff(texts.offsets) > 0))
         at = np.searchsorted(starts, texts.offsets[bare])
-        ends = np.insert(starts + WINDOW, at, texts.offsets[bare + 1])
+        ends = np.insert(starts + scale.window, at, texts.offsets[bare + 1])
         starts = np.insert(starts, at, texts.offsets[bare])
         features = mix(range_hashes(texts.data, starts, ends))
         owners = np.searchsorted(texts.offsets, starts, "right") - 1
@@ -117,30 +131,49 @@ class Digester:
         return features[np.sort(firsts)], owners[np.sort(firsts)]
 
 
-def entropy_classes(data: np.ndarray) -> np.ndarray:
+def entropy_classes(data: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """The Shannon entropy of each window, in thousandths of the greatest possible."""
+    gain_of_count, class_of_order = _entropy_tables(window)
     # How many equal bytes a byte meets as it enters a window, and how many it leaves behind.
     met, left = np.zeros((2, len(data)), np.uint8)
-    for distance in range(1, WINDOW):
+    for distance in range(1, window):
         is_equal = (data[distance:] == data[:-distance]).view(np.uint8)
         met[distance:] += is_equal
         left[:-distance] += is_equal
-    changes = _ORDER_GAIN.take(met)
-    changes[WINDOW:] -= _ORDER_GAIN.take(left[:-WINDOW])
-    return _CLASS_OF_ORDER.take(np.cumsum(changes)[WINDOW - 1 :])
+    changes = gain_of_count.take(met)
+    changes[window:] -= gain_of_count.take(left[:-window])
+    return class_of_order.take(np.cumsum(changes)[window - 1 :])
 
 
 def likeness(one: bytes, other: bytes) -> float:
     """From 0 to 1, how much of the smaller of two digests is found in the larger.
 
-    Each of its filters scores its best overlap with a filter of the other chain, on a scale from
-    what chance gives to the most that is possible. Equal digests score 1, even empty ones.
+    Each of its filters scores its best overlap with the other chain, on a scale from what chance
+    gives to the most that is possible. A passage that has moved lies across two neighbouring
+    filters there, so their overlaps add up. Equal digests score 1, even empty ones.
     """
-    if one == other or not (one and other):
-        return float(one == other)
-    smaller, larger = sorted(map(_filters, (one, other)), key=lambda chain: (_bits(chain), chain))
-    found = (max(_overlap(own, theirs) for theirs in larger) * own.bit_count() for own in smaller)
-    return sum(found) / _bits(smaller)
+    return float(likenesses(pa.array([one]), pa.array([other]))[0])
+
+
+def likenesses(ones: pa.Array, others: pa.Array) -> np.ndarray:
+    """The `likeness` of two columns of digests, row by row."""
+    scores = pc.equal(ones, others).to_numpy(zero_copy_only=False).astype(float)
+    # Ordering each pair by its bytes settles a tie in size the same way in either direction.
+    ordered = [pc.min_element_wise(ones, others), pc.max_element_wise(ones, others)]
+    filters, starts, ends = _comparable_chains(pa.concat_arrays(ordered))
+    bits = _bits(filters)
+    sizes = offsets_of(bits)[ends] - offsets_of(bits)[starts]
+    order = np.argsort(sizes, axis=0, kind="stable")
+    starts, counts = (np.take_along_axis(side, order, 0) for side in (starts, ends - starts))
+    counts[0, scores == 1] = 0
+
+    all_own, all_rows = ragged_range(starts[0], counts[0]), owners_of(offsets_of(counts[0]))
+    blocks = run_bounds(np.cumsum(counts[1, all_rows]) // _FILTER_PAIRS_AT_ONCE)
+    for first, end in pairwise(blocks):
+        own, rows = all_own[first:end], all_rows[first:end]
+        best = _best_overlaps(filters, bits, own, starts[1, rows], counts[1, rows])
+        np.add.at(scores, rows, best * bits[own] / sizes[:, rows].min(axis=0))
+    return np.minimum(scores, 1)
 
 
 def with_fingerprints(docs: DataFrame, digester: Digester = Digester()) -> DataFrame:
@@ -168,7 +201,7 @@ def compare_texts(
         made = [digester.digests(texts) for _, texts in Texts.of(distinct.dictionary).chunks()]
         made, size = pa.concat_arrays(made).take(distinct.indices), len(columns[0])
         own, *theirs = (made.slice(first, size) for first in range(0, len(made), size))
-        near = [pa.array(map(likeness, own.to_pylist(), other.to_pylist())) for other in theirs]
+        near = [pa.array(likenesses(own, other)) for other in theirs]
         return pa.StructArray.from_arrays([own, *theirs, *near], [*digests, *scores])
 
     ship_package(rows.sparkSession)
@@ -181,18 +214,50 @@ def _fitting(texts: Texts, width: int) -> np.ndarray:
     return np.maximum(np.diff(texts.offsets) - width + 1, 0)
 
 
-def _filters(digest: bytes) -> list[int]:
-    firsts = range(0, len(digest), FILTER_BYTES)
-    return [int.from_bytes(digest[first : first + FILTER_BYTES]) for first in firsts]
+@cache
+def _entropy_tables(window: int) -> tuple[np.ndarray, np.ndarray]:
+    """A window's order is the sum of c * log2(c) over its byte counts, in fixed point.
+
+    Returns what one more byte adds to it, by that byte's count, and the class of each order.
+    """
+    orders = np.rint(64 * np.arange(window + 1) * np.log2([1, *range(1, window + 1)]))
+    classes = np.linspace(ENTROPY_CLASSES - 1, 0, int(orders[-1]) + 1)
+    return np.diff(orders).astype(np.int32), classes.astype(np.int64)
+
+
+def _insert(bits: np.ndarray, filters: np.ndarray, features: np.ndarray) -> None:
+    for _ in range(_HASHES_PER_FEATURE):
+        features, bit = np.divmod(features, np.uint64(_FILTER_BITS))
+        bits[filters, bit] = True
+
+
+def _comparable_chains(digests: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The filters of two columns laid end to end, and where chains start and end in either.
+
+    A chain is the filter of narrow windows if both digests of the row have one, else the others.
+    """
+    data, offsets = unpack_binary(digests, np.uint8)
+    filters, offsets = data.reshape(-1, FILTER_BYTES), offsets // FILTER_BYTES
+    starts, ends = offsets[:-1].reshape(2, -1), offsets[1:].reshape(2, -1)
+    is_short = (ends > starts) & (np.append(0, filters[:, -1] & 1)[ends] == 1)
+    both = is_short.all(axis=0)
+    return filters.view(np.uint64), np.where(both, ends - 1, starts), ends - (is_short & ~both)
 
 
-def _bits(chain: list[int]) -> int:
-    return sum(map(int.bit_count, chain))
+def _bits(filters: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(filters).sum(axis=1, dtype=np.int64)
 
 
-def _overlap(one: int, other: int) -> float:
-    mine, theirs = one.bit_count(), other.bit_count()
+def _best_overlaps(
+    filters: np.ndarray, bits: np.ndarray, own: np.ndarray, starts: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The share of each `own` filter that is found in its chain of `counts` from `starts`."""
+    one, other = np.repeat(own, counts), ragged_range(starts, counts)
+    mine, theirs, firsts = bits[one], bits[other], offsets_of(counts)[:-1]
     chance = mine * theirs / _FILTER_BITS
-    deviation = (chance * (1 - mine / _FILTER_BITS) * (1 - theirs / _FILTER_BITS)) ** 0.5
-    excess = (one & other).bit_count() - chance
-    return excess / (min(mine, theirs) - chance) if excess > _NOISE * max(deviation, 1) else 0.0
+    variance = chance * (1 - mine / _FILTER_BITS) * (1 - theirs / _FILTER_BITS)
+    excess = _bits(filters[one] & filters[other]) - chance
+    overlaps = excess * (excess > _NOISE * np.sqrt(np.maximum(variance, 1))) / (mine - chance)
+    with_previous = np.roll(overlaps, 1)
+    with_previous[firsts] = 0
+    return np.minimum(np.maximum.reduceat(overlaps + with_previous, firsts), 1)

@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 
-from vaultmere.llm.arrays import unpack_binary
+from vaultmere.llm.arrays import offsets_of, ragged_range, unpack_binary
 
 # Small enough for the arrays derived from a chunk to stay in the processor's cache.
 _CHUNK_BYTES = 1 << 18
@@ -49,6 +49,11 @@ class Texts:
             yield slice(first, last), Texts(self.data[start : offsets[-1]], offsets - start)
             first = last
 
+    def only(self, is_chosen: np.ndarray) -> Self:
+        """A copy of the chosen texts."""
+        starts, sizes = self.offsets[:-1][is_chosen], np.diff(self.offsets)[is_chosen]
+        return Texts(self.data[ragged_range(starts, sizes)], offsets_of(sizes))
+
     def lower(self) -> Self:
         """The texts with A-Z in lower case."""
         is_upper = self.data - np.uint8(ord("A")) < 26
