@@ -17,8 +17,9 @@ from hypothesis import strategies as st
 from tests.helpers import records, tuples
 from tests.llm.corpora import awkward_corpus, documents, prose, sample_rows, with_odd_ids
 from vaultmere.llm import jobs
+from vaultmere.llm.corpus import read_table
 from vaultmere.llm.pii import Tagger, find_personal_data
-from vaultmere.llm.pii_examples import examples_on
+from vaultmere.llm.pii_examples import examples_on, weak_examples
 from vaultmere.llm.pii_patterns import pattern_spans
 from vaultmere.llm.skip_chain import Graph, Weights, marginals
 from vaultmere.llm.texts import Texts
@@ -65,8 +66,8 @@ def mentions(tagger, text):
 
 
 @pytest.fixture(scope="module")
-def tagger():
-    return Tagger.fit(examples_on(lines(0, 700), 700))
+def tagger(spark):
+    return Tagger.fit_in_shards(spark, examples_on(lines(0, 3_000), 3_000))
 
 
 @settings(max_examples=500)
@@ -114,6 +115,13 @@ def test_mere_repetition_makes_no_name(tagger, phrase):
     assert mentions(tagger, phrase * 200) == []
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_no_choice_of_training_lines_makes_a_cue_of_a_plain_phrase(spark, sample_source, seed):
+    texts = [text or "" for _, text in sample_rows(sample_source)]
+    tagger = Tagger.fit_in_shards(spark, weak_examples(read_table(spark, sample_source), seed=seed))
+    assert [span for row in tagged(tagger, *texts) for span in row if span[0] == "name"] == []
+
+
 def test_a_text_is_tagged_the_same_whatever_stands_beside_it(tagger):
     texts = ["ask Dr. Okonwe.", "Lisbon is far, Mr", "", ". Lisbon", "call", "212-555-0187", "A"]
     assert tagged(tagger, *texts) == [tagged(tagger, text)[0] for text in texts]

@@ -104,7 +104,7 @@ def personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
     docs = read_table(spark, corpus_dir).select("doc_id", "text")
     matched = F.filter("spans", lambda span: span.by_pattern)
-    return find_personal_data(docs, Tagger.fit(weak_examples(docs))).select(
+    return find_personal_data(docs, Tagger.fit_in_shards(spark, weak_examples(docs))).select(
         "doc_id",
         *(count_of(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
         F.sha2(listed(matched), 256).alias("base_sha256"),

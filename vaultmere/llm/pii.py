@@ -7,18 +7,20 @@ are tagged where they are read, and the model that travels to the tasks has a bo
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from vaultmere.llm import skip_chain
 from vaultmere.llm.pii_examples import Example
 from vaultmere.llm.pii_features import Tokens, build_graph, feature_count, known_phrases
 from vaultmere.llm.pii_patterns import KINDS, Span, pattern_spans
 from vaultmere.llm.texts import Texts
-from vaultmere.llm.workers import text_function
+from vaultmere.llm.workers import map_batches, text_function
 
+_LABELS = len(KINDS) + 1
 _SPANS = "array<struct<kind string, start bigint, end bigint, by_pattern boolean>>"
 _ARROW_SPANS = pa.list_(
     pa.struct(dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), by_pattern=pa.bool_()))
@@ -35,16 +37,40 @@ class Tagger:
     weights: skip_chain.Weights
 
     @classmethod
-    def fit(cls, examples: Sequence[Example]) -> "Tagger":
-        """Train on labelled texts, such as `weak_examples`, which are held in memory."""
-        texts = Texts.of(pa.array([example.text for example in examples], pa.string()))
+    def fit(cls, examples: Sequence[Example], vocabulary: np.ndarray | None = None) -> "Tagger":
+        """Train in this process on labelled texts, by default with the phrases common in them."""
+        texts = _texts_of(examples)
         tokens = Tokens.of(texts)
-        vocabulary = known_phrases(tokens)
+        vocabulary = known_phrases(tokens) if vocabulary is None else vocabulary
         graph = build_graph(texts, tokens, _labels(texts, tokens, _matches(texts)), vocabulary)
         labels = _labels(texts, tokens, {row: spans for row, (_, spans) in enumerate(examples)})
-        shape = feature_count(vocabulary), len(KINDS) + 1
+        shape = feature_count(vocabulary), _LABELS
         return cls(vocabulary, skip_chain.fit(graph, labels, shape))
 
+    @classmethod
+    def fit_in_shards(
+        cls, spark: SparkSession, examples: Sequence[Example], shards: int = 6
+    ) -> "Tagger":
+        """Train on the executors: a task per shard of the shuffled examples, weights averaged.
+
+        See Mann et al., "Efficient Large-Scale Distributed Training of Conditional Maximum Entropy
+        Models" (2009). What one shard learns by accident is outweighed by the others.
+        """
+        vocabulary = known_phrases(Tokens.of(_texts_of(examples)), shards)
+        size = -(-len(examples) // shards)
+        parts = [examples[first : first + size] for first in range(0, len(examples), size)]
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
+                stacked = np.concatenate(cls.fit(parts[shard], vocabulary).weights)
+                yield pa.record_batch({"shard": [shard], "weights": [stacked.tobytes()]})
+
+        numbers = spark.range(0, len(parts), numPartitions=len(parts))
+        trained = sorted(map_batches(numbers, train, "shard bigint, weights binary").collect())
+        mean = np.mean([np.frombuffer(row.weights, np.float32) for row in trained], axis=0)
+        weights = np.split(mean.reshape(-1, _LABELS), [-2 * _LABELS, -_LABELS])
+        return cls(vocabulary, skip_chain.Weights(*weights))
+
     def spans(self, texts: Texts) -> pa.Array:
         """For each text, the spans of the patterns and those of the model that overlap none."""
         matches, tokens = _matches(texts), Tokens.of(texts)
@@ -71,6 +97,10 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("spans", text_function(docs, tagger.spans, _SPANS))
 
 
+def _texts_of(examples: Sequence[Example]) -> Texts:
+    return Texts.of(pa.array([example.text for example in examples], pa.string()))
+
+
 def _matches(texts: Texts) -> dict[int, list[Span]]:
     """The spans of the patterns, by row. Every pattern needs a digit or an at sign."""
     is_needed = (texts.data - np.uint8(ord("0")) < 10) | (texts.data == ord("@"))

@@ -3,7 +3,8 @@
 Lines of the corpus show what ordinary text looks like there, and the patterns label what they can
 in them. Made-up people, with made-up numbers and addresses, are then written into the lines: once
 after a cue and again without one, which is what the skip edges are for. Look-alikes that are no
-personal data are written in as well.
+personal data are written in as well, and each line with a name has a twin without the cue, in which
+the same word is no name. The words that happen to stand around a name thus teach nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -53,9 +54,9 @@ class _Insert(NamedTuple):
 
 
 def weak_examples(
-    docs: DataFrame, *, sample_lines: int = 700, max_line_chars: int = 400, seed: int = 0
+    docs: DataFrame, *, sample_lines: int = 3_000, max_line_chars: int = 400, seed: int = 0
 ) -> list[Example]:
-    """Build `sample_lines` examples on as many lines of at most `max_line_chars`, drawn by hash."""
+    """Build examples on `sample_lines` lines of at most `max_line_chars`, drawn by hash."""
     # Each task would otherwise send its own `sample_lines` to be chosen from.
     one_in = max(docs.count() // (2 * sample_lines), 1)
     chosen = docs.where(F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(one_in)) == 0)
@@ -70,15 +71,17 @@ def weak_examples(
 
 
 def examples_on(lines: Sequence[str], count: int, seed: int = 0) -> list[Example]:
-    """`count` examples on the given lines, and on plain words once those are used up."""
+    """Examples on `count` lines: the given ones, and plain words once those are used up."""
     random = Random(seed)
     fillers = (" ".join(random.choices(_PLAIN_WORDS, k=20)).capitalize() for _ in range(count))
-    return [_example(line, random) for line in [*lines, *fillers][:count]]
+    shuffled = random.sample([*lines, *fillers][:count], count)
+    return [example for line in shuffled for example in _examples(line, random)]
 
 
-def _example(line: str, random: Random) -> Example:
+def _examples(line: str, random: Random) -> Iterator[Example]:
     if known := pattern_spans(line):
-        return Example(line, known)
+        yield Example(line, known)
+        return
     inserts, words = list(_inserts(random)), line.split(" ")
     words += random.choices(_PLAIN_WORDS, k=max(2 * len(inserts) - len(words), 3))
     parts = [_Insert("", word, None) for word in words]
@@ -86,13 +89,20 @@ def _example(line: str, random: Random) -> Example:
     gaps = random.sample(range(len(words) + 1), len(inserts))
     for at, insert in sorted(zip(gaps, inserts), reverse=True):
         parts[at:at] = [insert, _Insert("", random.choice(words).lower(), None)]
+    endings = [random.choice(_ENDINGS) if part.kind else "" for part in parts]
+    yield _written(parts, endings)
+    if inserts[0].kind == "name":
+        uncued = [_Insert("", part.text, None) if part.kind else part for part in parts]
+        yield _written(uncued, endings)
 
+
+def _written(parts: Sequence[_Insert], endings: Sequence[str]) -> Example:
     text, spans = "", []
-    for cue, content, kind in parts:
+    for (cue, content, kind), ending in zip(parts, endings):
         text += f"{cue} " if cue else ""
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(content)))
-        text += content + (random.choice(_ENDINGS) if kind else "") + " "
+        text += f"{content}{ending} "
     return Example(text, [*spans, *pattern_spans(text)])
 
 

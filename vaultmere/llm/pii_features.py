@@ -61,13 +61,13 @@ class Tokens(NamedTuple):
         return cls(starts, ends, owners_of(offsets), range_hashes(texts.lower().data, starts, ends))
 
 
-def known_phrases(tokens: Tokens) -> np.ndarray:
+def known_phrases(tokens: Tokens, shards: int = 1) -> np.ndarray:
     """The sorted hashes of the words and word pairs that enough examples have to get features."""
     hashes = np.concatenate([tokens.hashes, _pairs_before(tokens)])
     uses = np.unique(np.column_stack([hashes, np.tile(tokens.owners, 2).astype(np.uint64)]), axis=0)
     phrases, counts = np.unique(uses[:, 0], return_counts=True)
     counts[phrases == 0] = 0
-    return phrases[counts >= min(_MIN_EXAMPLES_PER_PHRASE, counts.max())]
+    return phrases[counts >= min(_MIN_EXAMPLES_PER_PHRASE * shards, counts.max())]
 
 
 def feature_count(vocabulary: np.ndarray) -> int:
