@@ -103,6 +103,46 @@ def test_single_pages(html, text):
     assert main_text(html, None) == main_text(html, wrapper_of(html)) == text
 
 
+@pytest.mark.parametrize(
+    ("layout", "paragraph"),
+    [
+        ("<div class=m><h2>{title}</h2>{first}{rest}</div>{replies}", "<p>{}</p>"),
+        ("<div class=m><h1>{title}</h1>{first}{rest}</div>{replies}", "<div class=p>{}</div>"),
+        ("<div><h1>{title}</h1><div class=b>{first}{rest}</div>{replies}</div>", "<p>{}</p>"),
+        ("<h1>{title}</h1><div class=l>{first}</div><div class=b>{rest}</div>", "<p>{}</p>"),
+        ("<article><h1>{title}</h1>{first}{rest}{replies}</article>", "<p>{}</p>"),
+        ("<div><h1>{title}</h1>{first}<div>Anzeige<p>{offer}</p></div>{rest}</div>", "<p>{}</p>"),
+        ("<div><h1>{title}</h1>{first}<div>{offer} <a href=/>Buy</a></div>{rest}</div>", "<p>{}"),
+    ],
+    ids=["no h1", "no p", "nested", "lead", "replies inside", "labelled advert", "linked advert"],
+)
+def test_unnamed_replies_teasers_and_adverts_are_told_by_their_shape(layout, paragraph):
+    random = Random(2)
+
+    def line(words):
+        return " ".join(prose(random, words).split())
+
+    def page():
+        title, *paragraphs = [line(5), *(line(25) for _ in range(random.randint(2, 5)))]
+        first, *rest = map(paragraph.format, paragraphs)
+        replies = (f"<div><b>{line(2)}</b><p>{line(80)}</div>" for _ in range(random.randint(0, 9)))
+        teasers = (f"<div><a href=/>{line(5)}</a><p>{line(30)}</div>" for _ in range(6))
+        parts = {"first": first, "rest": "".join(rest), "offer": line(12), "title": title}
+        html = layout.format(replies=f"<div class=z>{''.join(replies)}</div>", **parts)
+        return f"{html}<div class=q>{''.join(teasers)}</div>", "\n".join([title, *paragraphs])
+
+    wrapper = wrapper_of(*(page()[0] for _ in range(20)))
+    for html, text in (page() for _ in range(20)):
+        assert main_text(html, wrapper) == text
+
+
+def test_a_page_of_nothing_but_records_keeps_them():
+    posts = [("ana", "What is the answer to this? " * 3), ("bo", "It is all in the manual. " * 3)]
+    html = "".join(f"<div><b>{name}</b><p>{text}</p></div>" for name, text in posts)
+    expected = "\n".join(part.strip() for post in posts for part in post)
+    assert main_text(f"<div>{html}</div>", None) == expected
+
+
 def test_copies_of_one_article_are_not_taken_for_a_template():
     html, text = made_up_page(Random(0), "semantic")
     assert main_text(html, wrapper_of(*[html] * 20)) == text

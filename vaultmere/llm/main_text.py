@@ -9,6 +9,7 @@ article is the element around the most text that is left. Names that the markup
 from collections.abc import Iterator
 
 from vaultmere.llm.html_tokens import FLOW_TAGS, HEADING_TAGS, Hint, tokenize
+from vaultmere.llm.page_boxes import MAX_BYLINE_CHARS, boxes, holds_landmark
 from vaultmere.llm.wrappers import MAX_VARIANTS, Term, align, checksum, opening, page_wrapper
 
 _MAX_LINK_SHARE = 0.6
@@ -51,7 +52,11 @@ class _Reader:
         prose = [path for path in self._paths if self._is_prose(path)]
         variable = [path for path in prose if not _is_template(path)]
         self._has_template = _mass(variable) >= _MIN_VARIABLE_SHARE * _mass(prose)
-        self._content = variable if self._has_template else prose
+        content = variable if self._has_template else prose
+        boxed = set(map(id, boxes(page, blocks)))
+        unboxed = [path for path in content if boxed.isdisjoint(map(id, path))]
+        # A page without other running text, such as a forum thread, consists of its records.
+        self._content = unboxed if any(map(_is_running_text, unboxed)) else content
 
     def article_blocks(self) -> set[int]:
         if not self._content:
@@ -68,7 +73,9 @@ class _Reader:
             if above[-1:] and above[-1] is article and heading.tag.name in HEADING_TAGS:
                 if id(heading) not in self._furniture and not _is_template((slot,)):
                     chosen.update(self._own_blocks(slot))
-        return chosen | self._headline(article, min(chosen, default=0))
+        first_block = min(chosen, default=0)
+        headline = self._headline(article, first_block)
+        return chosen | headline | self._lead(max(headline, default=first_block), first_block)
 
     def _find_furniture(self, page: Term) -> set[int]:
         """A frame around the whole content is no furniture, even if it is a form or so named."""
@@ -78,7 +85,7 @@ class _Reader:
                 is_frame = (
                     term.tag.hint == Hint.FURNITURE
                     and term.tag.name not in ("header", "nav", "footer", "aside")
-                    and any(inner.tag and _is_landmark(inner) for inner in term.walk())
+                    and holds_landmark(term)
                     and _mass([path for path in self._paths if _passes(path, term)]) > half
                 )
                 if not is_frame:
@@ -98,14 +105,15 @@ class _Reader:
             # Text counts for less if it is scattered over many such elements, as comments are.
             spread = (holder[-1].pages * holder[-1].count) ** 0.5
             is_marked = any(term.tag.hint in (Hint.MAIN, Hint.ARTICLE) for term in holder)
-            is_titled = any(term.tag and term.tag.name == "h1" for term in holder[-1].body)
+            nearby = (term.tag for element in holder[-2:] for term in element.body)
+            is_titled = any(tag and tag.name == "h1" for tag in nearby)
             score = _mass([path]) * holder[-1].pages / spread
             score *= _CONTENT_BONUS ** (is_marked + is_titled)
             scores[id(holder[-1])] = scores.get(id(holder[-1]), 0.0) + score
             holders[id(holder[-1])] = holder
         best = holders[max(scores, key=scores.__getitem__)]
         marked = [term for term in best if term.tag.hint == Hint.ARTICLE]
-        return marked[0] if marked else next(term for term in best[::-1] if not _repeats(term))
+        return marked[0] if marked else next(term for term in best[::-1] if not term.repeats)
 
     def _own_blocks(self, slot: Term) -> list[int]:
         if not (self._has_template and slot.constants and slot.pages >= _MIN_PAGES_OF_CONSTANT):
@@ -127,6 +135,12 @@ class _Reader:
         ]
         return own or set(sorted(earlier)[-1:])
 
+    def _lead(self, headline_block: int, first_block: int) -> set[int]:
+        """The paragraphs between the headline and the element with the bulk of the article."""
+        slots = (p[-1] for p in self._content if p[-2].tag.name == "p" and _is_running_text(p))
+        own = (at for slot in slots for at in self._own_blocks(slot))
+        return {at for at in own if headline_block < at < first_block}
+
 
 def _paths_to_slots(path: Path) -> Iterator[Path]:
     for term in path[-1].body:
@@ -157,9 +171,6 @@ def _is_template(path: Path) -> bool:
     return variants <= MAX_VARIANTS and path[-1].pages >= _PAGES_PER_VARIANT * variants
 
 
-def _is_landmark(term: Term) -> bool:
-    return term.tag.hint == Hint.MAIN or term.tag.name == "h1"
-
-
-def _repeats(term: Term) -> bool:
-    return term.count > term.pages
+def _is_running_text(path: Path) -> bool:
+    is_long = path[-1].chars > MAX_BYLINE_CHARS * path[-1].pages
+    return is_long and path[-2].tag.name not in HEADING_TAGS

@@ -44,6 +44,11 @@ class Term:
     body: list["Term"] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
+    @property
+    def repeats(self) -> bool:
+        """Whether some page has the term more than once."""
+        return self.count > self.pages
+
     def walk(self) -> Iterator["Term"]:
         """This term and all within it, level by level."""
         terms = [self]
