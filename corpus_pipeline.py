@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,11 @@ from vaultmere.llm.corpus import read_table
 from vaultmere.llm.line_dedup import drop_repeated_lines
 from vaultmere.llm.near_dedup import drop_near_duplicates
 from vaultmere.llm.repetition import drop_repetitive
-from vaultmere.sources.scratch import materialize
+from vaultmere.session import build_session
+from vaultmere.sources.files import Folder
+from vaultmere.sources.scratch import scratch_location
+
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +58,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages on a corpus, each on the Parquet that the one before wrote."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run all stages on a corpus, each on the Parquet that the one before wrote.
+
+    With an `output_dir`, one for each corpus, the stages' tables outlast the application, as
+    `<stage>/attempt-<number>`. Running again then goes on after the last stage that finished.
+    """
+    output = Folder(spark, output_dir or scratch_location(spark))
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not output.has_match(f"{name}/attempt-*/_SUCCESS"):
+            attempt = f"{name}/attempt-{len(output.glob(f'{name}/attempt-*')) + 1}"
+            writer = stage(spark, docs, sf_dir).write.option(_MARK_SUCCESS, True)
+            writer.parquet(output.path(attempt))
+        finished = output.glob(f"{name}/attempt-*/_SUCCESS")[0].removesuffix("/_SUCCESS")
+        docs = spark.read.parquet(output.path(finished))
     return docs
+
+
+def main() -> None:
+    """The command line: `spark-submit corpus_pipeline.py CORPUS OUTPUT`."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -109,3 +109,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     copies = Counter(row[0] for row in after["source_mixing"])
     assert copies[5] == 2 and set(copies) <= {1, 2, 5}
     assert Counter(row[0] for row in tuples(corpus_pipeline.run(spark, folder))) == copies
+
+
+def test_a_stopped_run_goes_on_after_the_last_finished_stage(spark, tmp_path, monkeypatch):
+    corpus = write_corpus(spark, tmp_path, [(n, "text", "en", "a", 4) for n in range(4)])
+    output = tmp_path / "output"
+
+    def run_with(first_test, second_test):
+        stages = [
+            ("first", lambda spark, docs, _: docs.where(first_test)),
+            ("second", lambda spark, docs, _: docs.where(second_test)),
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, corpus, str(output))
+
+    fails = "assert_true(doc_id < 0, 'stopped on purpose') IS NULL"
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run_with("doc_id > 0", fails)
+    assert sorted(tuples(run_with(fails, "doc_id < 3").select("doc_id"))) == [(1,), (2,)]
+    finished = {marker.parent.relative_to(output).as_posix() for marker in output.rglob("_SUCCESS")}
+    assert finished == {"first/attempt-1", "second/attempt-2"}
