@@ -70,10 +70,14 @@ _ALERT_DETAILS = (
 def build_all(
     customers: DataFrame, accounts: DataFrame, transactions: DataFrame
 ) -> dict[Table, DataFrame]:
-    """The rows of each gold table."""
+    """The rows of each gold table. One pass over the transactions serves both rollups."""
+    txn_month = utc_month("txn_timestamp").alias("txn_month")
+    per_month = reusable(account_totals(transactions, txn_month))
+    last_txn_at = F.max("last_txn_at").alias("last_txn_at")
+    per_account = per_month.groupBy("account_id").agg(*combined_totals(), last_txn_at)
     return {
-        CUSTOMER_360: customer_360(customers, accounts, transactions),
-        MONTHLY_SUMMARY: monthly_summary(accounts, transactions),
+        CUSTOMER_360: rollups_from_totals(customers, accounts, per_account),
+        MONTHLY_SUMMARY: summary_from_totals(accounts, per_month),
         FRAUD_ALERTS: fraud_alerts(customers, accounts, transactions),
     }
 
