@@ -11,7 +11,7 @@ from vaultmere.plans.medallion import batch, gold, silver
 from vaultmere.plans.privacy.jobs import retention_purge
 from vaultmere.settings import CATALOG, RUN_TIME
 from vaultmere.sources.extracts import Source, read_extract
-from vaultmere.sources.scratch import materialize
+from vaultmere.sources.scratch import materialize, reusable
 from vaultmere.sources.warehouse import Warehouse
 
 
@@ -76,7 +76,7 @@ def classification_tags_apply(
     warehouse = Warehouse(spark, output_dir)
     warehouse.ensure({tags.TAGS: lambda: read_extract(spark, source, "catalog_tags")})
     wanted = tags.policy_tags(read_extract(spark, source, "catalog_columns"), catalog)
-    merged = tags.merge(warehouse.read(tags.TAGS), wanted)
+    merged = reusable(tags.merge(warehouse.read(tags.TAGS), wanted))
     warehouse.upsert(tags.TAGS, merged.where("outcome != 'unchanged'").drop("outcome"))
     return merged
 
