@@ -1,6 +1,7 @@
 """The silver layer: one version per customer and account, typed, constrained and fraud-flagged."""
 
 import json
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
@@ -10,12 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmere.functions.fraud_rule import STANDARD_RULE, FraudRule
-from vaultmere.operators.constraints import Rule, all_hold, check, conform, not_null, violations
+from vaultmere.operators.constraints import (
+    Rule,
+    all_hold,
+    broken_rules,
+    check,
+    conform,
+    not_null,
+    violations,
+)
 from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.plans.medallion import bronze
+from vaultmere.session import concurrently, is_small
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources.extracts import SCHEMAS, Loaded, Source, read_extract
 from vaultmere.sources.scratch import reusable
+from vaultmere.sources.table_files import SET_ASIDE
 from vaultmere.sources.warehouse import Table, Warehouse
 
 ACTIVE, DORMANT, CLOSED = "ACTIVE", "DORMANT", "CLOSED"
@@ -116,6 +127,13 @@ class Entity:
         """The rows without a key and the candidates that break a rule, with their `reasons`."""
         return violations(self.examined(raw), self.rules(run_time))
 
+    def judged(self, examined: DataFrame, run_time: datetime) -> DataFrame:
+        """Each valid row as a silver row, and each other as nulls with itself `SET_ASIDE`."""
+        is_valid, reasons = self.is_valid(run_time), broken_rules(self.rules(run_time))
+        set_aside = F.when(~is_valid, F.struct("*", reasons.alias("reasons"))).alias(SET_ASIDE)
+        if_valid = (F.when(is_valid, F.col(name)).alias(name) for name in examined.columns)
+        return self.conformed(examined.select(*if_valid, set_aside), run_time, SET_ASIDE)
+
     def conformed(self, valid: DataFrame, run_time: datetime, *extra: str) -> DataFrame:
         """Clean, stamp and type rows that break no rule, keeping any `extra` columns."""
         stamped = valid.withColumns({**self.derived(), "_ingested_at": F.lit(run_time)})
@@ -219,21 +237,32 @@ def load(
 
     Transactions are flagged by `fraud_rule`, which the warehouse remembers, or by its earlier one.
     """
-    fraud_rule, contents = fraud_rule or stored_rule(warehouse), {}
-    for entity, rows in raw.items():
-        examined = entity.examined(warehouse.without_erased(rows))
-        # Picking versions takes a shuffle, which is done once. A scan is cheaper to repeat.
-        examined = reusable(examined) if entity.latest_by else examined
-        typing = transactions_under(fraud_rule) if entity == TRANSACTIONS else entity
-        valid = examined.where(entity.is_valid(run_time))
-        contents[entity.table] = typing.conformed(valid, run_time)
-        contents[entity.quarantine] = violations(examined, entity.rules(run_time))
-    stored_copies = warehouse.replace_all(contents)
+    fraud_rule = fraud_rule or stored_rule(warehouse)
+    ruled = {TRANSACTIONS: transactions_under(fraud_rule)}
+    loads = (
+        partial(_load_entity, warehouse, ruled.get(entity, entity), rows, run_time)
+        for entity, rows in raw.items()
+    )
+    stored_copies = dict(ChainMap(*concurrently(warehouse.spark, loads)))
     if TRANSACTIONS in raw:
         warehouse.remember(_RULE_SETTING, json.dumps(asdict(fraud_rule)))
     return stored_copies
 
 
+def _load_entity(
+    warehouse: Warehouse, entity: Entity, raw: DataFrame, run_time: datetime
+) -> dict[Table, DataFrame]:
+    """Write both tables of an entity. Its input is scanned once, unless it is small."""
+    examined = entity.examined(warehouse.without_erased(raw))
+    if entity.table.time_column and not is_small(examined):
+        judged = entity.judged(examined, run_time)
+        return warehouse.replace_both(entity.table, entity.quarantine, judged)
+    examined = reusable(examined)
+    accepted = entity.conformed(examined.where(entity.is_valid(run_time)), run_time)
+    rejected = violations(examined, entity.rules(run_time))
+    return warehouse.replace_all({entity.table: accepted, entity.quarantine: rejected})
+
+
 def ensure_stored(
     warehouse: Warehouse, source: Source, run_time: datetime, entities: Iterable[Entity] = ENTITIES
 ) -> None:

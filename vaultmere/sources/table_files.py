@@ -8,7 +8,8 @@ those after it: an `append` adds rows, a `rewrite` takes over the months or days
 
 import json
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
 from itertools import chain
@@ -25,7 +26,11 @@ from vaultmere.sources.files import Folder
 DELETED = "_deleted"
 """An upserted row in which this column is true deletes its key."""
 
+SET_ASIDE = "_set_aside"
+"""A written row without a time is no part of the table, and may carry another table's row here."""
+
 _COMMIT = "commit"
+_NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE, _TABLE_FILE = "_SCHEMA", "_TABLE"
 
 # The commit folders that this very run has made. No others are ever removed.
@@ -119,7 +124,7 @@ class TableFiles:
             return {None: [commit.folder for commit in commits]}
         by_period, wanted = defaultdict(list), set(commits)
         for folder in self._partitions():
-            if (commit := Commit.around(folder)) in wanted:
+            if (commit := Commit.around(folder)) in wanted and not folder.endswith(_NO_PERIOD):
                 period = date.fromisoformat(folder.rpartition("=")[2])
                 if commit.kind == "rewrite":
                     by_period[period].clear()
@@ -140,8 +145,8 @@ class TableFiles:
         if upserts:
             later = reader.load(upserts).alias("later")
             rows = rows.alias("own").join(later, F.expr(self._is_hidden()), "left_anti")
-        is_deleted = F.col(DELETED).eqNullSafe(True).alias(DELETED)
-        return rows.select(*(field.name for field in fields), is_deleted)
+        own_columns = f"* EXCEPT ({DELETED}, {_COMMIT}, {self.table.partition_column})"
+        return rows.selectExpr(own_columns, f"{DELETED} IS TRUE AS {DELETED}")
 
     def as_sql(self) -> str:
         """A SELECT statement that reads the table as it is now, without its internal columns."""
@@ -169,6 +174,7 @@ class TableFiles:
         earlier = [] if kind == "replace" else self.commits()[-1:]
         schemas = (*map(self._schema, earlier), rows.schema)
         fields = {field.name: field for schema in schemas for field in schema}
+        fields.pop(SET_ASIDE, None)
         lacking = (field for name, field in fields.items() if name not in rows.columns)
         rows = rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
 
@@ -190,6 +196,16 @@ class TableFiles:
         )
         return Commit.around(name)
 
+    @contextmanager
+    def set_aside(self, commit: Commit, written: StructType) -> Iterator[DataFrame]:
+        """The `SET_ASIDE` rows of a commit that this run has written. They last for the block."""
+        folder = f"{commit.folder}/{self.table.partition_column}={_NO_PERIOD}"
+        paths = [self.root.path(folder)] if self.root.exists(folder) else []
+        reader = self.spark.read.format(self.table.file_format).schema(written)
+        yield reader.load(paths).select(f"{SET_ASIDE}.*")
+        if self.root.path(commit.folder) in _made_in_this_run:
+            self.root.remove(folder)
+
     def superseded(self) -> list[str]:
         """The folders that are no longer part of the table: older contents and abandoned writes."""
         current = self.current()

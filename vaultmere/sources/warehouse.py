@@ -136,6 +136,13 @@ class Warehouse:
         writes = (partial(self.replace, table, rows) for table, rows in contents.items())
         return dict(zip(contents, concurrently(self.spark, writes)))
 
+    def replace_both(self, table: Table, other: Table, rows: DataFrame) -> dict[Table, DataFrame]:
+        """From one pass, replace a table with a time column, and `other` by what is `SET_ASIDE`."""
+        files, commit = self._files(table), self._write(table, rows, "replace")
+        with files.set_aside(commit, rows.schema) as set_aside:
+            other_copy = self.replace(other, set_aside)
+        return {table: _undeleted(files.read([commit])), other: other_copy}
+
     def ensure(self, builders: Mapping[Table, Callable[[], DataFrame]]) -> None:
         """Build and store those of the tables that do not exist yet."""
         self.replace_all({t: build() for t, build in builders.items() if not self.exists(t)})
@@ -277,7 +284,7 @@ def _on_days(time_column: str, days: Collection[date]) -> Column:
 
 
 def _undeleted(rows: DataFrame) -> DataFrame:
-    return rows.where(~F.col(DELETED)).drop(DELETED)
+    return rows.where(f"NOT {DELETED}").drop(DELETED)
 
 
 def _by_key(
