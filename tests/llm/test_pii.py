@@ -110,6 +110,32 @@ def test_a_cue_reaches_distant_mentions_through_the_skip_edges_alone(tagger):
     assert tagged(tagger, text, "a report by Okonwe and others")[1] == []
 
 
+@pytest.mark.parametrize("name", ["Okonwe", "Li", "Wu", "Ng"])
+@pytest.mark.parametrize("repeats", [1, 50, 2_000])
+def test_a_cue_reaches_any_number_of_mentions_on_either_side(tagger, name, repeats):
+    bare = f"on the way to the report by {name} and from there " * repeats
+    text = f"{bare}we met Dr. {name} {bare}"
+    assert mentions(tagger, text) == [("name", name)] * (2 * repeats + 1)
+    assert mentions(tagger, text.replace("Dr. ", "")) == []
+
+
+@pytest.mark.parametrize("between", [". But ", ", ", " and "])
+def test_close_mentions_do_not_keep_a_cue_from_later_ones(tagger, between):
+    text = f"we met Dr. Okonwe{between}Okonwe was {'on the way to a report by Okonwe and ' * 3}left"
+    assert mentions(tagger, text) == [("name", "Okonwe")] * 5
+
+
+def test_a_country_code_is_no_phone_number_elsewhere(tagger):
+    text = "call +44 207 9460123 or +1 212 5550187 for the 44 reports and the 1 that was new"
+    assert mentions(tagger, text) == [("phone", "+44 207 9460123"), ("phone", "+1 212 5550187")]
+
+
+def test_inference_goes_on_until_the_beliefs_settle():
+    weights = Weights(np.array([[0.0, 9.0], [0.0, 0.0]]), 12 * np.eye(2), np.zeros((2, 2)))
+    graph = Graph(np.array([[0, *[1] * 300]]), np.array([0]), *np.zeros((2, 0), int))
+    assert marginals(weights, graph)[1].min() > 0.99
+
+
 @pytest.mark.parametrize("phrase", ["Lisbon ", "Lisbon, ", "a trip to New Lisbon and back, "])
 def test_mere_repetition_makes_no_name(tagger, phrase):
     assert mentions(tagger, phrase * 200) == []

@@ -37,7 +37,10 @@ _LOOK_ALIKES = (
 )
 _PLAIN_WORDS = "the of and a to in is was for on with by at from that it as report said new".split()
 _SYLLABLES = "al ber cor dan el fi gon har is jo ka lin mor nu os pe ri sa tor vi".split()
+_SHORT_WORDS = [first + last for first in "bhklnwxy" for last in "aiou"]
 _ENDINGS = ("", "", "", "", ",", ".")
+# How often a name comes again without its cue.
+_REPEATS = (*[0, 0, 1, 1, 2] * 8, 6, 12, 60)
 
 
 class Example(NamedTuple):
@@ -88,7 +91,8 @@ def _examples(line: str, random: Random) -> Iterator[Example]:
     # Each insert gets a gap and a plain word of its own, so that it runs into no other name.
     gaps = random.sample(range(len(words) + 1), len(inserts))
     for at, insert in sorted(zip(gaps, inserts), reverse=True):
-        parts[at:at] = [insert, _Insert("", random.choice(words).lower(), None)]
+        plain = _Insert("", random.choice(words).lower(), None)
+        parts[at:at] = [insert, *_close_mention(insert, random), plain]
     endings = [random.choice(_ENDINGS) if part.kind else "" for part in parts]
     yield _written(parts, endings)
     if inserts[0].kind == "name":
@@ -96,12 +100,22 @@ def _examples(line: str, random: Random) -> Iterator[Example]:
         yield _written(uncued, endings)
 
 
+def _close_mention(insert: _Insert, random: Random) -> Iterator[_Insert]:
+    """At times a name comes again right after its cued mention, or one word on."""
+    if insert.kind == "name" and insert.cue and random.random() < 0.2:
+        if random.random() < 0.8:
+            yield _Insert("", random.choice([*_PLAIN_WORDS, *_SYLLABLES]), None)
+        yield _Insert("", insert.text.split()[-1], insert.kind)
+
+
 def _written(parts: Sequence[_Insert], endings: Sequence[str]) -> Example:
     text, spans = "", []
-    for (cue, content, kind), ending in zip(parts, endings):
+    for (cue, content, kind), before, ending in zip(parts, ["", *endings], endings):
         text += f"{cue} " if cue else ""
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(content)))
+        elif before == ".":
+            content = content.capitalize()
         text += f"{content}{ending} "
     return Example(text, [*spans, *pattern_spans(text)])
 
@@ -110,15 +124,18 @@ def _inserts(random: Random) -> Iterator[_Insert]:
     def word() -> str:
         return "".join(random.choices(_SYLLABLES, k=random.randint(2, 4)))
 
+    def name() -> str:
+        return (random.choice(_SHORT_WORDS) if random.random() < 0.1 else word()).title()
+
     def filled(form: str) -> str:
         return "".join(random.choice("0123456789") if mark == "#" else mark for mark in form)
 
     kind = random.choice(["name", "name", "name", *_CUES])
     cue = random.choice(_CUES[kind])
     if kind == "name":
-        given, family = word().title(), word().title()
+        given, family = word().title(), name()
         yield _Insert(cue, random.choice([family, f"{given} {family}"]), kind)
-        yield from [_Insert("", family, kind)] * random.choice([0, 0, 1, 1, 2])
+        yield from [_Insert("", family, kind)] * random.choice(_REPEATS)
     elif kind == "email":
         yield _Insert(cue, f"{word()}{random.choice('._éü')}{word()}é@{word()}.example", kind)
         yield _Insert("", f"{word()}.{filled('##')}@{word()}.example", kind)
@@ -131,8 +148,11 @@ def _inserts(random: Random) -> Iterator[_Insert]:
             number = number[:-1] + str(-luhn_sum(digits[:-1] + "0") % 10)
         yield _Insert(cue, number, kind)
         yield from [_Insert("", number, kind)] * random.choice([0, 0, 1])
+        # A country code is a plain number where it stands alone.
+        if number.startswith("+"):
+            yield _Insert("", number[1:].split()[0], None)
 
-    thing = " ".join(word().title() for _ in range(random.choice([1, 1, 1, 2, 2, 6])))
+    thing = " ".join(name() for _ in range(random.choice([1, 1, 1, 2, 2, 6])))
     yield from [_Insert("", thing + random.choice(_ENDINGS), None)] * random.choice([1, 1, 3, 9])
     yield _Insert("", filled(random.choice(_LOOK_ALIKES)) + random.choice(_ENDINGS), None)
     yield _Insert(random.choice(_CUES[random.choice(list(_CUES))]), word(), None)

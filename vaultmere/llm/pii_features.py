@@ -4,7 +4,14 @@ from typing import NamedTuple
 
 import numpy as np
 
-from vaultmere.llm.arrays import GOLDEN, offsets_of, owners_of, ragged_range, range_hashes
+from vaultmere.llm.arrays import (
+    GOLDEN,
+    offsets_of,
+    owners_of,
+    ragged_range,
+    range_hashes,
+    run_bounds,
+)
 from vaultmere.llm.pii_patterns import KINDS
 from vaultmere.llm.skip_chain import Graph
 from vaultmere.llm.texts import Texts
@@ -18,9 +25,6 @@ _MOST_DIGITS, _MOST_DOTS = 20, 4
 _SHAPES = _NUMBER + 2 * (_MOST_DIGITS + 1) * (_MOST_DOTS + 1)
 _MOST_GAP_BYTES = 4
 _MIN_EXAMPLES_PER_PHRASE = 6
-_MIN_MENTION_BYTES = 3
-# Nearer tokens hear of each other along the chain, and a second edge would count that twice.
-_MIN_SKIP = 3
 
 
 def _capitals() -> np.ndarray:
@@ -168,9 +172,9 @@ def _shapes(texts: Texts, tokens: Tokens) -> np.ndarray:
 
 
 def _skip_edges(texts: Texts, tokens: Tokens, shapes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Link each token that is no plain word to the next that differs only in case or connectors."""
+    """Tie each token that is no plain word to the first that differs only in case or connectors."""
     sizes = tokens.ends - tokens.starts
-    mentions = np.flatnonzero((shapes != _LOWER) & (sizes >= _MIN_MENTION_BYTES))
+    mentions = np.flatnonzero(shapes != _LOWER)
     offsets = offsets_of(sizes[mentions])
     spelled = Texts(texts.data[ragged_range(tokens.starts[mentions], sizes[mentions])], offsets)
     is_kept = _is_alphanumeric(spelled.data)
@@ -179,5 +183,7 @@ def _skip_edges(texts: Texts, tokens: Tokens, shapes: np.ndarray) -> tuple[np.nd
     keys += tokens.owners[mentions].astype(np.uint64) * GOLDEN
     order = np.argsort(keys, kind="stable")
     keys, mentions = keys[order], mentions[order]
-    is_edge = (keys[1:] == keys[:-1]) & (np.diff(mentions) >= _MIN_SKIP)
-    return mentions[:-1][is_edge], mentions[1:][is_edge]
+    bounds = run_bounds(keys)
+    first_mentions = np.repeat(mentions[bounds[:-1]], np.diff(bounds))
+    is_later = mentions != first_mentions
+    return first_mentions[is_later], mentions[is_later]

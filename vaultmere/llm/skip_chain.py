@@ -1,22 +1,34 @@
 """A skip-chain conditional random field, with loopy belief propagation for inference.
 
 See Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entities in Information
-Extraction" (2004). Besides the edges between neighbours, a token has a skip edge to its next
-mention in the same document. That closes loops, so messages are passed along all edges at once
-until the beliefs settle. All documents of a batch form one graph, without edges between them.
+Extraction" (2004). Besides the edges between neighbours, skip edges tie all mentions of the same in
+a document to one hub: the mention whose own context speaks most for a label other than 0. A cue so
+reaches any number of mentions in one step. The hub hears only the best of the others, since bare
+repetitions are no further evidence and would otherwise outvote any cue.
+
+Skip edges close loops, so messages are passed along all edges at once until the beliefs settle. All
+documents of a batch form one graph, without edges between them.
 """
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-_MAX_ROUNDS = 20
+from vaultmere.llm.arrays import owners_of, run_bounds
+
 _SETTLED = 0.02
+# Messages on loops can swing for ever. After so many steps, one on a skip edge gives way only to a
+# stronger one. Cues still travel any distance, and the chain alone has no loop, so all texts settle.
+_FREE_STEPS = 8
 
 
 class Graph(NamedTuple):
-    """`features` has a column of feature numbers per token, and `firsts` are where texts begin."""
+    """`features` has a column of feature numbers per token, and `firsts` are where texts begin.
+
+    `skip_to` lists the later mentions, key by key, and `skip_from` the first mention of each's key.
+    """
 
     features: np.ndarray
     firsts: np.ndarray
@@ -38,6 +50,34 @@ class _Beliefs(NamedTuple):
     tokens: np.ndarray
     chain_ends: tuple[np.ndarray, np.ndarray]
     skip_ends: tuple[np.ndarray, np.ndarray]
+    skip_edges: tuple[np.ndarray, np.ndarray]
+
+
+class _Mentions(NamedTuple):
+    """The tokens that have skip edges, key by key, with where each key starts and each one's key."""
+
+    tokens: np.ndarray
+    starts: np.ndarray
+    keys: np.ndarray
+
+    @classmethod
+    def of(cls, graph: Graph) -> "_Mentions":
+        bounds = run_bounds(graph.skip_from)
+        tokens = np.insert(graph.skip_to, bounds[:-1], graph.skip_from[bounds[:-1]])
+        offsets = bounds + np.arange(len(bounds))
+        return cls(tokens, offsets[:-1], owners_of(offsets))
+
+    def speakers(self, doubts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Given each mention's belief in label 0: the mention that each hears, and the hubs."""
+        hubs, others = self._least(doubts), doubts.copy()
+        others[hubs] = np.inf
+        speakers = hubs[self.keys]
+        speakers[hubs] = self._least(others)
+        return speakers, hubs
+
+    def _least(self, values: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(values == np.minimum.reduceat(values, self.starts)[self.keys])
+        return places[np.searchsorted(places, self.starts)]
 
 
 def marginals(weights: Weights, graph: Graph) -> np.ndarray:
@@ -61,11 +101,13 @@ def fit(
     n_labels = shape[1]
     weights = Weights(*(np.zeros(size, np.float32) for size in (shape, *[(n_labels,) * 2] * 2)))
     truth = np.eye(n_labels, dtype=np.float32)[:, labels]
-    ends = (truth[:, :-1], truth[:, 1:]), (truth[:, graph.skip_from], truth[:, graph.skip_to])
-    seen = _counts(weights, graph, _Beliefs(truth, *ends))
+    *seen, _ = _counts(weights, graph, _certain(truth, (graph.skip_from, graph.skip_to)))
     means, squares = ([np.zeros_like(part) for part in weights] for _ in range(2))
     for epoch in range(1, epochs + 1):
-        expected = _counts(weights, graph, _propagate(weights, graph))
+        beliefs = _propagate(weights, graph)
+        expected = _counts(weights, graph, beliefs)
+        # The hubs, and with them the skip edges, depend on the weights.
+        seen[2:] = [_skip_counts(weights, _certain(truth, beliefs.skip_edges))]
         for part, mean, square, had, thought in zip(weights, means, squares, seen, expected):
             gradient = had - thought - penalty * part
             mean += 0.3 * (gradient - mean)
@@ -74,35 +116,47 @@ def fit(
     return weights
 
 
+def _certain(truth: np.ndarray, skip_edges: tuple[np.ndarray, np.ndarray]) -> _Beliefs:
+    skip_ends = tuple(truth[:, end] for end in skip_edges)
+    return _Beliefs(truth, (truth[:, :-1], truth[:, 1:]), skip_ends, skip_edges)
+
+
 def _propagate(weights: Weights, graph: Graph) -> _Beliefs:
     scores = sum(weights.emission.take(row, axis=0) for row in graph.features)
     scores = np.ascontiguousarray(scores.T)
     own = np.exp(np.maximum(scores - scores.max(axis=0), -30))
     chain, skip = np.exp(weights.chain), np.exp(weights.skip)
-    sources, targets, firsts = graph.skip_from, graph.skip_to, graph.firsts
+    mentions, firsts = _Mentions.of(graph), graph.firsts
     sizes = np.diff(firsts, append=own.shape[1])
 
     from_left, from_right = np.ones_like(own), np.ones_like(own)
-    onward = backward = np.ones((len(skip), len(sources)), np.float32)
+    from_skip = np.ones((len(skip), len(mentions.tokens)), own.dtype)
+    doubts_heard = np.ones_like(from_skip[0])
     beliefs = _normalized(own)
     # A text keeps the beliefs that it settles on, so they do not depend on the rest of the batch.
     final, is_open = beliefs.copy(), np.ones(len(firsts), bool)
-    for _ in range(_MAX_ROUNDS):
+    for step in count():
         chain_ends = (beliefs / from_right)[:, :-1], (beliefs / from_left)[:, 1:]
-        skip_ends = beliefs[:, sources] / backward, beliefs[:, targets] / onward
         from_left[:, 1:], from_right[:, :-1] = _messages(chain, *chain_ends)
         from_left[:, firsts] = from_right[:, firsts - 1] = 1
-        onward, backward = _messages(skip, *skip_ends)
         updated = own * from_left * from_right
-        updated[:, targets] *= onward
-        updated[:, sources] *= backward
+        views = _normalized(updated.take(mentions.tokens, axis=1))
+        speakers, hubs = mentions.speakers(views[0])
+        told = views.take(speakers, axis=1)
+        messages = np.where(speakers < np.arange(len(speakers)), *_messages(skip, told, told))
+        is_heard = (step < _FREE_STEPS) | (told[0] < doubts_heard - _SETTLED)
+        np.copyto(from_skip, messages, where=is_heard)
+        np.copyto(doubts_heard, told[0], where=is_heard)
+        updated[:, mentions.tokens] = views * from_skip
         updated = _normalized(updated)
         np.copyto(final, updated, where=np.repeat(is_open, sizes))
         is_open &= np.maximum.reduceat(np.abs(updated - beliefs).max(axis=0), firsts) > _SETTLED
         beliefs = updated
         if not is_open.any():
             break
-    return _Beliefs(final, chain_ends, skip_ends)
+    spokes = np.delete(np.arange(len(speakers)), hubs)
+    skip_edges = mentions.tokens[speakers[spokes]], mentions.tokens[spokes]
+    return _Beliefs(final, chain_ends, (told[:, spokes], views[:, spokes]), skip_edges)
 
 
 def _messages(
@@ -125,10 +179,14 @@ def _counts(weights: Weights, graph: Graph, beliefs: _Beliefs) -> Sequence[np.nd
     is_edge = np.ones(beliefs.tokens.shape[1], bool)
     is_edge[graph.firsts] = False
     chain = _pair_counts(weights.chain, *(end[:, is_edge[1:]] for end in beliefs.chain_ends))
+    return np.transpose(emission), chain, _skip_counts(weights, beliefs)
+
+
+def _skip_counts(weights: Weights, beliefs: _Beliefs) -> np.ndarray:
     skip = _pair_counts(weights.skip, *beliefs.skip_ends)
     # Skip edges only charge for disagreement, in either order. A reward for agreement would let a
     # word become a name by being repeated.
-    return np.transpose(emission), chain, (skip + skip.T) * (1 - np.eye(len(skip)))
+    return (skip + skip.T) * (1 - np.eye(len(skip)))
 
 
 def _pair_counts(log_potential: np.ndarray, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
