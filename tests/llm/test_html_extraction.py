@@ -150,7 +150,8 @@ def test_copies_of_one_article_are_not_taken_for_a_template():
 
 def test_a_pruned_wrapper_loses_no_text():
     pages = [made_up_page(Random(seed), "semantic") for seed in range(10)]
-    wrapper = prune(wrapper_of(*(html for html, _ in pages)), 6)
+    wrapper = wrapper_of(*(html for html, _ in pages))
+    wrapper = prune(wrapper, sorted(wrapper.walk(), key=lambda term: -term.pages)[6:])
     assert len(list(wrapper.walk())) == 6
     assert all(main_text(html, wrapper) == text for html, text in pages)
 
@@ -174,6 +175,37 @@ def test_held_out_pages_of_sites_with_different_templates(spark):
     assert [text for text, _ in pairs] == [article for _, article in pairs]
 
 
+def class_name(number):
+    return "".join(chr(ord("q") + int(digit)) for digit in str(number))
+
+
+def test_a_large_layout_that_is_met_late_loses_its_unnamed_notice(spark):
+    random, rows = Random(3), []
+    for number, layout in enumerate(["first"] * 12 + ["late"] * 6):
+        title, *paragraphs = (" ".join(prose(random, words).split()) for words in (5, 60, 60))
+        menu = "".join(f"<div class={class_name(n)}><a href=/>Go</a></div>" for n in range(300))
+        body = "".join(f"<p>{escape(text)}</p>" for text in paragraphs)
+        html = f"""<div class={layout}>{menu}<div class=a><h1>{escape(title)}</h1>{body}
+            <div class=b><p>All prices include tax.</p></div></div></div>"""
+        rows.append((f"//site.example/{number}", html, "\n".join([title, *paragraphs])))
+    pages = documents(spark, rows, "url string, html string, article string")
+    for dealt in (pages.coalesce(1), pages.repartition(len(rows))):
+        texts = extract_main_text(pages, infer_wrappers(dealt)).select("url", "text")
+        assert dict(tuples(texts)) == {url: article for url, _, article in rows}
+
+
+def test_only_the_terms_of_a_single_page_are_dropped(spark):
+    def page(number):
+        own = (f"<div class={class_name(100 * number + n)}>own</div>" for n in range(100))
+        rare = "<div class=rare>Twice</div>" * (number in (0, 19))
+        return f"//site.example/{number}", f"<h1>{number}</h1>{''.join(own)}{rare}"
+
+    pages = documents(spark, [*map(page, range(20))], "url string, html string").coalesce(1)
+    [(_, stored)] = tuples(infer_wrappers(pages))
+    assert str(from_json(stored)) == "<html><h1>#TEXT</h1>(<div.rare>#FIXED</div>)?</html>"
+    assert [term.pages for term in from_json(stored).body] == [20, 2]
+
+
 def test_the_job_on_the_sample(spark, sample_source):
     expected = []
     for page_id, url, html in sample_rows(sample_source, "page_id", "url", "html", table="pages"):

@@ -5,8 +5,9 @@ levels, so all pages of a host take part and no task sees more than a share of t
 Pages are shuffled at most once, to meet their wrapper, and those of hot hosts are then salted.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import groupby, islice
 from math import isqrt
 from operator import itemgetter
@@ -19,38 +20,60 @@ from vaultmere.llm.corpus import text_of, unused_name
 from vaultmere.llm.html_tokens import tokenize
 from vaultmere.llm.main_text import main_text
 from vaultmere.llm.workers import map_batches, ship_package
-from vaultmere.llm.wrappers import Term, from_json, generalize, page_wrapper, prune, to_json
+from vaultmere.llm.wrappers import (
+    Term,
+    from_json,
+    generalize,
+    page_wrapper,
+    term_paths,
+    to_json,
+    without_paths,
+)
 from vaultmere.operators.joins import skew_join
 from vaultmere.session import task_count
 from vaultmere.sources.scratch import materialize
 
 _WRAPPERS = "host string, wrapper string"
+_PARTIALS = f"{_WRAPPERS}, paths array<bigint>, pages array<bigint>"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _HOSTS_IN_MEMORY = 256
+# A task hands on a partial wrapper that has outgrown a page by so many paths, and starts another.
+_PATHS_IN_MEMORY = 500
 
 
-def infer_wrappers(pages: DataFrame, max_terms: int = 500) -> DataFrame:
+class _Partial:
+    """The wrapper of some pages of a host, and how many of them have each path."""
+
+    def __init__(self):
+        self.wrapper: Term | None = None
+        self.pages: Counter[int] = Counter()
+        self.is_full = False
+
+    def add(self, page: Term) -> None:
+        paths = {path for _, path in term_paths(page)}
+        self.pages.update(paths)
+        self.wrapper = generalize(self.wrapper, page) if self.wrapper else page
+        self.is_full = len(self.pages) - len(paths) > _PATHS_IN_MEMORY
+
+    def as_row(self, host: str) -> dict:
+        counts = {"paths": list(self.pages), "pages": list(self.pages.values())}
+        return {"host": host, "wrapper": to_json(self.wrapper), **counts}
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """`host` and `wrapper` (see `wrappers.from_json`) for each host in the `url` of the pages.
 
-    A wrapper keeps the `max_terms` terms that most pages have. No text is lost by that: the parts
-    of a page that its wrapper lacks are judged by the page alone.
+    A wrapper has every term that two or more of its host's pages have, however many those are. The
+    others are dropped once all pages are counted: they tell no more than their one page does.
     """
 
     def from_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, Term] = {}
-        for host, html in _rows(batches):
-            if host not in known and len(known) == _HOSTS_IN_MEMORY:
-                yield _as_batch(known.items())
-                known = {}
-            known[host] = _widened(known.get(host), page_wrapper(tokenize(html))[0], max_terms)
-        if known:
-            yield _as_batch(known.items())
+        rows = _partial_rows(_rows(batches))
+        while some := list(islice(rows, _HOSTS_IN_MEMORY)):
+            yield pa.RecordBatch.from_pylist(some)
 
     def combined(stored: Iterable[tuple[str, str]]) -> Term:
-        wrapper = None
-        for _, partial in stored:
-            wrapper = _widened(wrapper, from_json(partial), max_terms)
-        return wrapper
+        return reduce(generalize, (from_json(partial) for _, partial in stored))
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hosts = ((host, combined(rows)) for host, rows in groupby(_rows(batches), itemgetter(0)))
@@ -58,7 +81,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 500) -> DataFrame:
             yield _as_batch(some)
 
     hosted = pages.select(_host().alias("host"), text_of("html").alias("html")).where("host <> ''")
-    wrappers = map_batches(hosted, from_pages, _WRAPPERS)
+    wrappers = _without_lone_terms(map_batches(hosted, from_pages, _PARTIALS))
     share = F.pmod(F.xxhash64("wrapper"), F.lit(isqrt(task_count(pages.sparkSession))))
     for keys in (["host", share], ["host"]):
         gathered = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
@@ -91,13 +114,48 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(text_of("url"), _HOST, 1))
 
 
-def _widened(wrapper: Term | None, other: Term, max_terms: int) -> Term:
-    return prune(generalize(wrapper, other) if wrapper else other, max_terms)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+def _partial_rows(pages: Iterable[tuple[str, str]]) -> Iterator[dict]:
+    known: dict[str, _Partial] = {}
+    for host, html in pages:
+        if host not in known and len(known) == _HOSTS_IN_MEMORY:
+            yield from (partial.as_row(name) for name, partial in known.items())
+            known = {}
+        if host not in known:
+            known[host] = _Partial()
+        known[host].add(page_wrapper(tokenize(html))[0])
+        if known[host].is_full:
+            yield known.pop(host).as_row(host)
+    yield from (partial.as_row(name) for name, partial in known.items())
+
+
+def _without_lone_terms(partials: DataFrame) -> DataFrame:
+    """The partial wrappers, less the paths that only one of all pages of their host has."""
+
+    def trimmed(host: str, stored: str, lone: list[int] | None) -> dict:
+        wrapper = to_json(without_paths(from_json(stored), set(lone))) if lone else stored
+        return {"host": host, "wrapper": wrapper}
+
+    def trim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (trimmed(*row) for row in _rows(batches))
+        while some := list(islice(rows, _HOSTS_IN_MEMORY)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    partials = materialize(partials.withColumn("part", F.monotonically_increasing_id()))
+    lone = (
+        partials.select("host", "part", F.inline(F.arrays_zip("paths", "pages")))
+        .groupBy("host", "paths")
+        .agg(F.sum("pages").alias("pages"), F.min("part").alias("part"))
+        .where("pages = 1")
+        .groupBy("part")
+        .agg(F.collect_list("paths").alias("lone"))
+    )
+    marked = partials.join(lone, "part", "left").select("host", "wrapper", "lone")
+    return map_batches(marked, trim, _WRAPPERS)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from ((host.as_py(), value.as_py()) for host, value in zip(*batch.columns))
+        yield from (tuple(value.as_py() for value in row) for row in zip(*batch.columns))
 
 
 def _as_batch(wrappers: Iterable[tuple[str, Term]]) -> pa.RecordBatch:

@@ -14,6 +14,8 @@ from difflib import SequenceMatcher
 from itertools import pairwise
 from zlib import crc32
 
+import xxhash
+
 from vaultmere.llm.html_tokens import END, Hint, Tag, Text, Token
 
 # A slot remembers this many different texts; with more, it is simply variable.
@@ -143,19 +145,34 @@ def opening(term: Term) -> Hashable:
     return term.tag, term.body[0].tag if term.body else None
 
 
-def prune(wrapper: Term, max_terms: int) -> Term:
-    """Forget the terms that the fewest pages have. Pages that have them are read on their own."""
-    terms = list(wrapper.walk())
-    if len(terms) > max_terms:
-        kept = {id(term) for term in sorted(terms, key=lambda term: -term.pages)[:max_terms]}
-        for term in terms:
-            places = [at for at, inner in enumerate(term.body) if id(inner) in kept]
-            spans = ([n for n, at in enumerate(places) if a <= at <= b] for a, b in term.loops)
-            term.loops = [(span[0], span[-1]) for span in spans if span]
-            term.body = [term.body[at] for at in places]
+def term_paths(wrapper: Term) -> Iterator[tuple[Term, int]]:
+    """Each term with a hash of the tags that lead to it. Only terms of one path are ever merged."""
+    found = [(wrapper, 0)]
+    for term, path in found:
+        yield term, path
+        for inner in term.body:
+            step = "{} {} {:d}".format(*inner.tag).encode() if inner.tag else b""
+            found.append((inner, xxhash.xxh64_intdigest(step, path) >> 1))
+
+
+def prune(wrapper: Term, unwanted: Iterable[Term]) -> Term:
+    """Forget the `unwanted` terms. Pages that have them are read on their own."""
+    dropped = set(map(id, unwanted))
+    for term in wrapper.walk():
+        places = [at for at, inner in enumerate(term.body) if id(inner) not in dropped]
+        spans = ([n for n, at in enumerate(places) if a <= at <= b] for a, b in term.loops)
+        term.loops = [(span[0], span[-1]) for span in spans if span]
+        term.body = [term.body[at] for at in places]
     return wrapper
 
 
+def without_paths(wrapper: Term, paths: set[int]) -> Term:
+    """Forget the terms of these `term_paths`, except the `opening` that an element is known by."""
+    openers = {id(term.body[0]) for term in wrapper.walk() if term.body}
+    found = (term for term, path in term_paths(wrapper) if path in paths)
+    return prune(wrapper, (term for term in found if id(term) not in openers))
+
+
 def to_json(wrapper: Term) -> str:
     """The wrapper in a form that can be stored in a table."""
 
