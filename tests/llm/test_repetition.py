@@ -71,6 +71,19 @@ def test_coverage_rejects_what_counting_words_lets_through(spark):
     assert tuples(drop_repetitive(docs)) == rows[:1]
 
 
+def test_a_doubled_passage_or_line_is_rejected_well_below_half_of_the_text(spark):
+    words = [f"w{number:03}" for number in range(155)]
+    rows = [
+        (1, " ".join([*words, *words[:15]])),
+        (2, " ".join([*words, *words[:20]])),
+        (3, " ".join([*words, *words[:45]])),
+        (4, "\n".join([" ".join(words), *["x" * 240] * 2])),
+    ]
+    docs = documents(spark, rows)
+    assert set(tuples(measure_repetition(docs).select("base_failed"))) == {(False,)}
+    assert tuples(drop_repetitive(docs)) == rows[:1]
+
+
 def test_a_filter_on_the_verdict_neither_shuffles_nor_measures_twice(spark, small_source):
     plan = final_plan(jobs.repetition_verdicts(spark, small_source).where("kept"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan

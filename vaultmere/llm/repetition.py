@@ -19,6 +19,9 @@ from vaultmere.llm.workers import text_function, with_fields
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
+# Ordinary prose repeats short phrases. From five words on, and for lines, the limits are those of
+# Rae et al., "Scaling Language Models: Methods, Analysis & Insights from Training Gopher" (2021).
+_NGRAM_LIMITS = {2: 0.70, 3: 0.40, 4: 0.34, 5: 0.15, 7: 0.13, 10: 0.10}
 
 _MEASURES = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint,
@@ -36,10 +39,8 @@ class RepetitionRules:
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
-    max_line_coverage: float = 0.25
-    max_ngram_coverage: Mapping[int, float] = field(
-        default_factory=lambda: {2: 0.70, 3: 0.40, 4: 0.34, 5: 0.30, 7: 0.27, 10: 0.25}
-    )
+    max_line_coverage: float = 0.20
+    max_ngram_coverage: Mapping[int, float] = field(default_factory=_NGRAM_LIMITS.copy)
 
 
 def measure_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()) -> DataFrame:
