@@ -148,6 +148,16 @@ def test_copies_of_one_article_are_not_taken_for_a_template():
     assert main_text(html, wrapper_of(*[html] * 20)) == text
 
 
+def test_a_fixed_paragraph_in_the_middle_of_every_article_is_left_out():
+    random, pages = Random(4), []
+    for _ in range(10):
+        own = [" ".join(prose(random, 30).split()) for _ in range(8)]
+        shown = [*own[:4], "Story continues below", *own[4:]]
+        pages.append(("".join(f"<p>{escape(text)}</p>" for text in shown), "\n".join(own)))
+    wrapper = wrapper_of(*(html for html, _ in pages))
+    assert all(main_text(html, wrapper) == text for html, text in pages)
+
+
 def test_a_pruned_wrapper_loses_no_text():
     pages = [made_up_page(Random(seed), "semantic") for seed in range(10)]
     wrapper = wrapper_of(*(html for html, _ in pages))

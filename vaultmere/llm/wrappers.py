@@ -93,8 +93,7 @@ def page_wrapper(tokens: Iterable[Token]) -> tuple[Term, list[str]]:
     _fold_repeats(root)
     for term in root.walk():
         term.pages = 1
-        # A template puts its own text before or after that of the author.
-        term.constants = frozenset(checksums[at] for at in term.blocks[:2] + term.blocks[-2:])
+        term.constants = frozenset(checksums[at] for at in term.blocks)
     return root, blocks
 
 
