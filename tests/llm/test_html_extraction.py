@@ -136,6 +136,19 @@ def test_unnamed_replies_teasers_and_adverts_are_told_by_their_shape(layout, par
         assert main_text(html, wrapper) == text
 
 
+@pytest.mark.parametrize("depth", [99, 100, 5_000])
+def test_marks_count_at_any_depth(depth):
+    html = "<div>" * depth + "<nav>Menu</nav><article><p>One</p><div hidden>No</div>"
+    html += "<div class=ad>Buy" * 500 + "</div>" * 500 + "<p>Two</article><footer>Imprint</footer>"
+    wrapper = from_json(to_json(wrapper_of(html)))
+    assert main_text(html, None) == main_text(html, wrapper) == "One\nTwo"
+
+
+def test_deep_end_tags_close_no_element_further_out():
+    advert = f"<div class=ad>{'<div>' * 150}Buy{'</div>' * 150}now</div>"
+    assert main_text(f"<div><p>One</p>{advert}<p>Two</p></div>", None) == "One\nTwo"
+
+
 def test_a_page_of_nothing_but_records_keeps_them():
     posts = [("ana", "What is the answer to this? " * 3), ("bo", "It is all in the manual. " * 3)]
     html = "".join(f"<div><b>{name}</b><p>{text}</p></div>" for name, text in posts)

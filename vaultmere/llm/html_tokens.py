@@ -5,6 +5,7 @@ authors leave out are put in.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from enum import IntEnum
 from functools import lru_cache
@@ -41,7 +42,8 @@ _FURNITURE_WORDS = frozenset(
     sponsor sponsored subscribe toolbar widget
     """.split()
 )
-# Deeper elements only break the text, so that the depth of recursion is bounded.
+# Deeper than this, an element inside one of the same name and hint gives no tokens of its own, so
+# that the depth of recursion is bounded. It still breaks the text, and mutes it if it is so marked.
 _MAX_DEPTH = 100
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*+"|=\s*'[^']*+'|=)*+"""
@@ -93,35 +95,69 @@ Token = Tag | Text | None
 def tokenize(html: str) -> Iterator[Token]:
     """The start tags, texts and `END`s of a page. Every start tag gets its `END`."""
     parts = _MARKUP.split(html)
-    open_tags: list[str] = []
-    run = _TextRun(parts[0])
+    elements, run = _OpenElements(), _TextRun(parts[0])
+    open_tags = elements.names
     for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         name = name and name.lower()
         if name in _BLOCK_TAGS or name in _BREAK_TAGS:
             if block := run.finish():
                 yield block
-            if slash and name in open_tags:
+            if slash and name in elements:
                 run.in_link = False
-                while open_tags.pop() != name:
-                    yield END
-                yield END
+                while open_tags[-1] != name:
+                    yield from elements.close()
+                yield from elements.close()
             elif not slash and name in _BLOCK_TAGS:
                 while open_tags and (
                     open_tags[-1] in _HEADINGS_AND_PARAGRAPHS
                     or open_tags[-1] in _ENDED_BY.get(name, ())
                 ):
-                    open_tags.pop()
-                    yield END
-                if len(open_tags) < _MAX_DEPTH:
-                    open_tags.append(name)
-                    yield _tag(name, attributes)
+                    yield from elements.close()
+                yield from elements.open(_tag(name, attributes))
         elif name:
             run.meet_inline(name, attributes, bool(slash))
-        if text:
+        if text and not elements.muting:
             run.add(text)
     if block := run.finish():
         yield block
-    yield from [END] * len(open_tags)
+    while open_tags:
+        yield from elements.close()
+
+
+class _OpenElements:
+    """All elements that are open, at any depth. Opening or closing one returns its tokens."""
+
+    def __init__(self):
+        self.names: list[str] = []
+        self.muting = 0
+        self._counts: dict[str, int] = defaultdict(int)
+        self._deep_hints: list[Hint] = []
+        self._deep_counts: dict[tuple[str, Hint], int] = defaultdict(int)
+
+    def __contains__(self, name: str) -> bool:
+        return self._counts[name] > 0
+
+    def open(self, tag: Tag) -> tuple[Token, ...]:
+        self.names.append(tag.name)
+        self._counts[tag.name] += 1
+        if len(self.names) > _MAX_DEPTH:
+            self._deep_hints.append(tag.hint)
+            self._deep_counts[tag.name, tag.hint] += 1
+            if self._deep_counts[tag.name, tag.hint] > 1:
+                self.muting += tag.hint in (Hint.HIDDEN, Hint.FURNITURE)
+                return ()
+        return (tag,)
+
+    def close(self) -> tuple[Token, ...]:
+        name = self.names.pop()
+        self._counts[name] -= 1
+        if self._deep_hints:
+            hint = self._deep_hints.pop()
+            self._deep_counts[name, hint] -= 1
+            if self._deep_counts[name, hint]:
+                self.muting -= hint in (Hint.HIDDEN, Hint.FURNITURE)
+                return ()
+        return (END,)
 
 
 class _TextRun:
