@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultmere.operators.sieve import sieve
+from vaultmere.session import is_small
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], latest_by: Sequence[str], *aggregates: Column
@@ -19,3 +22,33 @@ def latest_per_key(
     winners = rows.groupBy(*keys).agg(F.max(F.struct(*latest_by, *rest)).alias("_row"), *aggregates)
     columns = [name if name in keys else f"_row.{name}" for name in rows.columns]
     return winners.select(*columns, *winners.columns[len(keys) + 1 :])
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that more than one row has."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    return counted.where("_copies > 1").select(*keys)
+
+
+def latest_of_rare_repeats(
+    rows: DataFrame, keys: Sequence[str], latest_by: Sequence[str], count_as: str
+) -> DataFrame:
+    """`latest_per_key` with each key's number of rows, for rows whose keys are mostly unique.
+
+    Of a row whose key is unique, as a rule only the key is shuffled. In return, large inputs are
+    read three times.
+    """
+    copies = F.count("*").alias(count_as)
+    if is_small(rows):
+        return latest_per_key(rows, keys, latest_by, copies)
+    contested, unique = sieve(rows, repeated_keys(rows, keys))
+    winners = latest_per_key(contested, keys, latest_by, copies)
+    return winners.unionByName(unique.withColumn(count_as, F.lit(1).cast("bigint")))
+
+
+def without_rare_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows. Like `latest_of_rare_repeats`, it spares unique `keys` the shuffle."""
+    if is_small(rows):
+        return rows.distinct()
+    contested, unique = sieve(rows, repeated_keys(rows, keys))
+    return contested.distinct().unionByName(unique)

@@ -168,10 +168,12 @@ class BatchJob:
         return {name: str(value) for name, value in settings.items() if name != "warehouse"}
 
 
-def ensure_built(warehouse: Warehouse, source: Source, run_time: datetime) -> None:
-    """Run the batch job unless the warehouse has all its tables."""
-    if not all(map(warehouse.exists, ALL_TABLES)):
+def ensure_built(warehouse: Warehouse, source: Source, run_time: datetime) -> bool:
+    """Run the batch job unless the warehouse has all its tables, and tell whether it ran."""
+    is_incomplete = not all(map(warehouse.exists, ALL_TABLES))
+    if is_incomplete:
         BatchJob(warehouse, source, run_time).run()
+    return is_incomplete
 
 
 def key_figures(warehouse: Warehouse, name: str) -> DataFrame:

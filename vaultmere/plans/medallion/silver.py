@@ -20,7 +20,7 @@ from vaultmere.operators.constraints import (
     not_null,
     violations,
 )
-from vaultmere.operators.dedupe import latest_per_key
+from vaultmere.operators.dedupe import latest_of_rare_repeats, latest_per_key
 from vaultmere.plans.medallion import bronze
 from vaultmere.session import concurrently, is_small
 from vaultmere.settings import RUN_TIME
@@ -289,8 +289,8 @@ def one_per_id(transactions: DataFrame, through: str = "country") -> DataFrame:
     """
     columns = TRANSACTION_COLUMNS[: TRANSACTION_COLUMNS.index(through) + 1]
     flags = FLAG_COLUMNS if columns == TRANSACTION_COLUMNS else ()
-    rows, copies = transactions.select(*columns, *flags), F.count("*").alias("copy_count")
-    return latest_per_key(rows, columns[:1], ["txn_timestamp"], copies)
+    rows = transactions.select(*columns, *flags)
+    return latest_of_rare_repeats(rows, columns[:1], ["txn_timestamp"], "copy_count")
 
 
 def read_one_per_id(spark: SparkSession, source: Source) -> DataFrame:

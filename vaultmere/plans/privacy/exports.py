@@ -45,11 +45,11 @@ def pseudonymize(
         "state",
         "risk_segment",
     )
-    latest = silver.one_per_id(transactions)
+    latest = silver.one_per_id(transactions).withColumn("txn_date", utc_date("txn_timestamp"))
     return skew_join(latest, owners, "account_id", keys_like=transactions).select(
         "transaction_id",
         *owners.columns[1:],
-        utc_date("txn_timestamp").alias("txn_date"),
+        "txn_date",
         "amount",
         "channel",
         "is_flagged",

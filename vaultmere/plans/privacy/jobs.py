@@ -14,9 +14,9 @@ from vaultmere.plans.medallion import batch, gold, silver
 from vaultmere.plans.privacy import discovery, exports, retention
 from vaultmere.session import concurrently
 from vaultmere.settings import CATALOG, RUN_TIME
-from vaultmere.sources.extracts import Source, read_extract
+from vaultmere.sources.extracts import Loaded, Source, extracts_dir, read_extract
 from vaultmere.sources.scratch import materialize
-from vaultmere.sources.warehouse import Warehouse
+from vaultmere.sources.warehouse import ERASED_IDS, Warehouse
 from vaultmere.streaming import jobs as streams
 from vaultmere.streaming.transactions import ALERTS, SEPARATE_SILVER
 
@@ -152,14 +152,18 @@ def erasure_verification(
     """
     warehouse = Warehouse(spark, output_dir)
     secret = _required(secret if output_dir else secret or secrets.token_hex())
-    batch.ensure_built(warehouse, source, run_time)
+    is_fresh = batch.ensure_built(warehouse, source, run_time) and not warehouse.exists(ERASED_IDS)
+    inputs = source
+    if is_fresh and not isinstance(source, Loaded):
+        # Silver now holds exactly what the streams and exports would derive from the extracts.
+        inputs = Loaded(extracts_dir(source), warehouse.folder.location)
     builders = {
         SEPARATE_SILVER: partial(streams.stream_silver_transactions, target=SEPARATE_SILVER),
         ALERTS: streams.stream_fraud_alerts,
         exports.DOSSIERS: customer_dossier_export,
         exports.PSEUDONYMIZED: partial(pseudonymized_export, secret=secret),
     }
-    arguments = spark, source, warehouse.folder.location, run_time
+    arguments = spark, inputs, warehouse.folder.location, run_time
     missing = (build for table, build in builders.items() if not warehouse.exists(table))
     concurrently(spark, [partial(build, *arguments) for build in missing])
 

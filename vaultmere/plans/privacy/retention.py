@@ -6,10 +6,10 @@ a load or merge cannot bring them back, and an interrupted erasure is completed
 
 import logging
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.operators.combine import union_all
@@ -66,13 +66,18 @@ def record_due(
 def remove_traces(warehouse: Warehouse, tables: Iterable[Table], secret: str | None = None) -> None:
     """Rewrite those of the tables that name an erased id or, given the `secret`, its token.
 
+    Of a table with a time column, only the months or days with such rows are written again.
     Their SQL views follow at once. Of their older folders, those that this run wrote are removed.
     Those of earlier runs are not this run's to remove, and are named in a warning.
     """
 
     def clean(table: Table) -> None:
         rows = warehouse.read(table)
-        if _census(warehouse, rows, secret).first().traces:
+        if table.time_column:
+            if periods := _periods_with_traces(warehouse, table, secret):
+                rows = warehouse.read(table, periods=periods)
+                warehouse.replace_periods(table, _without_tokens(warehouse, rows, secret), periods)
+        elif _census(warehouse, rows, secret).first().traces:
             # Deleted keys keep their markers, so that a late change cannot bring them back.
             marked = warehouse.read(table, with_deleted=True)
             rows = rows if marked.where(DELETED).isEmpty() else marked
@@ -110,8 +115,14 @@ def _without_tokens(warehouse: Warehouse, rows: DataFrame, secret: str | None) -
     return rows
 
 
-def _census(warehouse: Warehouse, rows: DataFrame, secret: str | None) -> DataFrame:
+def _periods_with_traces(warehouse: Warehouse, table: Table, secret: str | None) -> list[date]:
+    rows, period = warehouse.read(table, with_deleted=True), table.period_of_rows().alias("period")
+    # The calendar bounds what is collected.
+    return [row.period for row in _census(warehouse, rows, secret, period).collect() if row.traces]
+
+
+def _census(warehouse: Warehouse, rows: DataFrame, secret: str | None, *by: Column) -> DataFrame:
     clean = warehouse.without_erased(_without_tokens(warehouse, rows, secret))
-    signs = rows.select(F.lit(1).alias("sign")).union(clean.select(F.lit(-1)))
+    signs = rows.select(F.lit(1).alias("sign"), *by).union(clean.select(F.lit(-1), *by))
     stored, traces = F.count_if(F.col("sign") > 0), F.zeroifnull(F.sum("sign"))
-    return signs.agg(stored.alias("rows"), traces.alias("traces"))
+    return signs.groupBy(signs.columns[1:]).agg(stored.alias("rows"), traces.alias("traces"))

@@ -1,8 +1,11 @@
 """Setting up a Spark session, asking what it can hold, and running actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -35,6 +38,11 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# By session and setting: how many `_setting` blocks are open, and the value before the first.
+_open_blocks: Counter[tuple[JavaObject, str]] = Counter()
+_former_values: dict[tuple[JavaObject, str], str | None] = {}
+_settings_lock = Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `conf`."""
@@ -74,6 +82,36 @@ def _within_broadcast_limit(spark: SparkSession, plans: Iterable[JavaObject]) ->
     return size <= spark._jconf.autoBroadcastJoinThreshold()
 
 
+@contextmanager
+def recommended(spark: SparkSession, *names: str) -> Iterator[None]:
+    """Within the block, the named settings are as recommended unless the session has set them."""
+    with ExitStack() as blocks:
+        for name in names:
+            value = spark.conf.get(name, RECOMMENDED_CONF[name])
+            blocks.enter_context(_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting until this block and those that overlap it in other threads have ended."""
+    key = spark._jsparkSession, name
+    with _settings_lock:
+        _former_values.setdefault(key, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+        _open_blocks[key] += 1
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            if still_open := _open_blocks.pop(key) - 1:
+                _open_blocks[key] = still_open
+            elif (former := _former_values.pop(key)) is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, former)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that the tail of one leaves no executor idle.
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultmere.functions.utc import utc_date, utc_month_date
+from vaultmere.session import recommended
 from vaultmere.sources.catalog import identifier
 from vaultmere.sources.files import Folder
 
@@ -33,6 +34,9 @@ _COMMIT = "commit"
 _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE, _TABLE_FILE = "_SCHEMA", "_TABLE"
 
+_WRITE_OPTIONS = {"parquet": {"compression": "zstd"}}
+_WRITE_SETTINGS = ("spark.sql.parquet.outputTimestampType",)
+
 # The commit folders that this very run has made. No others are ever removed.
 _made_in_this_run: set[str] = set()
 
@@ -188,12 +192,14 @@ class TableFiles:
         if partition:
             rows = rows.withColumn(partition, table.period_of_rows())
             rows = rows.hint("rebalance", partition) if table.period == "day" else rows
-        (
+        writer = (
             rows.write.format(table.file_format)
             .mode("append")
+            .options(**_WRITE_OPTIONS.get(table.file_format, {}))
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .save(self.root.path(name), partitionBy=partition)
         )
+        with recommended(rows.sparkSession, *_WRITE_SETTINGS):
+            writer.save(self.root.path(name), partitionBy=partition)
         return Commit.around(name)
 
     @contextmanager

@@ -143,6 +143,10 @@ class Warehouse:
             other_copy = self.replace(other, set_aside)
         return {table: _undeleted(files.read([commit])), other: other_copy}
 
+    def replace_periods(self, table: Table, rows: DataFrame, periods: Collection[date]) -> None:
+        """Make `rows`, which must lie in those months or days, all that the table has in them."""
+        self._write(table, rows, "rewrite", None, periods)
+
     def ensure(self, builders: Mapping[Table, Callable[[], DataFrame]]) -> None:
         """Build and store those of the tables that do not exist yet."""
         self.replace_all({t: build() for t, build in builders.items() if not self.exists(t)})
@@ -209,7 +213,7 @@ class Warehouse:
         folders = files.folders(files.current())
         scattered = [period for period in folders if len(folders[period]) > max_folders]
         if scattered and table.time_column:
-            self._write(table, self.read(table, periods=scattered), "rewrite", None, scattered)
+            self.replace_periods(table, self.read(table, periods=scattered), scattered)
         elif scattered:
             self._write(table, self.read(table, with_deleted=True), "replace")
 
@@ -244,7 +248,7 @@ class Warehouse:
         if periods:
             kept = _by_key(without, self.read(table, periods=periods), changes, table.key)
             rows = kept.unionByName(_undeleted(changes), allowMissingColumns=True)
-            self._write(table, rows, "rewrite", None, periods)
+            self.replace_periods(table, rows, periods)
 
     def _write(
         self,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import slice_start
+from vaultmere.operators.dedupe import without_rare_copies
 from vaultmere.operators.joins import prefiltered
 from vaultmere.plans.medallion import gold, silver
 from vaultmere.session import concurrently
@@ -48,7 +49,7 @@ def append_to_silver(
 ) -> None:
     """Append the valid rows of which `target` holds no exact copy yet, and quarantine the rest."""
     entity = silver.transactions_under(silver.stored_rule(warehouse))
-    accepted = entity.accepted(raw.distinct(), run_time)
+    accepted = entity.accepted(without_rare_copies(raw, [entity.key]), run_time)
     store = partial(warehouse.append_missing, target, accepted, on=silver.TRANSACTION_COLUMNS)
     quarantine = partial(warehouse.append, REJECTED, entity.rejected(raw), label)
     concurrently(warehouse.spark, [store, quarantine])
