@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import account, assert_matches_sql, bag, customer, transaction, write_extracts
-from vaultmere.operators import dedupe, sieve
+from vaultmere.operators import dedupe, joins, sieve
 from vaultmere.plans.medallion import silver
 from vaultmere.registry import JOBS
 from vaultmere.settings import RUN_TIME
+from vaultmere.sources.table_files import TableFiles
 
 ROWS = 2_000
 
@@ -35,6 +36,20 @@ def source(spark, tmp_path):
     )
 
 
+@pytest.fixture
+def transaction_writes(monkeypatch):
+    """The kind and the rows of each write to the silver transactions."""
+    writes, write = [], TableFiles.write
+
+    def recorded(files, rows, kind, *arguments):
+        if files.table == silver.TRANSACTIONS.table:
+            writes.append((kind, rows))
+        return write(files, rows, kind, *arguments)
+
+    monkeypatch.setattr(TableFiles, "write", recorded)
+    return writes
+
+
 def most_rows_shuffled(frame, column):
     """Run the frame, and tell the size of its largest shuffle that carries the column."""
     frame.collect()
@@ -85,3 +100,21 @@ def test_tables_are_compact_in_a_plain_session(spark, source, output, set_conf):
     times = pq.read_metadata(urlparse(file).path).row_group(0).column(2)
     assert (times.compression, times.physical_type) == ("ZSTD", "INT64")
     assert spark.conf.get(name, None) is None
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_one_rewrite_collapses_ids_and_applies_the_feed(spark, source, transaction_writes):
+    job = "medallion_incremental_run"
+    assert_matches_sql(JOBS[job](spark, source), source, job)
+    assert [kind for kind, _ in transaction_writes] == ["replace", "rewrite"]
+    assert most_rows_shuffled(transaction_writes[1][1], "amount") < ROWS / 10
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_sieved_joins_equal_plain_ones(spark, monkeypatch, words):
+    monkeypatch.setattr(sieve, "_WORDS", words)
+    rows = spark.range(500).selectExpr("id", "nullif(id % 400, 7) AS key")
+    keys = spark.range(60).selectExpr("nullif(id % 50, 7) AS key")
+    assert bag(joins.matching_few(rows, keys, "key")) == bag(rows.where("key < 50"))
+    assert bag(joins.without_few(rows, keys, "key")) == bag(rows.where("key >= 50 OR key IS NULL"))

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmere.session import is_small, read_little, task_count
+from vaultmere.operators.sieve import sieve
+from vaultmere.session import fits_broadcast, is_small, read_little, task_count
 
 Keys = str | Sequence[str]
 
@@ -107,12 +108,31 @@ def without(rows: DataFrame, unwanted: DataFrame, on: Keys) -> DataFrame:
     return _filtered(rows, unwanted.select(*_names(on)), "left_anti")
 
 
+def matching_few(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """`matching` for keys that a small share of the rows have. Few other rows are shuffled."""
+    return _sieved(rows, wanted.select(*_names(on)), "left_semi")
+
+
+def without_few(rows: DataFrame, unwanted: DataFrame, on: Keys) -> DataFrame:
+    """The rows that are not `matching_few`. Rather than shuffle them, it may read them twice."""
+    return _sieved(rows, unwanted.select(*_names(on)), "left_anti")
+
+
 def prefiltered(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     """At least the `matching` rows: the others are dropped only if that takes no shuffle."""
     keys = wanted.select(*_names(on))
     return _filtered(rows, keys, "left_semi") if is_small(keys) else rows
 
 
+def _sieved(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    if fits_broadcast(keys):
+        return _led_by(rows.join(keys, keys.columns, how), rows.columns)
+    _require_equal_types(rows, keys, keys.columns)
+    candidates, others = sieve(rows, keys)
+    kept = _filtered(candidates, keys, how)
+    return kept.union(others) if how == "left_anti" else kept
+
+
 def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     on = keys.columns
     is_hot = _hot_keys_to_shuffle(rows, keys, on)

@@ -50,10 +50,15 @@ class Activity(NamedTuple):
         if not warehouse.exists(silver.TRANSACTIONS.table):
             return derived
         if not is_stored(warehouse):
-            warehouse.replace_all({MONTHS: derived.months, FLAGGED: derived.flagged})
-            _note_version(warehouse)
+            derived.store(warehouse)
+            note_version(warehouse)
         return cls(warehouse.read(MONTHS), warehouse.read(FLAGGED))
 
+    def store(self, warehouse: Warehouse) -> "Activity":
+        """Replace the outdated tables and return the copies. They count from `note_version` on."""
+        copies = warehouse.replace_all({MONTHS: self.months, FLAGGED: self.flagged})
+        return Activity(copies[MONTHS], copies[FLAGGED])
+
 
 def is_stored(warehouse: Warehouse) -> bool:
     """Tell whether the warehouse holds the activity of its transactions as they are now."""
@@ -66,7 +71,7 @@ def follow_merge(
     """Once `changes` are merged into silver, give the `groups` they touched their new `months`."""
     upserts = [(MONTHS, months, groups), (FLAGGED, Activity.of(changes).flagged, changes)]
     concurrently(warehouse.spark, [partial(warehouse.upsert, *upsert) for upsert in upserts])
-    _note_version(warehouse)
+    note_version(warehouse)
 
 
 def over_all_months(months: DataFrame) -> DataFrame:
@@ -75,5 +80,6 @@ def over_all_months(months: DataFrame) -> DataFrame:
     return months.groupBy("account_id").agg(*gold.combined_totals(), last_txn_at)
 
 
-def _note_version(warehouse: Warehouse) -> None:
+def note_version(warehouse: Warehouse) -> None:
+    """Remember that the stored activity is that of the transactions as they are now."""
     warehouse.remember(_VERSION_SETTING, warehouse.version(silver.TRANSACTIONS.table))

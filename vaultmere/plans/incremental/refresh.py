@@ -44,9 +44,13 @@ class GoldRefresh:
         )
         self.warehouse.upsert(gold.CUSTOMER_360, rows)
 
-    def summary(self, outdated_groups: DataFrame, totals: DataFrame, touched: bool = True) -> None:
-        """Put rows of `monthly_totals` in the place of the outdated accounts and months."""
-        rows = gold.summary_from_totals(self.accounts, totals).withColumn("touched", F.lit(touched))
+    def summary(self, outdated_groups: DataFrame, totals: DataFrame) -> None:
+        """Put rows of `monthly_totals` in the place of the outdated accounts and months.
+
+        They are marked as `touched` unless they have such a column themselves.
+        """
+        totals = with_defaults(totals, {"touched": F.lit(True)})
+        rows = gold.summary_from_totals(self.accounts, totals, "touched")
         self.warehouse.upsert(gold.MONTHLY_SUMMARY, rows, replacing=outdated_groups)
 
     def alerts(self, outdated_ids: DataFrame, transactions: DataFrame) -> None:

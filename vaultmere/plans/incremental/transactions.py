@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions.fraud_rule import FraudRule
 from vaultmere.functions.money import AMOUNT
+from vaultmere.functions.utc import utc_month
 from vaultmere.operators.combine import union_all, union_named, with_defaults
-from vaultmere.operators.dedupe import latest_per_key
-from vaultmere.operators.joins import matching, skew_join, without
+from vaultmere.operators.dedupe import latest_per_key, repeated_keys
+from vaultmere.operators.joins import matching, matching_few, skew_join, without, without_few
 from vaultmere.plans.incremental import activity
 from vaultmere.plans.incremental.activity import Activity
 from vaultmere.plans.incremental.refresh import GoldRefresh
@@ -30,6 +31,8 @@ REJECTED = Table(
     "silver", "feed_quarantine", "Feed lines that were not merged, with reasons.", ("line_id",)
 )
 
+_LATEST_BY = ("line_id", "txn_timestamp")
+
 
 def latest_lines(lines: DataFrame) -> DataFrame:
     """Per transaction id, the values and `line_id` of the last feed line that silver accepts."""
@@ -59,33 +62,53 @@ def merge_feed(warehouse: Warehouse, source: Source, lines: DataFrame, run_time:
     erased account are skipped.
     """
     lines = warehouse.without_erased(lines.withColumn("account_id", named_account()))
-    lines, apply = lines.drop("account_id"), partial(_apply, warehouse, source, run_time)
+    lines = lines.drop("account_id")
+    quarantine = partial(warehouse.append_missing, REJECTED, _rejected_lines(lines))
+    concurrently(warehouse.spark, [quarantine, partial(_merge, warehouse, source, lines, run_time)])
+    silver.note_unique_ids(warehouse)
+
+
+def _merge(warehouse: Warehouse, source: Source, lines: DataFrame, run_time: datetime) -> None:
+    """Apply the pending lines and collapse repeated ids, with one rewrite for both."""
+    stored, copy_count = merged_transactions(warehouse), 0
     if not silver.has_unique_ids(warehouse):
-        copies, copy_count = materialize_counted(_repeated(merged_transactions(warehouse)))
-        if copy_count:
-            apply(copies, latest_per_key(copies, TARGET.key, ["line_id", "txn_timestamp"]), False)
+        repeated_ids = materialize(repeated_keys(stored, TARGET.key))
+        copies, copy_count = materialize_counted(matching_few(stored, repeated_ids, TARGET.key))
 
-    incoming = materialize(latest_lines(lines))
-    stored = merged_transactions(warehouse).select(
-        "transaction_id", "account_id", "txn_timestamp", "amount", "is_flagged", "line_id"
-    )
-    former = materialize(matching(stored, incoming, TARGET.key))
-    known = former.select(*TARGET.key, "line_id", F.lit("updated"))
-    pending = (
-        incoming.join(known.toDF(*TARGET.key, "_applied_line", "outcome"), [*TARGET.key], "left")
-        .where(F.isnull("_applied_line") | (F.col("line_id") > F.col("_applied_line")))
-        .fillna({"outcome": "inserted"})
-    )
     entity = silver.transactions_under(silver.stored_rule(warehouse))
-    changes = entity.conformed(pending, run_time, "line_id", "outcome")
-    quarantine = partial(warehouse.append_missing, REJECTED, _rejected_lines(lines))
-    concurrently(warehouse.spark, [quarantine, partial(apply, former, changes, True)])
-    silver.note_unique_ids(warehouse)
+    pending = _pending(materialize(latest_lines(lines)), stored, has_copies=copy_count > 0)
+    fed = entity.conformed(pending, run_time, "line_id", "outcome", "_former")
+    fed, fed_count = materialize_counted(fed)
+    changes, replaced = fed.drop("_former"), fed.where(F.isnotnull("_former")).select("_former.*")
+    concerned = [_groups_of(changes, touched=True), _groups_of(replaced, touched=True)]
+    if copy_count:
+        survivors = without(latest_per_key(copies, TARGET.key, _LATEST_BY), changes, TARGET.key)
+        changes = changes.unionByName(materialize(survivors), allowMissingColumns=True)
+        concerned.append(_groups_of(copies, touched=False))
+    if fed_count or copy_count:
+        groups = union_all(concerned).groupBy(*gold.MONTHLY_SUMMARY.key)
+        groups = materialize(groups.agg(F.bool_or("touched").alias("touched")))
+        _apply(warehouse, source, run_time, changes, groups)
+
+
+def _pending(incoming: DataFrame, stored: DataFrame, has_copies: bool) -> DataFrame:
+    """The lines not yet applied, each with its `outcome` and the `_former` row that it replaces."""
+    described = ("account_id", *_LATEST_BY)
+    former = matching_few(stored.select(*TARGET.key, *described), incoming, TARGET.key)
+    if has_copies:
+        former = latest_per_key(former, TARGET.key, _LATEST_BY)
+    former = former.select(*TARGET.key, F.struct(*described).alias("_former"))
+    applied_line = F.col("_former.line_id")
+    return (
+        incoming.join(former, [*TARGET.key], "left")
+        .where(applied_line.isNull() | (F.col("line_id") > applied_line))
+        .withColumn("outcome", F.when(F.isnull("_former"), "inserted").otherwise("updated"))
+    )
 
 
-def _repeated(stored: DataFrame) -> DataFrame:
-    repeated_ids = stored.groupBy(*TARGET.key).count().where("count > 1")
-    return matching(stored, materialize(repeated_ids), TARGET.key)
+def _groups_of(rows: DataFrame, touched: bool) -> DataFrame:
+    month = utc_month("txn_timestamp").alias("txn_month")
+    return rows.select("account_id", month, F.lit(touched).alias("touched"))
 
 
 def _rejected_lines(lines: DataFrame) -> DataFrame:
@@ -96,48 +119,46 @@ def _rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def _apply(
-    warehouse: Warehouse,
-    source: Source,
-    run_time: datetime,
-    former: DataFrame,
-    changes: DataFrame,
-    from_feed: bool,
+    warehouse: Warehouse, source: Source, run_time: datetime, changes: DataFrame, groups: DataFrame
 ) -> None:
     """Store `changes`, and redo the customers, months and alerts that gain or lose a row by them.
 
-    `former` holds at least the stored rows that have the ids of the changes.
+    `groups` holds those accounts and months, and whether the feed has `touched` them.
     """
-    changes, change_count = materialize_counted(changes)
-    if not change_count:
-        return
-    replaced, group = matching(former, changes, TARGET.key), [*gold.MONTHLY_SUMMARY.key]
-    touched = (Activity.of(rows).months.select(group) for rows in (replaced, changes))
-    groups = materialize(union_all(touched).distinct())
-    periods = days_of(groups, "txn_month")
+    periods, group = days_of(groups, "txn_month"), [*gold.MONTHLY_SUMMARY.key]
     if not any(map(warehouse.exists, gold.TABLES)):
         warehouse.upsert(TARGET, changes, periods=periods)
         return
 
-    # Only the touched months are read, and they are added up before they meet anything else.
-    kept = without(warehouse.read(TARGET, periods=periods), changes, TARGET.key)
+    # Only the touched months are read, unless the rollups need others that nobody has added up.
+    has_activity = activity.is_stored(warehouse)
+    needs_all = not has_activity and warehouse.exists(gold.CUSTOMER_360)
+    stored = warehouse.read(TARGET, periods=None if needs_all else periods)
+    kept = without_few(stored, changes, TARGET.key)
     after = Activity.of(kept.unionByName(changes, allowMissingColumns=True))
-    months = materialize(after.months.join(groups, group, "left_semi"))
+    after = after.store(warehouse) if needs_all else after
+    marked_months = materialize(after.months.join(groups, group))
+    months = marked_months.drop("touched")
     customers = silver.CUSTOMERS.current(warehouse, source, run_time)
     accounts = silver.ACCOUNTS.current(warehouse, source, run_time)
     refresh = GoldRefresh(warehouse, customers, accounts)
 
     def rollups() -> None:
-        untouched = Activity.current(warehouse, source, run_time).months.join(groups, group, "anti")
+        all_months = after.months
+        if has_activity:
+            before = Activity.current(warehouse, source, run_time).months
+            all_months = before.join(groups, group, "anti").unionByName(months)
         owners = refresh.accounts.join(groups, "account_id", "left_semi").select("customer_id")
-        refresh.rollups(reusable(owners), untouched.unionByName(months))
+        refresh.rollups(reusable(owners), all_months)
 
-    summary = partial(refresh.summary, groups, months, from_feed)
+    summary = partial(refresh.summary, groups, marked_months)
     alerts = partial(refresh.alerts, changes.select(*TARGET.key), changes)
     refresh.stored_ones(rollups, summary, alerts)
-    has_activity = activity.is_stored(warehouse)
     warehouse.upsert(TARGET, changes, periods=periods)
     if has_activity:
         activity.follow_merge(warehouse, changes, groups, months)
+    elif needs_all:
+        activity.note_version(warehouse)
 
 
 def alert_changes(
@@ -152,7 +173,7 @@ def alert_changes(
     Only transactions named in the feed can differ, so no others are deduplicated or joined.
     """
     incoming = materialize(latest_lines(lines)).drop("line_id")
-    former = silver.one_per_id(matching(transactions, incoming, TARGET.key))
+    former = silver.one_per_id(reusable(matching(transactions, incoming, TARGET.key)))
     versions = union_named("side", {"old": former.select(*incoming.columns), "new": incoming})
     flagged = reusable(versions.withColumns(fraud_rule.flags()).where("is_flagged"))
     alerts = skew_join(flagged, gold.account_owners(customers, accounts), "account_id")

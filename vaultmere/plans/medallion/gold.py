@@ -138,8 +138,8 @@ def monthly_totals(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("account_id", txn_month).agg(*activity_totals())
 
 
-def summary_from_totals(accounts: DataFrame, totals: DataFrame) -> DataFrame:
-    """The monthly summary's rows for those `monthly_totals` whose account is known."""
+def summary_from_totals(accounts: DataFrame, totals: DataFrame, *extra: str) -> DataFrame:
+    """The monthly summary's rows, and `extra` columns, of the known accounts' `monthly_totals`."""
     return totals.join(accounts.select("account_id", "account_type"), "account_id").select(
         "account_id",
         "account_type",
@@ -148,6 +148,7 @@ def summary_from_totals(accounts: DataFrame, totals: DataFrame) -> DataFrame:
         "total_amount",
         money.mean("total_amount", "txn_count").alias("avg_amount"),
         "flagged_txn_count",
+        *extra,
     )
 
 

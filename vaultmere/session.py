@@ -43,6 +43,10 @@ _open_blocks: Counter[tuple[JavaObject, str]] = Counter()
 _former_values: dict[tuple[JavaObject, str], str | None] = {}
 _settings_lock = Lock()
 
+# Files of a few megabytes can hold millions of rows, and each takes 100 bytes or so in a join.
+_MAX_BROADCAST_ROWS = 500_000
+_TOO_FEW_BYTES_TO_COUNT = 2**19
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `conf`."""
@@ -66,6 +70,14 @@ def is_small(rows: DataFrame) -> bool:
     return _within_broadcast_limit(rows.sparkSession, [_optimized_plan(rows)])
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether `rows` are small in memory too. Unless their files are tiny, it counts them."""
+    if not is_small(rows):
+        return False
+    is_tiny = _estimated_bytes([_optimized_plan(rows)]) <= _TOO_FEW_BYTES_TO_COUNT
+    return is_tiny or rows.count() <= _MAX_BROADCAST_ROWS
+
+
 def read_little(*tables: DataFrame) -> bool:
     """Tell whether all files behind the tables together are within the limit of `is_small`."""
     leaves = [_optimized_plan(rows).collectLeaves() for rows in tables]
@@ -77,9 +89,12 @@ def _optimized_plan(rows: DataFrame) -> JavaObject:
     return rows._jdf.queryExecution().optimizedPlan()
 
 
+def _estimated_bytes(plans: Iterable[JavaObject]) -> int:
+    return sum(int(plan.stats().sizeInBytes()) for plan in plans)
+
+
 def _within_broadcast_limit(spark: SparkSession, plans: Iterable[JavaObject]) -> bool:
-    size = sum(int(plan.stats().sizeInBytes()) for plan in plans)
-    return size <= spark._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(plans) <= spark._jconf.autoBroadcastJoinThreshold()
 
 
 @contextmanager

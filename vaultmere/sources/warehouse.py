@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import utc_date
-from vaultmere.operators.joins import matching, without
+from vaultmere.operators.joins import matching, without, without_few
 from vaultmere.session import concurrently
 from vaultmere.settings import CATALOG
 from vaultmere.sources.catalog import LAYERS, Catalog
@@ -246,7 +246,7 @@ class Warehouse:
 
     def _rewrite(self, table: Table, changes: DataFrame, periods: Collection[date]) -> None:
         if periods:
-            kept = _by_key(without, self.read(table, periods=periods), changes, table.key)
+            kept = _by_key(without_few, self.read(table, periods=periods), changes, table.key)
             rows = kept.unionByName(_undeleted(changes), allowMissingColumns=True)
             self.replace_periods(table, rows, periods)
 
