@@ -8,7 +8,15 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import account, assert_matches_sql, bag, customer, transaction, write_extracts
+from tests.helpers import (
+    account,
+    assert_matches_sql,
+    bag,
+    customer,
+    plan_so_far,
+    transaction,
+    write_extracts,
+)
 from vaultmere.operators import dedupe, joins, sieve
 from vaultmere.plans.medallion import silver
 from vaultmere.registry import JOBS
@@ -118,3 +126,11 @@ def test_sieved_joins_equal_plain_ones(spark, monkeypatch, words):
     keys = spark.range(60).selectExpr("nullif(id % 50, 7) AS key")
     assert bag(joins.matching_few(rows, keys, "key")) == bag(rows.where("key < 50"))
     assert bag(joins.without_few(rows, keys, "key")) == bag(rows.where("key >= 50 OR key IS NULL"))
+
+
+@pytest.mark.parametrize("join", [joins.skew_join, joins.matching, joins.prefiltered])
+def test_many_rows_in_small_files_are_not_broadcast(spark, tmp_path, join):
+    spark.range(600_000).write.parquet(str(tmp_path / "many"))
+    many = spark.read.parquet(str(tmp_path / "many"))
+    assert "Broadcast" not in plan_so_far(join(spark.range(10**7), many, "id"))
+    assert "Broadcast" in plan_so_far(join(spark.range(10**7), many.where("id < 9"), "id"))

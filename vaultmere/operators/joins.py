@@ -65,12 +65,14 @@ def skew_join(
     columns, keys, salt = left.columns, _names(on), "_salt"
     while salt in map(str.lower, [*columns, *right.columns]):
         salt += "_"
-    if is_small(right):
+    if fits_broadcast(right):
         right = F.broadcast(right)
     elif (is_hot := _hot_keys_to_shuffle(left, right, on, keys_like)) is not None:
         row_id = _other_columns(left, on)[:1] if row_id is None else row_id
         left, right = _salted(left, right, row_id, is_hot, salt)
         keys.append(salt)
+    else:
+        right = _shuffled(right)
     return _led_by(left.join(right, keys, how).drop(salt), columns)
 
 
@@ -121,12 +123,12 @@ def without_few(rows: DataFrame, unwanted: DataFrame, on: Keys) -> DataFrame:
 def prefiltered(rows: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     """At least the `matching` rows: the others are dropped only if that takes no shuffle."""
     keys = wanted.select(*_names(on))
-    return _filtered(rows, keys, "left_semi") if is_small(keys) else rows
+    return _joined(rows, keys, "left_semi") if fits_broadcast(keys) else rows
 
 
 def _sieved(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     if fits_broadcast(keys):
-        return _led_by(rows.join(keys, keys.columns, how), rows.columns)
+        return _joined(rows, keys, how)
     _require_equal_types(rows, keys, keys.columns)
     candidates, others = sieve(rows, keys)
     kept = _filtered(candidates, keys, how)
@@ -134,19 +136,29 @@ def _sieved(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def _filtered(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    on = keys.columns
-    is_hot = _hot_keys_to_shuffle(rows, keys, on)
+    if fits_broadcast(keys):
+        return _joined(rows, keys, how)
+    is_hot = _hot_keys_to_shuffle(rows, keys, keys.columns)
     if is_hot is None:
-        return _led_by(rows.join(keys, on, how), rows.columns)
+        return _joined(rows, _shuffled(keys), how)
     # No more than _MAX_HOT_KEYS keys are broadcast.
-    hot = rows.where(is_hot).join(F.broadcast(keys.where(is_hot).distinct()), on, how)
-    return _led_by(rows.where(~is_hot).join(keys.where(~is_hot), on, how).union(hot), rows.columns)
+    hot = _joined(rows.where(is_hot), F.broadcast(keys.where(is_hot).distinct()), how)
+    return _joined(rows.where(~is_hot), _shuffled(keys.where(~is_hot)), how).union(hot)
+
+
+def _joined(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return _led_by(rows.join(keys, keys.columns, how), rows.columns)
+
+
+def _shuffled(many: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting many rows just because their files are small."""
+    return many.hint("merge") if is_small(many) else many
 
 
 def _hot_keys_to_shuffle(
     rows: DataFrame, other: DataFrame, on: Keys, keys_like: DataFrame | None = None
 ) -> Column | None:
-    if is_small(other) or read_little(rows, other):
+    if read_little(rows, other):
         return None
     _require_equal_types(rows, other, _names(on))
     return find_hot_keys(rows if keys_like is None else keys_like, on)
