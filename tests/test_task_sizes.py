@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import (
     account,
@@ -134,3 +135,19 @@ def test_many_rows_in_small_files_are_not_broadcast(spark, tmp_path, join):
     many = spark.read.parquet(str(tmp_path / "many"))
     assert "Broadcast" not in plan_so_far(join(spark.range(10**7), many, "id"))
     assert "Broadcast" in plan_so_far(join(spark.range(10**7), many.where("id < 9"), "id"))
+
+
+def test_months_are_written_without_a_sort_in_a_plain_session(spark, source, set_conf, monkeypatch):
+    name, open_files, save = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.save
+
+    def recorded(writer, path, partitionBy):
+        if partitionBy:
+            open_files.append(int(spark.conf.get(name)))
+        save(writer, path, partitionBy=partitionBy)
+
+    set_conf({name: "0"})
+    spark.conf.unset(name)
+    monkeypatch.setattr(DataFrameWriter, "save", recorded)
+    assert_matches_sql(JOBS["silver_transactions"](spark, source), source, "silver_transactions")
+    assert open_files == [8]
+    assert spark.conf.get(name, None) is None

@@ -35,7 +35,10 @@ _NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE, _TABLE_FILE = "_SCHEMA", "_TABLE"
 
 _WRITE_OPTIONS = {"parquet": {"compression": "zstd"}}
-_WRITE_SETTINGS = ("spark.sql.parquet.outputTimestampType",)
+_WRITE_SETTINGS = (
+    "spark.sql.parquet.outputTimestampType",
+    "spark.sql.maxConcurrentOutputFileWriters",
+)
 
 # The commit folders that this very run has made. No others are ever removed.
 _made_in_this_run: set[str] = set()
