@@ -151,3 +151,17 @@ def test_months_are_written_without_a_sort_in_a_plain_session(spark, source, set
     assert_matches_sql(JOBS["silver_transactions"](spark, source), source, "silver_transactions")
     assert open_files == [8]
     assert spark.conf.get(name, None) is None
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "job",
+    [
+        "fraud_alerts_refresh",
+    ],
+)
+def test_a_merge_does_not_shuffle_unchanged_transactions(spark, source, transaction_writes, job):
+    assert_matches_sql(JOBS[job](spark, source), source, job)
+    (_, loaded), (_, merged) = transaction_writes
+    assert 0 < most_rows_shuffled(loaded, "max") < ROWS / 10
+    assert most_rows_shuffled(merged, "amount") < ROWS / 10
