@@ -159,6 +159,7 @@ def test_months_are_written_without_a_sort_in_a_plain_session(spark, source, set
     [
         "fraud_alerts_refresh",
         "monthly_summary_refresh",
+        "transactions_upsert",
     ],
 )
 def test_a_merge_does_not_shuffle_unchanged_transactions(spark, source, transaction_writes, job):
