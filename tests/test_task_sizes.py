@@ -167,3 +167,29 @@ def test_a_merge_does_not_shuffle_unchanged_transactions(spark, source, transact
     (_, loaded), (_, merged) = transaction_writes
     assert 0 < most_rows_shuffled(loaded, "max") < ROWS / 10
     assert most_rows_shuffled(merged, "amount") < ROWS / 10
+
+
+@pytest.fixture
+def task_bytes(monkeypatch):
+    """The sizes that scans and shuffles are cut into during each write."""
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    sizes, start = set(), DataFrameWriter.__init__
+
+    def recorded(writer, rows):
+        sizes.add(tuple(map(rows.sparkSession.conf.get, names)))
+        start(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recorded)
+    return sizes
+
+
+@pytest.mark.parametrize("job", ["column_profile"])
+@pytest.mark.parametrize(("own_size", "used_size"), [("1g", 16 * 2**20), ("2MB", 2 * 2**20)])
+def test_aggregates_with_many_groups_run_in_small_tasks(
+    spark, source, set_conf, task_bytes, job, own_size, used_size
+):
+    set_conf({"spark.sql.files.maxPartitionBytes": own_size})
+    settings = spark.conf.getAll
+    assert_matches_sql(JOBS[job](spark, source), source, job)
+    assert task_bytes == {(str(used_size), str(16 * 2**20))}
+    assert spark.conf.getAll == settings

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from vaultmere.operators.combine import union_named
 from vaultmere.plans.medallion import silver
 from vaultmere.plans.quality import checks, gate, integrity, profile, trends
+from vaultmere.session import small_tasks
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources.extracts import Source
+from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -108,13 +110,10 @@ def layer_reconciliation(
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Measure nulls, variety, skew and padding in every column of the three main extracts."""
-    return union_named(
-        "table_name",
-        {
-            entity.raw_table.name: profile.profile_columns(entity.read_raw(spark, source))
-            for entity in silver.ENTITIES
-        },
-    )
+    extracts = {entity.raw_table.name: entity.read_raw(spark, source) for entity in silver.ENTITIES}
+    with small_tasks(*extracts.values()):
+        profiles = {name: profile.profile_columns(rows) for name, rows in extracts.items()}
+        return materialize(union_named("table_name", profiles))
 
 
 def pii_format_checks(

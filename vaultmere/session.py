@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import copy_context
 from threading import Lock
 from typing import TypeVar
@@ -47,6 +47,10 @@ _settings_lock = Lock()
 _MAX_BROADCAST_ROWS = 500_000
 _TOO_FEW_BYTES_TO_COUNT = 2**19
 
+_SMALL_TASK_BYTES = 16 * 2**20
+# Shuffled values take up a few times the room that they do in Parquet.
+_INPUT_BYTES_PER_SHUFFLE_PARTITION = _SMALL_TASK_BYTES // 4
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `conf`."""
@@ -107,6 +111,34 @@ def recommended(spark: SparkSession, *names: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_tasks(*extracts: DataFrame) -> Iterator[None]:
+    """Within the block, cut the work on these extracts into more tasks as they grow, not larger.
+
+    An aggregate with about as many groups as rows needs over ten times the bytes that its task
+    reads, on both sides of the shuffle. Spark's own task sizes do not allow for that.
+    """
+    spark = extracts[0].sparkSession
+    needed = _estimated_bytes(map(_optimized_plan, extracts)) // _INPUT_BYTES_PER_SHUFFLE_PARTITION
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    usual = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
+
+    def lowered(name: str) -> AbstractContextManager[None]:
+        return _setting(spark, name, min(_as_bytes(spark.conf.get(name)), _SMALL_TASK_BYTES))
+
+    with (
+        lowered("spark.sql.files.maxPartitionBytes"),
+        lowered("spark.sql.adaptive.advisoryPartitionSizeInBytes"),
+        _setting(spark, initial, max(int(usual), needed)),
+    ):
+        yield
+
+
+def _as_bytes(size: str) -> int:
+    text = size.strip().lower().removesuffix("b")
+    return int(text.rstrip("kmgtp")) * 1024 ** ("kmgtp".find(text[-1]) + 1)
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
     """Change a setting until this block and those that overlap it in other threads have ended."""
