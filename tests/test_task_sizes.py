@@ -193,3 +193,11 @@ def test_aggregates_with_many_groups_run_in_small_tasks(
     assert_matches_sql(JOBS[job](spark, source), source, job)
     assert task_bytes == {(str(used_size), str(16 * 2**20))}
     assert spark.conf.getAll == settings
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", ["country_hops"])
+def test_only_repeated_ids_compete_for_the_latest_row(spark, source, job):
+    result = JOBS[job](spark, source)
+    assert 0 < most_rows_shuffled(result, "max") < ROWS / 10
+    assert_matches_sql(result, source, job)
