@@ -196,7 +196,7 @@ def test_aggregates_with_many_groups_run_in_small_tasks(
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("job", ["country_hops"])
+@pytest.mark.parametrize("job", ["country_hops", "transactions_deduplicated"])
 def test_only_repeated_ids_compete_for_the_latest_row(spark, source, job):
     result = JOBS[job](spark, source)
     assert 0 < most_rows_shuffled(result, "max") < ROWS / 10
