@@ -183,7 +183,7 @@ def task_bytes(monkeypatch):
     return sizes
 
 
-@pytest.mark.parametrize("job", ["column_profile"])
+@pytest.mark.parametrize("job", ["column_profile", "stream_velocity_windows"])
 @pytest.mark.parametrize(("own_size", "used_size"), [("1g", 16 * 2**20), ("2MB", 2 * 2**20)])
 def test_aggregates_with_many_groups_run_in_small_tasks(
     spark, source, set_conf, task_bytes, job, own_size, used_size

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultmere.plans.governance.tags import pii_tables
 from vaultmere.plans.incremental import accounts
 from vaultmere.plans.medallion import gold, silver
+from vaultmere.session import small_tasks
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources.extracts import Source, read_extract
 from vaultmere.sources.scratch import materialize
@@ -106,7 +107,9 @@ def stream_velocity_windows(
         "account_id", "txn_timestamp", "amount", "is_flagged"
     )
     handle = partial(transactions.update_bursts, warehouse)
-    return schedule.run(arriving, warehouse, transactions.BURSTS, handle)
+    # Most transactions are alone in their windows, so adding them up hardly makes them fewer.
+    with small_tasks(silver.TRANSACTIONS.read_raw(spark, source)):
+        return schedule.run(arriving, warehouse, transactions.BURSTS, handle)
 
 
 def stream_denied_access(
