@@ -18,6 +18,7 @@ from tests.helpers import (
     transaction,
     write_extracts,
 )
+from vaultmere import session
 from vaultmere.operators import dedupe, joins, sieve
 from vaultmere.plans.medallion import silver
 from vaultmere.registry import JOBS
@@ -201,3 +202,61 @@ def test_only_repeated_ids_compete_for_the_latest_row(spark, source, job):
     result = JOBS[job](spark, source)
     assert 0 < most_rows_shuffled(result, "max") < ROWS / 10
     assert_matches_sql(result, source, job)
+
+
+def scan_and_shuffle_bytes(spark):
+    names = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return tuple(map(spark.conf.get, names))
+
+
+@pytest.fixture
+def writes_in_large_tasks(monkeypatch):
+    """The table and the kind of each write that is not cut into tasks of 16 MB."""
+    writes, write = set(), TableFiles.write
+
+    def recorded(files, rows, kind, *arguments):
+        if set(scan_and_shuffle_bytes(rows.sparkSession)) != {str(16 * 2**20)}:
+            writes.add((files.table, kind))
+        return write(files, rows, kind, *arguments)
+
+    monkeypatch.setattr(TableFiles, "write", recorded)
+    return writes
+
+
+def test_more_keys_are_counted_by_more_tasks(spark, tmp_path, monkeypatch, set_conf):
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_SHUFFLE_PARTITION", 2**13)
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+    def most_keys_of_a_task(count):
+        path = str(tmp_path / str(count))
+        spark.range(2 * count).selectExpr(f"xxhash64(id % {count}) AS key").write.parquet(path)
+        files = dedupe.repeated_keys(spark.read.parquet(path), ["key"]).inputFiles()
+        per_task = [pq.read_metadata(urlparse(file).path).num_rows for file in files]
+        assert sum(per_task) == count
+        return max(per_task)
+
+    assert most_keys_of_a_task(24_000) < 1.5 * most_keys_of_a_task(6_000)
+
+
+def test_partitions_follow_the_input_and_not_the_estimate_for_a_join(spark):
+    gigabyte = spark.range(2**27)
+    of_unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id bigint")
+    assert session.partitions_needed(gigabyte.crossJoin(gigabyte)) == 512
+    assert session.partitions_needed(gigabyte, of_unknown_size) == 256
+
+
+def test_task_sizes_return_to_those_of_the_enclosing_block(spark):
+    settings = spark.conf.getAll
+    with session.small_tasks(spark.range(1)):
+        enclosing = spark.conf.getAll
+        with session.small_tasks(spark.range(2**27), shuffled_bytes=2**20):
+            assert scan_and_shuffle_bytes(spark) == (str(16 * 2**20), str(2**20))
+        assert spark.conf.getAll == enclosing
+    assert spark.conf.getAll == settings
+
+
+def test_alerts_are_built_and_refreshed_in_small_tasks(spark, source, writes_in_large_tasks):
+    job, settings = "fraud_alerts_refresh", spark.conf.getAll
+    assert_matches_sql(JOBS[job](spark, source), source, job)
+    assert writes_in_large_tasks == {(entity.table, "replace") for entity in silver.ENTITIES}
+    assert spark.conf.getAll == settings

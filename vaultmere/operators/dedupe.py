@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmere.operators.sieve import sieve
-from vaultmere.session import is_small
+from vaultmere.session import is_small, small_tasks
+from vaultmere.sources.scratch import materialize
+
+# A bare key takes up some five bytes in a shuffle, and twenty times that while it is counted.
+_KEY_BYTES_PER_TASK = 4 * 2**20
 
 
 def latest_per_key(
@@ -25,9 +29,13 @@ def latest_per_key(
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that more than one row has."""
+    """The keys that more than one row has, materialized.
+
+    A task holds a counter for every key that it sees, so more rows make more tasks, not larger.
+    """
     counted = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    return counted.where("_copies > 1").select(*keys)
+    with small_tasks(rows, shuffled_bytes=_KEY_BYTES_PER_TASK):
+        return materialize(counted.where("_copies > 1").select(*keys))
 
 
 def latest_of_rare_repeats(

@@ -16,7 +16,7 @@ from vaultmere.operators.dedupe import latest_per_key
 from vaultmere.plans.incremental.activity import Activity
 from vaultmere.plans.incremental.refresh import GoldRefresh
 from vaultmere.plans.medallion import gold, silver
-from vaultmere.session import concurrently
+from vaultmere.session import concurrently, small_tasks
 from vaultmere.sources.extracts import Source
 from vaultmere.sources.scratch import materialize
 from vaultmere.sources.warehouse import DELETED, Table, Warehouse
@@ -53,6 +53,11 @@ def merge_changes(
 
     Changes that name an erased customer or account are skipped.
     """
+    with small_tasks(warehouse.read(TARGET), changes):
+        _merge(warehouse, source, changes, run_time)
+
+
+def _merge(warehouse: Warehouse, source: Source, changes: DataFrame, run_time: datetime) -> None:
     stored, changes = _with_tombstones(warehouse), warehouse.without_erased(changes)
     latest = materialize(
         latest_per_key(usable_changes(changes), TARGET.key, ["changed_at", "change_id"])

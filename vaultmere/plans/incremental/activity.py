@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import utc_month
 from vaultmere.plans.medallion import gold, silver
-from vaultmere.session import concurrently
+from vaultmere.session import concurrently, small_tasks
 from vaultmere.sources.extracts import Source
 from vaultmere.sources.warehouse import Table, Warehouse
 
@@ -56,7 +56,8 @@ class Activity(NamedTuple):
 
     def store(self, warehouse: Warehouse) -> "Activity":
         """Replace the outdated tables and return the copies. They count from `note_version` on."""
-        copies = warehouse.replace_all({MONTHS: self.months, FLAGGED: self.flagged})
+        with small_tasks(self.months):
+            copies = warehouse.replace_all({MONTHS: self.months, FLAGGED: self.flagged})
         return Activity(copies[MONTHS], copies[FLAGGED])
 
 

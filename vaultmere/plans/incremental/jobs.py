@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultmere.plans.incremental import accounts, feed_files, history, refresh, transactions
 from vaultmere.plans.medallion import batch, gold, silver
 from vaultmere.plans.quality import checks
+from vaultmere.session import small_tasks
 from vaultmere.settings import RUN_TIME
 from vaultmere.sources.extracts import Source, read_extract
 from vaultmere.sources.warehouse import Warehouse
@@ -138,7 +139,9 @@ def fraud_alerts_refresh(
     warehouse = Warehouse(spark, output_dir)
     transactions.ensure_target(warehouse, source, run_time)
     silver.ensure_stored(warehouse, source, run_time)
-    warehouse.ensure({gold.FRAUD_ALERTS: lambda: gold.fraud_alerts(*silver.stored(warehouse))})
+    inputs = silver.stored(warehouse)
+    with small_tasks(*inputs):
+        warehouse.ensure({gold.FRAUD_ALERTS: lambda: gold.fraud_alerts(*inputs)})
     changes = read_extract(spark, source, "account_changes")
     accounts.merge_changes(warehouse, source, changes, run_time)
     lines = read_extract(spark, source, "transaction_feed")

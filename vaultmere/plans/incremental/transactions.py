@@ -20,7 +20,7 @@ from vaultmere.plans.incremental import activity
 from vaultmere.plans.incremental.activity import Activity
 from vaultmere.plans.incremental.refresh import GoldRefresh
 from vaultmere.plans.medallion import gold, silver
-from vaultmere.session import concurrently
+from vaultmere.session import concurrently, small_tasks
 from vaultmere.sources.extracts import Source
 from vaultmere.sources.feed import named_account, parse_lines
 from vaultmere.sources.scratch import materialize, materialize_counted, reusable
@@ -64,7 +64,9 @@ def merge_feed(warehouse: Warehouse, source: Source, lines: DataFrame, run_time:
     lines = warehouse.without_erased(lines.withColumn("account_id", named_account()))
     lines = lines.drop("account_id")
     quarantine = partial(warehouse.append_missing, REJECTED, _rejected_lines(lines))
-    concurrently(warehouse.spark, [quarantine, partial(_merge, warehouse, source, lines, run_time)])
+    merge = partial(_merge, warehouse, source, lines, run_time)
+    with small_tasks(warehouse.read(TARGET), lines):
+        concurrently(warehouse.spark, [quarantine, merge])
     silver.note_unique_ids(warehouse)
 
 
@@ -72,7 +74,7 @@ def _merge(warehouse: Warehouse, source: Source, lines: DataFrame, run_time: dat
     """Apply the pending lines and collapse repeated ids, with one rewrite for both."""
     stored, copy_count = merged_transactions(warehouse), 0
     if not silver.has_unique_ids(warehouse):
-        repeated_ids = materialize(repeated_keys(stored, TARGET.key))
+        repeated_ids = repeated_keys(stored, TARGET.key)
         copies, copy_count = materialize_counted(matching_few(stored, repeated_ids, TARGET.key))
 
     entity = silver.transactions_under(silver.stored_rule(warehouse))

@@ -1,6 +1,5 @@
 """Setting up a Spark session, asking what it can hold, and running actions side by side."""
 
-from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager
@@ -38,8 +37,8 @@ RECOMMENDED_CONF = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# By session and setting: how many `_setting` blocks are open, and the value before the first.
-_open_blocks: Counter[tuple[JavaObject, str]] = Counter()
+# By session and setting: the values of the open `_setting` blocks, and the one before the first.
+_open_blocks: dict[tuple[JavaObject, str], list[str | int]] = {}
 _former_values: dict[tuple[JavaObject, str], str | None] = {}
 _settings_lock = Lock()
 
@@ -84,9 +83,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def read_little(*tables: DataFrame) -> bool:
     """Tell whether all files behind the tables together are within the limit of `is_small`."""
+    return _within_broadcast_limit(tables[0].sparkSession, _scans(tables))
+
+
+def partitions_needed(*tables: DataFrame) -> int:
+    """Into how many partitions to shuffle the rows of the files behind the tables.
+
+    Unlike the estimate for a join, the size of files can be relied on. Inputs of unknown size do
+    not count.
+    """
+    unknown = tables[0].sparkSession._jconf.defaultSizeInBytes()
+    sizes = (_estimated_bytes([scan]) for scan in _scans(tables))
+    return sum(size for size in sizes if size < unknown) // _INPUT_BYTES_PER_SHUFFLE_PARTITION
+
+
+def _scans(tables: Iterable[DataFrame]) -> list[JavaObject]:
     leaves = [_optimized_plan(rows).collectLeaves() for rows in tables]
-    scans = [found.apply(at) for found in leaves for at in range(found.size())]
-    return _within_broadcast_limit(tables[0].sparkSession, scans)
+    return [found.apply(at) for found in leaves for at in range(found.size())]
 
 
 def _optimized_plan(rows: DataFrame) -> JavaObject:
@@ -112,23 +125,23 @@ def recommended(spark: SparkSession, *names: str) -> Iterator[None]:
 
 
 @contextmanager
-def small_tasks(*extracts: DataFrame) -> Iterator[None]:
+def small_tasks(*extracts: DataFrame, shuffled_bytes: int = _SMALL_TASK_BYTES) -> Iterator[None]:
     """Within the block, cut the work on these extracts into more tasks as they grow, not larger.
 
     An aggregate with about as many groups as rows needs over ten times the bytes that its task
-    reads, on both sides of the shuffle. Spark's own task sizes do not allow for that.
+    reads, on both sides of the shuffle. Spark's own task sizes do not allow for that. Shuffle
+    partitions are merged into tasks of no more than `shuffled_bytes`.
     """
-    spark = extracts[0].sparkSession
-    needed = _estimated_bytes(map(_optimized_plan, extracts)) // _INPUT_BYTES_PER_SHUFFLE_PARTITION
+    spark, needed = extracts[0].sparkSession, partitions_needed(*extracts)
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
     usual = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
 
-    def lowered(name: str) -> AbstractContextManager[None]:
-        return _setting(spark, name, min(_as_bytes(spark.conf.get(name)), _SMALL_TASK_BYTES))
+    def lowered(name: str, most: int) -> AbstractContextManager[None]:
+        return _setting(spark, name, min(_as_bytes(spark.conf.get(name)), most))
 
     with (
-        lowered("spark.sql.files.maxPartitionBytes"),
-        lowered("spark.sql.adaptive.advisoryPartitionSizeInBytes"),
+        lowered("spark.sql.files.maxPartitionBytes", _SMALL_TASK_BYTES),
+        lowered("spark.sql.adaptive.advisoryPartitionSizeInBytes", shuffled_bytes),
         _setting(spark, initial, max(int(usual), needed)),
     ):
         yield
@@ -141,18 +154,20 @@ def _as_bytes(size: str) -> int:
 
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Change a setting until this block and those that overlap it in other threads have ended."""
+    """Change a setting for the block. Of the open blocks in all threads, the latest one counts."""
     key = spark._jsparkSession, name
     with _settings_lock:
         _former_values.setdefault(key, spark.conf.get(name, None))
         spark.conf.set(name, value)
-        _open_blocks[key] += 1
+        _open_blocks.setdefault(key, []).append(value)
     try:
         yield
     finally:
         with _settings_lock:
-            if still_open := _open_blocks.pop(key) - 1:
+            _open_blocks[key].remove(value)
+            if still_open := _open_blocks.pop(key):
                 _open_blocks[key] = still_open
+                spark.conf.set(name, still_open[-1])
             elif (former := _former_values.pop(key)) is None:
                 spark.conf.unset(name)
             else:
