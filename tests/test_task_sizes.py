@@ -260,3 +260,9 @@ def test_alerts_are_built_and_refreshed_in_small_tasks(spark, source, writes_in_
     assert_matches_sql(JOBS[job](spark, source), source, job)
     assert writes_in_large_tasks == {(entity.table, "replace") for entity in silver.ENTITIES}
     assert spark.conf.getAll == settings
+
+
+def test_the_summary_is_built_and_refreshed_in_small_tasks(spark, source, writes_in_large_tasks):
+    job, loaded = "monthly_summary_refresh", (silver.ACCOUNTS, silver.TRANSACTIONS)
+    assert_matches_sql(JOBS[job](spark, source), source, job)
+    assert writes_in_large_tasks == {(entity.table, "replace") for entity in loaded}

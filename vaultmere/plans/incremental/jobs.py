@@ -82,8 +82,9 @@ def monthly_summary_refresh(
     warehouse = Warehouse(spark, output_dir)
     silver.ensure_stored(warehouse, source, run_time, [silver.ACCOUNTS])
     transactions.ensure_target(warehouse, source, run_time)
-    inputs = map(warehouse.read, (accounts.TARGET, transactions.TARGET))
-    warehouse.ensure({gold.MONTHLY_SUMMARY: lambda: gold.monthly_summary(*inputs)})
+    inputs = warehouse.read(accounts.TARGET), warehouse.read(transactions.TARGET)
+    with small_tasks(*inputs):
+        warehouse.ensure({gold.MONTHLY_SUMMARY: lambda: gold.monthly_summary(*inputs)})
     lines = read_extract(spark, source, "transaction_feed")
     transactions.merge_feed(warehouse, source, lines, run_time)
     return refresh.refreshed_summary(warehouse)
