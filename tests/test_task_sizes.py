@@ -266,3 +266,10 @@ def test_the_summary_is_built_and_refreshed_in_small_tasks(spark, source, writes
     job, loaded = "monthly_summary_refresh", (silver.ACCOUNTS, silver.TRANSACTIONS)
     assert_matches_sql(JOBS[job](spark, source), source, job)
     assert writes_in_large_tasks == {(entity.table, "replace") for entity in loaded}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_feed_is_merged_in_small_tasks(spark, source, writes_in_large_tasks):
+    job = "transactions_upsert"
+    assert_matches_sql(JOBS[job](spark, source), source, job)
+    assert writes_in_large_tasks == {(silver.TRANSACTIONS.table, "replace")}

@@ -49,6 +49,10 @@ _TOO_FEW_BYTES_TO_COUNT = 2**19
 _SMALL_TASK_BYTES = 16 * 2**20
 # Shuffled values take up a few times the room that they do in Parquet.
 _INPUT_BYTES_PER_SHUFFLE_PARTITION = _SMALL_TASK_BYTES // 4
+_MERGING_PARTITIONS = (
+    "spark.sql.adaptive.enabled",
+    "spark.sql.adaptive.coalescePartitions.enabled",
+)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -134,6 +138,9 @@ def small_tasks(*extracts: DataFrame, shuffled_bytes: int = _SMALL_TASK_BYTES) -
     """
     spark, needed = extracts[0].sparkSession, partitions_needed(*extracts)
     initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    # Spark heeds that setting only where it merges partitions afterwards.
+    if not all(spark.conf.get(name).lower() == "true" for name in _MERGING_PARTITIONS):
+        initial = "spark.sql.shuffle.partitions"
     usual = spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions")
 
     def lowered(name: str, most: int) -> AbstractContextManager[None]:
