@@ -1,6 +1,7 @@
 """How many rows the jobs move, write again and hold in one task."""
 
 import io
+import os
 import re
 from contextlib import redirect_stdout
 from urllib.parse import urlparse
@@ -241,7 +242,7 @@ def test_more_keys_are_counted_by_more_tasks(spark, tmp_path, monkeypatch, set_c
 def test_partitions_follow_the_input_and_not_the_estimate_for_a_join(spark):
     gigabyte = spark.range(2**27)
     of_unknown_size = spark.createDataFrame(spark.sparkContext.emptyRDD(), "id bigint")
-    assert session.partitions_needed(gigabyte.crossJoin(gigabyte)) == 512
+    assert session.partitions_needed(gigabyte.crossJoin(spark.range(2**26))) == 384
     assert session.partitions_needed(gigabyte, of_unknown_size) == 256
 
 
@@ -268,6 +269,24 @@ def test_the_summary_is_built_and_refreshed_in_small_tasks(spark, source, writes
     assert writes_in_large_tasks == {(entity.table, "replace") for entity in loaded}
 
 
+@pytest.mark.parametrize("job", ["country_hops", "duplicate_charges", "transaction_velocity"])
+def test_a_larger_input_is_sorted_by_more_tasks(spark, awkward_source, monkeypatch, job):
+    files = silver.TRANSACTIONS.read_raw(spark, awkward_source).inputFiles()
+    size = sum(os.path.getsize(urlparse(file).path) for file in files)
+    tasks = 2 * session.task_count(spark)
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_SHUFFLE_PARTITION", size // tasks)
+    result = JOBS[job](spark, awkward_source)
+    assert result.rdd.getNumPartitions() >= tasks
+    assert_matches_sql(result, awkward_source, job)
+
+
+def test_files_that_are_read_twice_need_no_more_partitions(spark, source, monkeypatch):
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_SHUFFLE_PARTITION", 100)
+    raw = silver.TRANSACTIONS.read_raw(spark, source)
+    halves = raw.where("transaction_id < 9").union(raw.where("transaction_id >= 9"))
+    assert session.partitions_needed(halves) == session.partitions_needed(raw) > 0
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_feed_is_merged_in_small_tasks(spark, source, writes_in_large_tasks):
     job = "transactions_upsert"

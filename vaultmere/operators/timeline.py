@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vaultmere.functions.utc import micros, slice_start
 from vaultmere.operators.joins import find_hot_keys
-from vaultmere.session import is_small, task_count
+from vaultmere.session import is_small, partitions_needed, task_count
 from vaultmere.sources.scratch import materialize
 
 # Windows hand ranges to tasks by hash, which evens out only if each task gets several.
@@ -108,9 +108,15 @@ class Timeline:
         """Add window columns, lending each time slice the earlier rows within its `reach`."""
         width = F.lit(micros(self.slice_width))
         slices = F.sequence(self._time_slice(), self._time_slice(reach), width)
-        overlapping = rows.withColumn("_slice", F.explode(slices)).withColumns(columns)
+        overlapping = self._dealt(rows.withColumn("_slice", F.explode(slices))).withColumns(columns)
         return overlapping.where(F.col("_slice") == self._time_slice()).drop("_slice")
 
+    def _dealt(self, sliced: DataFrame) -> DataFrame:
+        """Shuffle a large input for the window, so that what a task sorts does not grow with it."""
+        count = partitions_needed(sliced)
+        is_large = count > sliced.sparkSession.sparkContext.defaultParallelism
+        return sliced.repartition(count, *self.keys, "_slice") if is_large else sliced
+
     def _with_sums_of_steps(
         self, rows: DataFrame, span: timedelta, sums: Mapping[str, Column]
     ) -> DataFrame:

@@ -93,11 +93,11 @@ def read_little(*tables: DataFrame) -> bool:
 def partitions_needed(*tables: DataFrame) -> int:
     """Into how many partitions to shuffle the rows of the files behind the tables.
 
-    Unlike the estimate for a join, the size of files can be relied on. Inputs of unknown size do
-    not count.
+    Unlike the estimate for a join, the size of files can be relied on. An input that is read
+    several times counts once, and one of unknown size not at all.
     """
     unknown = tables[0].sparkSession._jconf.defaultSizeInBytes()
-    sizes = (_estimated_bytes([scan]) for scan in _scans(tables))
+    sizes = {scan.semanticHash(): _estimated_bytes([scan]) for scan in _scans(tables)}.values()
     return sum(size for size in sizes if size < unknown) // _INPUT_BYTES_PER_SHUFFLE_PARTITION
 
 
