@@ -287,6 +287,14 @@ def test_files_that_are_read_twice_need_no_more_partitions(spark, source, monkey
     assert session.partitions_needed(halves) == session.partitions_needed(raw) > 0
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_transaction_ids_are_counted_in_small_tasks(spark, source, task_bytes):
+    job, settings = "transactions_deduplicated", spark.conf.getAll
+    assert_matches_sql(JOBS[job](spark, source), source, job)
+    assert (str(16 * 2**20), str(4 * 2**20)) in task_bytes
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_feed_is_merged_in_small_tasks(spark, source, writes_in_large_tasks):
     job = "transactions_upsert"
