@@ -9,12 +9,14 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.helpers import (
     account,
     assert_matches_sql,
     bag,
     customer,
+    final_plan,
     plan_so_far,
     transaction,
     write_extracts,
@@ -300,3 +302,50 @@ def test_the_feed_is_merged_in_small_tasks(spark, source, writes_in_large_tasks)
     job = "transactions_upsert"
     assert_matches_sql(JOBS[job](spark, source), source, job)
     assert writes_in_large_tasks == {(silver.TRANSACTIONS.table, "replace")}
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "deduplicated",
+    [
+        lambda rows: dedupe.latest_of_rare_repeats(rows, ["key"], ["version"], "copies"),
+        lambda rows: dedupe.without_rare_copies(rows, ["key"]),
+    ],
+    ids=["latest", "distinct"],
+)
+def test_more_repeated_keys_are_settled_by_more_tasks(
+    spark, tmp_path, monkeypatch, set_conf, deduplicated
+):
+    monkeypatch.setattr(session, "_INPUT_BYTES_PER_SHUFFLE_PARTITION", 2**18)
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # What one task wrote is then read back as one partition.
+    set_conf({"spark.sql.files.openCostInBytes": "1g"})
+
+    def most_keys_of_a_task(count):
+        path = str(tmp_path / str(count))
+        once = spark.range(count).selectExpr("xxhash64(id) AS key", "1 AS version")
+        once.union(once).write.parquet(path)
+        result = deduplicated(spark.read.parquet(path))
+        per_task = result.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(row["count"] for row in per_task) == count
+        return max(row["count"] for row in per_task)
+
+    assert most_keys_of_a_task(450_000) < 1.5 * most_keys_of_a_task(150_000)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_many_copies_of_one_key_are_sorted_in_small_tasks(spark, task_bytes):
+    rows = spark.range(300_000).selectExpr("if(id < 2, id, NULL) AS key", "id AS version")
+    settings = spark.conf.getAll
+    latest = dedupe.latest_of_rare_repeats(rows, ["key"], ["version"], "copies")
+    assert (str(16 * 2**20), str(16 * 2**20)) in task_bytes
+    assert "Sort" not in final_plan(latest)
+    assert bag(latest) == {(0, 0, 1): 1, (1, 1, 1): 1, (None, 299_999, 299_998): 1}
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("job", ["country_hops", "transactions_deduplicated"])
+def test_settling_repeats_in_small_tasks_changes_no_row(spark, awkward_source, monkeypatch, job):
+    monkeypatch.setattr(dedupe, "_FEW_REPEATED_ROWS", 0)
+    assert_matches_sql(JOBS[job](spark, awkward_source), awkward_source, job)

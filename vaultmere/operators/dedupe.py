@@ -1,6 +1,6 @@
 """Choosing one version of each key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from vaultmere.sources.scratch import materialize
 # A bare key takes up some five bytes in a shuffle, and twenty times that while it is counted.
 _KEY_BYTES_PER_TASK = 4 * 2**20
 
+# One task can sort this many rows, should they all meet in it.
+_FEW_REPEATED_ROWS = 250_000
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], latest_by: Sequence[str], *aggregates: Column
@@ -33,24 +36,24 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A task holds a counter for every key that it sees, so more rows make more tasks, not larger.
     """
-    counted = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    with small_tasks(rows, shuffled_bytes=_KEY_BYTES_PER_TASK):
-        return materialize(counted.where("_copies > 1").select(*keys))
+    return _counted_repeats(rows, keys).select(*keys)
 
 
 def latest_of_rare_repeats(
     rows: DataFrame, keys: Sequence[str], latest_by: Sequence[str], count_as: str
 ) -> DataFrame:
-    """`latest_per_key` with each key's number of rows, for rows whose keys are mostly unique.
+    """`latest_per_key` with each key's number of rows, fastest where keys are mostly unique.
 
     Of a row whose key is unique, as a rule only the key is shuffled. In return, large inputs are
-    read three times.
+    read three times. Tasks stay small however many rows are repeats.
     """
-    copies = F.count("*").alias(count_as)
+
+    def latest(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, keys, latest_by, F.count("*").alias(count_as))
+
     if is_small(rows):
-        return latest_per_key(rows, keys, latest_by, copies)
-    contested, unique = sieve(rows, repeated_keys(rows, keys))
-    winners = latest_per_key(contested, keys, latest_by, copies)
+        return latest(rows)
+    winners, unique = _settle_repeats(rows, keys, latest)
     return winners.unionByName(unique.withColumn(count_as, F.lit(1).cast("bigint")))
 
 
@@ -58,5 +61,28 @@ def without_rare_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows. Like `latest_of_rare_repeats`, it spares unique `keys` the shuffle."""
     if is_small(rows):
         return rows.distinct()
-    contested, unique = sieve(rows, repeated_keys(rows, keys))
-    return contested.distinct().unionByName(unique)
+    distinct, unique = _settle_repeats(rows, keys, lambda contested: contested.distinct())
+    return distinct.unionByName(unique)
+
+
+def _counted_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    with small_tasks(rows, shuffled_bytes=_KEY_BYTES_PER_TASK):
+        return materialize(counted.where("_copies > 1"))
+
+
+def _settle_repeats(
+    rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """What `settle` makes of the rows whose key may be repeated, and all other rows.
+
+    A task holds every such row that it reads. Unless they are few, they are therefore settled
+    here in small tasks: the caller's action would use the session's own, which grow with the input.
+    """
+    repeats = _counted_repeats(rows, keys)
+    contested, unique = sieve(rows, repeats.select(*keys))
+    repeated_rows = repeats.agg(F.sum("_copies")).first()[0] or 0
+    if repeated_rows <= _FEW_REPEATED_ROWS:
+        return settle(contested), unique
+    with small_tasks(rows):
+        return materialize(settle(contested)), unique
