erasure_verification: search each table in one pass

Symptom: Looking for erased customers read every stored table eight or nine times in one run.
Evidence: Each search scanned a table twice, with and without the erased ids (34.7 million rows per search at 10 times sf0.1), and the removal repeated the first search.
Fix: Flag traces with a left join and count rows, traces, months and deleted keys in one aggregate, whose result the removal reuses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 6131 -> 3335 s, shuffle 5.13 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 25.06 -> 20.15 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 22356 -> 14810 s, shuffle 35.12 -> 35.41 GB, spill 0.00 -> 0.00 GB, read 149.99 -> 120.82 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 3464 -> 3037 s, shuffle 5.03 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 24.30 -> 19.54 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -175,11 +175,13 @@ def erasure_verification(
 
     retention.record_due(warehouse, run_time)
     before = materialize(search("before"))
-    retention.remove_traces(warehouse, warehouse.tables(), secret)
-    if left := search("left").where("traces_left > 0").first():
+    # One row per table is collected.
+    searched = {reported[row.layer, row.table_name]: row.census for row in before.collect()}
+    retention.remove_traces(warehouse, warehouse.tables(), secret, searched)
+    if left := search("left").drop("census").where("traces_left > 0").first():
         raise RuntimeError(f"erased customers remain in {left.layer} table {left.table_name}")
     batch.BatchJob(warehouse, source, run_time).run()
-    report = before.join(search("after"), ["layer", "table_name"])
+    report = before.join(search("after"), ["layer", "table_name"]).drop("census")
     return warehouse.replace(retention.VERIFICATION, report)
 
 

@@ -6,14 +6,14 @@ a load or merge cannot bring them back, and an interrupted erasure is completed
 
 import logging
 from collections.abc import Iterable, Mapping
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from vaultmere.operators.combine import union_all
-from vaultmere.operators.joins import matching, without
+from vaultmere.operators.joins import matching, skew_join, without
 from vaultmere.plans.medallion import silver
 from vaultmere.plans.privacy.exports import id_tokens
 from vaultmere.session import concurrently
@@ -63,24 +63,30 @@ def record_due(
     return erased
 
 
-def remove_traces(warehouse: Warehouse, tables: Iterable[Table], secret: str | None = None) -> None:
+def remove_traces(
+    warehouse: Warehouse,
+    tables: Iterable[Table],
+    secret: str | None = None,
+    searched: Mapping[Table, Row] | None = None,
+) -> None:
     """Rewrite those of the tables that name an erased id or, given the `secret`, its token.
 
     Of a table with a time column, only the months or days with such rows are written again.
     Their SQL views follow at once. Of their older folders, those that this run wrote are removed.
     Those of earlier runs are not this run's to remove, and are named in a warning.
+
+    `searched` has the `census` of tables that are unchanged since `search_for_traces` took it.
+    Those are not searched again.
     """
 
     def clean(table: Table) -> None:
-        rows = warehouse.read(table)
-        if table.time_column:
-            if periods := _periods_with_traces(warehouse, table, secret):
-                rows = warehouse.read(table, periods=periods)
-                warehouse.replace_periods(table, _without_tokens(warehouse, rows, secret), periods)
-        elif _census(warehouse, rows, secret).first().traces:
+        census = (searched or {}).get(table) or _census(warehouse, table, secret).first()
+        if periods := census.periods:
+            rows = warehouse.read(table, periods=periods)
+            warehouse.replace_periods(table, _without_tokens(warehouse, rows, secret), periods)
+        elif census.traces:
             # Deleted keys keep their markers, so that a late change cannot bring them back.
-            marked = warehouse.read(table, with_deleted=True)
-            rows = rows if marked.where(DELETED).isEmpty() else marked
+            rows = warehouse.read(table, with_deleted=census.markers > 0)
             warehouse.replace(table, _without_tokens(warehouse, rows, secret))
         warehouse.remove_own_superseded(table)
         for folder in warehouse.superseded(table):
@@ -95,11 +101,14 @@ def remove_traces(warehouse: Warehouse, tables: Iterable[Table], secret: str | N
 def search_for_traces(
     warehouse: Warehouse, tables: Mapping[tuple[str, str], Table], secret: str, moment: str
 ) -> DataFrame:
-    """`rows_<moment>` and `traces_<moment>` of each table, under its `layer` and `table_name`."""
+    """`rows_<moment>` and `traces_<moment>` of each table, under its `layer` and `table_name`.
+
+    The further column `census` holds what `remove_traces` needs to know of the table.
+    """
     return union_all(
-        _census(warehouse, warehouse.read(table), secret)
-        .select(F.lit(layer), F.lit(name), "rows", "traces")
-        .toDF("layer", "table_name", f"rows_{moment}", f"traces_{moment}")
+        _census(warehouse, table, secret)
+        .select(F.lit(layer), F.lit(name), "rows", "traces", F.struct("*"))
+        .toDF("layer", "table_name", f"rows_{moment}", f"traces_{moment}", "census")
         for (layer, name), table in tables.items()
     )
 
@@ -108,21 +117,45 @@ def _names_ids(warehouse: Warehouse, table: Table) -> bool:
     return not {*ERASED_IDS.key, "customer_token"}.isdisjoint(warehouse.read(table).columns)
 
 
+def _tokens_in(rows: DataFrame, secret: str | None) -> dict[str, Column]:
+    return id_tokens(secret) if "customer_token" in rows.columns else {}
+
+
 def _without_tokens(warehouse: Warehouse, rows: DataFrame, secret: str | None) -> DataFrame:
-    if "customer_token" in rows.columns:
-        for name, token in id_tokens(secret).items():
-            rows = without(rows, warehouse.read(ERASED_IDS).select(token.alias(name)), name)
+    for name, token in _tokens_in(rows, secret).items():
+        rows = without(rows, warehouse.read(ERASED_IDS).select(token.alias(name)), name)
     return rows
 
 
-def _periods_with_traces(warehouse: Warehouse, table: Table, secret: str | None) -> list[date]:
-    rows, period = warehouse.read(table, with_deleted=True), table.period_of_rows().alias("period")
-    # The calendar bounds what is collected.
-    return [row.period for row in _census(warehouse, rows, secret, period).collect() if row.traces]
+def _census(warehouse: Warehouse, table: Table, secret: str | None) -> DataFrame:
+    """From one pass: `rows`, `traces`, the `periods` with traces, and `markers` of deleted keys."""
+    rows = _with_trace_flag(warehouse, warehouse.read(table, with_deleted=True), secret)
+    is_trace, is_marker = F.col("_is_trace"), F.col(DELETED)
+    return rows.agg(
+        F.count_if(~is_marker).alias("rows"),
+        F.count_if(is_trace & ~is_marker).alias("traces"),
+        _periods_with_traces(table, is_trace).alias("periods"),
+        F.count_if(is_marker).alias("markers"),
+    )
 
 
-def _census(warehouse: Warehouse, rows: DataFrame, secret: str | None, *by: Column) -> DataFrame:
-    clean = warehouse.without_erased(_without_tokens(warehouse, rows, secret))
-    signs = rows.select(F.lit(1).alias("sign"), *by).union(clean.select(F.lit(-1), *by))
-    stored, traces = F.count_if(F.col("sign") > 0), F.zeroifnull(F.sum("sign"))
-    return signs.groupBy(signs.columns[1:]).agg(stored.alias("rows"), traces.alias("traces"))
+def _periods_with_traces(table: Table, is_trace: Column) -> Column:
+    if not table.time_column:
+        return F.array().cast("array<date>")
+    # The calendar bounds what is collected.
+    return F.collect_set(F.when(is_trace, table.period_of_rows()))
+
+
+def _with_trace_flag(warehouse: Warehouse, rows: DataFrame, secret: str | None) -> DataFrame:
+    """Every row once, with `_is_trace`: whether it names an erased id or the token of one."""
+    flagged = rows.withColumn("_is_trace", F.lit(False))
+    if not warehouse.exists(ERASED_IDS):
+        return flagged
+    erased_ids = warehouse.read(ERASED_IDS)
+    ids = {name: F.col(name) for name in ERASED_IDS.key if name in rows.columns}
+    for name, value in (ids | _tokens_in(rows, secret)).items():
+        erased = erased_ids.select(value.alias(name)).distinct().withColumn("_erased", F.lit(True))
+        flagged = skew_join(flagged, erased, name, "left", keys_like=rows)
+        flagged = flagged.withColumn("_is_trace", F.coalesce("_erased", "_is_trace"))
+        flagged = flagged.drop("_erased")
+    return flagged
