@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultmere.operators.sieve import sieve
 from vaultmere.session import fits_broadcast, is_small, read_little, task_count
+from vaultmere.sources.scratch import materialize
 
 Keys = str | Sequence[str]
 
@@ -131,7 +132,8 @@ def _sieved(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         return _joined(rows, keys, how)
     _require_equal_types(rows, keys, keys.columns)
     candidates, others = sieve(rows, keys)
-    kept = _filtered(candidates, keys, how)
+    # The search for hot keys, the join and every use of its result would each scan all rows anew.
+    kept = _filtered(materialize(candidates), keys, how)
     return kept.union(others) if how == "left_anti" else kept
 
 
