@@ -2,8 +2,19 @@
 
 import pytest
 
-from tests.helpers import bag, final_plan
+from tests.helpers import (
+    account,
+    assert_matches_sql,
+    bag,
+    customer,
+    final_plan,
+    transaction,
+    write_extracts,
+)
 from vaultmere.operators import joins
+from vaultmere.plans.incremental import jobs
+from vaultmere.plans.medallion import gold, silver
+from vaultmere.settings import RUN_TIME
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -40,3 +51,50 @@ def test_hot_null_repeated_or_no_keys_change_no_row(spark, stored, join, how, ke
     keys = spark.range(key_count).selectExpr("nullif(id % 50, 7) AS key")
     assert bag(join(stored, keys, "key")) == bag(stored.join(keys, "key", how))
     assert join(stored.limit(0), keys, "key").isEmpty()
+
+
+@pytest.fixture
+def source(spark, tmp_path):
+    """Made up for the tests: id 1 is repeated, id 2 leaves April empty, and January is left be."""
+    lines = ["D|2|10|2025-07-01 00:00:00|5000.00|USD||||USA", "D||10|damaged on purpose"]
+    origin = {"file_name": "f", "received_at": RUN_TIME}
+    return write_extracts(
+        tmp_path / "source",
+        customers_raw=[customer(1)],
+        accounts_raw=[account(10, 1)],
+        transactions_raw=[
+            transaction(1, 10, at="2025-05-01"),
+            transaction(1, 10, "4000.00"),
+            transaction(2, 10, at="2025-04-01"),
+            transaction(3, 10, "3500.00", at="2025-01-05"),
+            transaction(4, 10, country=None),
+            transaction(5, None),
+            transaction(None, 10),
+        ],
+        transaction_feed=[origin | {"line_id": n, "raw_line": x} for n, x in enumerate(lines)],
+    )
+
+
+def test_the_rows_that_stay_are_found_once_for_gold_and_silver(spark, source, monkeypatch):
+    sieved, sieve = [], joins.sieve
+
+    def recorded(rows, keys):
+        sieved.append(rows.columns)
+        return sieve(rows, keys)
+
+    monkeypatch.setattr(joins, "sieve", recorded)
+    summary = jobs.monthly_summary_refresh(spark, source)
+    assert_matches_sql(summary, source, "monthly_summary_refresh")
+    assert sum("amount" in columns for columns in sieved) == 1
+
+
+def test_untouched_months_stay_in_place_and_count_in_the_rollups(spark, source, warehouse, output):
+    silver.ensure_stored(warehouse, source, RUN_TIME)
+    warehouse.replace(gold.CUSTOMER_360, gold.customer_360(*silver.stored(warehouse)))
+    january = {f for f in silver.TRANSACTIONS.stored(warehouse).inputFiles() if "=2025-01-01" in f}
+
+    merged = jobs.transactions_upsert(spark, source, output)
+    assert_matches_sql(merged, source, "transactions_upsert")
+    assert january and january <= set(merged.inputFiles())
+    rebuilt = gold.customer_360(*silver.stored(warehouse))
+    assert bag(warehouse.read(gold.CUSTOMER_360)) == bag(rebuilt)

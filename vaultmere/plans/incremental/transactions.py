@@ -135,9 +135,11 @@ def _apply(
     # Only the touched months are read, unless the rollups need others that nobody has added up.
     has_activity = activity.is_stored(warehouse)
     needs_all = not has_activity and warehouse.exists(gold.CUSTOMER_360)
-    stored = warehouse.read(TARGET, periods=None if needs_all else periods)
-    kept = without_few(stored, changes, TARGET.key)
-    after = Activity.of(kept.unionByName(changes, allowMissingColumns=True))
+    kept = without_few(warehouse.read(TARGET, periods=periods), changes, TARGET.key)
+    unchanged = kept
+    if needs_all and (other_periods := {*warehouse.periods(TARGET)} - {*periods}):
+        unchanged = kept.unionByName(warehouse.read(TARGET, periods=other_periods))
+    after = Activity.of(unchanged.unionByName(changes, allowMissingColumns=True))
     after = after.store(warehouse) if needs_all else after
     marked_months = materialize(after.months.join(groups, group))
     months = marked_months.drop("touched")
@@ -156,7 +158,7 @@ def _apply(
     summary = partial(refresh.summary, groups, marked_months)
     alerts = partial(refresh.alerts, changes.select(*TARGET.key), changes)
     refresh.stored_ones(rollups, summary, alerts)
-    warehouse.upsert(TARGET, changes, periods=periods)
+    warehouse.upsert(TARGET, changes, periods=periods, kept=kept)
     if has_activity:
         activity.follow_merge(warehouse, changes, groups, months)
     elif needs_all:

@@ -184,11 +184,13 @@ class Warehouse:
         rows: DataFrame,
         replacing: DataFrame | None = None,
         periods: Collection[date] | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
         """Put `rows` in the place of all stored rows with their keys, null matching null.
 
         Keys that are in `replacing` but not in `rows` are deleted. A caller who knows all `periods`
-        that gain or lose rows saves the search for them.
+        that gain or lose rows saves the search for them. One who also has the stored rows that are
+        `kept` in those periods saves the comparison of keys.
         """
         if not table.key:
             raise ValueError(f"{table.full_name} has no key to upsert on")
@@ -200,9 +202,10 @@ class Warehouse:
         if replacing is not None:
             every_key = rows.join(replacing.select(*table.key).distinct(), [*table.key], "full")
             rows = every_key.fillna({DELETED: True}).select(*rows.columns)
-        rows = reusable(rows)
+        if kept is None:
+            rows = reusable(rows)
         if table.time_column:
-            self._rewrite(table, rows, periods or self._periods_touched(table, rows))
+            self._rewrite(table, rows, periods or self._periods_touched(table, rows), kept)
         elif not rows.isEmpty():
             self._write(table, rows, "upsert")
             self.compact(table, self._max_folders)
@@ -244,9 +247,12 @@ class Warehouse:
         found = times.dropna().select(table.period_of_rows()).distinct().collect()
         return [period for (period,) in found]
 
-    def _rewrite(self, table: Table, changes: DataFrame, periods: Collection[date]) -> None:
+    def _rewrite(
+        self, table: Table, changes: DataFrame, periods: Collection[date], kept: DataFrame | None
+    ) -> None:
         if periods:
-            kept = _by_key(without_few, self.read(table, periods=periods), changes, table.key)
+            if kept is None:
+                kept = _by_key(without_few, self.read(table, periods=periods), changes, table.key)
             rows = kept.unionByName(_undeleted(changes), allowMissingColumns=True)
             self.replace_periods(table, rows, periods)
 
